@@ -83,7 +83,7 @@ def linear_association(variants: DataFrame, dogs: DataFrame, measure: str) -> Da
     def linear_test(dosages: pa.Array) -> pa.Array:
         calls = call_matrix(dosages)
         powers = np.zeros((calls.shape[1], 3))
-        if (measured := cohort.value.get(EVERYONE)) is not None:
+        if len(measured := cohort.value[EVERYONE]):
             centred = measured[measure] - np.median(measured[measure])
             for power in range(3):
                 powers[:, power] = _sum_by_slot(measured.slot, calls.shape[1], centred**power)

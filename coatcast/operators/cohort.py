@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coatcast.operators.partitioning import collect_bounded
 from coatcast.settings import COLOURS, LABEL_PREFIX, LABEL_SUFFIX
 
-# Per trait, a record array of its dogs in order of slot.
+# Per trait, a record array of its dogs in order of slot. It may be empty.
 Cohort = Broadcast[dict[str, np.recarray]]
 
 # The trait under which a cohort lists dogs that were not chosen by any label.
@@ -64,7 +64,7 @@ def labelled_dogs(dogs: DataFrame, phenotypes: DataFrame, traits: Sequence[str]
     return phenotyped_dogs(dogs, phenotypes, traits).where("label IS NOT NULL")
 
 
-def share_cohort(members: DataFrame) -> Cohort:
+def share_cohort(members: DataFrame, traits: Sequence[str] = COLOURS) -> Cohort:
     """Send every executor the dogs of each ``trait``, so that calls meet labels without a shuffle.
 
     A trait has one entry per slot, like a single row of genotypes; it does not grow with the
@@ -72,7 +72,7 @@ def share_cohort(members: DataFrame) -> Cohort:
     """
     table = collect_bounded(members, "dogs by trait").sort_by([("slot", "ascending"), ("iid", "ascending")])
     cohort = {}
-    for trait in sorted(table["trait"].unique().to_pylist()):
+    for trait in traits:
         own = table.filter(pc.field("trait") == trait).drop_columns("trait")
         cohort[trait] = np.rec.fromarrays([column.to_numpy() for column in own], names=own.column_names)
     return members.sparkSession.sparkContext.broadcast(cohort)
@@ -80,7 +80,7 @@ def share_cohort(members: DataFrame) -> Cohort:
 
 def share_everyone(dogs: DataFrame, *columns: str) -> Cohort:
     """A cohort of all the given dogs, under the trait ``EVERYONE``."""
-    return share_cohort(dogs.select(F.lit(EVERYONE).alias("trait"), "iid", "slot", *columns))
+    return share_cohort(dogs.select(F.lit(EVERYONE).alias("trait"), "iid", "slot", *columns), [EVERYONE])
 
 
 def traits_with_both_labels(cohort: Cohort) -> list[str]:

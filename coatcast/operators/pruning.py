@@ -81,7 +81,7 @@ def links_to_kept(
 
     Kept variants are not linked to each other, so a variant has few such partners.
     """
-    own, other = [*scope, "variant_no"], ["variant_no", *carry]
+    own, other = [*scope, "variant_no", *carry], ["variant_no", *carry]
 
     def face_kept(tile: pa.Table, pairs: Pairs) -> pa.Table:
         kept = tile["kept"].to_numpy()

@@ -17,7 +17,7 @@ from coatcast.operators.partitioning import cut_and_sum, with_place
 
 def variants_per_task(variants: DataFrame, cohort: Cohort) -> int:
     """How many variants one task may hold for all the dogs of a trait."""
-    most_dogs = max(map(len, cohort.value.values()), default=1)
+    most_dogs = max([1, *map(len, cohort.value.values())])
     return max(1, TASK_CELLS.of(variants.sparkSession) // most_dogs)
 
 
@@ -41,13 +41,11 @@ def by_dog(
         dogs = cohort.value[rows["trait"][0].as_py() if "trait" in groups else EVERYONE]
         calls = call_matrix(rows.sort_by("place")["dosages"], dogs.slot)
         keys = rows.select([*groups, "slice_no"]).take(np.zeros(len(dogs), np.int64))
-        return keys.append_column("iid", pa.array(dogs.iid)).append_column("dosages", dosage_array(calls.T))
+        named = keys.append_column("iid", pa.array(dogs.iid, pa.string()))
+        return named.append_column("dosages", dosage_array(calls.T))
 
     def turn(rows: DataFrame) -> DataFrame:
-        trait = F.col("trait") if "trait" in groups else F.lit(EVERYONE)
-        sliced = rows.where(trait.isin(list(cohort.value))).selectExpr(
-            *groups, f"(place - 1) div {step} AS slice_no", "place", "dosages"
-        )
+        sliced = rows.selectExpr(*groups, f"(place - 1) div {step} AS slice_no", "place", "dosages")
         return sliced.groupBy(*groups, "slice_no").applyInArrow(turn_slice, schema)
 
     turned = turn(placed.where(~is_long)).drop("slice_no")
@@ -69,7 +67,7 @@ def fill_missing_calls(variants: DataFrame, cohort: Cohort) -> DataFrame:
     """Per ``trait`` and variant, the dosages of the trait's dogs with their mode where one is missing."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trait, rows in rows_by_trait(batches, cohort.value):
+        for trait, rows in rows_by_trait(batches, [trait for trait, dogs in cohort.value.items() if len(dogs)]):
             calls = call_matrix(rows["dosages"], cohort.value[trait].slot)
             filled, modes = fill_with_mode(calls)
             yield pa.record_batch(
@@ -92,13 +90,13 @@ def calls_per_dog(variants: DataFrame, dogs: DataFrame) -> DataFrame:
     names = ("n_called", "n_missing", "n_het")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in cohort.value.values():
-            totals = np.zeros((len(names), len(members)), np.int64)
-            for batch in batches:
-                calls = call_matrix(batch["dosages"], members.slot)
-                missing = (calls == MISSING).sum(axis=0, dtype=np.int32)
-                totals += [len(calls) - missing, missing, (calls == 1).sum(axis=0, dtype=np.int32)]
-            yield pa.record_batch([pa.array(members.iid), *totals], ["iid", *names])
+        members = cohort.value[EVERYONE]
+        totals = np.zeros((len(names), len(members)), np.int64)
+        for batch in batches:
+            calls = call_matrix(batch["dosages"], members.slot)
+            missing = (calls == MISSING).sum(axis=0, dtype=np.int32)
+            totals += [len(calls) - missing, missing, (calls == 1).sum(axis=0, dtype=np.int32)]
+        yield pa.record_batch([pa.array(members.iid, pa.string()), *totals], ["iid", *names])
 
     schema = ", ".join(["iid string", *(f"{name} bigint" for name in names)])
     no_calls = dogs.selectExpr("iid", *(f"0L AS {name}" for name in names))

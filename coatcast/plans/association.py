@@ -49,7 +49,7 @@ def write_associations(
 ) -> None:
     """The work of :func:`colour_gwas_job`. All colours are tested in one scan of the genotypes."""
     sites = variants.select("variant_no", "chrom", "pos", canonical_id().alias("snp_id"), "dosages")
-    tested = logistic_association(sites, share_cohort(labelled))
+    tested = logistic_association(sites, share_cohort(labelled, colours))
     run.write_table("tests", tested.select("trait", "variant_no", "chrom", "pos", "snp_id", *_TEST_COLUMNS))
     tests = run.read_table("tests")
     _, counts = concurrently(

@@ -44,7 +44,7 @@ def dataset_export_job(
     with Run.start(spark, output) as run:
         rows, lists = concurrently(
             spark,
-            partial(write_datasets, run, listed, phenotyped_dogs(dogs, sheet, traits)),
+            partial(write_datasets, run, listed, dogs, sheet, traits),
             partial(collect_records, list_files(lines).select("trait").distinct(), "traits with lists"),
         )
         skipped = [trait for trait in traits if trait not in run.reports["snp_counts"]]
@@ -52,10 +52,10 @@ def dataset_export_job(
     return rows
 
 
-def write_datasets(run: Run, features: DataFrame, members: DataFrame) -> DataFrame:
-    """The work of :func:`dataset_export_job`, given each trait's variants and its dogs with their labels."""
-    members = join_side(members)
-    cohort = share_cohort(members.drop("label"))
+def write_datasets(run: Run, features: DataFrame, dogs: DataFrame, sheet: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """The work of :func:`dataset_export_job`, given the variants that are each trait's features."""
+    members = join_side(phenotyped_dogs(dogs, sheet, traits))
+    cohort = share_cohort(members.drop("label"), traits)
     turned, columns = by_dog(features, cohort, ["trait"], ["variant_no"])
     rows = cut(
         turned.join(members, ["trait", "iid"]).selectExpr(

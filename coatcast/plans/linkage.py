@@ -95,13 +95,13 @@ def ld_clump_hits(
     rule = LinkRule(window, max_r2)
     hits = named_variants(variants, study_hits(results, threshold), carry=["chrom", "pos"])
     marked = with_kept(cut(hits.withColumn("dosages", pack_dosages("dosages"))), rule, ["p"], ["trait"])
-    leads = marked.selectExpr("trait", "variant_no", "p", "kept")
-    lead_no = "ifnull(min_by(kept_variant_no, struct(kept_p, kept_variant_no)), variant_no)"
-    return (
-        union_all([leads, links_to_kept(marked, rule, carry=["p"], scope=["trait"])])
-        .groupBy("trait", "variant_no")
-        .agg(F.max("p").alias("p"), F.max("kept").alias("is_lead"), F.expr(lead_no).alias("lead_variant_no"))
+    leads = marked.where("kept").selectExpr("trait", "variant_no", "p", "true AS is_lead", "variant_no AS lead_variant_no")
+    followers = (
+        links_to_kept(marked, rule, carry=["p"], scope=["trait"])
+        .groupBy("trait", "variant_no", "p")
+        .agg(F.lit(False), F.min_by("kept_variant_no", F.struct("kept_p", "kept_variant_no")))
     )
+    return leads.union(followers)
 
 
 def approx_distant_ld_pairs(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coatcast.models.classifiers import COMPARED, SWEPT
 from coatcast.models.preparation import split_dogs
 from coatcast.models.training import measure_variants, predict_dogs
-from coatcast.operators.cohort import labelled_dogs, phenotyped_dogs, share_cohort
+from coatcast.operators.cohort import labelled_dogs, share_cohort
 from coatcast.operators.linkage import LinkRule
 from coatcast.operators.partitioning import join_side
 from coatcast.operators.quality import sound_snps
@@ -121,7 +121,7 @@ class _Study:
             concurrently(
                 self._spark,
                 partial(write_snp_lists, run, features, self._colours),
-                partial(write_datasets, run, features, phenotyped_dogs(self._dogs, self._sheet, self._colours)),
+                partial(write_datasets, run, features, self._dogs, self._sheet, self._colours),
             )
 
         return self._stage("datasets", [tested.fingerprint, threshold], build)
@@ -129,7 +129,7 @@ class _Study:
     def compare_models(self, datasets: Run) -> Run:
         def compare(run: Run) -> None:
             features, members = datasets.read_table("features"), split_dogs(self._labelled)
-            cohort = share_cohort(members)
+            cohort = share_cohort(members, self._colours)
             cases = measure_variants(features, cohort, ["trait"])
             write_comparison(run, predict_dogs(features, members, cohort, ["trait"], cases, COMPARED), cases)
 

@@ -59,7 +59,7 @@ def write_sweep(
     keys = ["threshold", "trait"]
     packed = hits.select("trait", "variant_no", "p", pack_dosages("dosages").alias("dosages"))
     candidates, members = concurrently(run.spark, partial(cut, packed), partial(split_dogs, labelled))
-    features, cohort = for_each(candidates, threshold=thresholds).where("p < threshold"), share_cohort(members)
+    features, cohort = for_each(candidates, threshold=thresholds).where("p < threshold"), share_cohort(members, colours)
     cases = measure_variants(features, cohort, keys)
 
     scores = score_predictions(predict_dogs(features, members, cohort, keys, cases, SWEPT), [*keys, "model"])

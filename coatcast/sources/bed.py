@@ -141,8 +141,7 @@ def encode_variants(variants: DataFrame, cohort: Cohort) -> DataFrame:
 
     @F.arrow_udf("binary")
     def bed_record(dosages: pa.Array) -> pa.Array:
-        slots = cohort.value[EVERYONE].slot if cohort.value else np.empty(0, np.int64)
-        codes = _DOSAGE_OF_CODE.argsort().astype(np.uint8).take(call_matrix(dosages, slots))
+        codes = _DOSAGE_OF_CODE.argsort().astype(np.uint8).take(call_matrix(dosages, cohort.value[EVERYONE].slot))
         return binary_array(pack_pairs(codes, 0))
 
     line = F.concat_ws("\t", "chrom", canonical_id(), F.lit("0"), F.expr("string(pos)"), "alt_allele", "ref_allele")
@@ -170,7 +169,7 @@ def write_filesets(encoded: DataFrame, cohort: Cohort, folder: str) -> None:
 
 def dog_lines(cohort: Cohort, fields: Sequence[str], unknown: str) -> str:
     """One tab-separated line per dog of the cohort, in order of slot."""
-    dogs = cohort.value[EVERYONE][list(fields)].tolist() if cohort.value else []
+    dogs = cohort.value[EVERYONE][list(fields)].tolist()
 
     def text(value: object) -> str:
         return unknown if isinstance(value, float) and not np.isfinite(value) else str(value)

@@ -39,12 +39,11 @@ _WRITTEN_LAYOUT = 0x47
 def write_set(variants: DataFrame, cohort: Cohort, folder: str, stem: str) -> str:
     """Write all variants in order of ``variant_no`` as one set, and return the path of its pgen file."""
     spark = variants.sparkSession
-    dog_count = len(cohort.value.get(EVERYONE, ()))
+    dog_count = len(cohort.value[EVERYONE])
 
     @F.arrow_udf("kind int, record binary")
     def pgen_record(dosages: pa.Array) -> pa.Array:
-        slots = cohort.value[EVERYONE].slot if cohort.value else np.empty(0, np.int64)
-        records = [encode_record(calls) for calls in call_matrix(dosages, slots)]
+        records = [encode_record(calls) for calls in call_matrix(dosages, cohort.value[EVERYONE].slot)]
         return pa.array(records, pa.struct({"kind": pa.int32(), "record": pa.binary()}))
 
     line = r"binary(concat_ws('\t', chrom, string(pos), snp, ref_allele, alt_allele, 'NO=') || variant_no || '\n')"
