@@ -8,8 +8,9 @@ layout, which is a quarter of the size and is copied as one value instead of ele
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, ByteType
+from pyspark.sql.types import ArrayType, BinaryType, ByteType, StringType
 
 MISSING = 3
 
@@ -112,6 +113,21 @@ def unpack_dosages(dosages: pa.Array) -> pa.Array:
     return dosage_array(*calls_and_lengths(dosages))
 
 
+@F.arrow_udf(StringType())
+def dosage_fields(dosages: pa.Array) -> pa.Array:
+    """A ``dosages`` column as CSV text: a comma before every call, and nothing for a missing one."""
+    calls, lengths = calls_and_lengths(dosages)
+    characters = np.stack([np.full_like(calls, ord(",")), calls + ord("0")], axis=2)
+    lines = (row[:length].tobytes().replace(b"%d" % MISSING, b"") for row, length in zip(characters, lengths))
+    return pa.array(lines, pa.string())
+
+
+def join_packed(dosages: str, order: str) -> Column:
+    """Aggregate packed lists into one, in the given order. Only the last may have padding."""
+    calls = f"listagg(substring({dosages}, 2)) WITHIN GROUP (ORDER BY {order})"
+    return F.expr(f"concat(max(substring({dosages}, 1, 1)), {calls})")
+
+
 def _rectangle(values: np.ndarray, lengths: np.ndarray, filler: int) -> np.ndarray:
     width = int(lengths.max(initial=0))
     if len(values) == len(lengths) * width:

@@ -1,6 +1,7 @@
 """Tail probabilities that Spark has no built-in function for, computed for whole batches."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 
@@ -10,13 +11,10 @@ _TERMS_AT_ONCE = 100_000
 _EQUAL_PROBABILITY = math.log1p(1e-9)
 _FRACTION_TERMS = 10_000
 
-_erfc = np.vectorize(math.erfc, otypes=[float])
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
-
 
 def normal_tails(z: np.ndarray) -> np.ndarray:
     """Two-sided P of standard normal statistics."""
-    return np.maximum(_erfc(np.abs(z) / math.sqrt(2)), P_FLOOR)
+    return np.maximum(_each(math.erfc, np.abs(z) / math.sqrt(2)), P_FLOOR)
 
 
 def student_tails(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
@@ -25,7 +23,7 @@ def student_tails(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
     half = freedom / 2
     mirrored = x > (half + 1) / (half + 2.5)
     a, b = np.where(mirrored, 0.5, half), np.where(mirrored, half, 0.5)
-    log_beta = _log_gamma(half) + math.lgamma(0.5) - _log_gamma(half + 0.5)
+    log_beta = _each(math.lgamma, half) + math.lgamma(0.5) - _each(math.lgamma, half + 0.5)
     front = np.exp(half * np.log(x) - log_beta) * np.sqrt(rest) / a
     ratio = front * _beta_series(np.where(mirrored, rest, x), a, b)
     return np.maximum(np.where(mirrored, 1 - ratio, ratio), P_FLOOR)
@@ -54,7 +52,7 @@ def equilibrium_p(counts: np.ndarray) -> np.ndarray:
     """
     calls = counts.sum(axis=1)
     most_calls = int(calls.max(initial=0))
-    log_factorial = _log_gamma(np.arange(1, 2 * most_calls + 2))
+    log_factorial = _each(math.lgamma, np.arange(1, 2 * most_calls + 2))
     step = max(1, 2 * _TERMS_AT_ONCE // (most_calls + 1))
     p = np.empty(len(counts))
     for start in range(0, len(counts), step):
@@ -62,6 +60,10 @@ def equilibrium_p(counts: np.ndarray) -> np.ndarray:
     return np.maximum(p, P_FLOOR)
 
 
+def _each(function: Callable[[float], float], values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(function, values.tolist()), float, len(values))
+
+
 def _sum_unlikely(counts: np.ndarray, log_factorial: np.ndarray) -> np.ndarray:
     calls, observed_rare = counts.sum(axis=1), np.minimum(counts[:, 0], counts[:, 2])
     minor = counts[:, 1] + 2 * observed_rare

@@ -109,7 +109,8 @@ def score_dogs(
         grouped = sharded.withColumn("shard", own_shard("variant_no"))
         while part_count > 1:
             schema = key_fields + "part_no int, condensed binary"
-            parts = grouped.groupBy(*keys, "shard").applyInArrow(condense_shard, schema)
+            shards = grouped.repartition(part_count * len(cases), *keys, "shard").groupBy(*keys, "shard")
+            parts = shards.applyInArrow(condense_shard, schema)
             grouped = parts.withColumn("shard", F.expr(f"int(part_no div {fan_in})"))
             part_count = math.ceil(part_count / fan_in)
     by_case = parts.repartition(max(1, 2 * len(cases)), *keys).groupBy(*keys)
@@ -132,7 +133,9 @@ def marker_effects(models: DataFrame, panel: DataFrame) -> DataFrame:
         for name, kind in baselines.dtypes
     ]
     features = panel.groupBy(canonical_id().alias("feature")).agg(F.min("marker_id").alias("marker_id"))
-    slopes = models.join(features, "feature").selectExpr("trait", "marker_id", "weight / divisor AS slope", "fill_value")
+    slopes = models.join(features, "feature").selectExpr(
+        "trait", "marker_id", "weight / divisor AS slope", "fill_value"
+    )
     every_trait = panel.select("marker_id", F.inline(F.arrays_zip(*lists)))
     return join_side(every_trait.join(slopes, ["trait", "marker_id"], "left"))
 

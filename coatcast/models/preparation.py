@@ -40,7 +40,8 @@ class Scaler(NamedTuple):
         return np.where(calls == MISSING, self.fill_value.astype(np.uint8), calls)
 
     def scale(self, calls: np.ndarray) -> np.ndarray:
-        return (self.fill(calls) - self.train_mean) / self.divisor
+        centred = self.fill(calls) - self.train_mean
+        return np.divide(centred, self.divisor, out=centred)
 
 
 def with_holdout(examples: DataFrame, dog_id: str, tiebreak: str) -> DataFrame:

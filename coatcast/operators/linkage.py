@@ -1,9 +1,10 @@
 """Linkage disequilibrium between variants that lie within a window of each other.
 
-Pairs never go through a join. Chromosomes are cut into cells a few windows long, and a cell also
-receives the first window of the next one as guests. A crowded cell is split into shards, and each
-pair of shards is a tile of its own. A task correlates one tile with matrix products and passes on
-only what its caller needs, so every nearby pair is seen exactly once and no task outgrows a tile.
+Pairs never go through a join. Chromosomes are cut into cells, long ones where variants are sparse
+and short ones where they are dense, and a cell also receives the first window of the next one as
+guests. A cell that is still crowded is split into shards, and each pair of shards is a tile of its
+own. A task correlates one tile with matrix products and passes on only what its caller needs, so
+every nearby pair is seen exactly once and no task outgrows a tile.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,18 +12,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coatcast.functions.calls import MISSING, call_matrix
 from coatcast.functions.columns import floor_div
 from coatcast.limits import TILE_VARIANTS
-from coatcast.operators.partitioning import crowded_groups, every_shard, own_shard, with_shards
+from coatcast.operators.partitioning import every_shard, join_side, own_shard
 from coatcast.settings import MAX_R2, WINDOW_BASES
 
 SITE_COLUMNS = ("variant_no", "chrom", "pos", "dosages")
 
-_WINDOWS_PER_CELL = 8
+_WINDOWS_PER_CELL = 4
+_CELLS_PER_STRETCH = 16
 _STRIP_VARIANTS = 64
 
 
@@ -55,15 +57,8 @@ def map_links(
     Only variants that agree in the ``scope`` columns are paired. ``variants`` is read twice, so
     it should be checkpointed.
     """
-    cell_bases = _WINDOWS_PER_CELL * max(rule.window, WINDOW_BASES)
-    cell = [*scope, "chrom", "cell"]
-    visits = f"explode(if(pmod(pos, {cell_bases}L) < {rule.window}L, array(false, true), array(false)))"
-    placed = variants.withColumn("guest", F.expr(visits)).withColumn(
-        "cell", floor_div("pos", cell_bases) - F.col("guest").cast("int")
-    )
-    crowded = crowded_groups(placed, cell, TILE_VARIANTS.of(variants.sparkSession))
     tiled = (
-        with_shards(placed, crowded, cell)
+        _in_cells(variants, rule.window, [*scope, "chrom"])
         .select("*", own_shard("variant_no").alias("shard"), every_shard().alias("partner"))
         .selectExpr("*", "least(shard, partner) AS low_shard", "greatest(shard, partner) AS high_shard")
         .drop("shards", "partner")
@@ -73,7 +68,7 @@ def map_links(
         tile = tile.sort_by("pos")
         return digest(tile, Pairs(*map(np.concatenate, zip(*_linked_strips(tile, rule)))))
 
-    return tiled.groupBy(*cell, "low_shard", "high_shard").applyInArrow(correlate_tile, schema)
+    return tiled.groupBy(*scope, "chrom", "cell", "low_shard", "high_shard").applyInArrow(correlate_tile, schema)
 
 
 def linked_pairs(variants: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
@@ -133,6 +128,31 @@ def squared_correlation(
     return n.astype(np.int64), r2
 
 
+def _in_cells(variants: DataFrame, window: int, strand: list[str]) -> DataFrame:
+    """Each variant in its own ``cell``, and as a ``guest`` in the one before if it can reach that.
+
+    A stretch of cells whose variants fit one tile becomes a single cell. Adds the cell's ``shards``.
+    """
+    capacity, cell_bases = TILE_VARIANTS.of(variants.sparkSession), _WINDOWS_PER_CELL * max(window, 1)
+    visits = f"explode(if(pmod(pos, {cell_bases}L) < {window}L, array(false, true), array(false))) AS guest"
+    placed = variants.selectExpr("*", visits).withColumn("cell", floor_div("pos", cell_bases) - F.expr("int(guest)"))
+    in_stretch = f"pmod(cell, {_CELLS_PER_STRETCH})"
+    stretch = Window.partitionBy(*strand, F.expr(f"cell - {in_stretch}"))
+    dense = (
+        placed.groupBy(*strand, "cell")
+        .count()
+        .withColumn("stretch_count", F.sum("count").over(stretch))
+        .where(f"stretch_count > {capacity}")
+        .selectExpr(*strand, "cell", f"int(ceil(count / {capacity})) AS shards")
+    )
+    merged = {"cell": F.expr(f"if(shards IS NULL, cell - {in_stretch}, cell)"), "shards": F.expr("ifnull(shards, 1)")}
+    return (
+        placed.join(join_side(dense), [*strand, "cell"], "left")
+        .where(f"shards IS NOT NULL OR NOT guest OR {in_stretch} = {_CELLS_PER_STRETCH - 1}")
+        .withColumns(merged)
+    )
+
+
 def _powers(calls: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Dosage to the powers 0, 1 and 2, zero where missing, in a type that sums them exactly."""
     exact = np.float32 if 4 * calls.shape[1] < 2**24 else np.float64

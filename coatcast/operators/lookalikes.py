@@ -83,17 +83,20 @@ def _bucket_entries(variants: DataFrame, count: int, agreement: float) -> DataFr
 
 def _candidates(entries: DataFrame, agreement: float, window: int) -> DataFrame:
     """The distant pairs that share a bucket and have nearly equal or nearly opposite sketches."""
+    left = right = entries
     crowded = crowded_groups(entries, ["bucket"], TILE_VARIANTS.of(entries.sparkSession))
-    sharded = with_shards(entries, crowded, ["bucket"])
-    seekers = sharded if crowded is None else _outside_main_locus(sharded, window)
-    left = sharded.withColumn("shard", own_shard("variant_no")).alias("a")
-    right = seekers.withColumn("shard", every_shard()).alias("b")
+    if crowded is not None:
+        sharded = with_shards(entries, crowded, ["bucket"])
+        left = sharded.withColumn("shard", own_shard("variant_no"))
+        right = _outside_main_locus(sharded, window).withColumn("shard", every_shard())
+        left, right = (side.withColumn("bucket", F.xxhash64("bucket", "shard")) for side in (left, right))
 
     differing = "bit_count(a.sketch_0 ^ b.sketch_0) + bit_count(a.sketch_1 ^ b.sketch_1)"
     expected = _SKETCH_SIGNS * (1 - agreement)
     tolerated = math.ceil(expected + 3.5 * math.sqrt(expected * agreement))
     return (
-        left.join(right.hint("shuffle_hash"), ["bucket", "shard"])
+        left.alias("a")
+        .join(right.hint("merge").alias("b"), "bucket")
         .where(f"abs({differing} - {_SKETCH_SIGNS // 2}) >= {_SKETCH_SIGNS // 2 - tolerated}")
         .where(f"a.chrom != b.chrom OR abs(a.pos - b.pos) > {window}L")
         .selectExpr(

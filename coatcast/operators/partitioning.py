@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -111,24 +111,34 @@ def every_shard() -> Column:
     return F.expr("explode(sequence(0, shards - 1))")
 
 
-def with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``place`` in its group, from 1, and the ``group_size``. ``order`` has no ties.
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows that stand for far more work than their bytes, which Spark would pack into few tasks."""
+    spark = rows.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
+def with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` in its group, from 1, and the ``group_size``.
 
-    A window does it while every group fits a task. Otherwise the rows are sorted in ranges, and
-    each range numbers its own rows, starting from the count of the ranges before it.
+    ``order`` lists expressions that are sorted ascending and leave no ties. A window does it while
+    every group fits a task. Otherwise the rows are sorted in ranges, and each range numbers its
+    own rows, starting from the count of the ranges before it.
     """
     spark = rows.sparkSession
     capacity = GROUP_ROWS.of(spark)
-    stored, count = cut_and_sum(rows)
+    sort_keys = {f"sort_key_{index}": F.expr(expression) for index, expression in enumerate(order)}
+    stored, count = cut_and_sum(rows.withColumns(sort_keys))
     group = Window.partitionBy(*groups)
     if count <= capacity or crowded_groups(stored, groups, capacity) is None:
-        place = F.row_number().over(group.orderBy(*order)).cast("long")
-        return stored.withColumns({"place": place, "group_size": F.count("*").over(group)})
+        place = F.row_number().over(group.orderBy(*sort_keys)).cast("long")
+        return stored.withColumns({"place": place, "group_size": F.count("*").over(group)}).drop(*sort_keys)
 
     ranges = max(math.ceil(count / capacity), spark.sparkContext.defaultParallelism)
     numbered = cut(
-        stored.repartitionByRange(ranges, *groups, *order)
-        .sortWithinPartitions(*groups, *order)
+        stored.repartitionByRange(ranges, *groups, *sort_keys)
+        .sortWithinPartitions(*groups, *sort_keys)
+        .drop(*sort_keys)
         .withColumns({"range_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()})
     )
     spans = numbered.groupBy(*groups, "range_no").agg(F.min("row_no").alias("first"), F.count("*").alias("n"))

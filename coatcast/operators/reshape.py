@@ -1,5 +1,6 @@
 """Views of the variant-by-dog matrix along the dogs: transposed, filled, or summed per dog."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -8,8 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coatcast.functions.calls import MISSING, call_matrix, dosage_array, fill_with_mode
-from coatcast.functions.columns import in_order
+from coatcast.functions.calls import MISSING, call_matrix, dosage_array, fill_with_mode, join_packed, packed_array
 from coatcast.limits import TASK_CELLS
 from coatcast.operators.cohort import EVERYONE, Cohort, share_everyone
 from coatcast.operators.partitioning import cut_and_sum, with_place
@@ -24,25 +24,26 @@ def variants_per_task(variants: DataFrame, cohort: Cohort) -> int:
 def by_dog(
     variants: DataFrame, cohort: Cohort, groups: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Transpose each group of variants into one row of ``dosages`` per ``iid``.
+    """Transpose each group of variants into one row of packed ``dosages`` per ``iid``.
 
     The dogs are those of the group's ``trait``, or ``EVERYONE`` without such a column. Returned
     beside the rows are the variants with their ``place`` in the lists and their ``group_size``.
     Tasks turn slices of bounded size; only groups of several slices are shuffled again.
     """
-    step = variants_per_task(variants, cohort)
+    # Slices end on whole bytes, so that packed slices can be joined without decoding them.
+    step = 4 * math.ceil(variants_per_task(variants, cohort) / 4)
     is_long = F.col("group_size") > step
     placed, long_count = cut_and_sum(with_place(variants, groups, order), is_long)
     types = dict(variants.dtypes)
     schema = "".join(f"{name} {types[name]}, " for name in groups)
-    schema += "slice_no bigint, iid string, dosages array<tinyint>"
+    schema += "slice_no bigint, iid string, dosages binary"
 
     def turn_slice(rows: pa.Table) -> pa.Table:
         dogs = cohort.value[rows["trait"][0].as_py() if "trait" in groups else EVERYONE]
         calls = call_matrix(rows.sort_by("place")["dosages"], dogs.slot)
         keys = rows.select([*groups, "slice_no"]).take(np.zeros(len(dogs), np.int64))
         named = keys.append_column("iid", pa.array(dogs.iid, pa.string()))
-        return named.append_column("dosages", dosage_array(calls.T))
+        return named.append_column("dosages", packed_array(calls.T))
 
     def turn(rows: DataFrame) -> DataFrame:
         sliced = rows.selectExpr(*groups, f"(place - 1) div {step} AS slice_no", "place", "dosages")
@@ -50,7 +51,7 @@ def by_dog(
 
     turned = turn(placed.where(~is_long)).drop("slice_no")
     if long_count:
-        joined = F.flatten(in_order("dosages", "slice_no")).alias("dosages")
+        joined = join_packed("dosages", "slice_no").alias("dosages")
         turned = turned.unionByName(turn(placed.where(is_long)).groupBy(*groups, "iid").agg(joined))
     return turned, placed.drop("dosages")
 

@@ -78,9 +78,9 @@ def with_scores(counts: DataFrame, names: Sequence[str] = tuple(SCORES)) -> Data
     return scored.withColumns({name: F.expr(f"if({name} < 1e-{_DECIMALS}, 0, {name})") for name in names})
 
 
-def best_first(score: str) -> list[Column]:
+def best_first(score: str) -> list[str]:
     """The order in which a score picks variants: highest first, nulls last, ties by stored order."""
-    return [F.round(score, _DECIMALS).desc_nulls_last(), F.col("variant_no")]
+    return [f"ifnull(-round({score}, {_DECIMALS}), double('inf'))", "variant_no"]
 
 
 def top_count(share: Column) -> Column:

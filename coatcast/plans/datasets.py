@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coatcast.functions.calls import pack_dosages
+from coatcast.functions.calls import pack_dosages, unpack_dosages
 from coatcast.functions.columns import floor_div
 from coatcast.models.preparation import Scaler, feature_statistics, scale_examples, split_examples, with_holdout
 from coatcast.operators.cohort import phenotyped_dogs, share_cohort, share_everyone, trait_columns
@@ -49,19 +49,19 @@ def dataset_export_job(
         )
         skipped = [trait for trait in traits if trait not in run.reports["snp_counts"]]
         run.report("skipped", {trait: "no_variants" if {"trait": trait} in lists else "no_list" for trait in skipped})
-    return rows
+    unpacked = rows.withColumn("features", unpack_dosages("features"))
+    return unpacked.selectExpr("trait", "dog_id", "label", "bigint(size(features)) AS snp_count", "features")
 
 
-def write_datasets(run: Run, features: DataFrame, dogs: DataFrame, sheet: DataFrame, traits: Sequence[str]) -> DataFrame:
+def write_datasets(
+    run: Run, features: DataFrame, dogs: DataFrame, sheet: DataFrame, traits: Sequence[str]
+) -> DataFrame:
     """The work of :func:`dataset_export_job`, given the variants that are each trait's features."""
     members = join_side(phenotyped_dogs(dogs, sheet, traits))
     cohort = share_cohort(members.drop("label"), traits)
     turned, columns = by_dog(features, cohort, ["trait"], ["variant_no"])
-    rows = cut(
-        turned.join(members, ["trait", "iid"]).selectExpr(
-            "trait", "iid AS dog_id", "label", "bigint(size(dosages)) AS snp_count", "dosages AS features"
-        )
-    )
+    labelled = turned.join(members, ["trait", "iid"])
+    rows = cut(labelled.selectExpr("trait", "iid AS dog_id", "label", "dosages AS features"))
     sizes = columns.groupBy("trait").agg(F.count("*").alias("snp_count")).orderBy(F.desc("snp_count"), "trait")
     counts = {size["trait"]: size["snp_count"] for size in collect_records(sizes, "traits")}
     parts = math.ceil(max(counts.values(), default=1) / variants_per_task(features, cohort))
@@ -93,7 +93,7 @@ def genotype_transpose(
             partial(run.write_table, "calls_by_dog", rows),
             partial(run.write_table, "list_places", places.select("chrom", "stretch", "place", "variant_no", "pos")),
         )
-    return run.read_table("calls_by_dog")
+    return run.read_table("calls_by_dog").withColumn("dosages", unpack_dosages("dosages"))
 
 
 def dataset_csv_import(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -138,6 +138,7 @@ def feature_scaling(
     examples = split_examples(files.examples())
     statistics = feature_statistics(examples).join(files.feature_names(), ["trait", "position"])
     with Run.start(spark, output) as run:
-        run.write_table("scalers", statistics.select("trait", "position", "feature", *Scaler._fields, "test_square_sum"))
+        saved = ["trait", "position", "feature", *Scaler._fields, "test_square_sum"]
+        run.write_table("scalers", statistics.select(*saved))
         run.write_table("scaled", scale_examples(examples, run.read_table("scalers")), ["is_test"])
     return run.read_table("scalers").drop("position")

@@ -14,7 +14,7 @@ from coatcast.operators.quality import common_snps
 from coatcast.session import concurrently, output_folder
 from coatcast.settings import MIN_MAF
 from coatcast.sources import bed, pgen
-from coatcast.sources.merged_table import MergedTable
+from coatcast.sources.merged_table import MergedTable, read_beside
 from coatcast.sources.runs import Run
 from coatcast.sources.tables import read_table, read_tables
 
@@ -50,8 +50,9 @@ def fileset_merge(spark: SparkSession, source: str, output: str | None = None) -
 
     The stored table knows which filesets it holds, so a rerun adds only those delivered since.
     """
-    table = MergedTable(spark, output_folder(spark, output), _MERGED_SCHEMA, _merge_calls)
-    loaded = join_side(table.read_beside("loaded", "fileset_id bigint"))
+    folder = output_folder(spark, output)
+    table = MergedTable(spark, folder, _MERGED_SCHEMA, _merge_calls)
+    loaded = join_side(read_beside(spark, folder, "loaded", "fileset_id bigint"))
     new = read_table(spark, source, "filesets").join(loaded, "fileset_id", "left_anti")
     checked, count = cut_and_sum(bed.check_filesets(new).drop("bim", "fam"))
     if count:

@@ -34,11 +34,12 @@ def lab_dataset_build(spark: SparkSession, source: str, output: str | None = Non
     """Write a training dataset per colour from the lab's current calls and answers, and the markers in list order."""
     calls, answers, panel = _current_cohort(spark, source)
     places = marker_places(panel)
-    rows = marker_lists(calls, places).join(answers.hint("shuffle_hash"), "dog_id")
+    answered = marker_lists(calls, places).join(answers.hint("merge"), "dog_id")
+    rows = answered.select("trait", "dog_id", "label", "n_missing", "features")
     with Run.start(spark, output) as run:
         concurrently(
             spark,
-            partial(run.write_table, "rows", rows.select("trait", "dog_id", "label", "n_missing", "features"), ["trait"]),
+            partial(run.write_table, "rows", rows, ["trait"]),
             partial(run.write_table, "markers", places.select("place", "marker_id", "snp_id")),
         )
     return run.read_table("rows")

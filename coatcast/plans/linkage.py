@@ -95,7 +95,9 @@ def ld_clump_hits(
     rule = LinkRule(window, max_r2)
     hits = named_variants(variants, study_hits(results, threshold), carry=["chrom", "pos"])
     marked = with_kept(cut(hits.withColumn("dosages", pack_dosages("dosages"))), rule, ["p"], ["trait"])
-    leads = marked.where("kept").selectExpr("trait", "variant_no", "p", "true AS is_lead", "variant_no AS lead_variant_no")
+    leads = marked.where("kept").selectExpr(
+        "trait", "variant_no", "p", "true AS is_lead", "variant_no AS lead_variant_no"
+    )
     followers = (
         links_to_kept(marked, rule, carry=["p"], scope=["trait"])
         .groupBy("trait", "variant_no", "p")

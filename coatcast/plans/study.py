@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coatcast.functions.calls import pack_dosages
 from coatcast.models.classifiers import COMPARED, SWEPT
 from coatcast.models.preparation import split_dogs
 from coatcast.models.training import measure_variants, predict_dogs
@@ -25,7 +26,7 @@ from coatcast.plans.tuning import write_sweep
 from coatcast.session import concurrently, output_folder
 from coatcast.settings import COLOURS, MAX_R2, MIN_HWE_P, MIN_MAF, P_THRESHOLD, SWEEP_THRESHOLDS, WINDOW_BASES
 from coatcast.sources.runs import Run, run_stage
-from coatcast.sources.snp_lists import write_snp_lists
+from coatcast.sources.snp_lists import listed_variants, write_snp_lists
 from coatcast.sources.tables import read_table, read_tables, table_version
 
 
@@ -67,11 +68,25 @@ def genotypes_to_models_job(
     ready = study.filter_variants(min_maf, min_hwe_p, LinkRule(window, max_r2))
     tested = study.test_variants(ready, P_THRESHOLD)
     threshold = study.choose_threshold(ready, tested, thresholds)
-    datasets = study.build_datasets(ready, tested, threshold)
-    scores = study.compare_models(datasets).read_table("scores")
-    sizes = datasets.read_table("features").groupBy("trait").agg(F.count("*").alias("snp_count"))
-    chosen = F.lit(threshold).alias("threshold")
-    return scores.join(sizes, "trait").select("trait", "model", chosen, "snp_count", "n_test", "accuracy", "f1")
+    scores = study.compare_models(study.build_datasets(ready, tested, threshold))
+    return scores.select("trait", "model", F.lit(threshold).alias("threshold"), "snp_count", "n_test", "accuracy", "f1")
+
+
+def lists_to_models_job(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    phenotypes: str | None = None,
+    snp_lists: str | None = None,
+    colours: Sequence[str] = COLOURS,
+) -> DataFrame:
+    """From SNP lists that already exist to compared classifiers: build the datasets, then train.
+
+    This is the end of a study whose threshold was chosen by hand, or whose lists come from others.
+    """
+    study = _Study(spark, source, phenotypes or source, output_folder(spark, output), colours)
+    return study.compare_models(study.build_listed_datasets(snp_lists or source))
 
 
 class _Study:
@@ -116,24 +131,39 @@ class _Study:
 
     def build_datasets(self, ready: Run, tested: Run, threshold: float) -> Run:
         def build(run: Run) -> None:
-            run.write_table("features", _hits(ready, tested, threshold))
-            features = run.read_table("features")
-            concurrently(
-                self._spark,
-                partial(write_snp_lists, run, features, self._colours),
-                partial(write_datasets, run, features, self._dogs, self._sheet, self._colours),
-            )
+            features = self._write_datasets(run, _hits(ready, tested, threshold))
+            write_snp_lists(run, features, self._colours)
 
         return self._stage("datasets", [tested.fingerprint, threshold], build)
 
-    def compare_models(self, datasets: Run) -> Run:
+    def build_listed_datasets(self, snp_lists: str) -> Run:
+        def build(run: Run) -> None:
+            listed = listed_variants(self._variants, lines, self._colours)
+            self._write_datasets(run, listed.withColumn("dosages", pack_dosages("dosages")))
+
+        lines = read_table(self._spark, snp_lists, "snp_list_lines")
+        list_version = table_version(self._spark, snp_lists, "snp_list_lines")
+        versions = [self._genotype_version, self._sheet_version, list_version]
+        return self._stage("datasets", [versions, self._colours], build)
+
+    def compare_models(self, datasets: Run) -> DataFrame:
+        """The scores per trait and model."""
+
         def compare(run: Run) -> None:
             features, members = datasets.read_table("features"), split_dogs(self._labelled)
             cohort = share_cohort(members, self._colours)
             cases = measure_variants(features, cohort, ["trait"])
             write_comparison(run, predict_dogs(features, members, cohort, ["trait"], cases, COMPARED), cases)
 
-        return self._stage("models", [datasets.fingerprint, COMPARED], compare)
+        scores = self._stage("models", [datasets.fingerprint, COMPARED], compare).read_table("scores")
+        sizes = datasets.read_table("features").groupBy("trait").agg(F.count("*").alias("snp_count"))
+        return scores.join(sizes, "trait").select("trait", "model", "snp_count", "n_test", "accuracy", "f1", "mean_f1")
+
+    def _write_datasets(self, run: Run, features: DataFrame) -> DataFrame:
+        run.write_table("features", features)
+        stored = run.read_table("features")
+        write_datasets(run, stored, self._dogs, self._sheet, self._colours)
+        return stored
 
     def _stage(self, name: str, inputs: list, work: Callable[[Run], None]) -> Run:
         return run_stage(self._spark, f"{self._output}/{name}", inputs, work)

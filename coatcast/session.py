@@ -13,6 +13,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUNTIME_DEFAULTS = {
     # Genotype files hold about seven calls per byte, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 << 10),
+    # Streams remember every call id and every dog, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _START_DEFAULTS = {

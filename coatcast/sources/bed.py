@@ -25,7 +25,7 @@ from coatcast.functions.calls import (
 from coatcast.functions.columns import blank_separated_fields, canonical_id
 from coatcast.limits import TASK_CELLS
 from coatcast.operators.cohort import EVERYONE, Cohort
-from coatcast.operators.partitioning import compute_once, cut, cut_and_sum, union_all, with_place
+from coatcast.operators.partitioning import compute_once, cut, cut_and_sum, spread_groups, union_all, with_place
 from coatcast.operators.reshape import variants_per_task
 from coatcast.sources.binary_files import open_in_task, write_files
 from coatcast.sources.files import Files
@@ -111,29 +111,35 @@ def read_fileset_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def read_dogs(spark: SparkSession, bed_path: str) -> DataFrame:
-    """The ``dogs`` table of the fileset whose bed file is named."""
-    return _read_records(spark, bed_path.removesuffix("bed") + "fam", FAM_FIELDS).selectExpr("*", "place - 1 AS slot")
+    """The ``dogs`` table of the filesets whose bed files match the path. They must all hold the same dogs."""
+    lines = _read_records(spark, bed_path.removesuffix("bed") + "fam", FAM_FIELDS, _FAM_LINE)
+    dogs, count = cut_and_sum(lines.selectExpr(*FAM_FIELDS, "place - 1 AS slot", "group_size").distinct())
+    if not dogs.where(F.col("group_size") != count).isEmpty():
+        raise ValueError(f"The filesets {bed_path} do not all list the same dogs in the same order.")
+    return dogs
 
 
 def read_variants(spark: SparkSession, bed_path: str) -> DataFrame:
-    """The ``variants`` table of one fileset of any size. Each task reads its own range of the bed file."""
-    bed_path, dog_count = Files(spark).qualified(bed_path), read_dogs(spark, bed_path).count()
-    sites, variant_count = cut_and_sum(_read_records(spark, bed_path.removesuffix("bed") + "bim", _BIM_FIELDS))
+    """The ``variants`` table of filesets of any size, such as ``chr*.bed``. Each task reads its own byte range."""
+    dog_count = read_dogs(spark, bed_path).count()
     record_size, step = (dog_count + 3) // 4, max(1, TASK_CELLS.of(spark) // max(1, dog_count))
+    lines = _read_records(spark, bed_path.removesuffix("bed") + "bim", _BIM_FIELDS, _BIM_LINE).selectExpr(
+        "*", "line_id AS variant_no", f"(place - 1) div {step} AS range_no"
+    )
+    site = ["variant_no", "chrom", "pos", "snp", "ref_allele", "alt_allele"]
 
     def read_range(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("variant_no").drop_columns("range_no")
-        with open_in_task(bed_path) as file:
+        rows = rows.sort_by("place")
+        bim_path, first, variant_count = (rows[name][0].as_py() for name in ("file_path", "place", "group_size"))
+        with open_in_task(bim_path.removesuffix("bim") + "bed") as file:
             if file.read(len(MAGIC)) != MAGIC or file.size() != len(MAGIC) + variant_count * record_size:
-                raise ValueError(f"{bed_path} is not a bed file of {variant_count} variants and {dog_count} dogs.")
-            start = len(MAGIC) + (rows["variant_no"][0].as_py() - 1) * record_size
-            records = np.frombuffer(file.read_at(rows.num_rows * record_size, start), np.uint8)
-        codes = unpack_pairs(records.reshape(rows.num_rows, record_size))[:, :dog_count]
-        return rows.append_column("dosages", packed_array(_DOSAGE_OF_CODE.take(codes)))
+                raise ValueError(f"{bim_path} has no bed file of {variant_count} variants and {dog_count} dogs.")
+            records = file.read_at(rows.num_rows * record_size, len(MAGIC) + (first - 1) * record_size)
+        codes = unpack_pairs(np.frombuffer(records, np.uint8).reshape(rows.num_rows, record_size))[:, :dog_count]
+        return rows.select(site).append_column("dosages", packed_array(_DOSAGE_OF_CODE.take(codes)))
 
-    sites = sites.selectExpr("place AS variant_no", "chrom", "pos", "snp", "ref_allele", "alt_allele")
-    ranges = sites.withColumn("range_no", F.expr(f"(variant_no - 1) div {step}")).groupBy("range_no")
-    return ranges.applyInArrow(read_range, sites.withColumn("dosages", F.lit(None).cast("binary")).schema)
+    schema = lines.selectExpr(*site, "binary(NULL) AS dosages").schema
+    return spread_groups(lines, "file_path", "range_no").applyInArrow(read_range, schema)
 
 
 def encode_variants(variants: DataFrame, cohort: Cohort) -> DataFrame:
@@ -145,7 +151,9 @@ def encode_variants(variants: DataFrame, cohort: Cohort) -> DataFrame:
         return binary_array(pack_pairs(codes, 0))
 
     line = F.concat_ws("\t", "chrom", canonical_id(), F.lit("0"), F.expr("string(pos)"), "alt_allele", "ref_allele")
-    encoded = variants.select("variant_no", "chrom", "pos", line.alias("bim_line"), bed_record("dosages").alias("record"))
+    encoded = variants.select(
+        "variant_no", "chrom", "pos", line.alias("bim_line"), bed_record("dosages").alias("record")
+    )
     placed = with_place(encoded, ["chrom"], ["pos", "variant_no"])
     return cut(placed.selectExpr("variant_no", "chrom", "place AS line_no", "bim_line", "record"))
 
@@ -185,10 +193,13 @@ def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return lines.withColumn("fields", blank_separated_fields("line")).selectExpr("*", *fields)
 
 
-def _read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """The fields of a file's non-blank lines, with their ``place`` among those."""
+def _read_records(spark: SparkSession, path: str, names: Sequence[str], pattern: str) -> DataFrame:
+    """The fields of the files' non-blank lines, with their ``place`` among those. A broken line is an error."""
     lines = read_lines(spark, [path]).where(F.col("line").rlike(_FIELD))
-    return _with_fields(with_place(lines, ["file_path"], ["line_no"]), names).select("place", *names)
+    complaint = F.raise_error(F.format_string("Line %d of %s is broken.", "line_no", "file_path"))
+    checked = lines.withColumn("line", F.when(F.col("line").rlike(pattern), F.col("line")).otherwise(complaint))
+    placed = with_place(checked, ["file_path"], ["line_no"])
+    return _with_fields(placed, names).select("file_path", "line_id", "place", "group_size", *names)
 
 
 @F.arrow_udf(ArrayType(ByteType()))

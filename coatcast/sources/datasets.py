@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coatcast.functions.calls import dosage_fields
 from coatcast.functions.columns import (
     comma_separated_fields,
     csv_field,
@@ -136,10 +137,10 @@ def write_dataset_files(run: Run, rows: DataFrame, columns: DataFrame, traits: S
     label = F.concat(F.lit(LABEL_PREFIX), "trait", F.lit(LABEL_SUFFIX))
     header = F.concat_ws(",", F.lit("dog_id"), csv_field(label), in_order(csv_field(F.col("snp_id")), "place"))
     headers = columns.groupBy("trait").agg(header.alias("line"))
-    values = F.expr("array_join(cast(array_prepend(features, tinyint(label)) AS array<string>), ',', '')")
+    fields = csv_field(F.col("dog_id")), F.expr("',' || ifnull(string(label), '')"), dosage_fields("features")
     lines = rows.select(
         "trait",
-        F.concat_ws(",", csv_field(F.col("dog_id")), values).alias("line"),
+        F.concat(*fields).alias("line"),
         F.expr(f"int(pmod(xxhash64(dog_id), {parts})) AS part"),
         "dog_id",
     ).union(headers.selectExpr("trait", "line", f"explode(sequence(0, {parts - 1}))", "NULL"))

@@ -64,16 +64,17 @@ class MergedTable:
         rows = self._read_runs(self._live)
         return self._combine(rows).to(rows.schema) if len(self._live) > 1 else rows
 
-    def read_beside(self, name: str, schema: str) -> DataFrame:
-        """All that the merged loads have published ``beside`` their rows under this name."""
-        runs = [run for run in finished_runs(self._spark, self._path) if name in run.manifest["tables"]]
-        return self._spark.read.schema(schema).parquet(*(run / f"{name}.parquet" for run in runs))
-
     def _read_runs(self, runs: list[tuple[str, int]]) -> DataFrame:
         paths = [f"{self._path}/{name}/rows.parquet" for name, _ in runs]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
+def read_beside(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
+    """All that the loads of the merged table at ``path`` have published beside their rows under this name."""
+    runs = [run for run in finished_runs(spark, path) if name in run.manifest["tables"]]
+    return spark.read.schema(schema).parquet(*(run / f"{name}.parquet" for run in runs))
+
+
 def monthly_loads(rows: DataFrame, timestamp: str) -> dict[str, DataFrame]:
     """The rows of each UTC calendar month, oldest first, by the name of that load.
 

@@ -1,8 +1,8 @@
 """Compressed genotype sets: a pgen file of calls, a pvar file of variants and a psam file of dogs.
 
 A pgen file indexes its records in blocks of 65,536 variants, and no record refers outside its
-block. Spark builds the index from aggregates when writing, and gives each block to a task when
-reading. Only hard calls are covered; phase, dosage and multi-allelic tracks are skipped.
+block. Spark builds the index from aggregates when writing, and gives each task a range of a
+block when reading. Only hard calls are covered; phase, dosage and multi-allelic tracks are skipped.
 """
 
 import struct
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coatcast.functions.calls import call_matrix, packed_array
 from coatcast.functions.pgen_records import decode_record, encode_record, is_relative
 from coatcast.operators.cohort import EVERYONE, Cohort
-from coatcast.operators.partitioning import cut_and_sum, lookup_join, union_all, with_place
+from coatcast.operators.partitioning import cut_and_sum, lookup_join, spread_groups, union_all, with_place
 from coatcast.operators.reshape import variants_per_task
 from coatcast.sources.bed import FAM_FIELDS, dog_lines
 from coatcast.sources.binary_files import open_in_task, write_files
@@ -35,6 +35,9 @@ _PSAM_HEADER = "#FID\tIID\tPAT\tMAT\tSEX\theight_cm\n"
 # The index layout that is written: one byte per record type, four per length, trusted REF alleles.
 _WRITTEN_LAYOUT = 0x47
 
+# The variants that one task decodes; a block holds a whole number of such ranges.
+_RANGE = 1 << 10
+
 
 def write_set(variants: DataFrame, cohort: Cohort, folder: str, stem: str) -> str:
     """Write all variants in order of ``variant_no`` as one set, and return the path of its pgen file."""
@@ -65,11 +68,12 @@ def write_set(variants: DataFrame, cohort: Cohort, folder: str, stem: str) -> st
         return rows.select(F.lit(f"{stem}.{ending}").alias("name"), *order, content.alias("content"))
 
     once = spark.range(1, numPartitions=1)
+    header = struct.pack(_HEADER, _MAGIC, _INDEXED, count, dog_count, _WRITTEN_LAYOUT)
     parts = [
         fragments(once, "psam", "0", "0", F.lit((_PSAM_HEADER + dog_lines(cohort, FAM_FIELDS, "NA")).encode())),
         fragments(once, "pvar", "0", "0", F.lit(_PVAR_HEADER.encode())),
         fragments(records, "pvar", "0", "place", F.col("line")),
-        fragments(once, "pgen", "-2", "0", F.lit(struct.pack(_HEADER, _MAGIC, _INDEXED, count, dog_count, _WRITTEN_LAYOUT))),
+        fragments(once, "pgen", "-2", "0", F.lit(header)),
         fragments(blocks, "pgen", "-1", "block", _little_endian(block_start, 8)),
         fragments(records, "pgen", "2 * block", "place", _little_endian(F.col("kind"), 1)),
         fragments(records, "pgen", "2 * block + 1", "place", _little_endian(F.octet_length("record"), 4)),
@@ -104,16 +108,18 @@ def read_variants(spark: SparkSession, pgen_path: str) -> DataFrame:
         named_field("REF").alias("ref_allele"),
         named_field("ALT").alias("alt_allele"),
         "index",
-        F.expr(f"index div {_BLOCK} AS block"),
+        F.expr(f"index div {_RANGE} AS range_no"),
     )
 
-    def read_block(rows: pa.Table) -> pa.Table:
+    def read_range(rows: pa.Table) -> pa.Table:
         with open_in_task(pgen_path) as file:
-            dosages = _read_block(file, rows["block"][0].as_py())
-        return rows.sort_by("index").append_column("dosages", dosages)
+            calls = _read_calls(file, rows["range_no"][0].as_py() * _RANGE)
+        if len(calls) != rows.num_rows:
+            raise ValueError(f"{pgen_path} does not hold as many variants as its pvar file.")
+        return rows.sort_by("index").append_column("dosages", packed_array(calls))
 
     schema = sites.withColumn("dosages", F.lit(None).cast("binary")).schema
-    return sites.groupBy("block").applyInArrow(read_block, schema)
+    return spread_groups(sites, "range_no").applyInArrow(read_range, schema)
 
 
 def _little_endian(number: Column, size: int) -> Column:
@@ -131,10 +137,12 @@ def _read_rows(spark: SparkSession, path: str) -> DataFrame:
     return rows.selectExpr("fields", "header", "line_no - header_no - 1 AS index")
 
 
-def _read_block(file: pa.NativeFile, block: int) -> pa.ChunkedArray:
+def _read_calls(file: pa.NativeFile, first_variant: int) -> np.ndarray:
+    """The calls of the range of variants that begins at ``first_variant``."""
     magic, mode, variant_count, dog_count, layout = struct.unpack(_HEADER, file.read(_HEADER_SIZE))
     if magic != _MAGIC or mode not in (_FIXED_WIDTH, _INDEXED) or layout & 8:
         raise ValueError("Only pgen files with fixed-width or indexed records can be read.")
+    block, first = divmod(first_variant, _BLOCK)
     count = min(_BLOCK, variant_count - block * _BLOCK)
     if mode == _FIXED_WIDTH:
         kinds, sizes = np.zeros(count, int), np.full(count, (dog_count + 3) // 4)
@@ -143,17 +151,15 @@ def _read_block(file: pa.NativeFile, block: int) -> pa.ChunkedArray:
         start = int.from_bytes(file.read_at(8, _HEADER_SIZE + 8 * block), "little")
         kinds, sizes = _read_index(file, block, count, -(-variant_count // _BLOCK), layout)
 
-    file.seek(start)
-    packed, base, step = [], None, max(1, (1 << 22) // max(1, dog_count))
-    for first in range(0, count, step):
-        ends = sizes[first : first + step].cumsum()
-        records = np.split(np.frombuffer(file.read(int(ends[-1])), np.uint8), ends[:-1])
-        calls = np.empty((len(records), dog_count), np.uint8)
-        for row, (kind, record) in enumerate(zip(kinds[first:].tolist(), records)):
-            calls[row] = decode_record(kind, record, dog_count, base)
-            base = base if is_relative(kind) else calls[row]
-        packed.append(packed_array(calls))
-    return pa.chunked_array(packed)
+    # Decoding starts at the last record that stands on its own.
+    lead = next(index for index in range(first, -1, -1) if not is_relative(kinds[index]))
+    ends = sizes[lead : first + _RANGE].cumsum()
+    data = np.frombuffer(file.read_at(int(ends[-1]), start + int(sizes[:lead].sum())), np.uint8)
+    calls, base = np.empty((len(ends), dog_count), np.uint8), None
+    for row, (kind, record) in enumerate(zip(kinds[lead:][: len(ends)].tolist(), np.split(data, ends[:-1]))):
+        calls[row] = decode_record(kind, record, dog_count, base)
+        base = base if is_relative(kind) else calls[row]
+    return calls[first - lead :]
 
 
 def _read_index(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coatcast.functions.columns import label_column, named_in_file, trait_of, valid_p
+from coatcast.functions.columns import label_column, trait_of, valid_p
 from coatcast.operators.hits import smallest_p
 from coatcast.operators.partitioning import compute_once
 from coatcast.settings import COLOURS
@@ -27,7 +27,11 @@ _RESULT_HEADER = {
 
 def result_trait() -> Column:
     """The trait of the result file at ``file_path``; null for a file with another kind of name."""
-    return trait_of(named_in_file(r"GWAS_([^.]+)\..*\.glm\..*"))
+    # This runs on every row, where plain string functions are several times faster than a pattern.
+    name = "substring_index(file_path, '/', -1)"
+    stem = f"substring_index({name}, '.', 1)"
+    fits = f"startswith({name}, 'GWAS_') AND contains(substring({name}, length({stem}) + 2), '.glm.')"
+    return trait_of(F.expr(f"if({fits}, nullif(substring({stem}, length('GWAS_') + 1), ''), NULL)"))
 
 
 def parse_results(results: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def parse_results(results: DataFrame) -> DataFrame:
 def colour_results(results: DataFrame, below: float | None = None, colours: Sequence[str] = COLOURS) -> DataFrame:
     """The rows of the colours' result files that have a valid P, strictly ``below`` a threshold if given."""
     if below is not None:
-        # The cheap comparison goes first and spares most rows the patterns.
+        # The cheap comparison goes first and spares most rows the parsing.
         results = results.where(F.col("p_text").try_cast("double") < below)
     return parse_results(results).where(F.col("trait").isin(*colours) & F.col("p").isNotNull())
 
@@ -51,8 +55,8 @@ def study_hits(results: DataFrame, below: float, colours: Sequence[str] = COLOUR
 def colours_without_results(results: DataFrame, colours: Sequence[str] = COLOURS) -> list[str]:
     """The colours for which no file is named like a result file."""
     traits = results.select("file_path").distinct().select(result_trait().alias("trait"))
-    found = traits.agg(F.collect_set(F.when(F.col("trait").isin(*colours), F.col("trait")))).first()[0]
-    return [colour for colour in colours if colour not in found]
+    file_counts = traits.agg(*(F.count_if(F.col("trait") == colour) for colour in colours)).first()
+    return [colour for colour, count in zip(colours, file_counts) if not count]
 
 
 def write_result_files(run: Run, tests: DataFrame, traits: Sequence[str]) -> None:

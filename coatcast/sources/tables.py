@@ -4,10 +4,12 @@ A *source* is a folder with one ``<table>.parquet`` per table, or the output fol
 job. A *genotype set* is a source with ``variants`` and ``dogs``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coatcast.session import apply_defaults
+from coatcast.session import apply_defaults, concurrently
 from coatcast.sources import bed, pgen, text_files
 from coatcast.sources.files import Files
 from coatcast.sources.runs import current_files, latest_run
@@ -71,7 +73,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, source, name) for name in names]
+    return concurrently(spark, *(partial(read_table, spark, source, name) for name in names))
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:

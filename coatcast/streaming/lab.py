@@ -18,11 +18,12 @@ from coatcast.settings import COLOURS, MIN_MAF
 from coatcast.sources.merged_table import MergedTable
 from coatcast.sources.runs import latest_run
 from coatcast.sources.tables import read_table, stream_table
-from coatcast.streaming.revisions import answer_facts, call_facts, revisions
+from coatcast.streaming.revisions import NO_VALUE, answer_facts, call_facts, revisions
 from coatcast.streaming.runner import add_up, merge_into, run_stream
 
+_EACH_CALL = "inline(arrays_zip(markers, dosages)) AS (marker_id, dosage)"
 _DAILY_SCHEMA = "call_date date, n_valid bigint, n_rejected bigint, n_failed bigint, n_late bigint"
-_GENOTYPES = {"hom_ref": "0", "het": "1", "hom_alt": "2", "n_failed": "NULL"}
+_GENOTYPES = {"hom_ref": 0, "het": 1, "hom_alt": 2, "n_failed": NO_VALUE}
 _FREQUENCY_SCHEMA = (
     "marker_id bigint, hom_ref bigint, het bigint, hom_alt bigint, n_failed bigint, alt_freq double, passes boolean"
 )
@@ -75,8 +76,8 @@ def stream_allele_frequencies(
     """Keep each marker's genotype counts and frequency check current; a correction takes back the old call."""
 
     def count_changes(batch: DataFrame) -> DataFrame:
-        changes = (f"if(value <=> {value}, sign, 0) AS {name}" for name, value in _GENOTYPES.items())
-        return batch.selectExpr("item AS marker_id", *changes)
+        changes = (f"if(dosage = {dosage}, sign, 0) AS {name}" for name, dosage in _GENOTYPES.items())
+        return batch.selectExpr("sign", _EACH_CALL).selectExpr("marker_id", *changes)
 
     def report(rows: DataFrame) -> DataFrame:
         totals = with_frequencies(add_up(rows.select("marker_id", *_GENOTYPES), ["marker_id"]))
@@ -119,14 +120,11 @@ def stream_trait_dosage_counts(
     """
 
     def count_changes(batch: DataFrame) -> DataFrame:
-        colour = F.try_element_at(F.lit(list(COLOURS)), F.col("item").try_cast("int")).alias("trait")
-        label = F.when(F.col("is_answer"), F.struct(colour, F.col("value").alias("label")))
-        call = F.expr("if(is_answer, NULL, struct(item AS marker_id, value AS dosage))")
-        dogs = batch.where("value IS NOT NULL").groupBy("dog_id", F.col("sign").alias("n_dogs"))
         return (
-            dogs.agg(F.collect_list(label).alias("labels"), F.collect_list(call).alias("calls"))
-            .select("n_dogs", "calls", F.inline("labels"))
-            .select("n_dogs", "trait", "label", F.inline("calls"))
+            batch.selectExpr("*", "inline(arrays_zip(colours, labels)) AS (colour, label)")
+            .withColumn("trait", F.get(F.lit(list(COLOURS)), F.expr("int(colour)")))
+            .selectExpr("trait", "label", _EACH_CALL, "sign AS n_dogs")
+            .where(f"{NO_VALUE} NOT IN (label, dosage)")
         )
 
     def occupied_cells(rows: DataFrame) -> DataFrame:
@@ -157,11 +155,12 @@ def stream_colour_predictions(
     folder, sample = output_folder(spark, output), ["dog_id", "chip_id"]
     if models is None and latest_run(spark, f"{folder}/models") is None:
         logistic_coefficients(spark, source, f"{folder}/models")
-    effects = marker_effects(read_models(spark, models or f"{folder}/models"), read_table(spark, source, "panel_markers"))
+    saved = read_models(spark, models or f"{folder}/models")
+    effects = marker_effects(saved, read_table(spark, source, "panel_markers"))
 
     def predict(batch: DataFrame) -> DataFrame:
-        calls = batch.where("sign = 1").selectExpr(*sample, "item AS marker_id", "value AS dosage")
-        return score_calls(calls, effects, sample)
+        calls = batch.where("sign = 1").selectExpr(*sample, _EACH_CALL)
+        return score_calls(calls.withColumn("dosage", F.expr(f"nullif(dosage, {NO_VALUE})")), effects, sample)
 
     def newest(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [*sample, "trait"], ["batch_no"])

@@ -2,7 +2,7 @@
 
 Calls and answers are both *facts*: an ``item`` (a marker or a colour) of a dog has a ``value`` since
 some time. Corrections may come any time later, so there is no watermark; the state holds one fact
-per dog and item, however often these are sent. Whenever a dog gets new facts, its old ones are
+per dog and item, however often these are sent. Whenever a dog's facts change, its old ones are
 emitted with ``sign`` -1 and its current ones with +1. Sums of signs then count every dog once.
 """
 
@@ -10,19 +10,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coatcast.settings import COLOURS
 
-_OWNER = ["dog_id", "chip_id"]
-_SUBJECT = [*_OWNER, "is_answer", "item"]
-_FIELDS = [*_SUBJECT, "since", "serial", "value"]
-_NO_VALUE = -1
+# The value of a failed call or a withdrawn label.
+NO_VALUE = -1
 
-# Dogs with consecutive ids share a state entry, which spares Python a call for each of them.
-_DOGS_PER_ENTRY = 32
+# A fact is a row of whole numbers: what it is about, what decides which fact is newer, and its value.
+_FIELDS = _DOG, _CHIP, _IS_ANSWER, _ITEM, _SINCE, _SERIAL, _VALUE = range(7)
+
+# So many consecutive dogs and chips share a state entry, which spares Python a call for each.
+_ENTRY_SPAN = (64, 16)
+
+_NUMBERS = ("dog_id", "chip_id", "sign")
+_LISTS = ("markers", "dosages", "colours", "labels")
 
 
 def call_facts(valid_calls: DataFrame, per_chip: bool = False) -> DataFrame:
@@ -34,48 +39,78 @@ def call_facts(valid_calls: DataFrame, per_chip: bool = False) -> DataFrame:
         "marker_id AS item",
         "unix_micros(called_at) AS since",
         "call_id AS serial",
-        f"bigint(ifnull(dosage, {_NO_VALUE})) AS value",
+        f"bigint(ifnull(dosage, {NO_VALUE})) AS value",
     )
 
 
 def answer_facts(colour_answers: DataFrame) -> DataFrame:
-    """Answers as facts whose ``item`` is the place of their colour in ``COLOURS``, from 1."""
-    return colour_answers.withColumn("item", F.array_position(F.lit(list(COLOURS)), F.col("trait"))).selectExpr(
+    """Answers as facts whose ``item`` is the index of their colour in ``COLOURS``."""
+    return colour_answers.withColumn("item", F.array_position(F.lit(list(COLOURS)), F.col("trait")) - 1).selectExpr(
         "dog_id",
         "0L AS chip_id",
         "1L AS is_answer",
         "item",
         "unix_micros(answered_at) AS since",
         "answer_id AS serial",
-        f"bigint(ifnull(label, {_NO_VALUE})) AS value",
+        f"bigint(ifnull(label, {NO_VALUE})) AS value",
     )
 
 
 def revisions(facts: DataFrame) -> DataFrame:
-    """The stream of ``dog_id``, ``chip_id``, ``is_answer``, ``item``, ``value`` and ``sign``."""
-    # Reducing each Arrow batch first keeps the control dog's many calls out of the shuffle.
-    reduced = facts.mapInPandas(_reduce_batches, facts.schema)
-    entries = reduced.withColumn("entry", F.expr(f"dog_id div {_DOGS_PER_ENTRY}")).groupBy("entry", "chip_id")
-    schema = ", ".join(f"{name} bigint" for name in (*_SUBJECT, "value", "sign"))
-    revised = entries.applyInPandasWithState(_revise, schema, "facts binary", "append", GroupStateTimeout.NoTimeout)
-    return revised.withColumns({"is_answer": F.expr("is_answer = 1"), "value": F.expr(f"int(nullif(value, {_NO_VALUE}))")})
-
-
-def _latest(facts: pd.DataFrame) -> pd.DataFrame:
-    return facts.sort_values(["since", "serial"]).drop_duplicates(_SUBJECT, keep="last")
+    """One row per revised ``dog_id``, ``chip_id`` and ``sign``, with the parallel lists ``markers``
+    and ``dosages``, and ``colours`` and ``labels``."""
+    bundles = facts.mapInArrow(_bundle, "dog_range bigint, chip_range bigint, facts binary")
+    fields = [f"{name} bigint" for name in _NUMBERS] + [f"{name} array<bigint>" for name in _LISTS]
+    return bundles.groupBy("dog_range", "chip_range").applyInPandasWithState(
+        _revise, ", ".join(fields), "facts binary", "append", GroupStateTimeout.NoTimeout
+    )
 
 
-def _reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return map(_latest, batches)
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's newest facts as one row per state entry, so the control dog does not flood the shuffle."""
+    for batch in filter(len, batches):
+        facts = np.column_stack([column.to_numpy() for column in batch.columns])
+        facts = facts[_newest(facts)]
+        entries = facts[:, :_IS_ANSWER] // _ENTRY_SPAN
+        order = np.lexsort(entries.T)
+        starts = _run_starts(entries[order])
+        bundles = [own.tobytes() for own in np.split(facts[order], starts[1:])]
+        yield pa.record_batch([*entries[order[starts]].T, bundles], ["dog_range", "chip_range", "facts"])
 
 
 def _revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    stored = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
-    before = after = pd.DataFrame(stored.reshape(-1, len(_FIELDS)), columns=_FIELDS)
+    before = after = _unbundle(state.get[0] if state.exists else b"")
+    changed_dogs = np.empty(0, np.int64)
     for batch in batches:
-        after = _latest(pd.concat([after, batch[_FIELDS]]))
-    state.update((after.to_numpy().tobytes(),))
+        known = np.vstack([after, *map(_unbundle, batch["facts"])])
+        newest = _newest(known)
+        changed_dogs = np.union1d(changed_dogs, known[newest[newest >= len(after)], _DOG])
+        after = known[newest]
+    if len(changed_dogs):
+        state.update((after.tobytes(),))
+        rows = [*_as_rows(before, changed_dogs, -1), *_as_rows(after, changed_dogs, 1)]
+        yield pd.DataFrame(rows, columns=[*_NUMBERS, *_LISTS], dtype=object)
+
+
+def _as_rows(facts: np.ndarray, dogs: np.ndarray, sign: int) -> Iterator[tuple]:
+    facts = facts[np.isin(facts[:, _DOG], dogs)]
+    for own in np.split(facts, _run_starts(facts[:, :_IS_ANSWER]))[1:]:
+        answer_count = own[:, _IS_ANSWER].sum()
+        lists = (part[:, field] for part in (own[answer_count:], own[:answer_count]) for field in (_ITEM, _VALUE))
+        yield own[0, _DOG], own[0, _CHIP], sign, *lists
+
+
+def _unbundle(bundle: bytes) -> np.ndarray:
+    return np.frombuffer(bundle, np.int64).reshape(-1, len(_FIELDS))
+
+
+def _newest(facts: np.ndarray) -> np.ndarray:
+    """The row numbers of the newest fact about each item, in descending order; of equal facts, the first."""
+    order = np.lexsort(~facts.T[::-1])
+    return order[_run_starts(facts[order, :_SINCE])]
+
 
-    both = pd.concat([before.assign(sign=-1), after.assign(sign=1)])
-    changed_dogs = both.drop_duplicates(_FIELDS, keep=False)["dog_id"]
-    yield both.loc[both["dog_id"].isin(changed_dogs), [*_SUBJECT, "value", "sign"]]
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    is_start = np.ones(len(keys), bool)
+    is_start[1:] = (keys[1:] != keys[:-1]).any(axis=1)
+    return np.flatnonzero(is_start)

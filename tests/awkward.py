@@ -63,7 +63,8 @@ def _variants(random: np.random.Generator) -> list[dict]:
     def add(chrom: str, pos: int, calls, ref: str = "A", alt: str = "G") -> None:
         number = (len(rows) * 7919) % 1009 * 10**10 - 5
         calls = [None if call is None else int(call) for call in calls]
-        rows.append(dict(variant_no=number, chrom=chrom, pos=pos, snp=".", ref_allele=ref, alt_allele=alt, dosages=calls))
+        site = dict(variant_no=number, chrom=chrom, pos=pos, snp=".", ref_allele=ref, alt_allele=alt)
+        rows.append(site | {"dosages": calls})
 
     def fresh(frequency: float) -> np.ndarray:
         return random.binomial(2, frequency, WIDTH)
@@ -89,11 +90,13 @@ def _variants(random: np.random.Generator) -> list[dict]:
     add("1", 0, crowd)
     add("1", 2**50, fresh(0.5))
     add("38", 5, fresh(0.5))
-    for calls in ([], [None] * WIDTH, [0] * WIDTH, [1] * WIDTH, [2] * WIDTH, [0, 2] * 45, [1], [0, 1, 2], [0] * 89 + [1]):
+    for call in (None, 0, 1, 2):
+        add("3", 1000 + len(rows), [call] * WIDTH)
+    for calls in ([], [0, 2] * 45, [1], [0, 1, 2], [0] * 89 + [1]):
         add("3", 1000 + len(rows), calls)
     add("3", 900, fresh(0.4)[:37])
     add("3", 901, [*fresh(0.4), 2, 2, 1])
-    for ref, alt in (("a", "*"), ("A", "."), ("A", ","), ("é", "😀"), ("AT", "A"), ("A", "C,G"), ("A", "T" * 4000), ("", "C")):
+    for ref, alt in ("a*", "A.", "A,", "é😀", ("AT", "A"), ("A", "C,G"), ("A", "T" * 4000), ("", "C")):
         add("3", 500, dirty(fresh(0.3)), ref, alt)
     return rows
 
@@ -154,8 +157,10 @@ def _p_text(random: np.random.Generator) -> str | None:
 
 
 def _results(random: np.random.Generator, variants: list[dict]) -> list[dict]:
-    paths = [f"r{no}/GWAS_{label_column(t)}.x.glm.logistic" for t in (*COLOURS[:3], "tan", "cream", "merle") for no in (1, 2)]
-    paths += ["GWAS_red..glm.", "GWAS_Q243_.a.glm.b", "GWAS_red.glm.x", "GWAS_.a.glm.b", "GWAS_red.a.glm.d/gwas_red.a.glm.b"]
+    traits = (*COLOURS[:3], "tan", "cream", "merle")
+    paths = [f"r{no}/GWAS_{label_column(trait)}.x.glm.logistic" for trait in traits for no in (1, 2)]
+    paths += ["GWAS_red..glm.", "GWAS_Q243_.a.glm.b"]
+    paths += ["GWAS_red.glm.x", "GWAS_.a.glm.b", "GWAS_red.a.glm.d/gwas_red.a.glm.b"]
     rows = []
     for path in paths:
         for variant in variants:
@@ -194,7 +199,8 @@ def _list_files(random: np.random.Generator, variants: list[dict]) -> dict[str,
 
 
 def _panel() -> list[dict]:
-    return [dict(marker_id=700 - 7 * no, chrom=str(no + 8), pos=100 * no, ref_allele="A", alt_allele="C") for no in range(6)]
+    alleles = {"ref_allele": "A", "alt_allele": "C"}
+    return [dict(marker_id=700 - 7 * no, chrom=str(no + 8), pos=100 * no, **alleles) for no in range(6)]
 
 
 def _dataset_files(random: np.random.Generator, panel: list[dict]) -> dict[str, list]:
@@ -210,7 +216,8 @@ def _dataset_files(random: np.random.Generator, panel: list[dict]) -> dict[str,
             fields["dog_id"] = "same" if no % 3 == 0 else _pick(random, [f"d{no}", f'"é,{no}"', f" {no}"])
             fields[_pick(random, list(fields))] = _pick(random, ["", "NA", "-9", "1.00", " 1", "2"])
             rows.append(",".join(fields[name] for name in header))
-        return [row + end for row in (*rows, "", rows[-1] + ",1", rows[-1][:3], rows[-1], '"' + rows[-1], rows[-1] + '"')]
+        spoilt = "", rows[-1] + ",1", rows[-1][:3], rows[-1], '"' + rows[-1], rows[-1] + '"'
+        return [row + end for row in (*rows, *spoilt)]
 
     def file(folder: str, trait: str, features: list[str], count: int, **settings) -> tuple[str, list]:
         return f"{folder}/Dataset_{label_column(trait)}.csv", lines(label_column(trait), features, count, **settings)

@@ -95,7 +95,8 @@ def labelled_dogs(study: str) -> dict[str, list[dict]]:
         dogs = [dog for dog in read_rows(study, "dogs") if len(answers[dog["iid"]]) == 1]
         dogs.sort(key=lambda dog: hashlib.md5(f"{dog['iid']}:42".encode()).hexdigest())
         cohort[colour] = [
-            dog | {"label": max(answers[dog["iid"]]), "is_test": 5 * place < len(dogs)} for place, dog in enumerate(dogs)
+            dog | {"label": max(answers[dog["iid"]]), "is_test": 5 * place < len(dogs)}
+            for place, dog in enumerate(dogs)
         ]
     return cohort
 
@@ -133,7 +134,8 @@ def logistic_test(observed: list[tuple[int, int]]) -> dict:
             break
     se = math.sqrt(covariance[1, 1])
     p = max(math.erfc(abs(beta[1]) / se / math.sqrt(2)), 1e-300)
-    return {"obs_ct": len(observed), "fit": "firth" if firth else "plain", "odds_ratio": math.exp(beta[1]), "se": se, "p": p}
+    fit = "firth" if firth else "plain"
+    return {"obs_ct": len(observed), "fit": fit, "odds_ratio": math.exp(beta[1]), "se": se, "p": p}
 
 
 @cache
@@ -211,7 +213,8 @@ def lowest_hinge_cost(features: np.ndarray, labels: list[int]) -> float:
         if slope[up] - slope[down] < 1e-2:
             break
         direction = features[up] - features[down]
-        move = min((slope[up] - slope[down]) / max(direction @ direction, 1e-9), high[up] - dual[up], dual[down] - low[down])
+        unbounded = (slope[up] - slope[down]) / max(direction @ direction, 1e-9)
+        move = min(unbounded, high[up] - dual[up], dual[down] - low[down])
         dual[[up, down]] += move, -move
         weights += move * direction
     return dual @ sign - weights @ weights / 2
@@ -237,7 +240,8 @@ def tree_gains(calls: dict[int, np.ndarray], labels: np.ndarray, depth: int = 32
     def entropy(part: np.ndarray) -> float:
         return -sum(count * math.log(count / len(part)) for count in (part.sum(), len(part) - part.sum()) if count)
 
-    sides = [(no, values > cut) for no, values in calls.items() for cut in (0, 1) if 0 < (values > cut).sum() < len(labels)]
+    cuts = [(no, values > cut) for no, values in calls.items() for cut in (0, 1)]
+    sides = [(no, above) for no, above in cuts if 0 < above.sum() < len(labels)]
     if not depth or not sides or not entropy(labels):
         return Counter()
     gains = [round(entropy(labels) - entropy(labels[above]) - entropy(labels[~above]), 10) for _, above in sides]

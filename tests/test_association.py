@@ -72,7 +72,8 @@ def test_lab_markers_are_tested_on_current_calls_and_labels(spark, study):
     for cell in run_sql(study, DOGS_BY_LABEL_AND_DOSAGE):
         observed[cell["trait"], cell["marker_id"]] += [(cell["dosage"], cell["label"])] * cell["n_dogs"]
     expected = [
-        {"trait": colour, "marker_id": marker["marker_id"]} | brute_force.logistic_test(observed[colour, marker["marker_id"]])
+        {"trait": colour, "marker_id": marker["marker_id"]}
+        | brute_force.logistic_test(observed[colour, marker["marker_id"]])
         for colour in COLOURS
         for marker in read_rows(study, "panel_markers")
     ]

@@ -28,7 +28,8 @@ def training_sets(study: str) -> dict[str, SimpleNamespace]:
         if own[0]["names"] and len(set(labels)) == 2:
             scale = brute_force.scaling(features)
             weights = brute_force.logistic_weights(scale(features), labels)
-            sets[trait] = SimpleNamespace(names=own[0]["names"], scale=scale, x=scale(features), y=labels, weights=weights)
+            names = own[0]["names"]
+            sets[trait] = SimpleNamespace(names=names, scale=scale, x=scale(features), y=labels, weights=weights)
     return sets
 
 
@@ -41,7 +42,8 @@ def expected_odds_ratios(study: str) -> list[dict]:
 
 
 def expected_predictions(study: str, sample: list[str]) -> list[tuple[dict, str, dict]]:
-    names, samples = {marker["marker_id"]: snp_id(marker) for marker in read_rows(study, "panel_markers")}, defaultdict(dict)
+    names = {marker["marker_id"]: snp_id(marker) for marker in read_rows(study, "panel_markers")}
+    samples = defaultdict(dict)
     for call in run_sql(study, f"WITH {CURRENT_CALLS} FROM judged_calls WHERE is_valid ORDER BY called_at, call_id"):
         samples[tuple(call[name] for name in sample)][names[call["marker_id"]]] = call["dosage"]
     expected = []
@@ -107,19 +109,25 @@ def test_lab_dogs_are_scored_from_their_current_calls(spark, study):
 
 
 def test_streamed_samples_are_revised_by_late_calls(spark, study):
-    expected = [{**key, "trait": trait, **result} for key, trait, result in expected_predictions(study, ["dog_id", "chip_id"])]
+    predictions = expected_predictions(study, ["dog_id", "chip_id"])
+    expected = [{**sample, "trait": trait, **result} for sample, trait, result in predictions]
     assert_same_rows(stream_colour_predictions(spark, study, files_per_batch=1), expected, 1e-8)
 
 
 def test_models_on_listed_and_on_consensus_snps(spark, study):
     definitions = {"listed": selection_sql.FILLED_DOSAGES, "consensus": selection_sql.THREE_SCORE_CONSENSUS}
-    selections = {name: {(r["trait"], r["variant_no"]) for r in run_sql(study, sql)} for name, sql in definitions.items()}
+    selections = {
+        name: {(row["trait"], row["variant_no"]) for row in run_sql(study, sql)} for name, sql in definitions.items()
+    }
     assert_same_rows(tuning.consensus_model_gain(spark, study), expected_comparison(study, selections), 1e-7)
 
 
 def test_models_on_snps_selected_with_and_without_the_test_dogs(spark, study):
     common = {variant["variant_no"] for variant in brute_force.snps(study, 0.0016)}
-    tests = {"all_dogs": brute_force.colour_tests(study), "training_dogs": brute_force.colour_tests(study, training_only=True)}
+    tests = {
+        "all_dogs": brute_force.colour_tests(study),
+        "training_dogs": brute_force.colour_tests(study, training_only=True),
+    }
     selections = {
         name: {key for key, test in own.items() if key[1] in common and brute_force.is_significant(test)}
         for name, own in tests.items()

@@ -17,7 +17,8 @@ def test_importances_equal_those_of_a_recursive_tree(spark, study):
     for row in sorted(run_sql(study, selection_sql.FILLED_DOSAGES), key=lambda row: row["variant_no"]):
         calls[row["trait"]][row["variant_no"]] = np.array(row["dosages"])
     for colour, own in calls.items():
-        labels = np.array([dog["label"] for dog in sorted(brute_force.labelled_dogs(study)[colour], key=lambda d: d["slot"])])
+        dogs = sorted(brute_force.labelled_dogs(study)[colour], key=lambda dog: dog["slot"])
+        labels = np.array([dog["label"] for dog in dogs])
         if 0 < labels.sum() < len(labels):
             gains = brute_force.tree_gains(own, labels)
             expected += [{"trait": colour, "variant_no": no, "ig": gains[no] / (gains.total() or 1)} for no in own]
@@ -55,7 +56,8 @@ def test_consensus_is_what_all_four_scores_pick(spark, study, tmp_path):
 
 def test_neighbour_estimates_follow_the_exact_information_and_repeat(spark, data_folder):
     study = str(data_folder / "sf0.001")
-    exact = {(row["trait"], row["variant_no"]): row["mi"] for row in run_sql(study, selection_sql.MUTUAL_INFORMATION_SCORES)}
+    scores = run_sql(study, selection_sql.MUTUAL_INFORMATION_SCORES)
+    exact = {(row["trait"], row["variant_no"]): row["mi"] for row in scores}
     rows = records(selection.neighbour_mi_scores(spark, study))
     errors = np.array([row["neighbour_mi"] - exact[row["trait"], row["variant_no"]] for row in rows])
     assert len(rows) == len(run_sql(study, selection_sql.FILLED_DOSAGES))
