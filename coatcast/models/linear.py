@@ -16,17 +16,10 @@ from coatcast.models.classifiers import Linear
 from coatcast.models.newton import Descent, condense, linear_scores, sigmoid
 from coatcast.models.preparation import Scaler, collect_scalers, scale_examples
 from coatcast.models.training import Case, as_vectors
+from coatcast.operators.checkpoints import collect_bounded, collect_records, cut
 from coatcast.operators.cohort import Cohort
-from coatcast.operators.partitioning import (
-    collect_bounded,
-    collect_records,
-    crowded_groups,
-    cut,
-    join_side,
-    lookup_join,
-    own_shard,
-    with_shards,
-)
+from coatcast.operators.frames import schema_of
+from coatcast.operators.partitioning import crowded_groups, join_side, lookup_join, own_shard, with_shards
 from coatcast.operators.reshape import rows_by_trait, variants_per_task
 from coatcast.session import concurrently
 
@@ -79,7 +72,6 @@ def score_dogs(
     capacity = variants_per_task(variants, cohort)
     trainable = sorted({case.key["trait"] for case in cases if not case.skip_reason})
     variants = variants.where(F.col("trait").isin(trainable)).select(*keys, "variant_no", "dosages")
-    key_fields = "".join(f"{name} {kind}, " for name, kind in variants.select(*keys).dtypes)
 
     def features_of(rows: pa.Table) -> tuple[np.recarray, np.ndarray]:
         dogs = cohort.value[rows["trait"][0].as_py()]
@@ -108,13 +100,13 @@ def score_dogs(
         sharded = with_shards(variants, crowded_groups(variants, keys, capacity), keys)
         grouped = sharded.withColumn("shard", own_shard("variant_no"))
         while part_count > 1:
-            schema = key_fields + "part_no int, condensed binary"
+            schema = schema_of(variants, keys, "part_no int, condensed binary")
             shards = grouped.repartition(part_count * len(cases), *keys, "shard").groupBy(*keys, "shard")
             parts = shards.applyInArrow(condense_shard, schema)
             grouped = parts.withColumn("shard", F.expr(f"int(part_no div {fan_in})"))
             part_count = math.ceil(part_count / fan_in)
     by_case = parts.repartition(max(1, 2 * len(cases)), *keys).groupBy(*keys)
-    return by_case.applyInArrow(fit_and_score, key_fields + "label int, score double, probability double")
+    return by_case.applyInArrow(fit_and_score, schema_of(variants, keys, "label int, score double, probability double"))
 
 
 def marker_effects(models: DataFrame, panel: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from coatcast.functions.calls import MISSING, genotype_counts
 from coatcast.functions.columns import in_order
 from coatcast.operators.association import LABEL_NAMES
-from coatcast.operators.partitioning import collect_bounded, cut, lookup_join, with_place
+from coatcast.operators.checkpoints import collect_bounded, cut
+from coatcast.operators.partitioning import lookup_join
+from coatcast.operators.ranking import with_place
 from coatcast.operators.scores import fill_counts
 from coatcast.settings import SEED, TEST_PERCENT
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coatcast.functions.calls import call_matrix
 from coatcast.functions.regression import linear_tests, logistic_tests
 from coatcast.operators.cohort import EVERYONE, Cohort, share_everyone
+from coatcast.operators.frames import schema_of
 
 LABEL_NAMES = ("control", "case")
 CELL_COLUMNS = tuple(f"{label}_{dosage}" for label in LABEL_NAMES for dosage in range(3))
@@ -48,12 +49,11 @@ def dosage_counts(variants: DataFrame, cohort: Cohort) -> DataFrame:
             else:
                 rows, trait_nos = np.indices((len(calls), len(traits))).reshape(2, -1)
             cells = [level for label in (0, 1) for level in counts[:, rows, 2 * trait_nos + label]]
-            columns = [traits.take(trait_nos), *(batch[name].take(rows) for name in carried), *cells]
-            yield pa.record_batch(columns, ["trait", *carried, *cell_names])
+            columns = [*(batch[name].take(rows) for name in carried), traits.take(trait_nos), *cells]
+            yield pa.record_batch(columns, [*carried, "trait", *cell_names])
 
-    types = dict(variants.dtypes)
-    fields = [f"{name} {types[name]}" for name in carried] + [f"{name} bigint" for name in cell_names]
-    return variants.mapInArrow(count_by_label, ", ".join(["trait string", *fields]))
+    added = ", ".join(["trait string", *(f"{name} bigint" for name in cell_names)])
+    return variants.mapInArrow(count_by_label, schema_of(variants, carried, added))
 
 
 def with_logistic_test(counts: DataFrame) -> DataFrame:

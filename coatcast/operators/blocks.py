@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.limits import GROUP_ROWS
+from coatcast.operators.checkpoints import cut_and_sum
 from coatcast.operators.linkage import SITE_COLUMNS, LinkRule, Pairs, map_links
-from coatcast.operators.partitioning import cut_and_sum, lookup_join
+from coatcast.operators.partitioning import lookup_join
 
 _MEMBER_SCHEMA = "variant_no bigint, block_id bigint, chrom string, pos bigint"
 

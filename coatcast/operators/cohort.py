@@ -8,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coatcast.operators.partitioning import collect_bounded
+from coatcast.operators.checkpoints import collect_bounded
 from coatcast.settings import COLOURS, LABEL_PREFIX, LABEL_SUFFIX
 
 # Per trait, a record array of its dogs in order of slot. It may be empty.

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.functions.calls import call_matrix, fill_with_mode
+from coatcast.operators.checkpoints import collect_records
 from coatcast.operators.cohort import Cohort, traits_with_both_labels
-from coatcast.operators.partitioning import collect_records, crowded_groups, join_side
+from coatcast.operators.partitioning import crowded_groups, join_side
 from coatcast.operators.reshape import rows_by_trait, variants_per_task
 
 MAX_DEPTH = 32

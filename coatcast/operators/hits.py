@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import canonical_id
-from coatcast.operators.partitioning import first_per_group, lookup_join
+from coatcast.operators.partitioning import lookup_join
+from coatcast.operators.ranking import first_per_group
 
 
 def smallest_p(rows: DataFrame) -> DataFrame:

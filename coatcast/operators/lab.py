@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from coatcast.functions.columns import canonical_id, trait_of
 from coatcast.operators.association import LABEL_NAMES
-from coatcast.operators.partitioning import for_each, join_side, latest_per_key, union_all, with_place
+from coatcast.operators.frames import for_each, union_all
+from coatcast.operators.partitioning import join_side
+from coatcast.operators.ranking import latest_per_key, with_place
 from coatcast.settings import COLOURS
 
 CURRENT_CALL_SCHEMA = "dog_id bigint, marker_id bigint, call_id bigint, dosage int, called_at timestamp"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coatcast.functions.calls import MISSING, call_matrix
 from coatcast.functions.columns import floor_div
 from coatcast.limits import TILE_VARIANTS
-from coatcast.operators.partitioning import every_shard, join_side, own_shard
+from coatcast.operators.partitioning import every_shard, join_side, own_shard, spread_groups
 from coatcast.settings import MAX_R2, WINDOW_BASES
 
 SITE_COLUMNS = ("variant_no", "chrom", "pos", "dosages")
@@ -68,7 +68,8 @@ def map_links(
         tile = tile.sort_by("pos")
         return digest(tile, Pairs(*map(np.concatenate, zip(*_linked_strips(tile, rule)))))
 
-    return tiled.groupBy(*scope, "chrom", "cell", "low_shard", "high_shard").applyInArrow(correlate_tile, schema)
+    tiles = spread_groups(tiled, *scope, "chrom", "cell", "low_shard", "high_shard")
+    return tiles.applyInArrow(correlate_tile, schema)
 
 
 def linked_pairs(variants: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:

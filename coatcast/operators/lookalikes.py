@@ -16,17 +16,9 @@ from pyspark.sql.types import DoubleType
 from coatcast.functions.calls import MISSING, call_matrix
 from coatcast.functions.columns import floor_div
 from coatcast.limits import TILE_VARIANTS
+from coatcast.operators.checkpoints import cut, cut_and_sum
 from coatcast.operators.linkage import SITE_COLUMNS, squared_correlation
-from coatcast.operators.partitioning import (
-    crowded_groups,
-    cut,
-    cut_and_sum,
-    every_shard,
-    join_side,
-    lookup_join,
-    own_shard,
-    with_shards,
-)
+from coatcast.operators.partitioning import crowded_groups, every_shard, join_side, lookup_join, own_shard, with_shards
 from coatcast.settings import SEED
 
 _BAND_SIGNS = 896

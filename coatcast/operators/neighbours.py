@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import floor_div
-from coatcast.operators.partitioning import cut, lookup_join, union_all
+from coatcast.operators.checkpoints import cut
+from coatcast.operators.frames import union_all
+from coatcast.operators.partitioning import lookup_join
 
 # Neighbours are sought in spans of 2^21 bases, then of 2^42, then along the chromosome. Only the two
 # ends of a span go on to the next size, so a window is bounded however long the chromosome is.

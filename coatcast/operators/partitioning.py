@@ -1,67 +1,13 @@
-"""Building blocks that keep joins, rankings and loops safe when tables are large and keys are hot."""
+"""Joins and groupings that stay balanced when tables are large and keys are hot."""
 
-import math
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from coatcast.limits import BROADCAST_BYTES, COLLECTED_ROWS, GROUP_ROWS
-from coatcast.session import checkpoint_folder
-
-
-def cut(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
-    checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def cut_and_sum(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
-    """Like :func:`cut`, and count the rows, or add up their ``weight``, in the same pass."""
-    observation = Observation()
-    total = F.count("*") if weight is None else F.sum(weight.cast("long"))
-    stored = cut(rows.observe(observation, total.alias("total")))
-    return stored, observation.get["total"] or 0
-
-
-def collect_bounded(rows: DataFrame, what: str) -> pa.Table:
-    """Collect bookkeeping that does not grow with the variants or calls, and make sure of it."""
-    bound = COLLECTED_ROWS.of(rows.sparkSession)
-    table = rows.limit(bound + 1).toArrow()
-    if table.num_rows > bound:
-        raise ValueError(f"More than {bound:,} rows of {what}; split the job or raise {COLLECTED_ROWS.key}.")
-    return table
-
-
-def collect_records(rows: DataFrame, what: str) -> list[dict]:
-    """:func:`collect_bounded` as one dictionary per row."""
-    return collect_bounded(rows, what).to_pylist()
-
-
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that a later filter on them does not evaluate them a second time."""
-    named = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; columns that a frame lacks are null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
-def for_each(rows: DataFrame, **choices: Sequence) -> DataFrame:
-    """Repeat every row for each combination of a few literal settings."""
-    for name, values in choices.items():
-        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
-    return rows
-
-
-def setting_rows(spark: SparkSession, **choices: Sequence) -> DataFrame:
-    """One row per combination of a few literal settings, for reports that show empty groups too."""
-    return for_each(spark.range(1, numPartitions=1), **choices).drop("id")
+from coatcast.limits import BROADCAST_BYTES, GROUP_ROWS
+from coatcast.operators.checkpoints import cut_and_sum
 
 
 def join_side(table: DataFrame) -> DataFrame:
@@ -111,62 +57,16 @@ def every_shard() -> Column:
     return F.expr("explode(sequence(0, shards - 1))")
 
 
-def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows that stand for far more work than their bytes, which Spark would pack into few tasks."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that stand for far more work than their bytes, which Spark would pack into few tasks."""
     spark = rows.sparkSession
-    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys).groupBy(*keys)
-
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
-def with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``place`` in its group, from 1, and the ``group_size``.
 
-    ``order`` lists expressions that are sorted ascending and leave no ties. A window does it while
-    every group fits a task. Otherwise the rows are sorted in ranges, and each range numbers its
-    own rows, starting from the count of the ranges before it.
-    """
-    spark = rows.sparkSession
-    capacity = GROUP_ROWS.of(spark)
-    sort_keys = {f"sort_key_{index}": F.expr(expression) for index, expression in enumerate(order)}
-    stored, count = cut_and_sum(rows.withColumns(sort_keys))
-    group = Window.partitionBy(*groups)
-    if count <= capacity or crowded_groups(stored, groups, capacity) is None:
-        place = F.row_number().over(group.orderBy(*sort_keys)).cast("long")
-        return stored.withColumns({"place": place, "group_size": F.count("*").over(group)}).drop(*sort_keys)
-
-    ranges = max(math.ceil(count / capacity), spark.sparkContext.defaultParallelism)
-    numbered = cut(
-        stored.repartitionByRange(ranges, *groups, *sort_keys)
-        .sortWithinPartitions(*groups, *sort_keys)
-        .drop(*sort_keys)
-        .withColumns({"range_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()})
-    )
-    spans = numbered.groupBy(*groups, "range_no").agg(F.min("row_no").alias("first"), F.count("*").alias("n"))
-    before = F.sum("n").over(group.orderBy("range_no")) - F.col("n")
-    shifts = spans.select(
-        *groups,
-        "range_no",
-        (before + 1 - F.col("first")).alias("shift"),
-        F.sum("n").over(group).alias("group_size"),
-    )
-    return (
-        numbered.join(join_side(shifts), [*groups, "range_no"])
-        .withColumn("place", F.col("row_no") + F.col("shift"))
-        .drop("range_no", "row_no", "shift")
-    )
-
-
-def first_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], count: int) -> DataFrame:
-    """Each group's first ``count`` rows with their ``place``. Spark trims them before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that is last in ``order``, reduced before the shuffle so hot keys cost nothing."""
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(*rows.columns)
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """:func:`spread` and group by the same keys, in one shuffle."""
+    return spread(rows, *keys).groupBy(*keys)
 
 
 def _measure(table: DataFrame) -> tuple[DataFrame, bool]:

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from coatcast.functions.columns import floor_div
 from coatcast.limits import GROUP_ROWS, RIVALS_NAMED
+from coatcast.operators.checkpoints import cut, cut_and_sum
+from coatcast.operators.frames import schema_of, union_all
 from coatcast.operators.linkage import SITE_COLUMNS, LinkRule, Pairs, map_links
-from coatcast.operators.partitioning import cut, cut_and_sum, join_side, union_all
+from coatcast.operators.partitioning import join_side
 
 # Common variants are preferred, then those further left. Expressions, each sorted ascending.
 BY_FREQUENCY = ("-maf", "pos")
@@ -94,9 +96,8 @@ def links_to_kept(
             | {"r2": pairs.r2[mixed], "distance": pairs.distance[mixed]}
         )
 
-    types = dict(variants.dtypes)
-    fields = [f"{name} {types[name]}" for name in own] + [f"kept_{name} {types[name]}" for name in other]
-    schema = ", ".join([*fields, "r2 double", "distance bigint"])
+    kept_fields = "".join(f"kept_{name} {kind}, " for name, kind in variants.select(*other).dtypes)
+    schema = schema_of(variants, own, kept_fields + "r2 double, distance bigint")
     return map_links(variants.select(*scope, *SITE_COLUMNS, *carry, "kept"), rule, face_kept, schema, scope)
 
 
@@ -132,9 +133,7 @@ def _name_rivals(
             tables.append(pa.table({name: ranked[name] for name in carried} | found).filter(is_open))
         return pa.concat_tables(tables)
 
-    types = dict(active.dtypes)
-    schema = "".join(f"{name} {types[name]}, " for name in carried)
-    schema += "rule int, rivals array<bigint>, more boolean, beaten boolean"
+    schema = schema_of(active, carried, "rule int, rivals array<bigint>, more boolean, beaten boolean")
     widest = LinkRule(max(rule.window for rule in rules), min(rule.max_r2 for rule in rules))
     return map_links(active, widest, list_rivals, schema, scope)
 
@@ -146,9 +145,9 @@ def _settle(rivalries: DataFrame, ranks: list[str], scope: Sequence[str]) -> Dat
     stored, weight = cut_and_sum(rivalries, F.size("rivals") + _RIVALS_PER_ROW)
     ranges = math.ceil(weight / _RIVALS_PER_ROW / capacity)
     if ranges > 1:
-        spread = stored.repartitionByRange(ranges, *contest, "chrom", "pos", "variant_no")
+        by_range = stored.repartitionByRange(ranges, *contest, "chrom", "pos", "variant_no")
     else:
-        spread = stored.repartition(*contest, "chrom")
+        by_range = stored.repartition(*contest, "chrom")
 
     def decide_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -160,7 +159,7 @@ def _settle(rivalries: DataFrame, ranks: list[str], scope: Sequence[str]) -> Dat
         not_kept = rows.select(reported).take(pa.array(places, pa.int64()))
         yield from not_kept.append_column("pruned", pa.array(verdicts, pa.bool_())).to_batches()
 
-    return spread.mapInArrow(decide_range, stored.select(*reported, F.col("more").alias("pruned")).schema)
+    return by_range.mapInArrow(decide_range, schema_of(stored, reported, "pruned boolean"))
 
 
 def _decide_in_order(rows: pa.Table, contest: list[str]) -> tuple[list[int], list[bool]]:

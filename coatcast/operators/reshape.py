@@ -9,10 +9,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coatcast.functions.calls import MISSING, call_matrix, dosage_array, fill_with_mode, join_packed, packed_array
+from coatcast.functions.calls import (
+    MISSING,
+    call_matrix,
+    dosage_array,
+    fill_with_mode,
+    join_packed,
+    pack_dosages,
+    packed_array,
+)
 from coatcast.limits import TASK_CELLS
+from coatcast.operators.checkpoints import cut
 from coatcast.operators.cohort import EVERYONE, Cohort, share_everyone
-from coatcast.operators.partitioning import cut_and_sum, with_place
+from coatcast.operators.frames import schema_of
+from coatcast.operators.partitioning import crowded_groups, with_shards
+from coatcast.operators.ranking import with_place
 
 
 def variants_per_task(variants: DataFrame, cohort: Cohort) -> int:
@@ -21,39 +32,40 @@ def variants_per_task(variants: DataFrame, cohort: Cohort) -> int:
     return max(1, TASK_CELLS.of(variants.sparkSession) // most_dogs)
 
 
-def by_dog(
-    variants: DataFrame, cohort: Cohort, groups: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Transpose each group of variants into one row of packed ``dosages`` per ``iid``.
+def cut_packed(variants: DataFrame) -> DataFrame:
+    """Checkpoint variants with their ``dosages`` packed, for operators that read them more than once."""
+    return cut(variants.withColumn("dosages", pack_dosages("dosages")), columnar=True)
 
-    The dogs are those of the group's ``trait``, or ``EVERYONE`` without such a column. Returned
-    beside the rows are the variants with their ``place`` in the lists and their ``group_size``.
-    Tasks turn slices of bounded size; only groups of several slices are shuffled again.
+
+def by_dog(variants: DataFrame, cohort: Cohort, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Transpose each group of variants into one row of packed ``dosages`` per ``iid``, sorted by ``order``.
+
+    The dogs are those of the group's ``trait``, or ``EVERYONE`` without such a column. A group too
+    large for a task is turned in slices, which are then joined per dog. ``variants`` should be
+    checkpointed.
     """
     # Slices end on whole bytes, so that packed slices can be joined without decoding them.
     step = 4 * math.ceil(variants_per_task(variants, cohort) / 4)
-    is_long = F.col("group_size") > step
-    placed, long_count = cut_and_sum(with_place(variants, groups, order), is_long)
-    types = dict(variants.dtypes)
-    schema = "".join(f"{name} {types[name]}, " for name in groups)
-    schema += "slice_no bigint, iid string, dosages binary"
+    variants = variants.select(*groups, *order, "dosages")
+    schema = schema_of(variants, groups, "slice_no bigint, iid string, dosages binary")
 
     def turn_slice(rows: pa.Table) -> pa.Table:
         dogs = cohort.value[rows["trait"][0].as_py() if "trait" in groups else EVERYONE]
-        calls = call_matrix(rows.sort_by("place")["dosages"], dogs.slot)
-        keys = rows.select([*groups, "slice_no"]).take(np.zeros(len(dogs), np.int64))
-        named = keys.append_column("iid", pa.array(dogs.iid, pa.string()))
-        return named.append_column("dosages", packed_array(calls.T))
-
-    def turn(rows: DataFrame) -> DataFrame:
-        sliced = rows.selectExpr(*groups, f"(place - 1) div {step} AS slice_no", "place", "dosages")
-        return sliced.groupBy(*groups, "slice_no").applyInArrow(turn_slice, schema)
-
-    turned = turn(placed.where(~is_long)).drop("slice_no")
-    if long_count:
-        joined = join_packed("dosages", "slice_no").alias("dosages")
-        turned = turned.unionByName(turn(placed.where(is_long)).groupBy(*groups, "iid").agg(joined))
-    return turned, placed.drop("dosages")
+        calls = call_matrix(rows.sort_by([(name, "ascending") for name in order])["dosages"], dogs.slot)
+        keys = {name: pa.repeat(rows[name][0], len(dogs)) for name in (*groups, "slice_no")}
+        return pa.table(keys | {"iid": pa.array(dogs.iid, pa.string()), "dosages": packed_array(calls.T)})
+
+    def turn(rows: DataFrame, slice_no: str) -> DataFrame:
+        slices = rows.withColumn("slice_no", F.expr(slice_no)).groupBy(*groups, "slice_no")
+        return slices.applyInArrow(turn_slice, schema)
+
+    crowded = crowded_groups(variants, groups, step)
+    sized = with_shards(variants, crowded, groups)
+    turned = turn(sized.where("shards = 1"), "0L").drop("slice_no")
+    if crowded is None:
+        return turned
+    slices = turn(with_place(sized.where("shards > 1"), groups, order), f"(place - 1) div {step}")
+    return turned.union(slices.groupBy(*groups, "iid").agg(join_packed("dosages", "slice_no")))
 
 
 def rows_by_trait(batches: Iterator[pa.RecordBatch], traits: Sequence[str]) -> Iterator[tuple[str, pa.RecordBatch]]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.operators.association import CELL_COLUMNS, LABEL_NAMES
-from coatcast.operators.partitioning import with_place
+from coatcast.operators.ranking import with_place
 from coatcast.settings import SEED
 
 # Scores are compared to this many decimals, and anything smaller is noise around zero.

@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coatcast.functions.calls import pack_dosages, unpack_dosages
+from coatcast.functions.calls import unpack_dosages
 from coatcast.functions.columns import floor_div
 from coatcast.models.preparation import Scaler, feature_statistics, scale_examples, split_examples, with_holdout
+from coatcast.operators.checkpoints import collect_records, cut
 from coatcast.operators.cohort import phenotyped_dogs, share_cohort, share_everyone, trait_columns
-from coatcast.operators.partitioning import collect_records, cut, join_side
+from coatcast.operators.partitioning import join_side
 from coatcast.operators.quality import common_snps
-from coatcast.operators.reshape import by_dog, variants_per_task
+from coatcast.operators.ranking import with_place
+from coatcast.operators.reshape import by_dog, cut_packed, variants_per_task
 from coatcast.session import concurrently
 from coatcast.settings import COMPOSITES
 from coatcast.sources.datasets import DatasetFiles, write_dataset_files
@@ -40,7 +42,7 @@ def dataset_export_job(
     sheet = read_table(spark, phenotypes or source, "phenotypes")
     lines = read_table(spark, snp_lists or source, "snp_list_lines")
     traits = [trait for trait in trait_columns(sheet) if trait not in exclude]
-    listed = listed_variants(variants, lines, traits).withColumn("dosages", pack_dosages("dosages"))
+    listed = cut_packed(listed_variants(variants, lines, traits))
     with Run.start(spark, output) as run:
         rows, lists = concurrently(
             spark,
@@ -56,18 +58,17 @@ def dataset_export_job(
 def write_datasets(
     run: Run, features: DataFrame, dogs: DataFrame, sheet: DataFrame, traits: Sequence[str]
 ) -> DataFrame:
-    """The work of :func:`dataset_export_job`, given the variants that are each trait's features."""
+    """The work of :func:`dataset_export_job`, given the checkpointed variants that are each trait's features."""
     members = join_side(phenotyped_dogs(dogs, sheet, traits))
     cohort = share_cohort(members.drop("label"), traits)
-    turned, columns = by_dog(features, cohort, ["trait"], ["variant_no"])
-    labelled = turned.join(members, ["trait", "iid"])
+    labelled = by_dog(features, cohort, ["trait"], ["variant_no"]).join(members, ["trait", "iid"])
     rows = cut(labelled.selectExpr("trait", "iid AS dog_id", "label", "dosages AS features"))
-    sizes = columns.groupBy("trait").agg(F.count("*").alias("snp_count")).orderBy(F.desc("snp_count"), "trait")
+    sizes = features.groupBy("trait").agg(F.count("*").alias("snp_count")).orderBy(F.desc("snp_count"), "trait")
     counts = {size["trait"]: size["snp_count"] for size in collect_records(sizes, "traits")}
     parts = math.ceil(max(counts.values(), default=1) / variants_per_task(features, cohort))
     concurrently(
         run.spark,
-        partial(write_dataset_files, run, rows, columns, list(counts), parts),
+        partial(write_dataset_files, run, rows, features, list(counts), parts),
         partial(run.write_text_table, "snp_counts.tsv", sizes),
     )
     run.report("snp_counts", counts)
@@ -79,19 +80,19 @@ def genotype_transpose(
 ) -> DataFrame:
     """Store the hard-filtered calls by dog and stretch of chromosome, so that one dog is cheap to read.
 
-    Beside that table it writes which variant stands at each place of the lists.
+    Files are sorted by dog, so a filter on one skips nearly all their pages. Beside that table it
+    writes which variant stands at each place of the lists.
     """
     variants, dogs = read_tables(spark, source, "variants", "dogs")
     stretch = floor_div("pos", stretch_bases).alias("stretch")
-    sites = common_snps(variants).select("variant_no", "chrom", stretch, "pos", "dosages")
-    turned, places = by_dog(sites, share_everyone(dogs), ["chrom", "stretch"], ["pos", "variant_no"])
-    # Sorted by dog within each file, a filter on one dog skips nearly all pages.
-    rows = turned.select("iid", "chrom", "stretch", "dosages").sortWithinPartitions("iid")
+    groups, order = ["chrom", "stretch"], ["pos", "variant_no"]
+    sites = cut(common_snps(variants).select("chrom", stretch, *order, "dosages"), columnar=True)
+    rows = by_dog(sites, share_everyone(dogs), groups, order).select("iid", *groups, "dosages")
     with Run.start(spark, output) as run:
         concurrently(
             spark,
-            partial(run.write_table, "calls_by_dog", rows),
-            partial(run.write_table, "list_places", places.select("chrom", "stretch", "place", "variant_no", "pos")),
+            lambda: run.write_table("calls_by_dog", rows.sortWithinPartitions("iid")),
+            lambda: run.write_table("list_places", with_place(sites.drop("dosages"), groups, order)),
         )
     return run.read_table("calls_by_dog").withColumn("dosages", unpack_dosages("dosages"))
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from coatcast.functions.calls import unpack_dosages
 from coatcast.functions.columns import blank_separated_fields, canonical_id
+from coatcast.operators.checkpoints import cut_and_sum
 from coatcast.operators.cohort import Cohort, share_everyone
-from coatcast.operators.partitioning import cut_and_sum, join_side, lookup_join
+from coatcast.operators.partitioning import join_side, lookup_join
 from coatcast.operators.quality import common_snps
 from coatcast.session import concurrently, output_folder
 from coatcast.settings import MIN_MAF

@@ -6,15 +6,16 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coatcast.functions.calls import pack_dosages
 from coatcast.operators.blocks import linkage_blocks
+from coatcast.operators.checkpoints import cut
+from coatcast.operators.frames import for_each, union_all
 from coatcast.operators.hits import named_variants
 from coatcast.operators.linkage import SITE_COLUMNS, LinkRule, linkage_by_distance, linked_pairs
 from coatcast.operators.lookalikes import distant_lookalikes
 from coatcast.operators.neighbours import with_neighbours
-from coatcast.operators.partitioning import cut, for_each, union_all
 from coatcast.operators.pruning import links_to_kept, pruned_variants, with_kept
 from coatcast.operators.quality import biallelic_snps, common_snps, sound_snps
+from coatcast.operators.reshape import cut_packed
 from coatcast.settings import MAX_R2, P_THRESHOLD, WINDOW_BASES
 from coatcast.sources.results import study_hits
 from coatcast.sources.tables import read_table, read_tables
@@ -94,7 +95,7 @@ def ld_clump_hits(
     variants, results = read_tables(spark, source, "variants", "assoc_results")
     rule = LinkRule(window, max_r2)
     hits = named_variants(variants, study_hits(results, threshold), carry=["chrom", "pos"])
-    marked = with_kept(cut(hits.withColumn("dosages", pack_dosages("dosages"))), rule, ["p"], ["trait"])
+    marked = with_kept(cut_packed(hits), rule, ["p"], ["trait"])
     leads = marked.where("kept").selectExpr(
         "trait", "variant_no", "p", "true AS is_lead", "variant_no AS lead_variant_no"
     )
@@ -125,8 +126,8 @@ def approx_distant_ld_pairs(
 
 
 def _hard_filtered(spark: SparkSession, source: str) -> DataFrame:
-    return cut(common_snps(read_table(spark, source, "variants")).select(*SITE_COLUMNS))
+    return cut(common_snps(read_table(spark, source, "variants")).select(*SITE_COLUMNS), columnar=True)
 
 
 def _entering_pruning(spark: SparkSession, source: str) -> DataFrame:
-    return cut(sound_snps(read_table(spark, source, "variants")).select(*SITE_COLUMNS, "maf"))
+    return cut(sound_snps(read_table(spark, source, "variants")).select(*SITE_COLUMNS, "maf"), columnar=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coatcast.operators.cohort import trait_columns, trait_labels
-from coatcast.operators.partitioning import union_all
+from coatcast.operators.frames import union_all
 from coatcast.settings import COMPOSITES
 from coatcast.sources.runs import Run
 from coatcast.sources.tables import read_table, read_tables

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from coatcast.functions.calls import unpack_dosages
 from coatcast.functions.columns import canonical_id, is_biallelic_snp
-from coatcast.operators.linkage import LinkRule
-from coatcast.operators.partitioning import cut, cut_and_sum, for_each, lookup_join, setting_rows, union_all
+from coatcast.operators.checkpoints import cut, cut_and_sum
+from coatcast.operators.frames import for_each, setting_rows, union_all
+from coatcast.operators.linkage import SITE_COLUMNS, LinkRule
+from coatcast.operators.partitioning import lookup_join
 from coatcast.operators.pruning import pruned_variants, with_kept
 from coatcast.operators.quality import (
     COUNT_COLUMNS,
@@ -47,7 +49,7 @@ def hard_filter_job(
 def write_hard_filtered(run: Run, variants: DataFrame, dogs: DataFrame, min_maf: float) -> None:
     """The work of :func:`hard_filter_job`. The raw calls are read once."""
     summarised = summarise_calls(biallelic_snps(variants), keep_calls=True)
-    snps = cut(summarised.select(*_SITE, *FREQUENCY_COLUMNS, "dosages"))
+    snps = cut(summarised.select(*_SITE, *FREQUENCY_COLUMNS, "dosages"), columnar=True)
     common = snps.where(F.col("maf") >= min_maf)
     n_raw, n_snp, n_maf, *_ = concurrently(
         run.spark,
@@ -82,7 +84,8 @@ def situational_filter_job(
 
 def write_analysis_ready(run: Run, sound: DataFrame, dogs: DataFrame, rule: LinkRule) -> DataFrame:
     """The work of :func:`situational_filter_job` on the variants that enter pruning."""
-    renamed, n_sound = cut_and_sum(sound.withColumn("snp", canonical_id()).select(*_SITE, "maf", "dosages"))
+    renamed = sound.withColumn("snp", canonical_id()).select(*_SITE, "maf", "dosages")
+    renamed, n_sound = cut_and_sum(renamed, columnar=True)
     marked = with_kept(renamed, rule)
     verdicts = marked.selectExpr("variant_no", "snp AS snp_id", "maf", "kept")
     n_final, n_repeated, *_ = concurrently(
@@ -176,11 +179,8 @@ def filter_funnel(
     max_r2: float = MAX_R2,
 ) -> DataFrame:
     """Per chromosome, how many variants are left after each quality filter and after pruning."""
-    screened = cut(
-        screen(read_table(spark, source, "variants"), min_maf, min_hwe_p).selectExpr(
-            "variant_no", "chrom", "pos", "maf", "failed", "if(failed IS NULL, dosages, NULL) AS dosages"
-        )
-    )
+    screened = screen(read_table(spark, source, "variants"), min_maf, min_hwe_p)
+    screened = cut(screened.select(*SITE_COLUMNS, "maf", "failed"), columnar=True)
     pruned = pruned_variants(screened.where("failed IS NULL"), [LinkRule(window, max_r2)])
     losses = union_all([screened.select("chrom", "failed"), pruned.selectExpr("chrom", "'ld' AS failed")])
     counts = losses.groupBy("chrom").agg(

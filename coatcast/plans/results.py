@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import floor_div, valid_p
+from coatcast.operators.checkpoints import cut
+from coatcast.operators.frames import for_each, setting_rows, union_all
 from coatcast.operators.hits import with_match_count
-from coatcast.operators.partitioning import cut, for_each, setting_rows, union_all
 from coatcast.session import concurrently, output_folder
 from coatcast.settings import COLOURS, P_THRESHOLD, SWEEP_THRESHOLDS
 from coatcast.sources.merged_table import MergedTable, monthly_loads

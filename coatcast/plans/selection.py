@@ -1,18 +1,18 @@
 """Score variants by how well they separate a colour's labels, and select those that the scores agree on."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coatcast.functions.calls import pack_dosages
 from coatcast.functions.columns import label_column
 from coatcast.operators.association import dosage_counts
+from coatcast.operators.checkpoints import collect_records, cut
 from coatcast.operators.cohort import Cohort, labelled_dogs, share_cohort, traits_with_both_labels
 from coatcast.operators.entropy_tree import tree_importance
-from coatcast.operators.partitioning import collect_records, cut, for_each, with_place
-from coatcast.operators.reshape import fill_missing_calls
+from coatcast.operators.frames import for_each
+from coatcast.operators.ranking import with_place
+from coatcast.operators.reshape import cut_packed, fill_missing_calls
 from coatcast.operators.scores import (
     SCORES,
     best_first,
@@ -57,13 +57,12 @@ def consensus_selection_job(
     the skipped colours. Returns all listed variants with their scores.
     """
     listed, cohort = _listed_with_cohort(spark, source, colours, phenotypes, snp_lists)
-    listed = cut(listed.withColumn("dosages", pack_dosages("dosages")))
-    scored = with_scores(dosage_counts(tree_importance(listed, cohort), cohort))
+    scored = with_scores(dosage_counts(tree_importance(cut_packed(listed), cohort), cohort))
     judged = with_consensus(scored, [*SCORES, "ig"], top_share)
     result = cut(judged.select("trait", "variant_no", *_CONSENSUS_HEADER))
 
     sizes = {size["trait"]: size["count"] for size in collect_records(result.groupBy("trait").count(), "colours")}
-    chosen = result.where("is_consensus").orderBy("trait", *best_first("chi2"))
+    chosen = result.where("is_consensus").orderBy("trait", *map(F.expr, best_first("chi2")))
     rows = chosen.select("trait", *(F.col(column).alias(name) for column, name in _CONSENSUS_HEADER.items()))
     with Run.start(spark, output) as run:
         names = {colour: f"Consensus_{label_column(colour)}.csv" for colour in colours}
@@ -98,8 +97,7 @@ def kl_divergence_scores(spark: SparkSession, source: str, *, top_share: float =
 def tree_importance_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score each colour's listed variants jointly, by their share of the gain of one decision tree."""
     listed, cohort = _listed_with_cohort(spark, source)
-    packed = cut(listed.select("trait", "variant_no", pack_dosages("dosages").alias("dosages")))
-    return tree_importance(packed, cohort).select("trait", "variant_no", "ig")
+    return tree_importance(cut_packed(listed), cohort).select("trait", "variant_no", "ig")
 
 
 def neighbour_mi_scores(spark: SparkSession, source: str, *, neighbours: int = 3) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import canonical_id
+from coatcast.operators.checkpoints import cut
 from coatcast.operators.cohort import labelled_dogs, trait_columns
+from coatcast.operators.frames import setting_rows, union_all
 from coatcast.operators.hits import smallest_p, strongest, with_match_count
-from coatcast.operators.partitioning import cut, lookup_join, setting_rows, union_all
+from coatcast.operators.partitioning import lookup_join
 from coatcast.operators.quality import summarise_calls
 from coatcast.session import concurrently
 from coatcast.settings import COLOURS, COMPOSITES, TOP_COUNT

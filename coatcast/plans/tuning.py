@@ -7,17 +7,19 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coatcast.functions.calls import pack_dosages
 from coatcast.models.classifiers import CLASSIFIERS, SWEPT
 from coatcast.models.evaluation import score_predictions, with_mean_f1
 from coatcast.models.linear import score_dogs
 from coatcast.models.preparation import split_dogs
 from coatcast.models.training import measure_variants, predict_dogs
 from coatcast.operators.association import dosage_counts, logistic_association
+from coatcast.operators.checkpoints import collect_records, cut
 from coatcast.operators.cohort import Cohort, labelled_dogs, share_cohort
+from coatcast.operators.frames import for_each, union_all
 from coatcast.operators.hits import named_variants
-from coatcast.operators.partitioning import collect_records, cut, for_each, join_side, union_all
+from coatcast.operators.partitioning import join_side
 from coatcast.operators.quality import common_snps
+from coatcast.operators.reshape import cut_packed
 from coatcast.operators.scores import SCORES, with_consensus, with_scores
 from coatcast.session import concurrently
 from coatcast.settings import COLOURS, P_THRESHOLD, SWEEP_THRESHOLDS, TOP_SHARE
@@ -57,9 +59,9 @@ def write_sweep(
 ) -> None:
     """The work of :func:`threshold_sweep_job`, given each ``trait``'s variants with their ``p``."""
     keys = ["threshold", "trait"]
-    packed = hits.select("trait", "variant_no", "p", pack_dosages("dosages").alias("dosages"))
-    candidates, members = concurrently(run.spark, partial(cut, packed), partial(split_dogs, labelled))
-    features, cohort = for_each(candidates, threshold=thresholds).where("p < threshold"), share_cohort(members, colours)
+    candidates, members = concurrently(run.spark, partial(cut_packed, hits), partial(split_dogs, labelled))
+    features = for_each(candidates, threshold=thresholds).where("p < threshold")
+    cohort = share_cohort(members, colours)
     cases = measure_variants(features, cohort, keys)
 
     scores = score_predictions(predict_dogs(features, members, cohort, keys, cases, SWEPT), [*keys, "model"])
@@ -90,7 +92,7 @@ def consensus_model_gain(spark: SparkSession, source: str, *, top_share: float =
     variants, dogs, phenotypes, lines = read_tables(spark, source, "variants", "dogs", "phenotypes", "snp_list_lines")
     listed, cohort = concurrently(
         spark,
-        lambda: cut(listed_variants(variants, lines).withColumn("dosages", pack_dosages("dosages"))),
+        lambda: cut_packed(listed_variants(variants, lines)),
         lambda: share_cohort(split_dogs(labelled_dogs(dogs, phenotypes))),
     )
     judged = with_consensus(with_scores(dosage_counts(listed, cohort)), list(SCORES), top_share)

@@ -57,9 +57,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path beside the checkpoints."""
+    return f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """``output``, or a fresh folder beside the checkpoints if the caller names none."""
-    return output.rstrip("/") if output else f"{checkpoint_folder(spark)}/output-{uuid.uuid4().hex}"
+    """``output``, or a scratch folder if the caller names none."""
+    return output.rstrip("/") if output else scratch_folder(spark)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -24,11 +24,13 @@ from coatcast.functions.calls import (
 )
 from coatcast.functions.columns import blank_separated_fields, canonical_id
 from coatcast.limits import TASK_CELLS
+from coatcast.operators.checkpoints import cut, cut_and_sum
 from coatcast.operators.cohort import EVERYONE, Cohort
-from coatcast.operators.partitioning import compute_once, cut, cut_and_sum, spread_groups, union_all, with_place
+from coatcast.operators.frames import compute_once, schema_of, union_all
+from coatcast.operators.partitioning import spread, spread_groups
+from coatcast.operators.ranking import with_place
 from coatcast.operators.reshape import variants_per_task
 from coatcast.sources.binary_files import open_in_task, write_files
-from coatcast.sources.files import Files
 from coatcast.sources.text_files import read_lines
 
 # The format: the leading bytes of a bed file, the dosage of each two-bit value, and the fields of a
@@ -66,22 +68,22 @@ def check_filesets(filesets: DataFrame) -> DataFrame:
     return compute_once(counted, status=status)
 
 
-def fileset_variants(checked: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per bim line of the sound filesets, with its ``line_no`` and decoded ``dosages``."""
-    record = f"substring(bed, int({len(MAGIC) + 1} + index * record_size), int(record_size))"
+def fileset_variants(checked: DataFrame) -> DataFrame:
+    """One row per bim line of the sound filesets, with its ``line_no`` and decoded ``dosages``.
+
+    Records are spread over all tasks while they are still packed, so a huge fileset holds up none.
+    """
+    # One pass cuts up the bed file; taking a substring per line would copy the whole file each time.
+    digits = f"hex(substring(bed, {len(MAGIC) + 1}))"
+    split = f"regexp_extract_all({digits}, format_string('.{{%d}}', 2 * ((n_dogs + 3) div 4)), 0)"
     records = (
-        checked.where("status = 'ok'")
-        .selectExpr("*", "(n_dogs + 3) div 4 AS record_size")
-        .selectExpr(
-            "fileset_id",
-            *carry,
-            "n_dogs",
-            f"inline(transform(bim_lines, (line, index) -> struct(line, index, {record} AS record)))",
-        )
+        checked.where("status = 'ok' AND n_variants > 0")
+        .selectExpr("fileset_id", "n_dogs", "bim_lines AS line", f"{split} AS digits")
+        .selectExpr("fileset_id", "n_dogs", "posexplode(arrays_zip(line, digits)) AS (index, variant)")
+        .selectExpr("fileset_id", "n_dogs", "index", "variant.line", "unhex(ifnull(variant.digits, '')) AS record")
     )
-    return _with_fields(records, _BIM_FIELDS).select(
+    return _with_fields(spread(records, "fileset_id", "index"), _BIM_FIELDS).select(
         "fileset_id",
-        *carry,
         F.expr("index + 1L AS line_no"),
         "chrom",
         "snp",
@@ -138,7 +140,7 @@ def read_variants(spark: SparkSession, bed_path: str) -> DataFrame:
         codes = unpack_pairs(np.frombuffer(records, np.uint8).reshape(rows.num_rows, record_size))[:, :dog_count]
         return rows.select(site).append_column("dosages", packed_array(_DOSAGE_OF_CODE.take(codes)))
 
-    schema = lines.selectExpr(*site, "binary(NULL) AS dosages").schema
+    schema = schema_of(lines, site, "dosages binary")
     return spread_groups(lines, "file_path", "range_no").applyInArrow(read_range, schema)
 
 

@@ -10,7 +10,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coatcast.operators.partitioning import cut, join_side
+from coatcast.operators.checkpoints import cut
+from coatcast.operators.partitioning import join_side
 from coatcast.sources.files import Files
 
 _MOUNTED = "file:"

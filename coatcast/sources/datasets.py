@@ -14,7 +14,9 @@ from coatcast.functions.columns import (
     named_in_file,
     trait_of,
 )
-from coatcast.operators.partitioning import compute_once, cut, lookup_join
+from coatcast.operators.checkpoints import cut
+from coatcast.operators.frames import compute_once
+from coatcast.operators.partitioning import lookup_join
 from coatcast.settings import LABEL_PREFIX, LABEL_SUFFIX
 from coatcast.sources.runs import Run
 from coatcast.sources.tables import DATASET_FOLDER
@@ -128,15 +130,15 @@ class DatasetFiles:
         )
 
 
-def write_dataset_files(run: Run, rows: DataFrame, columns: DataFrame, traits: Sequence[str], parts: int) -> None:
+def write_dataset_files(run: Run, rows: DataFrame, variants: DataFrame, traits: Sequence[str], parts: int) -> None:
     """Write each trait's ``dog_id``, ``label`` and ``features`` as CSV, in ``parts`` files with a header each.
 
-    ``columns`` gives the ``snp_id`` at each ``place`` of a trait's lists. Lines are built as text,
+    A trait's ``variants`` name the columns, in order of ``variant_no``. Lines are built as text,
     because a DataFrame column per SNP would stop scaling long before the files do.
     """
     label = F.concat(F.lit(LABEL_PREFIX), "trait", F.lit(LABEL_SUFFIX))
-    header = F.concat_ws(",", F.lit("dog_id"), csv_field(label), in_order(csv_field(F.col("snp_id")), "place"))
-    headers = columns.groupBy("trait").agg(header.alias("line"))
+    ids = in_order(csv_field(F.col("snp_id")), "variant_no")
+    headers = variants.groupBy("trait").agg(F.concat_ws(",", F.lit("dog_id"), csv_field(label), ids).alias("line"))
     fields = csv_field(F.col("dog_id")), F.expr("',' || ifnull(string(label), '')"), dosage_fields("features")
     lines = rows.select(
         "trait",

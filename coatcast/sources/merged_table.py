@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import utc_date
-from coatcast.operators.partitioning import collect_records
+from coatcast.operators.checkpoints import collect_records
 from coatcast.session import concurrently
 from coatcast.sources.runs import Run, finished_runs, latest_run
 

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from coatcast.functions.calls import call_matrix, packed_array
 from coatcast.functions.pgen_records import decode_record, encode_record, is_relative
+from coatcast.operators.checkpoints import cut_and_sum
 from coatcast.operators.cohort import EVERYONE, Cohort
-from coatcast.operators.partitioning import cut_and_sum, lookup_join, spread_groups, union_all, with_place
+from coatcast.operators.frames import schema_of, union_all
+from coatcast.operators.partitioning import lookup_join, spread_groups
+from coatcast.operators.ranking import with_place
 from coatcast.operators.reshape import variants_per_task
 from coatcast.sources.bed import FAM_FIELDS, dog_lines
 from coatcast.sources.binary_files import open_in_task, write_files
@@ -118,8 +121,7 @@ def read_variants(spark: SparkSession, pgen_path: str) -> DataFrame:
             raise ValueError(f"{pgen_path} does not hold as many variants as its pvar file.")
         return rows.sort_by("index").append_column("dosages", packed_array(calls))
 
-    schema = sites.withColumn("dosages", F.lit(None).cast("binary")).schema
-    return spread_groups(sites, "range_no").applyInArrow(read_range, schema)
+    return spread_groups(sites, "range_no").applyInArrow(read_range, schema_of(sites, sites.columns, "dosages binary"))
 
 
 def _little_endian(number: Column, size: int) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import label_column, trait_of, valid_p
+from coatcast.operators.frames import compute_once
 from coatcast.operators.hits import smallest_p
-from coatcast.operators.partitioning import compute_once
 from coatcast.settings import COLOURS
 from coatcast.sources.runs import Run
 from coatcast.sources.tables import RESULT_FOLDER

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import blank_separated_fields, label_column, named_in_file, trait_of, valid_p
+from coatcast.operators.frames import compute_once
 from coatcast.operators.hits import named_variants
-from coatcast.operators.partitioning import compute_once, lookup_join
+from coatcast.operators.partitioning import lookup_join
 from coatcast.settings import COLOURS
 from coatcast.sources.runs import Run
 from coatcast.sources.tables import LIST_FOLDER

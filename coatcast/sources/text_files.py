@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coatcast.operators.partitioning import lookup_join, with_place
+from coatcast.operators.partitioning import lookup_join
+from coatcast.operators.ranking import with_place
 
 ID_HEADER = "#IID"
 

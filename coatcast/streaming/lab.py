@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from coatcast.functions.columns import MICROS_PER_DAY, utc_date
 from coatcast.models.linear import marker_effects, score_calls
 from coatcast.operators.lab import CURRENT_ANSWER_SCHEMA, colour_answers, current_answers, valid_calls, with_rejection
-from coatcast.operators.partitioning import latest_per_key
 from coatcast.operators.quality import with_frequencies
+from coatcast.operators.ranking import latest_per_key
 from coatcast.plans.training import logistic_coefficients, read_models
 from coatcast.session import output_folder
 from coatcast.settings import COLOURS, MIN_MAF
@@ -19,7 +19,7 @@ from coatcast.sources.merged_table import MergedTable
 from coatcast.sources.runs import latest_run
 from coatcast.sources.tables import read_table, stream_table
 from coatcast.streaming.revisions import NO_VALUE, answer_facts, call_facts, revisions
-from coatcast.streaming.runner import add_up, merge_into, run_stream
+from coatcast.streaming.runner import add_up, first_copies, merge_into, run_stream
 
 _EACH_CALL = "inline(arrays_zip(markers, dosages)) AS (marker_id, dosage)"
 _DAILY_SCHEMA = "call_date date, n_valid bigint, n_rejected bigint, n_failed bigint, n_late bigint"
@@ -58,7 +58,7 @@ def stream_call_ingest(
 
     folder = output_folder(spark, output)
     table = MergedTable(spark, folder, _DAILY_SCHEMA, lambda rows: add_up(rows, ["call_date"]), summary=True)
-    calls = stream_table(spark, source, "lab_calls", files_per_batch).dropDuplicates(["call_id"])
+    calls = first_copies(stream_table(spark, source, "lab_calls", files_per_batch), "call_id")
     judged = with_rejection(calls, read_table(spark, source, "panel_markers"))
     run_stream(merge_into(judged, table, count_by_day, sort_out, stateful=True), folder, every)
     return table.read()

@@ -1,7 +1,9 @@
 """Run a stream into stored tables so that it can stop at any moment and resume from its checkpoint."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -40,6 +42,19 @@ def merge_into(
     return stream.writeStream.foreachBatch(merge_batch)
 
 
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row once, however far apart its copies arrive.
+
+    Spark shuffles every copy to the key's state, so each Arrow batch is thinned out before that.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Combine counts and their corrections: the sum of all other columns per key."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coatcast import limits
+from coatcast.operators.checkpoints import collect_bounded
 from coatcast.operators.linkage import LinkRule, map_links
-from coatcast.operators.partitioning import collect_bounded, lookup_join, with_place
+from coatcast.operators.partitioning import lookup_join
+from coatcast.operators.ranking import with_place
 from tests.support import assert_same_rows, records
 
 
