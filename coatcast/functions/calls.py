@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, ByteType, StringType
 
 MISSING = 3
 
@@ -101,25 +100,37 @@ def fill_with_mode(calls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(calls == MISSING, modes[:, None], calls), modes
 
 
-@F.arrow_udf(BinaryType())
-def pack_dosages(dosages: pa.Array) -> pa.Array:
+def pack_dosages(column: Column | str) -> Column:
     """A ``dosages`` column of either layout in the packed one."""
-    return packed_array(*calls_and_lengths(dosages))
 
+    @F.arrow_udf("binary")
+    def pack(dosages: pa.Array) -> pa.Array:
+        return packed_array(*calls_and_lengths(dosages))
 
-@F.arrow_udf(ArrayType(ByteType()))
-def unpack_dosages(dosages: pa.Array) -> pa.Array:
+    return pack(column)
+
+
+def unpack_dosages(column: Column | str) -> Column:
     """A ``dosages`` column of either layout as an array of 0, 1, 2 and null."""
-    return dosage_array(*calls_and_lengths(dosages))
 
+    @F.arrow_udf("array<tinyint>")
+    def unpack(dosages: pa.Array) -> pa.Array:
+        return dosage_array(*calls_and_lengths(dosages))
+
+    return unpack(column)
 
-@F.arrow_udf(StringType())
-def dosage_fields(dosages: pa.Array) -> pa.Array:
+
+def dosage_fields(column: Column | str) -> Column:
     """A ``dosages`` column as CSV text: a comma before every call, and nothing for a missing one."""
-    calls, lengths = calls_and_lengths(dosages)
-    characters = np.stack([np.full_like(calls, ord(",")), calls + ord("0")], axis=2)
-    lines = (row[:length].tobytes().replace(b"%d" % MISSING, b"") for row, length in zip(characters, lengths))
-    return pa.array(lines, pa.string())
+
+    @F.arrow_udf("string")
+    def as_text(dosages: pa.Array) -> pa.Array:
+        calls, lengths = calls_and_lengths(dosages)
+        characters = np.stack([np.full_like(calls, ord(",")), calls + ord("0")], axis=2)
+        lines = (row[:length].tobytes().replace(b"%d" % MISSING, b"") for row, length in zip(characters, lengths))
+        return pa.array(lines, pa.string())
+
+    return as_text(column)
 
 
 def join_packed(dosages: str, order: str) -> Column:

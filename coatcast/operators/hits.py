@@ -29,4 +29,4 @@ def named_variants(variants: DataFrame, names: DataFrame, carry: Sequence[str] =
 def with_match_count(names: DataFrame, variants: DataFrame) -> DataFrame:
     """Add ``matches``, the number of variants whose canonical id is the row's ``snp_id``."""
     counts = variants.groupBy(canonical_id().alias("snp_id")).agg(F.count("*").alias("matches"))
-    return names.join(counts.hint("shuffle_hash"), "snp_id", "left").fillna({"matches": 0})
+    return names.join(counts.hint("merge"), "snp_id", "left").fillna({"matches": 0})

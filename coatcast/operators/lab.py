@@ -57,7 +57,7 @@ def cohort_dosage_counts(
 ) -> DataFrame:
     """The label-by-dosage table of every colour and marker, from current calls and answers."""
     labels = answers.where("label IS NOT NULL").select("dog_id", "trait", "label")
-    observed = calls.where("dosage IS NOT NULL").join(labels.hint("shuffle_hash"), "dog_id")
+    observed = calls.where("dosage IS NOT NULL").join(labels.hint("merge"), "dog_id")
     every_table = for_each(panel.select("marker_id"), trait=colours)
     cells = [
         F.expr(f"count_if(label = {label} AND dosage = {dosage}) AS {name}_{dosage}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coatcast.functions.calls import MISSING, call_matrix
 from coatcast.functions.columns import floor_div
 from coatcast.limits import TILE_VARIANTS
-from coatcast.operators.partitioning import every_shard, join_side, own_shard, spread_groups
+from coatcast.operators.partitioning import join_side, spread_groups
 from coatcast.settings import MAX_R2, WINDOW_BASES
 
 SITE_COLUMNS = ("variant_no", "chrom", "pos", "dosages")
@@ -51,17 +51,21 @@ def map_links(
     digest: Callable[[pa.Table, Pairs], pa.Table],
     schema: str,
     scope: Sequence[str] = (),
+    focus: str = "true",
 ) -> DataFrame:
     """Call ``digest`` with every tile and its linked pairs, and stack what it returns.
 
-    Only variants that agree in the ``scope`` columns are paired. ``variants`` is read twice, so
-    it should be checkpointed.
+    Only variants that agree in the ``scope`` columns are paired. Crowded cells leave out the pairs
+    of which neither variant meets the condition ``focus``. ``variants`` is read twice, so it should
+    be checkpointed.
     """
+    shard = """if(focus OR shards = 1, pmod(xxhash64(variant_no), focus_shards),
+        focus_shards + pmod(xxhash64(variant_no), shards - focus_shards))"""
     tiled = (
-        _in_cells(variants, rule.window, [*scope, "chrom"])
-        .select("*", own_shard("variant_no").alias("shard"), every_shard().alias("partner"))
+        _in_cells(variants.withColumn("focus", F.expr(focus)), rule.window, [*scope, "chrom"])
+        .selectExpr("*", f"{shard} AS shard", "explode(sequence(0, if(focus, shards, focus_shards) - 1)) AS partner")
         .selectExpr("*", "least(shard, partner) AS low_shard", "greatest(shard, partner) AS high_shard")
-        .drop("shards", "partner")
+        .drop("shards", "focus_shards", "partner")
     )
 
     def correlate_tile(tile: pa.Table) -> pa.Table:
@@ -132,7 +136,8 @@ def squared_correlation(
 def _in_cells(variants: DataFrame, window: int, strand: list[str]) -> DataFrame:
     """Each variant in its own ``cell``, and as a ``guest`` in the one before if it can reach that.
 
-    A stretch of cells whose variants fit one tile becomes a single cell. Adds the cell's ``shards``.
+    A stretch of cells whose variants fit one tile becomes a single cell. Adds the cell's ``shards``,
+    of which the first ``focus_shards`` are for the variants in ``focus``.
     """
     capacity, cell_bases = TILE_VARIANTS.of(variants.sparkSession), _WINDOWS_PER_CELL * max(window, 1)
     visits = f"explode(if(pmod(pos, {cell_bases}L) < {window}L, array(false, true), array(false))) AS guest"
@@ -141,16 +146,21 @@ def _in_cells(variants: DataFrame, window: int, strand: list[str]) -> DataFrame:
     stretch = Window.partitionBy(*strand, F.expr(f"cell - {in_stretch}"))
     dense = (
         placed.groupBy(*strand, "cell")
-        .count()
-        .withColumn("stretch_count", F.sum("count").over(stretch))
-        .where(f"stretch_count > {capacity}")
-        .selectExpr(*strand, "cell", f"int(ceil(count / {capacity})) AS shards")
+        .agg(F.count("*").alias("n"), F.count_if("focus").alias("n_focus"))
+        .withColumn("n_in_stretch", F.sum("n").over(stretch))
+        .where(f"n_in_stretch > {capacity}")
+        .selectExpr(
+            *strand,
+            "cell",
+            f"greatest(1, ceil(n_focus / {capacity})) AS focus_shards",
+            f"if(n <= {capacity}, 1, focus_shards + ceil((n - n_focus) / {capacity})) AS shards",
+        )
     )
-    merged = {"cell": F.expr(f"if(shards IS NULL, cell - {in_stretch}, cell)"), "shards": F.expr("ifnull(shards, 1)")}
     return (
         placed.join(join_side(dense), [*strand, "cell"], "left")
         .where(f"shards IS NOT NULL OR NOT guest OR {in_stretch} = {_CELLS_PER_STRETCH - 1}")
-        .withColumns(merged)
+        .withColumn("cell", F.expr(f"if(shards IS NULL, cell - {in_stretch}, cell)"))
+        .fillna(1, ["focus_shards", "shards"])
     )
 
 

@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from coatcast.functions.calls import MISSING, call_matrix
 from coatcast.functions.columns import floor_div
@@ -45,7 +44,8 @@ def distant_lookalikes(variants: DataFrame, min_r2: float, window: int, min_call
     for own, other in ("ab", "ba"):
         side = calls.selectExpr(f"variant_no AS variant_{own}", f"dosages AS dosages_{own}")
         pairs = lookup_join(pairs, side, [f"variant_{own}"], f"variant_{other}")
-    r2 = _exact_r2.asNondeterministic()("dosages_a", "dosages_b")
+    # Declared non-deterministic only so that the filter does not compute it a second time.
+    r2 = F.arrow_udf(_exact_r2, "double").asNondeterministic()("dosages_a", "dosages_b")
     return pairs.select("variant_a", "variant_b", r2.alias("r2")).where(F.col("r2") >= min_r2)
 
 
@@ -129,7 +129,6 @@ def _projection_signs(calls: np.ndarray) -> np.ndarray:
     return projections > 0
 
 
-@F.arrow_udf(DoubleType())
 def _exact_r2(first: pa.Array, second: pa.Array) -> pa.Array:
     left, right = call_matrix(first), call_matrix(second)
     shared = min(left.shape[1], right.shape[1])

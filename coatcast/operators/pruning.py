@@ -7,8 +7,10 @@ The rule is sequential, but its dependencies are local, so Spark settles it in a
    see: a variant is pruned once a rival is kept, and kept once all its rivals are pruned.
 3. What waits on another range stays open, and goes through again with its neighbourhood.
 
-A variant names only its best rivals, so a large group of copies does not emit all its pairs. If it
-has more, it cannot be kept in that pass, and later passes name more. The result is always exact.
+A large group of copies costs neither all its correlations nor all its pairs. In a crowded window
+only the best-ranked variants, the *contenders*, meet everyone, and a variant names only its best
+rivals. One that may have more cannot be kept in that pass, and each pass allows more of both. The
+result is therefore always exact.
 """
 
 import math
@@ -22,18 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import floor_div
-from coatcast.limits import GROUP_ROWS, RIVALS_NAMED
+from coatcast.limits import GROUP_ROWS, RIVALS_NAMED, TILE_VARIANTS
 from coatcast.operators.checkpoints import cut, cut_and_sum
 from coatcast.operators.frames import schema_of, union_all
 from coatcast.operators.linkage import SITE_COLUMNS, LinkRule, Pairs, map_links
-from coatcast.operators.partitioning import join_side
+from coatcast.operators.partitioning import crowded_groups, join_side
+from coatcast.operators.ranking import with_place
 
 # Common variants are preferred, then those further left. Expressions, each sorted ascending.
 BY_FREQUENCY = ("-maf", "pos")
 
 _RIVALS_PER_ROW = 16
-_RIVALS_GROWTH = 4
-_ALL_RIVALS = 1 << 30
+_GROWTH = 4
+_UNLIMITED = 1 << 30
 _KEPT, _PRUNED, _OPEN = "kept", "pruned", "open"
 
 
@@ -51,17 +54,19 @@ def pruned_variants(
     ranks = {f"rank_{index}": F.expr(expression) for index, expression in enumerate(ranking)}
     # Bit i of the two masks says that the variant is open, or pruned, under rule i.
     masks = {"open_mask": F.lit((1 << len(rules)) - 1).cast("long"), "pruned_mask": F.lit(0).cast("long")}
-    active = variants.withColumns(ranks | masks).select(*scope, *SITE_COLUMNS, *ranks, *masks)
-    named = RIVALS_NAMED.of(variants.sparkSession)
+    area = floor_div("pos", max(1, *(rule.window for rule in rules))).alias("area")
+    active = variants.withColumns(ranks | masks).select(*scope, *SITE_COLUMNS, area, *ranks, *masks)
+    contenders, named = (limit.of(variants.sparkSession) for limit in (TILE_VARIANTS, RIVALS_NAMED))
     removed = []
     while True:
-        rivalries = _name_rivals(active, rules, list(ranks), scope, named)
+        marked = _with_contenders(active, list(ranks), scope, contenders)
+        rivalries = _name_rivals(marked, rules, list(ranks), scope, named)
         verdicts, still_open = cut_and_sum(_settle(rivalries, list(ranks), scope), ~F.col("pruned"))
         removed.append(verdicts.where("pruned").select(*scope, "variant_no", "chrom", "rule"))
         if not still_open:
             return union_all(removed)
-        active = cut(_around_open(active, verdicts, rules, scope))
-        named = min(named * _RIVALS_GROWTH, _ALL_RIVALS)
+        active = cut(_around_open(active, verdicts, len(rules), scope), columnar=True)
+        contenders, named = (min(_GROWTH * allowed, _UNLIMITED) for allowed in (contenders, named))
 
 
 def with_kept(
@@ -98,22 +103,35 @@ def links_to_kept(
 
     kept_fields = "".join(f"kept_{name} {kind}, " for name, kind in variants.select(*other).dtypes)
     schema = schema_of(variants, own, kept_fields + "r2 double, distance bigint")
-    return map_links(variants.select(*scope, *SITE_COLUMNS, *carry, "kept"), rule, face_kept, schema, scope)
+    sites = variants.select(*scope, *SITE_COLUMNS, *carry, "kept")
+    return map_links(sites, rule, face_kept, schema, scope, focus="kept")
+
+
+def _with_contenders(active: DataFrame, ranks: list[str], scope: Sequence[str], count: int) -> DataFrame:
+    """Mark as ``contender`` the kept variants and the best ``count`` open ones of each window-long area."""
+    area, keys = [*scope, "chrom", "area"], [*scope, "variant_no"]
+    undecided = active.where("open_mask != 0").select(*area, *ranks, "variant_no")
+    crowded = crowded_groups(undecided, area, count)
+    if crowded is None:
+        return active.withColumn("contender", F.lit(True))
+    waiting = with_place(undecided.join(crowded, area), area, [*ranks, "variant_no"]).where(F.col("place") > count)
+    marks = waiting.select(*keys, F.lit(False).alias("contender"))
+    return active.join(join_side(marks), keys, "left").fillna({"contender": True})
 
 
 def _name_rivals(
     active: DataFrame, rules: Sequence[LinkRule], ranks: list[str], scope: Sequence[str], named: int
 ) -> DataFrame:
-    """Per open variant, rule and tile: its best ``rivals``, whether it has ``more``, and whether it
+    """Per open variant, rule and tile: its best ``rivals``, whether it may have ``more``, and whether it
     is ``beaten`` by a variant that an earlier pass kept."""
-    carried = [*scope, "variant_no", "chrom", "pos", *ranks]
+    carried = [*scope, "variant_no", "chrom", "pos", "area", *ranks]
 
     def list_rivals(tile: pa.Table, pairs: Pairs) -> pa.Table:
         size, variant_nos = tile.num_rows, tile["variant_no"].to_numpy()
         by_rank = np.lexsort([variant_nos, *(tile[name].to_numpy() for name in reversed(ranks))])
         rank = by_rank.argsort()
         better, worse = np.minimum(rank[pairs.a], rank[pairs.b]), np.maximum(rank[pairs.a], rank[pairs.b])
-        ranked = tile.select([*carried, "open_mask", "pruned_mask"]).take(by_rank)
+        ranked = tile.select([*carried, "open_mask", "pruned_mask", "contender"]).take(by_rank)
         tables = []
         for index, rule in enumerate(rules):
             is_open = (ranked["open_mask"].to_numpy() >> index & 1).astype(bool)
@@ -127,7 +145,7 @@ def _name_rivals(
             found = {
                 "rule": np.full(size, index, np.int32),
                 "rivals": pa.ListArray.from_arrays(offsets, variant_nos[by_rank[rival[best]]]),
-                "more": counts > named,
+                "more": (counts > named) | ~ranked["contender"].to_numpy(),
                 "beaten": np.bincount(worse[linked & is_kept[better]], minlength=size) > 0,
             }
             tables.append(pa.table({name: ranked[name] for name in carried} | found).filter(is_open))
@@ -135,13 +153,13 @@ def _name_rivals(
 
     schema = schema_of(active, carried, "rule int, rivals array<bigint>, more boolean, beaten boolean")
     widest = LinkRule(max(rule.window for rule in rules), min(rule.max_r2 for rule in rules))
-    return map_links(active, widest, list_rivals, schema, scope)
+    return map_links(active, widest, list_rivals, schema, scope, focus="contender")
 
 
 def _settle(rivalries: DataFrame, ranks: list[str], scope: Sequence[str]) -> DataFrame:
     """The variants that are not kept: ``pruned`` if that is certain, otherwise still open."""
     contest, capacity = ["rule", *scope], GROUP_ROWS.of(rivalries.sparkSession)
-    reported = [*contest, "variant_no", "chrom", "pos"]
+    reported = [*contest, "variant_no", "chrom", "area"]
     stored, weight = cut_and_sum(rivalries, F.size("rivals") + _RIVALS_PER_ROW)
     ranges = math.ceil(weight / _RIVALS_PER_ROW / capacity)
     if ranges > 1:
@@ -181,16 +199,10 @@ def _decide_in_order(rows: pa.Table, contest: list[str]) -> tuple[list[int], lis
     return places, verdicts
 
 
-def _around_open(
-    active: DataFrame, verdicts: DataFrame, rules: Sequence[LinkRule], scope: Sequence[str]
-) -> DataFrame:
+def _around_open(active: DataFrame, verdicts: DataFrame, rule_count: int, scope: Sequence[str]) -> DataFrame:
     """The input of the next pass: the variants near an open one that some rule has not pruned."""
-    area = floor_div("pos", max(1, *(rule.window for rule in rules)))
-    areas = (
-        verdicts.where("NOT pruned")
-        .select(*scope, "chrom", F.explode(F.sequence(area - 1, area + 1)).alias("area"))
-        .distinct()
-    )
+    nearby = "explode(sequence(area - 1, area + 1)) AS area"
+    areas = verdicts.where("NOT pruned").selectExpr(*scope, "chrom", nearby).distinct()
     changes = verdicts.groupBy(*scope, "variant_no").agg(
         F.expr("bit_or(if(pruned, 0L, shiftleft(1L, rule)))").alias("now_open"),
         F.expr("bit_or(if(pruned, shiftleft(1L, rule), 0L))").alias("now_pruned"),
@@ -200,10 +212,9 @@ def _around_open(
         "pruned_mask": F.expr("pruned_mask | ifnull(now_pruned, 0L)"),
     }
     return (
-        active.withColumn("area", area)
-        .join(join_side(areas), [*scope, "chrom", "area"], "left_semi")
+        active.join(join_side(areas), [*scope, "chrom", "area"], "left_semi")
         .join(changes.hint("merge"), [*scope, "variant_no"], "left")
         .withColumns(masks)
-        .where(F.bit_count("pruned_mask") < len(rules))
+        .where(F.bit_count("pruned_mask") < rule_count)
         .select(*active.columns)
     )

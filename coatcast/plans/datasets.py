@@ -65,10 +65,11 @@ def write_datasets(
     rows = cut(labelled.selectExpr("trait", "iid AS dog_id", "label", "dosages AS features"))
     sizes = features.groupBy("trait").agg(F.count("*").alias("snp_count")).orderBy(F.desc("snp_count"), "trait")
     counts = {size["trait"]: size["snp_count"] for size in collect_records(sizes, "traits")}
-    parts = math.ceil(max(counts.values(), default=1) / variants_per_task(features, cohort))
+    most_dogs = max([1, *map(len, cohort.value.values())])
+    parts = min(most_dogs, math.ceil(max(counts.values(), default=1) / variants_per_task(features, cohort)))
     concurrently(
         run.spark,
-        partial(write_dataset_files, run, rows, features, list(counts), parts),
+        partial(write_dataset_files, run, rows, features, traits, parts),
         partial(run.write_text_table, "snp_counts.tsv", sizes),
     )
     run.report("snp_counts", counts)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -49,11 +50,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out: on a cluster every executor must reach the folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not context.master.startswith("local"):
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if shared:
+        if current is None or urlparse(shared).path.strip("./") not in current:
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="coatcast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="coatcast-"))
     return context.getCheckpointDir()
 
 

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, ByteType
 
 from coatcast.functions.calls import (
     MISSING,
@@ -90,7 +89,7 @@ def fileset_variants(checked: DataFrame) -> DataFrame:
         "pos",
         "ref_allele",
         "alt_allele",
-        _decode_records("record", "n_dogs").alias("dosages"),
+        F.arrow_udf(_decode_records, "array<tinyint>")("record", "n_dogs").alias("dosages"),
     )
 
 
@@ -204,7 +203,6 @@ def _read_records(spark: SparkSession, path: str, names: Sequence[str], pattern:
     return _with_fields(placed, names).select("file_path", "line_id", "place", "group_size", *names)
 
 
-@F.arrow_udf(ArrayType(ByteType()))
 def _decode_records(records: pa.Array, dog_counts: pa.Array) -> pa.Array:
     """Records of equal length are decoded together, so one huge fileset does not widen the others."""
     dog_counts = dog_counts.to_numpy()

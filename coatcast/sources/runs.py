@@ -38,7 +38,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, path: str, manifest: dict | None = None):
         self.spark, self.path, self._files = spark, path, Files(spark)
-        self.manifest = manifest or {"reports": {}, "tables": {}}
+        self.manifest = manifest or {"reports": {}, "tables": {}, "files": {}}
 
     @classmethod
     def start(cls, spark: SparkSession, output: str | None) -> "Run":
@@ -122,7 +122,11 @@ class Run:
         save: Callable[[DataFrameWriter, str], None],
         also_by: Sequence[str] = (),
     ) -> None:
-        """Write ``rows`` partitioned by trait, and give each trait's folder its name."""
+        """Write ``rows`` partitioned by trait, and give each trait's folder its name.
+
+        The run replaces earlier files of all these names, also where it has no rows for one.
+        """
+        self.manifest["files"][folder] = list(names.values())
         save(rows.write.partitionBy("trait", *also_by), self / folder)
         for partition in self._files.names_in(self / folder):
             if partition.startswith("trait="):
@@ -150,10 +154,9 @@ def current_files(spark: SparkSession, output: str, folder: str) -> dict[str, st
     """
     files, current = Files(spark), {}
     for run in finished_runs(spark, output):
-        for name in files.names_in(run / folder):
-            if not name.startswith(("_", ".")):
-                current.setdefault(name, run / f"{folder}/{name}")
-    return current
+        for name in run.manifest["files"].get(folder, ()):
+            current.setdefault(name, run / f"{folder}/{name}")
+    return {name: path for name, path in current.items() if files.exists(path)}
 
 
 def run_stage(spark: SparkSession, output: str, inputs: object, work: Callable[[Run], object]) -> Run:

@@ -9,6 +9,7 @@ from coatcast.operators.checkpoints import collect_bounded
 from coatcast.operators.linkage import LinkRule, map_links
 from coatcast.operators.partitioning import lookup_join
 from coatcast.operators.ranking import with_place
+from coatcast.plans import association, quality
 from tests.support import assert_same_rows, records
 
 
@@ -55,6 +56,19 @@ def test_a_crowded_site_is_spread_over_bounded_tiles(spark, set_limits):
     assert largest < 150
     assert pair_count == 400 * 399 // 2
 
+    focused = map_links(copies, LinkRule(), measure, "variants bigint, pairs bigint", focus="variant_no < 2")
+    assert focused.agg(F.sum("pairs")).first()[0] == 399 + 398
+
+
+@pytest.mark.parametrize("job", [quality.hwe_exact_test, association.trait_dosage_counts])
+def test_per_variant_statistics_need_one_scan_and_no_shuffle(spark, awkward, capsys, job):
+    plan = plan_of(job(spark, awkward), capsys)
+    assert "Exchange" not in plan and plan.count("FileScan") == plan.count("Arrow") == 1
+
+
+def test_reports_on_sites_do_not_read_the_calls(spark, awkward, capsys):
+    assert "dosages" not in plan_of(quality.variant_kind_counts(spark, awkward), capsys)
+
 
 def test_collecting_beyond_the_bound_is_an_error(skewed, set_limits):
     set_limits({limits.COLLECTED_ROWS: 599})

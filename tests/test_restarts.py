@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from coatcast.plans import association, filesets, filesets_sql, lab, lab_sql, results, results_sql
+from coatcast.plans import association, datasets, filesets, filesets_sql, lab, lab_sql, results, results_sql
 from coatcast.plans.study import genotypes_to_hits_job
 from coatcast.plans.terms_sql import CURRENT_CALLS
 from coatcast.sources.merged_table import MergedTable, read_beside
@@ -96,6 +96,15 @@ def test_a_rerun_replaces_the_files_of_its_own_colours(spark, awkward, tmp_path)
     assert len(result_files) == 8 and all(line.endswith("\tNA\tNA\tNA") for part in cream for line in part[1:])
 
 
+def test_a_dataset_is_withdrawn_when_its_trait_has_no_variants_left(spark, awkward, tmp_path):
+    output = str(tmp_path / "output")
+    datasets.dataset_export_job(spark, awkward, output)
+    assert len(current_files(spark, output, "datasets")) == 6
+    (tmp_path / "SNP_red.txt").write_text(f"variant_id\n{brute_force.variants(awkward)[0]['snp_id']}\n")
+    datasets.dataset_export_job(spark, awkward, output, snp_lists=str(tmp_path / "SNP_red.txt"))
+    assert list(current_files(spark, output, "datasets")) == ["Dataset_Q243_red_coat_color.csv"]
+
+
 @pytest.mark.parametrize(
     ("job", "sql", "table", "timestamp"),
     [
