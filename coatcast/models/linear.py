@@ -1,6 +1,5 @@
-"""Linear classifiers fitted across the cluster, for many dogs or for many variants, and their use."""
+"""Linear classifiers fitted on any number of dogs, and predictions from the saved weights."""
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -13,14 +12,12 @@ from coatcast.functions.calls import call_matrix
 from coatcast.functions.columns import canonical_id, in_order
 from coatcast.limits import NEWTON_FEATURES
 from coatcast.models.classifiers import Linear
-from coatcast.models.newton import Descent, condense, linear_scores, sigmoid
+from coatcast.models.newton import Descent
 from coatcast.models.preparation import Scaler, collect_scalers, scale_examples
-from coatcast.models.training import Case, as_vectors
+from coatcast.models.training import as_vectors
 from coatcast.operators.checkpoints import collect_bounded, collect_records, cut
-from coatcast.operators.cohort import Cohort
-from coatcast.operators.frames import schema_of
-from coatcast.operators.partitioning import crowded_groups, join_side, lookup_join, own_shard, with_shards
-from coatcast.operators.reshape import rows_by_trait, variants_per_task
+from coatcast.operators.partitioning import join_side, lookup_join
+from coatcast.operators.reshape import rows_by_trait
 from coatcast.session import concurrently
 
 _WEIGHT_SCHEMA = pa.schema(
@@ -61,54 +58,6 @@ def hinge_costs(examples: DataFrame, models: DataFrame, c: float) -> DataFrame:
     return rows.groupBy("trait").agg((F.max("penalty") + c * loss).alias("cost"))
 
 
-def score_dogs(
-    variants: DataFrame, cohort: Cohort, keys: Sequence[str], cases: Sequence[Case], classifier: Linear
-) -> DataFrame:
-    """Fit each case, whose features are its variants, and give its test dogs' ``score`` and ``label``.
-
-    The model needs only the inner products of the dogs. Shards of variants are condensed to at most
-    one column per dog, and merged a few at a time, so a case may have any number of variants.
-    """
-    capacity = variants_per_task(variants, cohort)
-    trainable = sorted({case.key["trait"] for case in cases if not case.skip_reason})
-    variants = variants.where(F.col("trait").isin(trainable)).select(*keys, "variant_no", "dosages")
-
-    def features_of(rows: pa.Table) -> tuple[np.recarray, np.ndarray]:
-        dogs = cohort.value[rows["trait"][0].as_py()]
-        dogs = dogs[dogs.is_test.argsort(stable=True)]
-        if "condensed" in rows.column_names:
-            parts = rows.sort_by("part_no")["condensed"].to_pylist()
-            return dogs, np.hstack([np.frombuffer(part).reshape(len(dogs), -1) for part in parts])
-        calls = call_matrix(rows.sort_by("variant_no")["dosages"], dogs.slot).T
-        return dogs, Scaler.fit(calls[~dogs.is_test]).scale(calls)
-
-    def condense_shard(rows: pa.Table) -> pa.Table:
-        condensed = condense(features_of(rows)[1]).tobytes()
-        named = {name: rows[name][:1] for name in keys}
-        return pa.table(named | {"part_no": rows["shard"][:1], "condensed": [condensed]})
-
-    def fit_and_score(rows: pa.Table) -> pa.Table:
-        dogs, features = features_of(rows)
-        scores = linear_scores(classifier.loss, classifier.c, features, dogs.label[~dogs.is_test])
-        named = {name: pa.repeat(rows[name][0], len(scores)) for name in keys}
-        return pa.table(named | {"label": dogs.label[dogs.is_test], "score": scores, "probability": sigmoid(scores)})
-
-    parts = variants
-    part_count = math.ceil(max((case.feature_count for case in cases), default=0) / capacity)
-    if part_count > 1:
-        fan_in = max(2, capacity // max(1, *(case.row_count for case in cases)))
-        sharded = with_shards(variants, crowded_groups(variants, keys, capacity), keys)
-        grouped = sharded.withColumn("shard", own_shard("variant_no"))
-        while part_count > 1:
-            schema = schema_of(variants, keys, "part_no int, condensed binary")
-            shards = grouped.repartition(part_count * len(cases), *keys, "shard").groupBy(*keys, "shard")
-            parts = shards.applyInArrow(condense_shard, schema)
-            grouped = parts.withColumn("shard", F.expr(f"int(part_no div {fan_in})"))
-            part_count = math.ceil(part_count / fan_in)
-    by_case = parts.repartition(max(1, 2 * len(cases)), *keys).groupBy(*keys)
-    return by_case.applyInArrow(fit_and_score, schema_of(variants, keys, "label int, score double, probability double"))
-
-
 def marker_effects(models: DataFrame, panel: DataFrame) -> DataFrame:
     """Saved models restated per chip marker, as the join side that :func:`score_calls` needs.
 

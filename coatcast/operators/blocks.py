@@ -5,7 +5,6 @@ however many links it holds. A variant that several tiles named differently brid
 The bridges are a much smaller graph, which is solved in the same way.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coatcast.limits import GROUP_ROWS
 from coatcast.operators.checkpoints import cut_and_sum
 from coatcast.operators.linkage import SITE_COLUMNS, LinkRule, Pairs, map_links
-from coatcast.operators.partitioning import lookup_join
+from coatcast.operators.partitioning import in_bounded_ranges, lookup_join
 
 _MEMBER_SCHEMA = "variant_no bigint, block_id bigint, chrom string, pos bigint"
 
@@ -48,10 +46,9 @@ def _reconcile(members: DataFrame) -> DataFrame:
         return names.drop("names")
 
     # Bridges are grouped by place, because those of one block lie close together.
-    ranges = math.ceil(bridge_count / GROUP_ROWS.of(members.sparkSession))
     bridges = names.selectExpr("chrom", "pos", "block_id", "explode(array_remove(names, block_id)) AS other")
-    spread = bridges.repartitionByRange(ranges, "chrom", "pos", "other")
-    renames = _reconcile(spread.mapInArrow(_contract_bridges, _MEMBER_SCHEMA))
+    by_place = in_bounded_ranges(bridges, bridge_count, ["chrom"], ["pos", "other"])
+    renames = _reconcile(by_place.mapInArrow(_contract_bridges, _MEMBER_SCHEMA))
     renames = renames.selectExpr("variant_no AS block_id", "block_id AS merged_id")
     renamed = lookup_join(names.drop("names"), renames, ["block_id"], "variant_no", "left")
     return renamed.selectExpr("variant_no", "chrom", "pos", "ifnull(merged_id, block_id) AS block_id")

@@ -1,5 +1,6 @@
 """Joins and groupings that stay balanced when tables are large and keys are hot."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -69,6 +70,15 @@ def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     return spread(rows, *keys).groupBy(*keys)
 
 
+def in_bounded_ranges(rows: DataFrame, count: int, strand: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Partition ``count`` rows so that a task may hold its partition, and close rows stay together.
+
+    Few rows are divided by ``strand`` alone, which then separates no neighbours at all.
+    """
+    ranges = math.ceil(count / GROUP_ROWS.of(rows.sparkSession))
+    return rows.repartitionByRange(ranges, *strand, *order) if ranges > 1 else rows.repartition(*strand)
+
+
 def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint ``table`` and tell whether its rows take few enough bytes to be broadcast."""
     sizes = [str(8 * (len(table.columns) + 1))]

@@ -13,7 +13,6 @@ rivals. One that may have more cannot be kept in that pass, and each pass allows
 result is therefore always exact.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -24,19 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import floor_div
-from coatcast.limits import GROUP_ROWS, RIVALS_NAMED, TILE_VARIANTS
+from coatcast.limits import RIVALS_NAMED, TILE_VARIANTS
 from coatcast.operators.checkpoints import cut, cut_and_sum
 from coatcast.operators.frames import schema_of, union_all
 from coatcast.operators.linkage import SITE_COLUMNS, LinkRule, Pairs, map_links
-from coatcast.operators.partitioning import crowded_groups, join_side
+from coatcast.operators.partitioning import crowded_groups, in_bounded_ranges, join_side
 from coatcast.operators.ranking import with_place
 
 # Common variants are preferred, then those further left. Expressions, each sorted ascending.
 BY_FREQUENCY = ("-maf", "pos")
 
+# When ranges are sized, so many rivals weigh as much as one row.
 _RIVALS_PER_ROW = 16
+
+# The factor by which contenders and rivals grow from pass to pass, and a number that limits nothing.
 _GROWTH = 4
 _UNLIMITED = 1 << 30
+
 _KEPT, _PRUNED, _OPEN = "kept", "pruned", "open"
 
 
@@ -158,14 +161,10 @@ def _name_rivals(
 
 def _settle(rivalries: DataFrame, ranks: list[str], scope: Sequence[str]) -> DataFrame:
     """The variants that are not kept: ``pruned`` if that is certain, otherwise still open."""
-    contest, capacity = ["rule", *scope], GROUP_ROWS.of(rivalries.sparkSession)
+    contest = ["rule", *scope]
     reported = [*contest, "variant_no", "chrom", "area"]
     stored, weight = cut_and_sum(rivalries, F.size("rivals") + _RIVALS_PER_ROW)
-    ranges = math.ceil(weight / _RIVALS_PER_ROW / capacity)
-    if ranges > 1:
-        by_range = stored.repartitionByRange(ranges, *contest, "chrom", "pos", "variant_no")
-    else:
-        by_range = stored.repartition(*contest, "chrom")
+    by_range = in_bounded_ranges(stored, weight // _RIVALS_PER_ROW, [*contest, "chrom"], ["pos", "variant_no"])
 
     def decide_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -191,11 +190,14 @@ def _decide_in_order(rows: pa.Table, contest: list[str]) -> tuple[list[int], lis
             faced = set()
             for _, _, rivals, more, beaten, place in tiles:
                 faced.update(states.get(rival, _OPEN) for rival in rivals.tolist())
-                faced.add(_KEPT if beaten else _OPEN if more else _PRUNED)
-            states[variant_no] = _PRUNED if _KEPT in faced else _OPEN if _OPEN in faced else _KEPT
-            if states[variant_no] != _KEPT:
+                if beaten or more:
+                    faced.add(_KEPT if beaten else _OPEN)
+            if faced <= {_PRUNED}:
+                states[variant_no] = _KEPT
+            else:
+                states[variant_no] = _PRUNED if _KEPT in faced else _OPEN
                 places.append(place)
-                verdicts.append(states[variant_no] == _PRUNED)
+                verdicts.append(_KEPT in faced)
     return places, verdicts
 
 

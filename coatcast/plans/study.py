@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coatcast.functions.calls import pack_dosages
+from coatcast.models.cases import measure_variants
 from coatcast.models.classifiers import COMPARED, SWEPT
 from coatcast.models.preparation import split_dogs
-from coatcast.models.training import measure_variants, predict_dogs
+from coatcast.models.training import predict_dogs
 from coatcast.operators.cohort import labelled_dogs, share_cohort
 from coatcast.operators.linkage import LinkRule
 from coatcast.operators.partitioning import join_side

@@ -7,11 +7,12 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coatcast.models.cases import measure_variants
 from coatcast.models.classifiers import CLASSIFIERS, SWEPT
 from coatcast.models.evaluation import score_predictions, with_mean_f1
-from coatcast.models.linear import score_dogs
 from coatcast.models.preparation import split_dogs
-from coatcast.models.training import measure_variants, predict_dogs
+from coatcast.models.training import predict_dogs
+from coatcast.models.wide import predict_condensed
 from coatcast.operators.association import dosage_counts, logistic_association
 from coatcast.operators.checkpoints import collect_records, cut
 from coatcast.operators.cohort import Cohort, labelled_dogs, share_cohort
@@ -121,7 +122,8 @@ def selection_leakage_gap(spark: SparkSession, source: str, *, threshold: float
 def _compare_selections(features: DataFrame, chosen: DataFrame, cohort: Cohort) -> DataFrame:
     """Fit and score a logistic model per trait and selection. ``chosen`` is ``features`` without calls."""
     keys = ["trait", "selection"]
-    scored = score_dogs(features, cohort, keys, measure_variants(chosen, cohort, keys), CLASSIFIERS["logistic"])
+    cases = measure_variants(chosen, cohort, keys)
+    scored = predict_condensed(features, cohort, keys, cases, {"logistic": CLASSIFIERS["logistic"]})
     against = "(1 - 2 * label) * score"
     log_loss = F.expr(f"avg(greatest({against}, 0) + log1p(exp(-abs(score)))) AS log_loss")
     sizes = chosen.groupBy(*keys).agg(F.count("*").alias("snp_count"))

@@ -72,6 +72,7 @@ def write_set(variants: DataFrame, cohort: Cohort, folder: str, stem: str) -> st
 
     once = spark.range(1, numPartitions=1)
     header = struct.pack(_HEADER, _MAGIC, _INDEXED, count, dog_count, _WRITTEN_LAYOUT)
+    # The sections of a pgen file: header, block offsets, each block's types and lengths, and the records.
     parts = [
         fragments(once, "psam", "0", "0", F.lit((_PSAM_HEADER + dog_lines(cohort, FAM_FIELDS, "NA")).encode())),
         fragments(once, "pvar", "0", "0", F.lit(_PVAR_HEADER.encode())),

@@ -33,6 +33,15 @@ SCHEMAS = {
     "answered_at timestamp, received_at timestamp",
 }
 
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+_ALSO_ACCEPTED = {
+    "int": _WHOLE_NUMBERS,
+    "bigint": _WHOLE_NUMBERS,
+    "double": ("float", *_WHOLE_NUMBERS),
+    "timestamp": ("timestamp_ntz",),
+    "array<tinyint>": tuple(f"array<{kind}>" for kind in _WHOLE_NUMBERS),
+}
+
 # The folders in which jobs write result files, SNP lists and datasets.
 RESULT_FOLDER, LIST_FOLDER, DATASET_FOLDER = "results", "snp_lists", "datasets"
 
@@ -88,7 +97,10 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns of a table, or a ValueError that names what is absent or of another type."""
+    """The declared columns of a table, or a ValueError that names what is absent or of another kind.
+
+    Numbers of another width are converted, and times without a zone are taken as UTC.
+    """
     declared = dict(field.split(" ") for field in SCHEMAS[name].split(", "))
     found = dict(rows.dtypes)
     if name == "variants" and found.get("dosages") == "binary":
@@ -96,10 +108,14 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     faults = [
         f"{column} is {found.get(column, 'absent')} instead of {kind}"
         for column, kind in declared.items()
-        if found.get(column) != kind
+        if found.get(column) not in (kind, *_ALSO_ACCEPTED.get(kind, ()))
     ]
     if faults:
         raise ValueError(f"Table {name} does not fit its schema: {'; '.join(faults)}.")
+    for column, kind in declared.items():
+        if found[column] != kind:
+            value = f"string({column}) || 'Z'" if kind == "timestamp" else column
+            rows = rows.withColumn(column, F.expr(value).cast(kind))
     return rows if name == "phenotypes" else rows.select(*declared)
 
 

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from coatcast import limits
+from coatcast.models.cases import measure_examples, measure_variants
 from coatcast.models.classifiers import CLASSIFIERS, COMPARED
 from coatcast.models.evaluation import score_predictions
 from coatcast.models.preparation import split_dogs
-from coatcast.models.training import measure_examples, measure_variants, predict_dogs, predict_examples
+from coatcast.models.training import predict_dogs, predict_examples
 from coatcast.operators.cohort import labelled_dogs, share_cohort
 from coatcast.plans import training, tuning
 from coatcast.plans.datasets_sql import EXPORTED_DATASETS, HOLDOUT_SPLIT
@@ -61,14 +62,27 @@ def test_every_test_row_is_predicted_better_than_by_the_majority(spark, data_fol
         assert accuracy > majority_accuracy(splits) + 0.07
 
 
-def test_predictions_ignore_test_labels_and_row_order_and_find_an_interaction(spark):
-    examples = spark.range(900).selectExpr(
+@pytest.fixture
+def examples(spark):
+    """A label that depends on two features together."""
+    return spark.range(900).selectExpr(
         "'made_up' AS trait",
         "id AS example_id",
         "id % 5 = 0 AS is_test",
         "transform(sequence(1, 4), no -> tinyint(pmod(hash(id, no), 3))) AS features",
         "int((features[0] > 0) = (features[1] > 1)) AS label",
     )
+
+
+def assert_about_as_good(on_cluster: list[dict], in_tasks: list[dict]) -> None:
+    large, small = grouped(on_cluster, "model"), grouped(in_tasks, "model")
+    assert_same_rows(large["logistic"], small["logistic"], 1e-5)
+    for name in small:
+        accuracies = [mean((r["probability"] > 0.5) == r["label"] for r in own[name]) for own in (large, small)]
+        assert len(large[name]) == len(small[name]) and accuracies[0] > accuracies[1] - 0.1
+
+
+def test_predictions_ignore_test_labels_and_row_order_and_find_an_interaction(examples):
     flipped = examples.withColumn("label", F.expr("if(is_test, 1 - label, label)")).repartition(3)
     first, second = (predict_examples(rows, measure_examples(rows), CLASSIFIERS) for rows in (examples, flipped))
     assert_same_rows(first.drop("label"), records(second.drop("label")), 0)
@@ -76,7 +90,14 @@ def test_predictions_ignore_test_labels_and_row_order_and_find_an_interaction(sp
     assert min(scores[name] for name in scores.keys() - {"svm", "logistic"}) > 0.95
 
 
-def test_cases_too_large_for_a_task_are_trained_by_mllib_about_as_well(spark, data_folder, set_limits):
+def test_cases_with_too_many_rows_for_a_task_are_trained_about_as_well(examples, set_limits):
+    cases, classifiers = measure_examples(examples), {name: CLASSIFIERS[name] for name in ("svm", "logistic", "net1")}
+    in_tasks = records(predict_examples(examples, cases, classifiers))
+    set_limits({limits.GROUP_ROWS: 500})
+    assert_about_as_good(records(predict_examples(examples, cases, classifiers)), in_tasks)
+
+
+def test_cases_with_too_many_variants_for_a_task_are_trained_about_as_well(spark, data_folder, set_limits):
     tables = "variants", "dogs", "phenotypes", "snp_list_lines"
     variants, dogs, phenotypes, lines = read_tables(spark, str(data_folder / "sf0.001"), *tables)
     features, members = listed_variants(variants, lines, ["black"]), split_dogs(labelled_dogs(dogs, phenotypes))
@@ -84,18 +105,9 @@ def test_cases_too_large_for_a_task_are_trained_by_mllib_about_as_well(spark, da
     cases = measure_variants(features, cohort, ["trait"])
     classifiers = {name: CLASSIFIERS[name] for name in ("svm", "logistic", "net1")}
     classifiers |= {name: replace(CLASSIFIERS[name], trees=15) for name in ("forest", "boosting")}
-
-    def predict() -> dict[str, list[dict]]:
-        return grouped(records(predict_dogs(features, members, cohort, ["trait"], cases, classifiers)), "model")
-
-    in_tasks = predict()
+    in_tasks = records(predict_dogs(features, members, cohort, ["trait"], cases, classifiers))
     set_limits({limits.TASK_CELLS: 5000})
-    on_cluster = predict()
-    assert_same_rows(on_cluster["logistic"], in_tasks["logistic"], 1e-5)
-    for name in classifiers:
-        both = in_tasks[name], on_cluster[name]
-        small, large = (mean((row["probability"] > 0.5) == row["label"] for row in rows) for rows in both)
-        assert len(on_cluster[name]) == len(in_tasks[name]) and large > small - 0.1
+    assert_about_as_good(records(predict_dogs(features, members, cohort, ["trait"], cases, classifiers)), in_tasks)
 
 
 def test_comparison_scores_are_consistent_and_ranked(spark, data_folder, tmp_path):

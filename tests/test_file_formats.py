@@ -2,8 +2,11 @@
 
 import csv
 import struct
+from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -107,6 +110,15 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, set_limits):
     assert {line["file_path"] for line in lines} == {f"file:{tmp_path}/a+b c/long.txt"}
 
 
+def test_other_number_widths_and_times_without_a_zone_are_accepted(spark, tmp_path):
+    noon = datetime(2025, 3, 1, 12, 0, 0, 5)
+    numbers = {"call_id": 1, "dog_id": 2, "marker_id": 3, "dosage": 0, "chip_id": 4}
+    columns = {name: pa.array([value], pa.int16()) for name, value in numbers.items()}
+    pq.write_table(pa.table(columns | {"called_at": [noon], "received_at": [noon]}), tmp_path / "lab_calls.parquet")
+    times = dict.fromkeys(("called_at", "received_at"), noon.replace(tzinfo=UTC))
+    assert_same_rows(read_table(spark, str(tmp_path), "lab_calls"), [numbers | times])
+
+
 def test_sheet_ids_stay_text_and_traits_come_from_the_header(spark, tmp_path):
     header = "#IID\tQ243_merle_coat_color\tQ243_white_or_cream_coat_color\n"
     (tmp_path / "sheet.tsv").write_text(header + "007\t1\t1\n7\t0\t1\n7\t1.0\tNA\n7 \t-9\t0\nNA\t0\t\nx\t0.5\t1\n")

@@ -12,6 +12,8 @@ from coatcast.functions.calls import call_matrix, calls_and_lengths, dosage_arra
 from coatcast.functions.distributions import equilibrium_p, student_tails
 from coatcast.functions.pgen_records import decode_record, encode_record
 from coatcast.functions.regression import linear_tests, logistic_tests
+from coatcast.models.classifiers import CLASSIFIERS
+from coatcast.models.newton import condense
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -70,6 +72,16 @@ def test_student_tails_match_the_integrated_density(t, freedom):
     assert math.isclose(found, brute_force.student_p(t, freedom), rel_tol=1e-8)
 
 
+@pytest.mark.parametrize("name", ["logistic", "svm", "net1", "net2"])
+def test_more_features_than_dogs_are_condensed_without_losing_the_signal(name):
+    random = np.random.default_rng(0)
+    labels = random.integers(2, size=150)
+    features = random.standard_normal((150, 2000)) + 0.3 * (labels[:, None] - 0.5)
+    condensed = condense(features)
+    assert condensed.shape == (150, 150) and np.allclose(condensed @ condensed.T, features @ features.T)
+    assert np.mean((CLASSIFIERS[name].scores(features, labels[:100]) > 0) == labels[100:]) > 0.9
+
+
 def test_a_perfect_line_has_no_test():
     counts, heights = np.array([[2.0], [3.0], [1.0]]), np.array([[10.1], [20.2], [30.3]])
     result = pa.table(linear_tests(counts, counts * heights, counts * heights**2)).to_pylist()
