@@ -5,9 +5,12 @@ from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from coatcast import limits
+from coatcast.operators.linkage import LinkRule
+from coatcast.operators.pruning import pruned_variants
 from coatcast.plans import linkage, quality
 from coatcast.plans.results_sql import SIGNIFICANT_SNPS
 from coatcast.settings import COLOURS
@@ -144,6 +147,27 @@ def test_a_long_dense_run_of_copies_is_pruned_exactly(spark, tmp_path, set_limit
     assert {row["block_size"] for row in records(linkage.ld_blocks(spark, folder))} == {260}
 
 
+def test_random_genomes_are_pruned_exactly_under_several_rules_at_once(spark, set_limits):
+    random, genomes = np.random.default_rng(11), {}
+    for genome in range(30):
+        founders = random.binomial(2, 0.4, (random.integers(1, 8), 24))
+        places = random.integers(-1, random.choice([1, 10, 60, 400]), 70) * 250 - 500
+        genomes[genome] = [
+            {"genome": genome, "variant_no": no, "chrom": "1", "pos": int(pos), "maf": int(random.integers(6)) / 10}
+            | {"calls": np.where(random.random(24) < 0.2, random.integers(-1, 3, 24), random.choice(founders))}
+            for no, pos in enumerate(places)
+        ]
+    rules, expected = [LinkRule(1000, 0.1), LinkRule(1000, 0.6), LinkRule(250, 0.3)], []
+    for (genome, variants), (index, rule) in product(genomes.items(), enumerate(rules)):
+        kept = brute_force.prune(variants, brute_force.links(variants, *rule))
+        expected += [{"genome": genome, "variant_no": no, "rule": index} for no in set(range(70)) - kept]
+
+    table = pa.Table.from_pylist([variant for variants in genomes.values() for variant in variants])
+    sites = spark.createDataFrame(table).selectExpr("*", "cast(calls AS array<tinyint>) AS dosages")
+    set_limits({limits.RIVALS_NAMED: 1, limits.TILE_VARIANTS: 6, limits.GROUP_ROWS: 900})
+    assert_same_rows(pruned_variants(sites, rules, scope=["genome"]).drop("chrom"), expected)
+
+
 def test_limits_are_inclusive_for_distance_and_strict_for_correlation(spark, tmp_path):
     base, tenth = np.array([0, 0, 0, 0, 1, 1]), np.array([0, 0, 0, 1, 0, 0])
     sites = [("1", 7_500_000, base), ("1", 8_500_000, base), ("1", 9_500_001, base), ("1", 7_500_000, tenth)]
