@@ -1,7 +1,9 @@
 """Files whose exact bytes matter, read and written by tasks in ranges."""
 
 import os
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
@@ -29,6 +31,20 @@ def open_in_task(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
+@contextmanager
+def create_in_task(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name of this attempt's own, and give it its name once it is whole.
+
+    The folder must exist already, so a task fails where it does not share the folder with the job.
+    """
+    system, location = task_file_system(path)
+    folder, _, name = location.rpartition("/")
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}.open"
+    with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
+        yield file
+    system.move(unfinished, location)
+
+
 def write_files(fragments: DataFrame, folder: str, fragments_per_piece: int) -> None:
     """Write one file per ``name`` from fragments of ``content``, in order of ``section`` and ``place``.
 
