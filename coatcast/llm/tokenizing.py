@@ -16,7 +16,7 @@ from coatcast.llm.batches import ROW_BYTES, bounded_slices, byte_lengths, per_wo
 ID_LISTS = pa.list_(pa.int32())
 
 # Bytes of words and their ids that a worker remembers, and bytes of text per call of an encoder.
-_MEMO_BYTES, _CALL_BYTES = 48 << 20, 256 << 10
+_MEMO_BYTES, _CALL_BYTES = 64 << 20, 16 << 10
 
 type Encoder = Callable[[pa.Array], pa.ListArray]
 

@@ -18,7 +18,7 @@ import zstandard
 
 from coatcast.llm.batches import offsets_from
 
-BLOCK_BITS = 1 << 18
+BLOCK_BITS = 1 << 17
 
 _SIGNATURE = b"WAVMAT01"
 _TRAILER = "<qqq8s"
@@ -32,12 +32,14 @@ def write_matrix(file: BinaryIO, ids: np.ndarray, attachment: bytes = b"", block
     ids, compress = ids.astype(np.min_scalar_type(highest)), zstandard.ZstdCompressor(1, write_checksum=True).compress
     sizes, directory = [], []
     for plane in range(planes):
-        bits = ids & (1 << planes - 1 - plane) != 0
-        packed = np.packbits(bits, bitorder="little")
-        words = np.pad(packed, (0, blocks * block_bits // 8 - len(packed))).view("<u8").reshape(blocks, -1)
-        directory.append(offsets_from(np.bitwise_count(words).sum(axis=1)))
-        sizes += [file.write(compress(block.tobytes())) for block in words]
-        ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+        with_zero, with_one = [], []
+        for block in np.split(ids, block_bits * np.arange(1, blocks)):
+            bits = block & (1 << planes - 1 - plane) != 0
+            sizes.append(file.write(compress(np.packbits(bits, bitorder="little").tobytes())))
+            with_zero.append(block.compress(~bits))
+            with_one.append(block.compress(bits))
+        directory.append(offsets_from([len(part) for part in with_one]))
+        ids = np.concatenate(with_zero + with_one)
     sizes += [file.write(compress(frame)) for frame in (np.array(directory, "<i8").tobytes(), attachment)]
     file.write(offsets_from(sizes).astype("<i8").tobytes())
     file.write(struct.pack(_TRAILER, len(ids), planes, block_bits, _SIGNATURE))
@@ -88,11 +90,14 @@ class WaveletMatrix:
         """All ids, by undoing the reorderings from the last plane up."""
         ids = np.zeros(self.length, np.min_scalar_type((1 << self._planes) - 1))
         for plane in reversed(range(self._planes)):
-            words = np.concatenate([self._words(plane, block) for block in range(self._blocks)])
-            bits = np.unpackbits(words.view(np.uint8), count=self.length, bitorder="little").view(bool)
-            reordered, ids = ids, np.empty_like(ids)
-            ids[np.flatnonzero(~bits)] = reordered[: self._zeros[plane]]
-            ids[np.flatnonzero(bits)] = reordered[self._zeros[plane] :] | (1 << self._planes - 1 - plane)
+            with_zero, with_one = np.split(ids, [self._zeros[plane]])
+            with_one |= 1 << self._planes - 1 - plane
+            ids = np.empty_like(ids)
+            for no, block in enumerate(np.split(ids, self._block_bits * np.arange(1, self._blocks))):
+                bits = self._bits(plane, no)[: len(block)]
+                zeros, ones = np.flatnonzero(~bits), np.flatnonzero(bits)
+                block[zeros], with_zero = with_zero[: len(zeros)], with_zero[len(zeros) :]
+                block[ones], with_one = with_one[: len(ones)], with_one[len(ones) :]
         return ids
 
     def _descend(self, token: int, start: int, stop: int) -> tuple[int, int]:
@@ -118,12 +123,15 @@ class WaveletMatrix:
         before = self._ones[plane] if bit else self._block_bits * np.arange(self._blocks + 1) - self._ones[plane]
         positions = np.empty(ranks.shape, np.int64)
         for block, here in _by_block(np.searchsorted(before, ranks, "right") - 1):
-            bits = np.unpackbits(self._words(plane, block).view(np.uint8), bitorder="little")
-            positions[here] = block * self._block_bits + np.flatnonzero(bits == bit)[ranks[here] - before[block]]
+            in_block = np.flatnonzero(self._bits(plane, block) == bit)
+            positions[here] = block * self._block_bits + in_block[ranks[here] - before[block]]
         return positions
 
     def _words(self, plane: int, block: int) -> np.ndarray:
-        return np.frombuffer(self._frame(plane * self._blocks + block), "<u8")
+        return np.frombuffer(self._frame(plane * self._blocks + block).ljust(self._block_bits // 8, b"\0"), "<u8")
+
+    def _bits(self, plane: int, block: int) -> np.ndarray:
+        return np.unpackbits(self._words(plane, block).view(np.uint8), bitorder="little").view(bool)
 
     def _frame(self, no: int) -> bytes:
         self._file.seek(self._offsets[no])
