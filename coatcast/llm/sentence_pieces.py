@@ -28,8 +28,8 @@ from coatcast.llm.piece_lattice import Lattice
 from coatcast.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel, parse_model
 from coatcast.llm.tokenizing import WordMemo, read_vocabulary_file
 
-# Bytes of words in one suffix array.
-_INDEXED_BYTES = 1 << 19
+# Bytes of text in one batch, bytes of words in one suffix array, and ids that are decoded together.
+_BATCH_BYTES, _INDEXED_BYTES, _DECODED_IDS = 4 << 20, 1 << 18, 1 << 17
 
 # What the unknown piece decodes to.
 _UNKNOWN_TEXT = " ⁇ "
@@ -52,7 +52,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
     name = unused_name()
-    encode = text_function(encode_and_check, "struct<ids: array<int>, round_trip: boolean>")
+    encode = text_function(encode_and_check, "struct<ids: array<int>, round_trip: boolean>", _BATCH_BYTES)
     ids, round_trip = F.col(name)["ids"], F.col(name)["round_trip"]
     added = {"ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}
     return docs.withColumn(name, encode(whole_text())).withColumns(added).drop(name)
@@ -132,6 +132,10 @@ class PieceDecoder:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
+        parts = [self._spell(ids[part]) for part in bounded_slices(list_lengths(ids), _DECODED_IDS)]
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+
+    def _spell(self, ids: pa.Array) -> pa.Array:
         pieces, offsets = ids.flatten().fill_null(self._unknown).to_numpy(), offsets_from(list_lengths(ids))
         pieces = np.where((pieces >= 0) & (pieces < len(self._visible)), pieces, self._unknown).astype(np.int32)
         visible = np.append(np.flatnonzero(self._visible[pieces]), len(pieces))
