@@ -11,10 +11,21 @@ _TERMS_AT_ONCE = 100_000
 _EQUAL_PROBABILITY = math.log1p(1e-9)
 _FRACTION_TERMS = 10_000
 
+# With t = 2 / (2 + x), erfc(x) is t * exp(f(t) - x²) for a smooth f, which a short series matches.
+# Beyond this argument erfc is below the smallest P that is reported.
+_LARGEST_ERFC_ARGUMENT = 26.4
+_ERFC_CORRECTION = np.polynomial.Chebyshev.interpolate(
+    np.vectorize(lambda t: math.log(math.erfc(2 / t - 2) / t) + (2 / t - 2) ** 2),
+    deg=24,
+    domain=[2 / (2 + _LARGEST_ERFC_ARGUMENT), 1],
+)
+
 
 def normal_tails(z: np.ndarray) -> np.ndarray:
-    """Two-sided P of standard normal statistics."""
-    return np.maximum(_each(math.erfc, np.abs(z) / math.sqrt(2)), P_FLOOR)
+    """Two-sided P of standard normal statistics, with a relative error below 1e-12."""
+    x = np.minimum(np.abs(z) / math.sqrt(2), _LARGEST_ERFC_ARGUMENT)
+    t = 2 / (2 + x)
+    return np.where(x == 0, 1, np.clip(t * np.exp(_ERFC_CORRECTION(t) - x * x), P_FLOOR, 1))
 
 
 def student_tails(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
@@ -41,7 +52,7 @@ def _beta_series(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if index % 2 and np.all(np.abs(following - value) <= 1e-13 * np.abs(following)):
             return following
         earlier_top, earlier_bottom, value = value / bottom, 1 / bottom, following
-    return value
+    raise ArithmeticError(f"The incomplete beta function did not converge in {_FRACTION_TERMS} terms.")
 
 
 def equilibrium_p(counts: np.ndarray) -> np.ndarray:
@@ -79,3 +90,15 @@ def _sum_unlikely(counts: np.ndarray, log_factorial: np.ndarray) -> np.ndarray:
     probability = np.exp(log_weight - log_total.repeat(outcomes))
     unlikely = log_weight <= (log_weight[starts + observed_rare] + _EQUAL_PROBABILITY).repeat(outcomes)
     return np.add.reduceat(probability * unlikely, starts) / np.add.reduceat(probability, starts)
+
+
+def uniform_hash(*keys: np.ndarray | int) -> np.ndarray:
+    """Numbers from 0 up to 1 that look random but follow from whole-number ``keys``, which are broadcast together."""
+    state = np.zeros(1, np.uint64)
+    for key in keys:
+        # The mixing steps of the SplitMix64 generator.
+        state = state + np.asarray(key).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+        state = (state ^ state >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ state >> 27) * np.uint64(0x94D049BB133111EB)
+        state ^= state >> 31
+    return (state >> 11) / (1 << 53)

@@ -96,7 +96,7 @@ def _climb(log_odds: np.ndarray, cases: np.ndarray, totals: np.ndarray, penalise
     moving = np.arange(log_odds.shape[1])
     for _ in range(_MAX_ITERATIONS):
         if not len(moving):
-            break
+            return log_odds
         current, hits, trials = log_odds[:, moving], cases[:, moving], totals[:, moving]
         variance = _variance(current)
         if penalised:
@@ -110,4 +110,4 @@ def _climb(log_odds: np.ndarray, cases: np.ndarray, totals: np.ndarray, penalise
         size = np.abs(step).max(axis=0)
         log_odds[:, moving] = current + step * (_SAFE_STEP / np.maximum(size, _SAFE_STEP))
         moving = moving[size > _TOLERANCE]
-    return log_odds
+    raise ArithmeticError(f"A logistic test did not converge in {_MAX_ITERATIONS} iterations.")

@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coatcast.functions.distributions import uniform_hash
 from coatcast.operators.association import CELL_COLUMNS, LABEL_NAMES
 from coatcast.operators.ranking import with_place
 from coatcast.settings import SEED
 
+_POINTS_AT_ONCE = 1 << 17
+
 # Scores are compared to this many decimals, and anything smaller is noise around zero.
 _DECIMALS = 10
 
@@ -122,34 +125,34 @@ def with_neighbour_information(counts: DataFrame, neighbours: int) -> DataFrame:
     @F.arrow_udf("double")
     def neighbour_information(variant_nos: pa.Array, *cells: pa.Array) -> pa.Array:
         tables = np.column_stack([cell.to_numpy() for cell in cells]).reshape(-1, 2, 3)
-        # The digamma function at whole numbers, less a constant that cancels in the estimate.
-        digamma = np.append([0, 0], np.cumsum(1 / np.arange(1, tables.sum(axis=(1, 2)).max(initial=1))))
-        seeds = variant_nos.to_numpy().view(np.uint64)
-        estimates = [
-            _neighbour_estimate(table, neighbours, digamma, np.random.default_rng([SEED, seed]))
-            for table, seed in zip(tables, seeds.tolist())
-        ]
-        return pa.array(estimates, pa.float64())
+        shapes, shape_nos = np.unique(tables.sum(axis=2), axis=0, return_inverse=True)
+        estimates = np.zeros(len(tables))
+        for no in np.flatnonzero(shapes.min(axis=1) > 1):
+            alike = np.flatnonzero(shape_nos == no)
+            for rows in np.array_split(alike, min(len(alike), 1 + len(alike) * shapes[no].sum() // _POINTS_AT_ONCE)):
+                estimates[rows] = _neighbour_estimates(tables[rows], variant_nos.to_numpy()[rows], neighbours)
+        return pa.array(estimates)
 
     return counts.withColumn("neighbour_mi", neighbour_information("variant_no", *CELL_COLUMNS))
 
 
-def _neighbour_estimate(
-    table: np.ndarray, neighbours: int, digamma: np.ndarray, random: np.random.Generator
-) -> float:
-    groups = [
-        np.sort(np.arange(3).repeat(counts) + 1e-4 * random.standard_normal(counts.sum()))
-        for counts in table
-        if counts.sum() > 1
-    ]
-    if len(groups) < 2:
-        return 0.0
-    everyone, total = np.sort(np.concatenate(groups)), 0.0
-    for own in groups:
-        k = min(neighbours, len(own) - 1)
+def _neighbour_estimates(tables: np.ndarray, seeds: np.ndarray, neighbours: int) -> np.ndarray:
+    """For tables with the same numbers of controls and cases. All their points lie on one line of whole numbers."""
+    groups, sizes = [], tables[0].sum(axis=1)
+    centres = np.arange(len(tables))[:, None] << 44 | np.arange(3) << 40
+    for label, size in enumerate(sizes):
+        length, turn = (uniform_hash(SEED, seeds[:, None], label, part, np.arange(size)) for part in (0, 1))
+        jitter = np.sqrt(-2 * np.log1p(-length)) * np.cos(2 * np.pi * turn) * 2**32
+        groups.append(np.sort(centres.repeat(tables[:, label].ravel()).reshape(-1, size) + jitter.astype(np.int64)))
+    # The digamma function at whole numbers, less a constant that cancels in the estimate.
+    digamma = np.append([0, 0], np.cumsum(1 / np.arange(1, sizes.sum())))
+    everyone, totals = np.sort(np.hstack(groups)).ravel(), 0.0
+    for own, size in zip(groups, sizes):
+        k = min(neighbours, size - 1)
         # A point and its k nearest neighbours of the same label are k + 1 consecutive points.
-        shifted = np.lib.stride_tricks.sliding_window_view(np.pad(own, k, constant_values=np.inf), len(own))
-        radius = np.maximum(np.abs(shifted[: k + 1] - own), np.abs(shifted[k:] - own)).min(axis=0) - 1e-14
-        closer = everyone.searchsorted(own + radius, "right") - everyone.searchsorted(own - radius)
-        total += len(own) * (digamma[k] - digamma[len(own)]) - digamma[np.maximum(closer, 1)].sum()
-    return max(0.0, digamma[len(everyone)] + total / len(everyone))
+        padded = np.pad(own, [(0, 0), (k, k)], constant_values=-(1 << 61))
+        gaps = np.abs(np.lib.stride_tricks.sliding_window_view(padded, size, axis=1) - own[:, None])
+        radius = np.maximum(gaps[:, : k + 1], gaps[:, k:]).min(axis=1)
+        closer = everyone.searchsorted(own + radius) - everyone.searchsorted(own - radius, "right")
+        totals += size * (digamma[k] - digamma[size]) - digamma[np.maximum(closer, 1)].sum(axis=1)
+    return np.maximum(digamma[sizes.sum()] + totals / sizes.sum(), 0)
