@@ -50,11 +50,13 @@ def lab_calls_upsert(spark: SparkSession, source: str, output: str | None = None
 
     A load enters completely or not at all, together with the ``quarantine`` of its invalid calls.
     Loads already in ``output`` are skipped, so a restart goes on with the first unfinished one.
+    A month that has grown is loaded again, and its quarantine replaces the earlier one.
     """
     calls, panel = read_tables(spark, source, "lab_calls", "panel_markers")
     table = MergedTable(spark, output_folder(spark, output), CURRENT_CALL_SCHEMA, current_calls)
-    for load, rows in monthly_loads(with_rejection(calls, panel), "received_at").items():
-        table.merge(load, rows.where("reason IS NULL"), beside={"quarantine": rows.where("reason IS NOT NULL")})
+    for month, digest, rows in monthly_loads(with_rejection(calls, panel), "received_at"):
+        quarantine = {"quarantine": rows.where("reason IS NOT NULL")}
+        table.merge(month, digest, rows.where("reason IS NULL"), quarantine, replace_beside=True)
     return table.read()
 
 

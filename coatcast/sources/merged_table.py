@@ -1,7 +1,9 @@
 """A Parquet table that loads are merged into, each exactly once and all or nothing."""
 
 from collections.abc import Callable, Mapping
+from copy import deepcopy
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,7 @@ from pyspark.sql import functions as F
 from coatcast.functions.columns import utc_date
 from coatcast.operators.checkpoints import collect_records
 from coatcast.session import concurrently
-from coatcast.sources.runs import Run, finished_runs, latest_run
-
-# A stream only ever repeats its last batch, and batch loads are far fewer than this.
-_LOADS_REMEMBERED = 1000
+from coatcast.sources.runs import Run, latest_run, run_path
 
 
 class MergedTable:
@@ -33,19 +32,27 @@ class MergedTable:
     ):
         self._spark, self._path, self._schema = spark, path, schema
         self._combine, self._summary = combine, summary
-        last = latest_run(spark, path)
-        self._loads: list[str] = last.manifest["loads"] if last else []
-        self._live: list[tuple[str, int]] = last.manifest["live"] if last else []
-
-    def has(self, load: str) -> bool:
-        return load in self._loads
-
-    def merge(self, load: str, rows: DataFrame, beside: Mapping[str, DataFrame] | None = None) -> None:
-        """Merge ``rows`` unless that load is already in. Tables ``beside`` are published with it.
-
-        ``rows`` may lack the columns that ``combine`` derives.
+        self._last = latest_run(spark, path)
+        manifest = self._last.manifest if self._last else {"loads": {}, "live": [], "beside": {}}
+        self.loads: dict[str, object] = manifest["loads"]
+        self._live: list[tuple[str, int]] = manifest["live"]
+        # By table and load, the stretches of run numbers, first and last, that hold its parts.
+        self._beside: dict[str, dict[str, list[list[int]]]] = manifest["beside"]
+
+    def merge(
+        self,
+        load: str,
+        version: int | str,
+        rows: DataFrame,
+        beside: Mapping[str, DataFrame] | None = None,
+        replace_beside: bool = False,
+    ) -> None:
+        """Merge ``rows`` unless that is the ``version`` which the load had last. Every load is remembered.
+
+        ``rows`` may lack the columns that ``combine`` derives. Tables ``beside`` are published with
+        them; they add to those of the load's earlier versions, or replace them.
         """
-        if self.has(load):
+        if self.loads.get(load) == version:
             return
         live, absorbed, load_count = list(self._live), [], 1
         while live and (self._summary or live[-1][1] <= load_count):
@@ -53,12 +60,16 @@ class MergedTable:
             load_count += absorbed[-1][1]
         earlier = self._read_runs(absorbed)
         merged = self._combine(earlier.union(rows.to(earlier.schema))).to(earlier.schema)
-        with Run.start(self._spark, self._path) as run:
-            tables = {"rows": merged, **(beside or {})}
+        with Run.start(self._spark, self._path, after=self._last) as run:
+            tables, parts = {"rows": merged, **(beside or {})}, deepcopy(self._beside)
             concurrently(self._spark, *(partial(run.write_table, *table) for table in tables.items()))
-            run.manifest["loads"] = [*self._loads, load][-_LOADS_REMEMBERED:]
-            run.manifest["live"] = [*live, (run.path.rpartition("/")[2], load_count)]
-        self._loads, self._live = run.manifest["loads"], run.manifest["live"]
+            for name in beside or ():
+                stretches = [] if replace_beside else parts.get(name, {}).get(load, [])
+                first = stretches.pop()[0] if stretches and stretches[-1][1] == run.number - 1 else run.number
+                parts.setdefault(name, {})[load] = [*stretches, [first, run.number]]
+            live.append((run.path.rpartition("/")[2], load_count))
+            run.manifest |= {"loads": self.loads | {load: version}, "live": live, "beside": parts}
+        self._last, self.loads, self._live, self._beside = run, run.manifest["loads"], live, parts
 
     def read(self) -> DataFrame:
         rows = self._read_runs(self._live)
@@ -70,23 +81,22 @@ class MergedTable:
 
 
 def read_beside(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
-    """All that the loads of the merged table at ``path`` have published beside their rows under this name."""
-    runs = [run for run in finished_runs(spark, path) if name in run.manifest["tables"]]
-    return spark.read.schema(schema).parquet(*(run / f"{name}.parquet" for run in runs))
-
+    """What the loads of the merged table at ``path`` hold beside their rows under this name, by its newest manifest."""
+    last = latest_run(spark, path)
+    stretches = chain.from_iterable(last.manifest["beside"].get(name, {}).values()) if last else ()
+    numbers = (number for first, final in stretches for number in range(first, final + 1))
+    return spark.read.schema(schema).parquet(*(f"{run_path(path, number)}/{name}.parquet" for number in numbers))
 
-def monthly_loads(rows: DataFrame, timestamp: str) -> dict[str, DataFrame]:
-    """The rows of each UTC calendar month, oldest first, by the name of that load.
 
-    A name includes a digest of the rows, so a month that has changed since it was loaded is new.
-    """
+def monthly_loads(rows: DataFrame, timestamp: str) -> list[tuple[str, int, DataFrame]]:
+    """Each UTC calendar month, oldest first, with a digest of its rows as its version, and those rows."""
     months = rows.groupBy(F.substring(utc_date(timestamp).cast("string"), 1, 7).alias("month")).agg(
         F.min(F.unix_micros(timestamp)).alias("first"),
         F.max(F.unix_micros(timestamp)).alias("last"),
         F.sum(F.hash(*rows.columns)).alias("digest"),
     )
-    loads = {}
+    loads = []
     for month in sorted(collect_records(months, "monthly loads"), key=lambda month: month["first"]):
         span = (F.timestamp_micros(F.lit(month[end])) for end in ("first", "last"))
-        loads[f"{month['month']} ({month['digest']})"] = rows.where(F.col(timestamp).between(*span))
+        loads.append((month["month"], month["digest"], rows.where(F.col(timestamp).between(*span))))
     return loads

@@ -9,6 +9,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -41,10 +42,14 @@ class Run:
         self.manifest = manifest or {"reports": {}, "tables": {}, "files": {}}
 
     @classmethod
-    def start(cls, spark: SparkSession, output: str | None) -> "Run":
-        """Begin the next run in ``output``, or in a fresh shared folder if that is None."""
-        folder = output_folder(spark, output)
-        run = cls(spark, _run_path(folder, max(_run_numbers(Files(spark), folder), default=0) + 1))
+    def start(cls, spark: SparkSession, output: str | None, after: "Run | None" = None) -> "Run":
+        """Begin the next run in ``output``, or in a fresh shared folder if that is None.
+
+        A caller that knows the newest finished run passes it as ``after``, which saves listing them all.
+        """
+        folder, files = output_folder(spark, output), Files(spark)
+        numbers = count((after.number if after else max(_run_numbers(files, folder), default=0)) + 1)
+        run = cls(spark, next(path for number in numbers if not files.exists(path := run_path(folder, number))))
         run._files.make_folder(run.path)
         return run
 
@@ -59,6 +64,10 @@ class Run:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def number(self) -> int:
+        return int(self.path.rpartition(_PREFIX)[2])
+
     @property
     def reports(self) -> dict:
         return self.manifest["reports"]
@@ -80,6 +89,16 @@ class Run:
         self.manifest["tables"][name] = {"schema": rows.schema.json(), "partition_by": list(partition_by)}
         return observation.get["rows"]
 
+    def write_tables(self, names: Sequence[str], rows: DataFrame, name_of_row: Column) -> None:
+        """In one pass, write each row to the one of several tables that it names."""
+        rows.withColumn("table", name_of_row).write.parquet(self / "_split", partitionBy="table")
+        for name in names:
+            self._files.make_folder(self / f"_split/table={name}")
+            self._files.rename(self / f"_split/table={name}", self / f"{name}.parquet")
+            if not self._files.names_in(self / f"{name}.parquet"):
+                rows.limit(0).write.parquet(self / f"{name}.parquet", mode="append")
+            self.manifest["tables"][name] = {"schema": rows.schema.json(), "partition_by": []}
+
     def read_table(self, name: str) -> DataFrame:
         table = self.manifest["tables"][name]
         schema = StructType.fromJson(json.loads(table["schema"]))
@@ -138,9 +157,9 @@ def finished_runs(spark: SparkSession, output: str) -> Iterator[Run]:
     """The published runs of an output folder, newest first."""
     files = Files(spark)
     for number in sorted(_run_numbers(files, output), reverse=True):
-        manifest = f"{_run_path(output, number)}/{_MANIFEST}"
+        manifest = f"{run_path(output, number)}/{_MANIFEST}"
         if files.exists(manifest):
-            yield Run(spark, _run_path(output, number), json.loads(files.read_text(manifest)))
+            yield Run(spark, run_path(output, number), json.loads(files.read_text(manifest)))
 
 
 def latest_run(spark: SparkSession, output: str) -> Run | None:
@@ -177,7 +196,7 @@ def _counted(rows: DataFrame, *counts: Column) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, *counts), observation
 
 
-def _run_path(output: str, number: int) -> str:
+def run_path(output: str, number: int) -> str:
     return f"{output}/{_PREFIX}{number:06d}"
 
 

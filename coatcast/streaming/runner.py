@@ -28,14 +28,20 @@ def merge_into(
 
     The batch of a ``stateful`` stream is always computed in full, and once: its state must advance
     also when the table already has the batch or needs only part of it.
+
+    Batch numbers mean something only to the checkpoint that gave them. So a table that was filled
+    from another checkpoint, such as one that has been lost, stops the stream with a ValueError.
     """
 
     def merge_batch(batch: DataFrame, batch_no: int) -> None:
+        load = f"stream {batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        if others := table.loads.keys() - {load}:
+            raise ValueError(f"The table was filled by {min(others)}; restore that checkpoint or use a new output.")
         try:
             if stateful:
                 batch.persist().write.format("noop").mode("append").save()
             rows = prepare(batch).withColumn("batch_no", F.lit(batch_no))
-            table.merge(f"batch {batch_no}", rows, beside(batch) if beside else None)
+            table.merge(load, batch_no, rows, beside(batch) if beside else None)
         finally:
             batch.unpersist()
 

@@ -1,5 +1,6 @@
 """Stopped jobs and streams leave nothing half done, and go on to the same result."""
 
+import shutil
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from coatcast.plans import association, datasets, filesets, filesets_sql, lab, lab_sql, results, results_sql
 from coatcast.plans.study import genotypes_to_hits_job
 from coatcast.plans.terms_sql import CURRENT_CALLS
+from coatcast.sources.files import Files
 from coatcast.sources.merged_table import MergedTable, read_beside
 from coatcast.sources.runs import Run, current_files, finished_runs
 from coatcast.streaming import lab as lab_streams
@@ -156,6 +158,38 @@ def test_a_stream_stopped_between_its_table_and_its_checkpoint_doubles_nothing(s
     assert run_count(spark, output) == 3
 
 
+def test_a_stream_that_has_lost_its_checkpoint_stops_instead_of_skipping_rows(spark, awkward, tmp_path):
+    lab_streams.stream_call_ingest(spark, awkward, str(tmp_path / "first"))
+    shutil.copytree(tmp_path / "first", tmp_path / "second", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(StreamingQueryException, match="restore that checkpoint"):
+        lab_streams.stream_call_ingest(spark, awkward, str(tmp_path / "second"))
+    assert run_count(spark, tmp_path / "second") == 1
+
+
+def test_a_month_that_has_grown_replaces_its_quarantine(spark, awkward, tmp_path):
+    output, calls = str(tmp_path / "output"), read_rows(awkward, "lab_calls")
+    write_table(tmp_path, "panel_markers", read_rows(awkward, "panel_markers"))
+    for part in range(2):
+        write_table(tmp_path, "lab_calls", calls[part::2])
+        current = lab.lab_calls_upsert(spark, str(tmp_path), output)
+    assert_same_rows(current, run_sql(awkward, lab_sql.LATEST_CALLS))
+    invalid = run_sql(awkward, f"WITH {CURRENT_CALLS} SELECT call_id FROM judged_calls WHERE NOT is_valid")
+    expected = [row for call in calls if (row := {"call_id": call["call_id"]}) in invalid]
+    assert_same_rows(read_beside(spark, output, "quarantine", "call_id bigint"), expected)
+
+
+def test_tables_beside_the_loads_are_found_from_the_newest_manifest_alone(spark, tmp_path, monkeypatch):
+    table = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows)
+    for version in (0, 1, 1, 2, 3):
+        if version == 2:
+            (tmp_path / "run-000003").mkdir()
+        table.merge("feed", version, rows := spark.range(version, version + 1), {"copy": rows})
+    opened, read_text = [], Files.read_text
+    monkeypatch.setattr(Files, "read_text", lambda files, path: opened.append(path) or read_text(files, path))
+    assert_same_rows(read_beside(spark, str(tmp_path), "copy", "id bigint"), records(spark.range(4)))
+    assert opened == [f"{tmp_path}/run-000005/_manifest.json"]
+
+
 def test_ingest_stores_every_call_once_as_valid_or_quarantined(spark, awkward, tmp_path):
     lab_streams.stream_call_ingest(spark, awkward, str(tmp_path), files_per_batch=2)
     for name, condition in (("calls", "is_valid"), ("quarantine", "NOT is_valid")):
