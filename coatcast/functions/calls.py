@@ -5,6 +5,8 @@ with the number of padding slots, then two bits per call. Stages shuffle and sto
 layout, which is a quarter of the size and is copied as one value instead of element by element.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -85,6 +87,14 @@ def packed_array(calls: np.ndarray, lengths: np.ndarray | None = None) -> pa.Arr
     return binary_array(packed, 1 + (lengths + 3) // 4)
 
 
+def by_width(decode: Callable[[pa.Array, int], pa.Array], records: pa.Array, dog_counts: pa.Array) -> pa.Array:
+    """Decode the records with the same number of dogs together, so that one huge set does not widen the others."""
+    order = (dog_counts := dog_counts.to_numpy()).argsort(stable=True)
+    counts, starts = np.unique(dog_counts[order], return_index=True)
+    decoded = [decode(records.take(rows), count) for count, rows in zip(counts.tolist(), np.split(order, starts[1:]))]
+    return pa.concat_arrays(decoded).take(order.argsort())
+
+
 def genotype_counts(calls: np.ndarray) -> np.ndarray:
     """How often each row holds 0, 1 and 2."""
     counts = [np.bitwise_count(np.packbits(calls == dosage, axis=1)) for dosage in range(3)]

@@ -1,93 +1,172 @@
-"""One variant's hard calls as a pgen record.
+"""Hard calls as pgen records, for a whole batch of variants at once.
 
 A record is either two bits per dog, or a prediction of the calls followed by a list of the dogs
-that differ from it. The low three bits of the record's type say which.
+that differ from it. The low three bits of the record's type, its *form*, say which.
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from coatcast.functions.calls import pack_pairs, unpack_pairs
+from coatcast.functions.calls import binary_array, byte_matrix, genotype_counts, pack_pairs, unpack_pairs
 
-# Record types: plain, one bit per dog, like the last full record, like it with the alleles swapped,
-# and from 4 on the same call (the type less 4) for every dog.
-_PLAIN, _ONE_BIT, _RELATIVE, _RELATIVE_SWAPPED, _UNIFORM = 0, 1, 2, 3, 4
+# Forms: plain, one bit per dog, like the last full record, like it with the alleles swapped, and
+# from 4 on the same call (the form less 4) for every dog. That call is never the heterozygous one.
+_PLAIN, _ONE_BIT, _RELATIVE, _RELATIVE_SWAPPED, _UNIFORM, _UNUSED = 0, 1, 2, 3, 4, 5
 
 # A list of differences names every 64th dog in full and the others by their distance to the last.
 _GROUP = 64
 
+# Numbers of seven bits per byte take at most so many bytes.
+_VARINT_BYTES = 5
+
 _SWAPPED = np.array([2, 1, 0, 3], np.uint8)
 
 
-def is_relative(kind: int) -> bool:
-    """Whether a record is stated against the last one that is not."""
-    return kind & 7 in (_RELATIVE, _RELATIVE_SWAPPED)
-
-
-def encode_record(calls: np.ndarray) -> tuple[int, bytes]:
-    """The type and bytes of a short record for these calls. A difference costs about ten bits."""
-    counts = np.bincount(calls, minlength=4)
-    usual, second = np.argsort(-counts, stable=True)[:2].tolist()
-    as_uniform = 10 * (len(calls) - counts[usual])
-    as_one_bit = len(calls) + as_uniform - 10 * counts[second]
-    # The format allows no list of more than an eighth of the dogs, and no uniform heterozygous call.
-    if usual != 1 and as_uniform <= min(as_one_bit, 10 * (len(calls) // 8)):
-        return _UNIFORM + usual, _write_differences(calls, calls != usual)
-    if as_one_bit < 2 * len(calls):
-        low, high = sorted((usual, second))
-        bits = bytes([4 * low + high - low]) + np.packbits(calls == high, bitorder="little").tobytes()
-        return _ONE_BIT, bits + _write_differences(calls, (calls != low) & (calls != high))
-    return _PLAIN, pack_pairs(calls[None], 0).tobytes()
-
-
-def decode_record(kind: int, record: np.ndarray, dog_count: int, base: np.ndarray | None) -> np.ndarray:
-    """The calls of a record; ``base`` holds those of the last record that was not relative."""
-    form = kind & 7
-    if form == _PLAIN:
-        return unpack_pairs(record)[:dog_count]
-    if form == _ONE_BIT:
-        (low, rise), end = divmod(record[0], 4), 1 + (dog_count + 7) // 8
-        calls, record = low + rise * np.unpackbits(record[1:end], count=dog_count, bitorder="little"), record[end:]
-    else:
-        calls = base.copy() if is_relative(form) else np.full(dog_count, form - _UNIFORM, np.uint8)
-    dogs, values = _read_differences(record, dog_count)
-    calls[dogs] = values
-    return _SWAPPED[calls] if form == _RELATIVE_SWAPPED else calls
-
-
-def _write_differences(calls: np.ndarray, differs: np.ndarray) -> bytes:
-    dogs = np.flatnonzero(differs).tolist()
-    groups = [dogs[start : start + _GROUP] for start in range(0, len(dogs), _GROUP)]
-    distances = [b"".join(_varint(dog - last) for last, dog in zip(group, group[1:])) for group in groups]
-    firsts = b"".join(group[0].to_bytes(_id_bytes(len(calls)), "little") for group in groups)
-    sizes = bytes(len(group) - (_GROUP - 1) for group in distances[:-1])
-    values = pack_pairs(calls[None, differs], 0).tobytes()
-    return _varint(len(dogs)) + firsts + sizes + values + b"".join(distances)
-
-
-def _read_differences(data: np.ndarray, dog_count: int) -> tuple[np.ndarray, np.ndarray]:
-    (count,), data = _read_varints(data, 1)
-    group_count, width = -(-count // _GROUP), _id_bytes(dog_count)
-    firsts = data[: group_count * width].reshape(group_count, width) @ 256 ** np.arange(width)
-    data = data[group_count * width + max(0, group_count - 1) :]
-    distances, _ = _read_varints(data[(count + 3) // 4 :], count - group_count)
-    steps = np.zeros((group_count, _GROUP), np.int64)
-    steps[:, 0] = firsts
-    steps[:, 1:].flat[: len(distances)] = distances
-    return steps.cumsum(axis=1).ravel()[:count], unpack_pairs(data[: (count + 3) // 4])[:count]
+def is_relative(kinds: np.ndarray) -> np.ndarray:
+    """Whether a record is stated against the last one that is not, its *base*."""
+    return np.isin(kinds & 7, (_RELATIVE, _RELATIVE_SWAPPED))
+
+
+def encode_records(calls: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The type and bytes of a short record for each row of calls. A difference costs about ten bits."""
+    rows, dog_count = np.arange(len(calls)), calls.shape[1]
+    counts = genotype_counts(calls)
+    counts = np.column_stack([counts, dog_count - counts.sum(axis=1)])
+    usual, second = np.argsort(-counts, axis=1, stable=True)[:, :2].T
+    as_uniform = 10 * (dog_count - counts[rows, usual])
+    as_one_bit = dog_count + as_uniform - 10 * counts[rows, second]
+    # The format allows no list of more than an eighth of the dogs.
+    uniform = (_UNIFORM + usual != _UNUSED) & (as_uniform <= np.minimum(as_one_bit, 10 * (dog_count // 8)))
+    one_bit = ~uniform & (as_one_bit < 2 * dog_count)
+    listed = uniform | one_bit
+    low, high = np.sort([usual, np.where(uniform, usual, second)], axis=0).astype(np.uint8)[..., None]
+    bits = np.hstack([3 * low + high, np.packbits(calls == high, axis=1, bitorder="little")])
+    plain = pack_pairs(calls, 0)
+    sections = [binary_array(plain, plain.shape[1] * ~listed), binary_array(bits, bits.shape[1] * one_bit)]
+    sections += _write_differences(calls, (calls != low) & (calls != high) & listed[:, None], listed)
+    return np.where(uniform, _UNIFORM + usual, one_bit), pc.binary_join_element_wise(*sections, b"")
+
+
+def decode_records(records: pa.StructArray, dog_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """From ``kind``, ``record``, ``base_kind`` and ``base``: a row of calls each, and whether the record is sound."""
+    kinds, base_kinds = (records.field(name).to_numpy() for name in ("kind", "base_kind"))
+    relative = is_relative(kinds)
+    predicted, sound = np.zeros((len(kinds), dog_count), np.uint8), ~(relative & is_relative(base_kinds))
+    if relative.any():
+        bases = records.field("base").filter(relative)
+        predicted[relative], base_sound = _decode(base_kinds[relative], bases, predicted[relative])
+        sound[relative] &= base_sound
+    calls, own_sound = _decode(kinds, records.field("record"), predicted)
+    return calls, sound & own_sound
+
+
+def _decode(kinds: np.ndarray, records: pa.Array, calls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fill in ``calls``, which hold those of their bases for relative records."""
+    forms, dog_count, sizes = kinds & 7, calls.shape[1], pc.binary_length(records).to_numpy()
+    plain_size, bits_size = (dog_count + 3) // 4, 1 + (dog_count + 7) // 8
+    data = np.pad(byte_matrix(records, 0), [(0, 0), (0, plain_size + bits_size)])
+    plain, one_bit, uniform = forms == _PLAIN, forms == _ONE_BIT, forms >= _UNIFORM
+    calls[plain] = unpack_pairs(data[plain, :plain_size])[:, :dog_count]
+    low, rise = np.divmod(data[one_bit, :1], 4)
+    bits = np.unpackbits(data[one_bit, 1:bits_size], axis=1, count=dog_count, bitorder="little")
+    calls[one_bit], calls[uniform] = (low + rise * bits) & 3, forms[uniform, None] - _UNIFORM
+
+    ends, sound = np.full(len(kinds), plain_size), forms != _UNUSED
+    sound[one_bit] = ((rise > 0) & (low + rise < 4)).ravel()
+    listed = np.flatnonzero(~plain)
+    rows, dogs, codes, ends[listed], orderly = _read_differences(data[listed], bits_size * one_bit[listed], dog_count)
+    sound[listed] &= orderly
+    calls[listed[rows], dogs] = codes
+    calls[forms == _RELATIVE_SWAPPED] = _SWAPPED[calls[forms == _RELATIVE_SWAPPED]]
+    # Higher bits of the type announce further tracks after the calls.
+    return calls, sound & np.where(kinds > 7, ends <= sizes, ends == sizes)
+
+
+def _write_differences(calls: np.ndarray, differs: np.ndarray, listed: np.ndarray) -> list[pa.Array]:
+    """The sections of each row's list: length, first dogs, sizes of all groups but the last, codes and steps."""
+
+    def by_row(content: np.ndarray, owners: np.ndarray) -> pa.Array:
+        offsets = np.searchsorted(owners, np.arange(len(calls) + 1)).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content.astype(np.uint8).ravel())]
+        return pa.Array.from_buffers(pa.binary(), len(calls), buffers)
+
+    (rows, dogs), counts, width = differs.nonzero(), differs.sum(axis=1), _id_bytes(calls.shape[1])
+    _, index = _numbered(counts)
+    leads = index % _GROUP == 0
+    steps, step_sizes = _varints(np.diff(dogs, prepend=0)[~leads])
+    group_sizes = np.bincount((leads.cumsum() - 1)[~leads], step_sizes, leads.sum()) - (_GROUP - 1)
+    not_last = index[leads] + _GROUP < counts[rows[leads]]
+    codes = np.zeros((len(calls), counts.max(initial=0)), np.uint8)
+    codes[rows, index] = calls[rows, dogs]
+    lengths, length_sizes = _varints(counts)
+    return [
+        binary_array(lengths, length_sizes * listed),
+        by_row(dogs[leads, None] >> 8 * np.arange(width), rows[leads].repeat(width)),
+        by_row(group_sizes[not_last], rows[leads][not_last]),
+        binary_array(pack_pairs(codes, 0), (counts + 3) // 4),
+        by_row(steps[np.arange(_VARINT_BYTES) < step_sizes[:, None]], rows[~leads].repeat(step_sizes)),
+    ]
+
+
+def _read_differences(data: np.ndarray, at: np.ndarray, dog_count: int) -> tuple[np.ndarray, ...]:
+    """The row, dog and code of all entries of sound lists; and per row, where its list ends and if it is sound."""
+    counts, at = _read_varints(data, at, np.ones_like(at))
+    orderly = counts <= dog_count
+    counts, width = counts * orderly, _id_bytes(dog_count)
+    groups = -(-counts // _GROUP)
+    sizes_at = at + groups * width
+    codes_at = sizes_at + np.maximum(groups - 1, 0)
+    ends = codes_at + (counts + 3) // 4
+
+    rows, index = _numbered(counts)
+    leads, group = index % _GROUP == 0, index // _GROUP
+    steps, reached = np.zeros(len(rows), np.int64), ends[rows]
+    steps[~leads], reached[~leads] = _read_varints(data, ends, counts - groups)
+    firsts_at = (at[rows] + group * width)[leads]
+    steps[leads] = sum(_bytes_at(data, rows[leads], firsts_at + byte) << 8 * byte for byte in range(width))
+    totals, lead = steps.cumsum(), np.arange(len(rows)) - index % _GROUP
+    dogs = totals - totals[lead] + steps[lead]
+    codes = _bytes_at(data, rows, codes_at[rows] + index // 4) >> 2 * (index % 4) & 3
+
+    faulty = (dogs >= dog_count) | (index > 0) & (np.diff(dogs, prepend=0) <= 0)
+    later = np.flatnonzero(leads & (index > 0))
+    began = reached[later - _GROUP - (group[later] > 1)]
+    stated = _bytes_at(data, rows[later], sizes_at[rows[later]] + group[later] - 1) + _GROUP - 1
+    faulty[later] |= reached[later - 1] - began != stated
+    orderly[rows[faulty]] = False
+    np.maximum.at(ends, rows, reached)
+    return rows[keep := orderly[rows]], dogs[keep], codes[keep], ends, orderly
+
+
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For so many entries per row, each entry's row and its index in that row."""
+    rows = np.repeat(np.arange(len(counts)), counts)
+    return rows, np.arange(len(rows)) - (counts.cumsum() - counts)[rows]
 
 
 def _id_bytes(dog_count: int) -> int:
     return max(1, (dog_count.bit_length() + 7) // 8)
 
 
-def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
+def _bytes_at(data: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A broken record may point beyond its row, whose last byte is padding."""
+    return data[rows, np.minimum(at, data.shape[1] - 1)].astype(np.int64)
+
+
+def _varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each number's bytes, and how many of them count."""
+    rests = numbers[:, None] >> 7 * np.arange(_VARINT_BYTES)
+    return (rests & 127 | 128 * (rests > 127)).astype(np.uint8), 1 + (rests > 127).sum(axis=1)
 
 
-def _read_varints(data: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """``count`` numbers of seven bits per byte, and the bytes after them."""
-    ends = np.append(0, np.flatnonzero(data < 128)[:count] + 1)
-    if ends[-1] == count:
-        return data[:count].astype(np.int64), data[count:]
-    shifts = 7 * (np.arange(ends[-1]) - ends[:-1].repeat(np.diff(ends)))
-    return np.add.reduceat((data[: ends[-1]] & 127) << shifts, ends[:-1]), data[ends[-1] :]
+def _read_varints(data: np.ndarray, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """So many numbers from each row, beginning ``at``, and the position after each number."""
+    (rows, index), width = _numbered(counts), data.shape[1]
+    lasts = np.append(np.flatnonzero(data < 128), data.size)
+    first_last = np.searchsorted(lasts, np.arange(len(data)) * width + at)
+    ends = lasts.take(first_last[rows] + index, mode="clip") + 1 - rows * width
+    begins, numbers = np.where(index > 0, np.roll(ends, 1), at[rows]), np.zeros(len(rows), np.int64)
+    for byte in range(min(_VARINT_BYTES, (ends - begins).max(initial=0))):
+        numbers |= (_bytes_at(data, rows, begins + byte) & 127) * (begins + byte < ends) << 7 * byte
+    return numbers, ends

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coatcast.functions.calls import unpack_dosages
 from coatcast.functions.columns import blank_separated_fields, canonical_id
-from coatcast.operators.checkpoints import cut_and_sum
+from coatcast.operators.checkpoints import cut, cut_and_sum
 from coatcast.operators.cohort import Cohort, share_everyone
 from coatcast.operators.partitioning import join_side, lookup_join
 from coatcast.operators.quality import common_snps
@@ -58,7 +58,7 @@ def fileset_merge(spark: SparkSession, source: str, output: str | None = None) -
     checked, count = cut_and_sum(bed.check_filesets(new).drop("bim", "fam"))
     if count:
         ledger = checked.select("fileset_id", "status")
-        table.merge(f"filesets {uuid.uuid4()}", _single_calls(checked), beside={"loaded": ledger})
+        table.merge("filesets", uuid.uuid4().hex, _single_calls(checked), beside={"loaded": ledger})
     return table.read().selectExpr(
         "iid", "snp_id", "latest.dosage", "n_calls", "ifnull(lowest < highest, false) AS conflict"
     )
@@ -77,13 +77,37 @@ def fileset_export(
 
 
 def compressed_fileset_exchange(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write a genotype set as compressed pgen, pvar and psam files, and return its variants as read from those."""
+    """Write a genotype set as compressed pgen, pvar and psam files, and return its variants as read from those.
+
+    Every range of variants makes a self-contained set; ``sets/set-*.pgen`` is a source for other jobs.
+    """
     variants, dogs = read_tables(spark, source, "variants", "dogs")
     with Run.start(spark, output) as run:
-        path = pgen.write_set(variants, _all_dogs(dogs), run.path, "genotypes")
+        path = pgen.write_sets(variants, _all_dogs(dogs), run / "sets")
     return read_table(spark, path, "variants").withColumn("dosages", unpack_dosages("dosages"))
 
 
+def compressed_fileset_import(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Decode the sound pgen, pvar and psam sets into a genotype table and a dog table, and quarantine the others.
+
+    A single broken record sets its whole set aside.
+    """
+    sets = read_table(spark, source, "pgen_sets")
+    checked = cut(pgen.check_sets(sets), columnar=True)
+    unreadable = pgen.set_variants(checked).where("dosages IS NULL").selectExpr("set_id", "'bad_record' AS reason")
+    broken = join_side(checked.where("reason IS NOT NULL").select("set_id", "reason").union(unreadable.distinct()))
+    sound = checked.join(broken, "set_id", "left_anti")
+    with Run.start(spark, output) as run:
+        *_, n_broken = concurrently(
+            spark,
+            partial(run.write_table, "genotypes", pgen.set_variants(sound)),
+            partial(run.write_table, "fileset_dogs", pgen.set_dogs(sound)),
+            partial(run.write_table, "quarantine", sets.join(broken, "set_id")),
+        )
+        run.report("quarantined_sets", n_broken)
+    return run.read_table("genotypes")
+
+
 def _all_dogs(dogs: DataFrame) -> Cohort:
     return share_everyone(dogs, *(name for name in bed.FAM_FIELDS if name != "iid"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coatcast.functions.calls import (
     MISSING,
     binary_array,
+    by_width,
     byte_matrix,
     call_matrix,
     dosage_array,
@@ -114,10 +115,16 @@ def read_fileset_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def read_dogs(spark: SparkSession, bed_path: str) -> DataFrame:
     """The ``dogs`` table of the filesets whose bed files match the path. They must all hold the same dogs."""
     lines = _read_records(spark, bed_path.removesuffix("bed") + "fam", FAM_FIELDS, _FAM_LINE)
-    dogs, count = cut_and_sum(lines.selectExpr(*FAM_FIELDS, "place - 1 AS slot", "group_size").distinct())
-    if not dogs.where(F.col("group_size") != count).isEmpty():
-        raise ValueError(f"The filesets {bed_path} do not all list the same dogs in the same order.")
-    return dogs
+    return common_dogs(lines.selectExpr("file_path", *FAM_FIELDS, "place - 1 AS slot"), "file_path", bed_path)
+
+
+def common_dogs(dogs: DataFrame, set_name: str, source: str) -> DataFrame:
+    """The ``dogs`` table from the dogs of several sets, told apart by a column. Unless all agree, raise ValueError."""
+    listings = dogs.groupBy("slot", *FAM_FIELDS).agg(F.count("*").alias("sets"))
+    listings, odd = cut_and_sum(listings, F.col("sets") != dogs.select(set_name).distinct().count())
+    if odd:
+        raise ValueError(f"The sets in {source} do not all list the same dogs in the same order.")
+    return listings.drop("sets")
 
 
 def read_variants(spark: SparkSession, bed_path: str) -> DataFrame:
@@ -164,7 +171,7 @@ def write_filesets(encoded: DataFrame, cohort: Cohort, folder: str) -> None:
 
     def fragments(rows: DataFrame, ending: str, place: str, content: Column) -> DataFrame:
         name = F.concat(F.lit("chr"), F.url_encode("chrom"), F.lit(f".{ending}")).alias("name")
-        return rows.select(name, F.lit(0).alias("section"), F.expr(f"{place} AS place"), content.alias("content"))
+        return rows.select(name, F.expr(f"{place} AS place"), content.alias("content"))
 
     starts = encoded.where("line_no = 1")
     parts = [
@@ -204,12 +211,7 @@ def _read_records(spark: SparkSession, path: str, names: Sequence[str], pattern:
 
 
 def _decode_records(records: pa.Array, dog_counts: pa.Array) -> pa.Array:
-    """Records of equal length are decoded together, so one huge fileset does not widen the others."""
-    dog_counts = dog_counts.to_numpy()
-    order = dog_counts.argsort(stable=True)
-    counts, starts = np.unique(dog_counts[order], return_index=True)
-    decoded = [
-        dosage_array(_DOSAGE_OF_CODE.take(unpack_pairs(byte_matrix(records.take(rows), 0))[:, :count]))
-        for count, rows in zip(counts, np.split(order, starts[1:]))
-    ]
-    return pa.concat_arrays(decoded).take(order.argsort())
+    def decode(own: pa.Array, dog_count: int) -> pa.Array:
+        return dosage_array(_DOSAGE_OF_CODE.take(unpack_pairs(byte_matrix(own, 0))[:, :dog_count]))
+
+    return by_width(decode, records, dog_counts)

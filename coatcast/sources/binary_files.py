@@ -1,19 +1,16 @@
 """Files whose exact bytes matter, read and written by tasks in ranges."""
 
-import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coatcast.operators.checkpoints import cut
-from coatcast.operators.partitioning import join_side
+from coatcast.operators.partitioning import spread_groups
+from coatcast.session import scratch_folder
 from coatcast.sources.files import Files
 
 _MOUNTED = "file:"
@@ -45,52 +42,40 @@ def create_in_task(path: str) -> Iterator[pa.NativeFile]:
     system.move(unfinished, location)
 
 
-def write_files(fragments: DataFrame, folder: str, fragments_per_piece: int) -> None:
-    """Write one file per ``name`` from fragments of ``content``, in order of ``section`` and ``place``.
+def shared_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder for tasks to write to, and return its absolute path."""
+    files = Files(spark)
+    files.make_folder(folder)
+    return files.qualified(folder)
+
+
+def write_files(fragments: DataFrame, folder: str, fragments_per_part: int) -> None:
+    """Write one file per ``name`` from fragments of ``content``, in order of ``place``.
 
-    Fragments are joined into pieces of bounded size. On a mounted file system all pieces are written
-    at their offsets in parallel. Other stores only append, so there a task streams each file's pieces.
+    Sorting, joining and writing are done in parts of bounded size, all in parallel. No store can join
+    files of any length in place, so a last step appends the parts' bytes, given only their paths.
     """
-    files = Files(fragments.sparkSession)
-    files.make_folder(folder)
-    folder = files.qualified(folder)
-    pieces = fragments.groupBy("name", "section", F.expr(f"place div {fragments_per_piece} AS piece_no")).agg(
-        F.expr("listagg(content) WITHIN GROUP (ORDER BY place) AS content")
-    )
-    written = write_at_offsets(pieces, folder) if folder.startswith(_MOUNTED) else append_in_order(pieces, folder)
-    written.write.format("noop").mode("append").save()
-
-
-def write_at_offsets(pieces: DataFrame, folder: str) -> DataFrame:
-    """A retried task writes the same bytes to the same place, so retries are harmless."""
-
-    def place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                path = f"{folder.removeprefix(_MOUNTED)}/{piece['name']}"
-                with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-                    file.seek(piece["offset"])
-                    file.write(piece["content"])
-            yield batch.select(["name"])
-
-    keys, stored = ["name", "section", "piece_no"], cut(pieces)
-    through = F.sum("size").over(Window.partitionBy("name").orderBy("section", "piece_no"))
-    sizes = stored.select(*keys, F.octet_length("content").alias("size"))
-    offsets = sizes.select(*keys, (through - F.col("size")).alias("offset"))
-    return stored.join(join_side(offsets), keys).mapInArrow(place_pieces, "name string")
-
-
-def append_in_order(pieces: DataFrame, folder: str) -> DataFrame:
-    """A retried task starts its files again from their first byte."""
-
-    def stream_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (piece for batch in batches for piece in batch.to_pylist())
-        for name, own in groupby(rows, itemgetter("name")):
-            system, location = task_file_system(f"{folder}/{name}")
-            with system.open_output_stream(location, compression=None) as file:
-                for piece in own:
-                    file.write(piece["content"])
-            yield pa.record_batch({"name": [name]})
-
-    ordered = pieces.repartition("name").sortWithinPartitions("name", "section", "piece_no")
-    return ordered.mapInArrow(stream_files, "name string")
+    folder = shared_folder(fragments.sparkSession, folder)
+
+    def append_parts(parts: pa.Table) -> pa.Table:
+        with create_in_task(f"{folder}/{parts['name'][0]}") as file:
+            for path in parts.sort_by("part_no")["path"].to_pylist():
+                with open_in_task(path) as part:
+                    file.write(part.read_buffer())
+        return parts.select(["name"])[:1]
+
+    parts = write_parts(fragments, scratch_folder(fragments.sparkSession), fragments_per_part)
+    spread_groups(parts, "name").applyInArrow(append_parts, "name string").write.format("noop").mode("append").save()
+
+
+def write_parts(fragments: DataFrame, folder: str, fragments_per_part: int) -> DataFrame:
+    """The ``name``, ``part_no`` and ``path`` of files of consecutive fragments, which are written as it is computed."""
+    folder = shared_folder(fragments.sparkSession, folder)
+
+    def write_part(rows: pa.Table) -> pa.Table:
+        with create_in_task(path := f"{folder}/{rows['name'][0]}.{rows['part_no'][0]}") as file:
+            file.write(b"".join(rows.sort_by("place")["content"].to_pylist()))
+        return rows.select(["name", "part_no"])[:1].append_column("path", [[path]])
+
+    numbered = fragments.withColumn("part_no", F.expr(f"place div {fragments_per_part}"))
+    return spread_groups(numbered, "name", "part_no").applyInArrow(write_part, "name string, part_no long, path string")

@@ -1,32 +1,35 @@
 """Compressed genotype sets: a pgen file of calls, a pvar file of variants and a psam file of dogs.
 
 A pgen file indexes its records in blocks of 65,536 variants, and no record refers outside its
-block. Spark builds the index from aggregates when writing, and gives each task a range of a
-block when reading. Only hard calls are covered; phase, dosage and multi-allelic tracks are skipped.
+block. A table is written as many self-contained sets, one per task. Sets are read from files, a
+range of variants per task, or from the rows of the ``pgen_sets`` table. Only hard calls are
+covered; phase, dosage and multi-allelic tracks are skipped.
 """
 
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from coatcast.functions.calls import call_matrix, packed_array
-from coatcast.functions.pgen_records import decode_record, encode_record, is_relative
-from coatcast.operators.checkpoints import cut_and_sum
+from coatcast.functions.calls import by_width, call_matrix, dosage_array, pack_dosages, packed_array
+from coatcast.functions.columns import blank_separated_fields
+from coatcast.functions.pgen_records import decode_records, encode_records, is_relative
 from coatcast.operators.cohort import EVERYONE, Cohort
-from coatcast.operators.frames import schema_of, union_all
-from coatcast.operators.partitioning import lookup_join, spread_groups
+from coatcast.operators.frames import compute_once, schema_of
+from coatcast.operators.partitioning import lookup_join, spread, spread_groups
 from coatcast.operators.ranking import with_place
 from coatcast.operators.reshape import variants_per_task
-from coatcast.sources.bed import FAM_FIELDS, dog_lines
-from coatcast.sources.binary_files import open_in_task, write_files
-from coatcast.sources.files import Files
+from coatcast.sources.bed import FAM_FIELDS, common_dogs, dog_lines
+from coatcast.sources.binary_files import create_in_task, open_in_task, shared_folder
 from coatcast.sources.text_files import named_field, read_lines, tab_fields
 
 # The format: the header (leading bytes, storage mode, variants, dogs, index layout), the storage
-# modes, the variants in a block, and the headers of the two text files.
+# modes, the variants in a block, the headers of the two text files, and the columns that they need.
 _HEADER = "<2sBIIB"
 _HEADER_SIZE = struct.calcsize(_HEADER)
 _MAGIC = bytes.fromhex("6c1b")
@@ -34,6 +37,7 @@ _FIXED_WIDTH, _INDEXED = 0x02, 0x10
 _BLOCK = 1 << 16
 _PVAR_HEADER = '##INFO=<ID=NO,Number=1,Type=Integer,Description="Stored order">\n#CHROM\tPOS\tID\tREF\tALT\tINFO\n'
 _PSAM_HEADER = "#FID\tIID\tPAT\tMAT\tSEX\theight_cm\n"
+_NEEDED_COLUMNS = {"pvar": ["CHROM", "POS", "ID", "REF", "ALT"], "psam": ["IID"]}
 
 # The index layout that is written: one byte per record type, four per length, trusted REF alleles.
 _WRITTEN_LAYOUT = 0x47
@@ -41,139 +45,251 @@ _WRITTEN_LAYOUT = 0x47
 # The variants that one task decodes; a block holds a whole number of such ranges.
 _RANGE = 1 << 10
 
+_RECORD = pa.struct({"kind": pa.int32(), "record": pa.binary(), "base_kind": pa.int32(), "base": pa.binary()})
 
-def write_set(variants: DataFrame, cohort: Cohort, folder: str, stem: str) -> str:
-    """Write all variants in order of ``variant_no`` as one set, and return the path of its pgen file."""
-    spark = variants.sparkSession
-    dog_count = len(cohort.value[EVERYONE])
 
-    @F.arrow_udf("kind int, record binary")
-    def pgen_record(dosages: pa.Array) -> pa.Array:
-        records = [encode_record(calls) for calls in call_matrix(dosages, cohort.value[EVERYONE].slot)]
-        return pa.array(records, pa.struct({"kind": pa.int32(), "record": pa.binary()}))
+def write_sets(variants: DataFrame, cohort: Cohort, folder: str) -> str:
+    """Write the variants in order of ``variant_no`` as numbered sets, and return a pattern for their pgen files."""
+    folder, size = shared_folder(variants.sparkSession, folder), min(_BLOCK, variants_per_task(variants, cohort))
 
-    line = r"binary(concat_ws('\t', chrom, string(pos), snp, ref_allele, alt_allele, 'NO=') || variant_no || '\n')"
-    encoded = variants.select(
-        F.lit(stem).alias("stem"), "variant_no", F.expr(f"{line} AS line"), pgen_record("dosages").alias("encoded")
-    )
-    placed = with_place(encoded, ["stem"], ["variant_no"])
-    records, count = cut_and_sum(
-        placed.selectExpr("stem", "line", "encoded.*", "place", f"(place - 1) div {_BLOCK} AS block")
-    )
+    def write_set(rows: pa.Table) -> pa.Table:
+        stem, rows = f"{folder}/set-{rows['set_no'][0].as_py():07d}", rows.drop_null().sort_by("place")
+        calls = call_matrix(rows["dosages"], cohort.value[EVERYONE].slot)
+        contents = {
+            "psam": (_PSAM_HEADER + dog_lines(cohort, FAM_FIELDS, "NA")).encode(),
+            "pvar": "".join([_PVAR_HEADER, *rows["line"].to_pylist()]).encode(),
+            "pgen": _pgen_bytes(calls),
+        }
+        for ending, content in contents.items():
+            with create_in_task(f"{stem}.{ending}") as file:
+                file.write(content)
+        return pa.table({"stem": [stem]})
 
-    block_count = -(-count // _BLOCK)
-    first_record = _HEADER_SIZE + 8 * block_count + 5 * count
-    blocks = records.groupBy("stem", "block").agg(F.sum(F.octet_length("record")).alias("size"))
-    block_start = first_record + F.sum("size").over(Window.partitionBy("stem").orderBy("block")) - F.col("size")
-
-    def fragments(rows: DataFrame, ending: str, section: str, place: str, content: Column) -> DataFrame:
-        order = [F.expr(f"bigint({section}) AS section"), F.expr(f"bigint({place}) AS place")]
-        return rows.select(F.lit(f"{stem}.{ending}").alias("name"), *order, content.alias("content"))
-
-    once = spark.range(1, numPartitions=1)
-    header = struct.pack(_HEADER, _MAGIC, _INDEXED, count, dog_count, _WRITTEN_LAYOUT)
-    # The sections of a pgen file: header, block offsets, each block's types and lengths, and the records.
-    parts = [
-        fragments(once, "psam", "0", "0", F.lit((_PSAM_HEADER + dog_lines(cohort, FAM_FIELDS, "NA")).encode())),
-        fragments(once, "pvar", "0", "0", F.lit(_PVAR_HEADER.encode())),
-        fragments(records, "pvar", "0", "place", F.col("line")),
-        fragments(once, "pgen", "-2", "0", F.lit(header)),
-        fragments(blocks, "pgen", "-1", "block", _little_endian(block_start, 8)),
-        fragments(records, "pgen", "2 * block", "place", _little_endian(F.col("kind"), 1)),
-        fragments(records, "pgen", "2 * block + 1", "place", _little_endian(F.octet_length("record"), 4)),
-        fragments(records, "pgen", f"{2 * block_count}", "place", F.col("record")),
-    ]
-    write_files(union_all(parts), folder, max(1, variants_per_task(variants, cohort) // 4))
-    return f"{folder}/{stem}.pgen"
+    line = r"concat_ws('\t', chrom, string(pos), snp, ref_allele, alt_allele, 'NO=') || variant_no || '\n' AS line"
+    packed = variants.withColumn("dosages", pack_dosages("dosages"))
+    lines = packed.selectExpr("1 AS whole", "variant_no", line, "dosages")
+    placed = with_place(lines, ["whole"], ["variant_no"]).withColumn("set_no", F.expr(f"(place - 1) div {size}"))
+    # A row that is otherwise null brings about the first set, and with it the dogs, also without variants.
+    rows = placed.unionByName(variants.sparkSession.range(1).toDF("set_no"), allowMissingColumns=True)
+    spread_groups(rows, "set_no").applyInArrow(write_set, "stem string").write.format("noop").mode("append").save()
+    return f"{folder}/set-*.pgen"
 
 
 def read_dogs(spark: SparkSession, pgen_path: str) -> DataFrame:
-    """The ``dogs`` table of the set whose pgen file is named."""
-    return _read_rows(spark, pgen_path.removesuffix("pgen") + "psam").select(
-        named_field("IID", "#IID").alias("iid"),
-        F.col("index").alias("slot"),
-        F.ifnull(named_field("#FID"), F.lit("0")).alias("fid"),
-        F.ifnull(named_field("PAT"), F.lit("0")).alias("father"),
-        F.ifnull(named_field("MAT"), F.lit("0")).alias("mother"),
-        F.ifnull(named_field("SEX").try_cast("int"), F.lit(0)).alias("sex"),
-        named_field("height_cm", "PHENO1").try_cast("double").alias("height_cm"),
-    )
+    """The ``dogs`` table of the sets whose pgen files match the path. They must all hold the same dogs."""
+    rows = _read_rows(spark, pgen_path.removesuffix("pgen") + "psam")
+    return common_dogs(rows.select("file_path", F.col("index").alias("slot"), *_dog_columns()), "file_path", pgen_path)
 
 
 def read_variants(spark: SparkSession, pgen_path: str) -> DataFrame:
-    """The ``variants`` table of a set. Variants are numbered by their line unless INFO gives a number."""
-    pgen_path = Files(spark).qualified(pgen_path)
+    """The ``variants`` table of sets such as ``set-*.pgen``. Unless INFO numbers them, their order of lines does."""
     stored_no = F.regexp_extract(named_field("INFO"), r"(?:\A|;)NO=(-?[0-9]+)", 1).try_cast("bigint")
     sites = _read_rows(spark, pgen_path.removesuffix("pgen") + "pvar").select(
-        F.coalesce(stored_no, F.col("index") + 1).alias("variant_no"),
-        named_field("#CHROM").alias("chrom"),
-        named_field("POS").cast("bigint").alias("pos"),
-        named_field("ID").alias("snp"),
-        named_field("REF").alias("ref_allele"),
-        named_field("ALT").alias("alt_allele"),
+        F.coalesce(stored_no, "row_no").alias("variant_no"),
+        *_site_columns(),
+        "file_path",
         "index",
         F.expr(f"index div {_RANGE} AS range_no"),
     )
 
     def read_range(rows: pa.Table) -> pa.Table:
-        with open_in_task(pgen_path) as file:
-            calls = _read_calls(file, rows["range_no"][0].as_py() * _RANGE)
-        if len(calls) != rows.num_rows:
-            raise ValueError(f"{pgen_path} does not hold as many variants as its pvar file.")
+        path = rows["file_path"][0].as_py().removesuffix("pvar") + "pgen"
+        block, first = divmod(rows["range_no"][0].as_py() * _RANGE, _BLOCK)
+        with open_in_task(path) as file:
+            pgen = _PgenFile(file)
+            calls, sound = decode_records(pgen.records(block, slice(first, first + _RANGE)), pgen.dog_count)
+        if len(calls) != rows.num_rows or not sound.all():
+            raise ValueError(f"{path} does not hold a sound record for each variant of its pvar file.")
         return rows.sort_by("index").append_column("dosages", packed_array(calls))
 
-    return spread_groups(sites, "range_no").applyInArrow(read_range, schema_of(sites, sites.columns, "dosages binary"))
+    schema = schema_of(sites, sites.columns, "dosages binary")
+    return spread_groups(sites, "file_path", "range_no").applyInArrow(read_range, schema)
 
 
-def _little_endian(number: Column, size: int) -> Column:
-    digits = F.lpad(F.hex(number), 2 * size, "0")
-    return F.unhex(F.concat(*(F.substring(digits, 2 * byte + 1, 2) for byte in reversed(range(size)))))
+def check_sets(sets: DataFrame) -> DataFrame:
+    """From ``pgen_sets``: each set's headers, lines and ``records``, and its first fault as ``reason``.
 
+    Faults within a record show only in :func:`set_variants`.
+    """
+    parts, faults = {}, F.when(F.expr("pgen IS NULL OR pvar IS NULL OR psam IS NULL"), "file_missing")
+    for name, needed in _NEEDED_COLUMNS.items():
+        lines = F.filter(F.split(name, "\n"), lambda line: line.rlike(r"[^ \t\r]") & ~line.startswith("##"))
+        sets = compute_once(sets, **{f"{name}_all": lines})
+        header = blank_separated_fields(F.regexp_replace(F.get(f"{name}_all", 0), r"\A#", ""))
+        parts |= {f"{name}_header": header, f"{name}_lines": F.expr(f"slice({name}_all, 2, size({name}_all))")}
+        lacking = F.size(F.array_except(F.lit(needed), f"{name}_header"))
+        faults = faults.when(F.ifnull(lacking, F.lit(1)) > 0, "bad_header")
 
-def _read_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The ``fields`` and ``index`` of the lines below the ``header``, the last line that begins with #."""
-    lines = read_lines(spark, [path]).withColumn("fields", tab_fields())
-    headers = lines.where(F.col("line").startswith("#")).groupBy("file_path").agg(
-        F.max_by("fields", "line_no").alias("header"), F.max("line_no").alias("header_no")
+    def all_lines(name: str, is_sound: Callable[[Column], Column]) -> Column:
+        fields = F.transform(f"{name}_lines", blank_separated_fields)
+        return F.forall(fields, lambda own: (F.size(own) == F.size(f"{name}_header")) & is_sound(own))
+
+    pos_at = F.expr("int(array_position(pvar_header, 'POS')) - 1")
+    sound_sites = all_lines("pvar", lambda fields: F.get(fields, pos_at).rlike(r"\A[0-9]{1,18}\z"))
+    faults = faults.when(~(sound_sites & all_lines("psam", lambda _: F.lit(True))), "bad_line")
+    split = F.arrow_udf(_split_files, from_arrow_type(pa.struct({"fault": pa.string(), "records": pa.list_(_RECORD)})))
+    cut_up = split.asNondeterministic()("pgen", F.size("pvar_lines"), F.size("psam_lines"))
+    checked = compute_once(sets, **parts).withColumn("split", cut_up)
+    return checked.select("set_id", *parts, "split.records", faults.otherwise(F.col("split.fault")).alias("reason"))
+
+
+def set_variants(checked: DataFrame) -> DataFrame:
+    """One row per variant of the sets without a fault, with ``dosages`` that are null if its record is broken.
+
+    Records are spread over all tasks while they are still compressed, so a huge set holds up none.
+    """
+    records = checked.where("reason IS NULL").selectExpr(
+        "set_id",
+        "pvar_header AS header",
+        "size(psam_lines) AS n_dogs",
+        "posexplode(arrays_zip(pvar_lines, records)) AS (index, variant)",
+    )
+    dosages = F.arrow_udf(_decode_dosages, "array<tinyint>")("variant.records", "n_dogs")
+    return (
+        spread(records, "set_id", "index")
+        .withColumn("fields", blank_separated_fields("variant.pvar_lines"))
+        .select("set_id", F.expr("index + 1L AS line_no"), *_site_columns(), dosages.alias("dosages"))
+    )
+
+
+def set_dogs(checked: DataFrame) -> DataFrame:
+    """One row per dog of the sets without a fault, with its ``slot`` in that set's dosages."""
+    lines = checked.where("reason IS NULL").selectExpr(
+        "set_id", "psam_header AS header", "posexplode(psam_lines) AS (slot, line)"
     )
-    rows = lookup_join(lines, headers, ["file_path"], "line_id").where("line_no > header_no AND size(fields) > 1")
-    return rows.selectExpr("fields", "header", "line_no - header_no - 1 AS index")
-
-
-def _read_calls(file: pa.NativeFile, first_variant: int) -> np.ndarray:
-    """The calls of the range of variants that begins at ``first_variant``."""
-    magic, mode, variant_count, dog_count, layout = struct.unpack(_HEADER, file.read(_HEADER_SIZE))
-    if magic != _MAGIC or mode not in (_FIXED_WIDTH, _INDEXED) or layout & 8:
-        raise ValueError("Only pgen files with fixed-width or indexed records can be read.")
-    block, first = divmod(first_variant, _BLOCK)
-    count = min(_BLOCK, variant_count - block * _BLOCK)
-    if mode == _FIXED_WIDTH:
-        kinds, sizes = np.zeros(count, int), np.full(count, (dog_count + 3) // 4)
-        start = _HEADER_SIZE + block * _BLOCK * ((dog_count + 3) // 4)
-    else:
-        start = int.from_bytes(file.read_at(8, _HEADER_SIZE + 8 * block), "little")
-        kinds, sizes = _read_index(file, block, count, -(-variant_count // _BLOCK), layout)
-
-    # Decoding starts at the last record that stands on its own.
-    lead = next(index for index in range(first, -1, -1) if not is_relative(kinds[index]))
-    ends = sizes[lead : first + _RANGE].cumsum()
-    data = np.frombuffer(file.read_at(int(ends[-1]), start + int(sizes[:lead].sum())), np.uint8)
-    calls, base = np.empty((len(ends), dog_count), np.uint8), None
-    for row, (kind, record) in enumerate(zip(kinds[lead:][: len(ends)].tolist(), np.split(data, ends[:-1]))):
-        calls[row] = decode_record(kind, record, dog_count, base)
-        base = base if is_relative(kind) else calls[row]
-    return calls[first - lead :]
-
-
-def _read_index(
-    file: pa.NativeFile, block: int, count: int, block_count: int, layout: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The type and length of a block's records. ``layout`` gives the bits that each entry takes."""
-    kind_bits, size_bytes = 8 if layout & 4 else 4, (layout & 3) + 1
-    entry_bits = kind_bits + 8 * size_bytes + 8 * (layout >> 4 & 3) + (layout >> 6 == 3)
-    file.seek(_HEADER_SIZE + 8 * block_count + block * _BLOCK * entry_bits // 8)
-    kinds = np.frombuffer(file.read((count * kind_bits + 7) // 8), np.uint8)
-    if kind_bits == 4:
-        kinds = np.column_stack([kinds & 15, kinds >> 4]).ravel()[:count]
-    sizes = np.frombuffer(file.read(count * size_bytes), np.uint8).reshape(count, size_bytes)
-    return kinds, sizes @ 256 ** np.arange(size_bytes)
+    split = lines.withColumn("fields", blank_separated_fields("line"))
+    return split.select("set_id", F.col("slot").cast("long"), *_dog_columns())
+
+
+class _PgenFile:
+    """The header and index of an open pgen file. Whatever does not fit the format raises ValueError."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        header = struct.unpack(_HEADER, self._read(0, _HEADER_SIZE))
+        magic, self._mode, self.variant_count, self.dog_count, self._layout = header
+        if magic != _MAGIC or self._mode not in (_FIXED_WIDTH, _INDEXED) or self._mode == _INDEXED and self._layout & 8:
+            raise ValueError("bad_magic")
+        self._blocks = -(-self.variant_count // _BLOCK)
+
+    def all_records(self) -> pa.Array:
+        """The records of all blocks, which must follow the index without a gap and end with the file."""
+        end = self._index_start(self._blocks)
+        for block in range(self._blocks):
+            if (offsets := self._index(block)[1])[0] != end:
+                raise ValueError("bad_length")
+            end = offsets[-1]
+        if end != self._file.size():
+            raise ValueError("bad_length")
+        blocks = [self.records(block, slice(0, _BLOCK)) for block in range(self._blocks)]
+        return pa.chunked_array(blocks, _RECORD).combine_chunks()
+
+    def records(self, block: int, wanted: slice) -> pa.StructArray:
+        """Some records of a block. A relative one comes with its base, so that each can be decoded alone."""
+        kinds, offsets = self._index(block)
+        numbers, relative = np.arange(len(kinds)), is_relative(kinds)
+        bases = np.maximum.accumulate(numbers * ~relative)[wanted]
+        lead = bases.min(initial=len(kinds))
+        offsets = offsets[lead : wanted.stop + 1]
+        data = self._read(offsets[0], offsets[-1] - offsets[0])
+        buffers = [None, pa.py_buffer((offsets - offsets[0]).astype(np.int32)), pa.py_buffer(data)]
+        records = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+        base_records = pc.if_else(relative[wanted], records.take(bases - lead), b"")
+        fields = [kinds[wanted], records.take(numbers[wanted] - lead), kinds[bases], base_records]
+        return pa.StructArray.from_arrays(fields, type=_RECORD)
+
+    def _index(self, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """The types of a block's records, and their offsets in the file followed by the end of the last."""
+        count = max(0, min(_BLOCK, self.variant_count - block * _BLOCK))
+        if self._mode == _FIXED_WIDTH:
+            numbers = block * _BLOCK + np.arange(count + 1)
+            return np.zeros(count, np.int32), _HEADER_SIZE + numbers * ((self.dog_count + 3) // 4)
+        start, (kind_bytes, size_bytes, *_) = self._index_start(block), self._index_parts(count)
+        kinds = self._read(start, kind_bytes).astype(np.int32)
+        if not self._layout & 4:
+            kinds = np.column_stack([kinds & 15, kinds >> 4]).ravel()[:count]
+        width = (self._layout & 3) + 1
+        sizes = self._read(start + kind_bytes, size_bytes).reshape(count, width) @ 256 ** np.arange(width)
+        return kinds, np.append(self._read(_HEADER_SIZE + 8 * block, 8).view("<i8"), sizes).cumsum()
+
+    def _index_parts(self, count: int) -> list[int]:
+        """The bytes that so many variants take for types, lengths, allele counts and flags."""
+        layout = self._layout
+        bits = 8 if layout & 4 else 4, 8 * (layout & 3) + 8, 8 * (layout >> 4 & 3), layout >> 6 == 3
+        return [(count * each + 7) // 8 for each in bits]
+
+    def _index_start(self, block: int) -> int:
+        if self._mode == _FIXED_WIDTH:
+            return _HEADER_SIZE
+        return _HEADER_SIZE + 8 * self._blocks + sum(self._index_parts(min(block * _BLOCK, self.variant_count)))
+
+    def _read(self, start: int, size: int) -> np.ndarray:
+        if not 0 <= start <= start + size <= self._file.size():
+            raise ValueError("bad_length")
+        return np.frombuffer(self._file.read_at(int(size), int(start)), np.uint8)
+
+
+def _pgen_bytes(calls: np.ndarray) -> bytes:
+    """A pgen file of at most one block."""
+    header = struct.pack(_HEADER, _MAGIC, _INDEXED, *calls.shape, _WRITTEN_LAYOUT)
+    if not len(calls):
+        return header
+    kinds, records = encode_records(calls)
+    index = kinds.astype(np.uint8).tobytes() + pc.binary_length(records).to_numpy().astype("<u4").tobytes()
+    return b"".join([header, struct.pack("<q", _HEADER_SIZE + 8 + len(index)), index, *records.to_pylist()])
+
+
+def _split_files(contents: pa.Array, variant_counts: pa.Array, dog_counts: pa.Array) -> pa.Array:
+    faults, parts = [], []
+    for content, *counts in zip(contents.fill_null(b""), variant_counts.to_pylist(), dog_counts.to_pylist()):
+        try:
+            pgen = _PgenFile(pa.BufferReader(content.as_buffer()))
+            if [pgen.variant_count, pgen.dog_count] != counts:
+                raise ValueError("counts_disagree")
+            fault, records = None, pgen.all_records()
+        except ValueError as error:
+            fault, records = str(error), pa.array([], _RECORD)
+        faults.append(fault)
+        parts.append(records)
+    offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts))
+    return pa.StructArray.from_arrays([pa.array(faults, pa.string()), lists], ["fault", "records"])
+
+
+def _decode_dosages(records: pa.Array, dog_counts: pa.Array) -> pa.Array:
+    def decode(own: pa.Array, dog_count: int) -> pa.Array:
+        calls, sound = decode_records(own, dog_count)
+        return dosage_array(calls).take(pa.array(np.arange(len(own)), mask=~sound))
+
+    return by_width(decode, records, dog_counts)
+
+
+def _site_columns() -> list[Column]:
+    return [
+        named_field("CHROM").alias("chrom"),
+        named_field("POS").cast("bigint").alias("pos"),
+        named_field("ID").alias("snp"),
+        named_field("REF").alias("ref_allele"),
+        named_field("ALT").alias("alt_allele"),
+    ]
+
+
+def _dog_columns() -> list[Column]:
+    return [
+        F.ifnull(named_field("FID"), F.lit("0")).alias("fid"),
+        named_field("IID").alias("iid"),
+        F.ifnull(named_field("PAT"), F.lit("0")).alias("father"),
+        F.ifnull(named_field("MAT"), F.lit("0")).alias("mother"),
+        F.ifnull(named_field("SEX").try_cast("int"), F.lit(0)).alias("sex"),
+        named_field("height_cm", "PHENO1").try_cast("double").alias("height_cm"),
+    ]
+
+
+def _read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The ``fields`` and ``index`` of the lines below the ``header``, a file's first line that is no ## remark."""
+    lines = read_lines(spark, [path]).where(~F.col("line").startswith("##"))
+    headers = lines.groupBy("file_path").agg(F.min_by("line", "line_no").alias("line"), F.min("line_no").alias("top"))
+    headers = headers.select("file_path", tab_fields(header=True).alias("header"), "top")
+    rows = lookup_join(lines, headers, ["file_path"], "line_id").where(r"line_no > top AND line RLIKE '[^\\r]'")
+    numbers = F.expr("line_no - top - 1 AS index"), F.expr("line_id - top AS row_no")
+    return rows.select("file_path", "header", tab_fields().alias("fields"), *numbers)

@@ -14,7 +14,7 @@ from coatcast import limits
 from coatcast.__main__ import find_jobs, main
 from coatcast.functions.calls import unpack_dosages
 from coatcast.plans import association, datasets, filesets, phenotypes, quality, results, snp_lists
-from coatcast.sources.binary_files import append_in_order
+from coatcast.sources.binary_files import write_files, write_parts
 from coatcast.sources.runs import current_files, latest_run
 from coatcast.sources.tables import read_table
 from coatcast.sources.text_files import read_lines
@@ -63,30 +63,33 @@ def test_a_bed_file_of_the_wrong_length_is_refused(spark, tmp_path):
         read_calls(spark, f"{tmp_path}/set.bed")
 
 
-def test_stores_that_only_append_get_their_pieces_in_order(spark, tmp_path):
-    pieces = spark.range(40, numPartitions=4).selectExpr(
-        "string(id % 2) AS name", "-id div 20 AS section", "id AS piece_no", "binary(id || ' ') AS content"
+def test_no_task_receives_more_than_a_part_of_a_file(spark, tmp_path):
+    fragments = spark.range(100, numPartitions=4).selectExpr(
+        "if(id < 95, 'large', 'small') AS name", "99 - id AS place", "binary(lpad(id, 3)) AS content"
     )
-    assert append_in_order(pieces, f"file:{tmp_path}").count() == 2
-    assert (tmp_path / "1").read_text().split() == [str(number) for number in (*range(21, 40, 2), *range(1, 20, 2))]
+    parts = records(write_parts(fragments, str(tmp_path / "parts"), 8))
+    assert max(Path(part["path"].removeprefix("file:")).stat().st_size for part in parts) == 8 * 3
+    write_files(fragments, str(tmp_path), 8)
+    assert (tmp_path / "large").read_text().split() == [str(number) for number in reversed(range(95))]
 
 
 def test_compressed_sets_give_back_the_same_variants_and_dogs(spark, study, tmp_path):
     slots, variants = slots_of(study), read_rows(study, "variants")
     expected = [variant | {"dosages": [brute_force.call(variant, slot) for slot in slots]} for variant in variants]
     assert_same_rows(filesets.compressed_fileset_exchange(spark, study, str(tmp_path)), expected)
-    dogs = records(read_table(spark, latest_run(spark, str(tmp_path)) / "genotypes.pgen", "dogs").orderBy("slot"))
+    dogs = records(read_table(spark, latest_run(spark, str(tmp_path)) / "sets/set-*.pgen", "dogs").orderBy("slot"))
     original = sorted(read_rows(study, "dogs"), key=lambda dog: dog["slot"])
     assert [(dog["iid"], dog["sex"]) for dog in dogs] == [(dog["iid"], dog["sex"]) for dog in original]
 
 
-def test_a_compressed_set_of_several_index_blocks_reads_back(spark, tmp_path):
+def test_more_variants_than_an_index_block_are_written_as_several_sets(spark, tmp_path):
     site = {"chrom": "1", "snp": ".", "ref_allele": "A", "alt_allele": "C"}
     variants = [site | {"variant_no": no, "pos": no, "dosages": [no % 3, 0, no % 7 % 3]} for no in range(66_000)]
     write_table(tmp_path, "variants", variants, parts=8)
     dogs = [dict(iid=str(no), slot=no, fid="0", father="0", mother="0", sex=0) for no in range(3)]
     write_table(tmp_path, "dogs", dogs)
-    found = records(filesets.compressed_fileset_exchange(spark, str(tmp_path)))
+    found = records(filesets.compressed_fileset_exchange(spark, str(tmp_path), str(tmp_path / "out")))
+    assert [path.read_text().count("NO=") for path in sorted(tmp_path.rglob("*.pvar"))] == [65_536, 464]
     assert {row["pos"]: row["dosages"] for row in found} == {row["pos"]: row["dosages"] for row in variants}
 
 
