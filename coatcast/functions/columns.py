@@ -1,5 +1,7 @@
 """Column expressions for variant ids, trait names, file names and text fields."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,10 +49,20 @@ def named_in_file(pattern: str) -> Column:
     return F.get(F.regexp_extract_all(name, F.lit(rf"(?s)\A{pattern}\z"), 1), 0)
 
 
+def plain_number(text: Column, at_most: float = sys.float_info.max) -> Column:
+    """Text as a double; null unless it is written like a P value and is ``at_most`` so large."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(_P_TEXT) & (value <= at_most), value)
+
+
 def valid_p(text: Column) -> Column:
     """Text as a P value; null if it is not a plain number of at most 1."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_P_TEXT) & (value <= 1), value)
+    return plain_number(text, 1)
+
+
+def whole_number(text: Column, digits: int) -> Column:
+    """Text as a bigint; null unless it is from one to so many ASCII digits."""
+    return F.when(text.rlike(rf"\A[0-9]{{1,{digits}}}\z"), text.try_cast("bigint"))
 
 
 def blank_separated_fields(line: Column | str) -> Column:

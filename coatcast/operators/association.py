@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 
 from coatcast.functions.calls import call_matrix
 from coatcast.functions.regression import linear_tests, logistic_tests
-from coatcast.operators.cohort import EVERYONE, Cohort, share_everyone
+from coatcast.operators.cohort import Cohort
 from coatcast.operators.frames import schema_of
 
 LABEL_NAMES = ("control", "case")
 CELL_COLUMNS = tuple(f"{label}_{dosage}" for label in LABEL_NAMES for dosage in range(3))
 
-# The value that sample files use for a measure that is unknown.
-UNKNOWN_MEASURE = -9
-
 _CELLS_AT_ONCE = 1 << 18
 
 
@@ -74,24 +71,25 @@ def logistic_association(variants: DataFrame, cohort: Cohort) -> DataFrame:
     return with_logistic_test(dosage_counts(variants, cohort))
 
 
-def linear_association(variants: DataFrame, dogs: DataFrame, measure: str) -> DataFrame:
-    """Regress a measure of the dogs on each variant's dosage: ``obs_ct``, ``beta``, ``se``, ``p``."""
-    known = (F.abs(measure) < float("inf")) & (F.col(measure) != UNKNOWN_MEASURE)
-    cohort = share_everyone(dogs.where(known), measure)
-
-    @F.arrow_udf("obs_ct bigint, beta double, se double, p double")
-    def linear_test(dosages: pa.Array) -> pa.Array:
-        calls = call_matrix(dosages)
-        powers = np.zeros((calls.shape[1], 3))
-        if len(measured := cohort.value[EVERYONE]):
-            centred = measured[measure] - np.median(measured[measure])
-            for power in range(3):
-                powers[:, power] = _sum_by_slot(measured.slot, calls.shape[1], centred**power)
-        tests = linear_tests(*np.moveaxis(_sums_by_dosage(calls, powers), 2, 0))
-        return pa.record_batch(tests).to_struct_array()
-
-    tested = variants.withColumn("test", linear_test.asNondeterministic()("dosages"))
-    return tested.select(*(name for name in variants.columns if name != "dosages"), "test.*")
+def linear_association(variants: DataFrame, cohort: Cohort) -> DataFrame:
+    """Regress each trait's ``value`` on each variant's dosage, in one scan: ``obs_ct``, ``beta``, ``se``, ``p``."""
+    carried = [name for name in variants.columns if name != "dosages"]
+
+    def test_measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            calls = call_matrix(batch["dosages"])
+            powers = np.zeros((calls.shape[1], 3 * len(cohort.value)))
+            for no, dogs in enumerate(cohort.value.values()):
+                centred = dogs.value - (np.median(dogs.value) if len(dogs) else 0)
+                for power in range(3):
+                    powers[:, 3 * no + power] = _sum_by_slot(dogs.slot, calls.shape[1], centred**power)
+            sums = np.moveaxis(_sums_by_dosage(calls, powers), 2, 0)
+            for no, trait in enumerate(cohort.value):
+                columns = {name: batch[name] for name in carried} | {"trait": pa.repeat(trait, len(batch))}
+                yield pa.record_batch(columns | linear_tests(*sums[3 * no : 3 * no + 3]))
+
+    added = "trait string, obs_ct bigint, beta double, se double, p double"
+    return variants.mapInArrow(test_measures, schema_of(variants, carried, added))
 
 
 def _sum_by_slot(slots: np.ndarray, width: int, values: np.ndarray | None = None) -> np.ndarray:

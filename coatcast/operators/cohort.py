@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.operators.checkpoints import collect_bounded
-from coatcast.settings import COLOURS, LABEL_PREFIX, LABEL_SUFFIX
+from coatcast.settings import COLOURS, COMPOSITES, LABEL_PREFIX, LABEL_SUFFIX
 
 # Per trait, a record array of its dogs in order of slot. It may be empty.
 Cohort = Broadcast[dict[str, np.recarray]]
@@ -17,6 +17,9 @@ Cohort = Broadcast[dict[str, np.recarray]]
 # The trait under which a cohort lists dogs that were not chosen by any label.
 EVERYONE = "everyone"
 
+# The value that sample files and sheets use for what is unknown.
+UNKNOWN_VALUE = -9
+
 
 def trait_columns(phenotypes: DataFrame) -> dict[str, str]:
     """The traits of a phenotype table, each with the column that holds it."""
@@ -27,21 +30,48 @@ def trait_columns(phenotypes: DataFrame) -> dict[str, str]:
     return {trait(column): column for column in phenotypes.columns if column != "iid"}
 
 
-def trait_labels(phenotypes: DataFrame, traits: Sequence[str] = COLOURS) -> DataFrame:
-    """One row per iid and trait: ``label`` is the one value among 0 and 1 that the iid's rows hold.
+def sheet_columns(phenotypes: DataFrame) -> dict[str, str]:
+    """:func:`trait_columns` as sheets and file names spell them; tables have the prefix in lower case."""
+    columns = trait_columns(phenotypes)
+    return {trait: column.replace(LABEL_PREFIX.lower(), LABEL_PREFIX) for trait, column in columns.items()}
 
-    It is null with neither, and also with both, which is a ``conflict``.
-    """
+
+def header_traits(phenotypes: DataFrame, exclude: Sequence[str] = COMPOSITES) -> list[str]:
+    """The traits of a phenotype table in the order of its columns, less those to ``exclude``."""
+    return [trait for trait in trait_columns(phenotypes) if trait not in exclude]
+
+
+def trait_answers(phenotypes: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """The ``iid``, ``trait`` and numeric ``answer`` of every row and trait. An absent trait raises ValueError."""
     columns = trait_columns(phenotypes)
     if absent := [trait for trait in traits if trait not in columns]:
         raise ValueError(f"The phenotypes have no column for {absent}; their traits are {sorted(columns)}.")
     answers = F.arrays_zip(
         F.lit(list(traits)).cast("array<string>").alias("trait"),
-        F.array(*[f"`{columns[trait]}`" for trait in traits]).cast("array<int>").alias("answer"),
+        F.array(*[f"`{columns[trait]}`" for trait in traits]).cast("array<double>").alias("answer"),
     )
+    return phenotypes.where("iid IS NOT NULL").select("iid", F.inline(answers))
+
+
+def known_answers(phenotypes: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """The :func:`trait_answers` that are finite and not the mark of an unknown value."""
+    is_known = (F.abs("answer") < float("inf")) & (F.col("answer") != UNKNOWN_VALUE)
+    return trait_answers(phenotypes, traits).where(is_known)
+
+
+def valued_dogs(dogs: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per trait, the sequenced dogs whose ``answers`` all have the same ``value``."""
+    ranges = answers.groupBy("trait", "iid").agg(F.min("answer").alias("value"), F.max("answer").alias("highest"))
+    return ranges.where("value = highest").join(dogs.select("iid", "slot"), "iid").drop("highest")
+
+
+def trait_labels(phenotypes: DataFrame, traits: Sequence[str] = COLOURS) -> DataFrame:
+    """One row per iid and trait: ``label`` is the one value among 0 and 1 that the iid's rows hold.
+
+    It is null with neither, and also with both, which is a ``conflict``.
+    """
     return (
-        phenotypes.where("iid IS NOT NULL")
-        .select("iid", F.inline(answers))
+        trait_answers(phenotypes, traits)
         .groupBy("iid", "trait")
         .agg(F.expr("any(answer <=> 0) AS says_no"), F.expr("any(answer <=> 1) AS says_yes"))
         .selectExpr(

@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 from coatcast.functions.columns import canonical_id
 from coatcast.models.preparation import split_dogs
 from coatcast.operators.association import CELL_COLUMNS, dosage_counts, linear_association, logistic_association
-from coatcast.operators.cohort import labelled_dogs, share_cohort
+from coatcast.operators.checkpoints import collect_bounded, cut
+from coatcast.operators.cohort import (
+    header_traits,
+    known_answers,
+    labelled_dogs,
+    share_cohort,
+    sheet_columns,
+    trait_columns,
+    valued_dogs,
+)
+from coatcast.operators.frames import union_all
 from coatcast.operators.hits import named_variants
 from coatcast.operators.quality import common_snps
 from coatcast.session import concurrently
@@ -68,16 +78,71 @@ def trait_dosage_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def linear_gwas(
-    spark: SparkSession, source: str, output: str | None = None, *, measure: str = "height_cm"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    measure: str = "height_cm",
+    phenotypes: str | None = None,
 ) -> DataFrame:
-    """Write and return a least-squares test of every variant against a measure of the dogs."""
+    """Write and return a least-squares test of every variant against a measure of the dogs.
+
+    ``measure`` is any numeric column of the dogs, or of the sheet or source ``phenotypes`` if that is given.
+    """
     variants, dogs = read_tables(spark, source, "variants", "dogs")
+    measures = read_table(spark, phenotypes, "phenotypes") if phenotypes else dogs
+    cohort = share_cohort(valued_dogs(dogs, known_answers(measures, [measure])), [measure])
     sites = variants.select("variant_no", canonical_id().alias("snp_id"), "dosages")
     with Run.start(spark, output) as run:
-        run.write_table("tests", linear_association(sites, dogs, measure))
+        run.write_table("tests", linear_association(sites, cohort).drop("trait"))
     return run.read_table("tests").drop("snp_id")
 
 
+def sheet_gwas_job(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    phenotypes: str | None = None,
+    traits: Sequence[str] | None = None,
+    threshold: float = P_THRESHOLD,
+) -> DataFrame:
+    """Test every variant against the traits of a sheet: yes/no ones by logistic, measured ones by linear regression.
+
+    ``traits`` are given by column or by short name, and default to all but the composites. A trait
+    is binary if all its known values are 0 or 1. Writes a result file and a SNP list per trait, and
+    reports the kinds and the lengths of the lists.
+    """
+    variants, dogs = read_tables(spark, source, "variants", "dogs")
+    sheet = read_table(spark, phenotypes or source, "phenotypes")
+    short_names = {column: trait for trait, column in trait_columns(sheet).items()}
+    traits = header_traits(sheet) if traits is None else sorted({short_names.get(name, name) for name in traits})
+    answers = cut(known_answers(sheet, traits))
+    measured = collect_bounded(answers.where("answer NOT IN (0, 1)").select("trait").distinct(), "traits")["trait"]
+    measured, members = sorted(measured.to_pylist()), valued_dogs(dogs, answers)
+    binary = [trait for trait in traits if trait not in measured]
+    labelled = members.where(F.col("trait").isin(binary)).withColumn("label", F.expr("int(value)"))
+
+    sites = variants.select("variant_no", "chrom", "pos", canonical_id().alias("snp_id"), "dosages")
+    logistic = logistic_association(sites.where(F.lit(bool(binary))), share_cohort(labelled, binary))
+    linear = linear_association(sites.where(F.lit(bool(measured))), share_cohort(members, measured))
+    linear = linear.selectExpr("*", "'measured' AS kind", "if(p IS NULL, 'none', 'linear') AS fit")
+    tested = union_all([logistic.withColumn("kind", F.lit("binary")), linear])
+    results = ("kind", "obs_ct", "fit", "odds_ratio", "beta", "se", "p")
+    with Run.start(spark, output) as run:
+        run.write_table("tests", tested.select("trait", "variant_no", "chrom", "pos", "snp_id", *results))
+        tests, columns = run.read_table("tests"), sheet_columns(sheet)
+        _, counts = concurrently(
+            spark,
+            partial(write_result_files, run, tests, binary, measured, columns),
+            partial(write_snp_lists, run, tests.where(F.col("p") < threshold), traits, columns),
+        )
+        run.report("kinds", {"binary": binary, "measured": measured})
+        run.report("significant_snps", counts)
+    significant = F.ifnull(F.col("p") < threshold, F.lit(False)).alias("significant")
+    return tests.select("trait", "variant_no", *results, significant)
+
+
 def training_only_gwas(
     spark: SparkSession, source: str, output: str | None = None, *, threshold: float = P_THRESHOLD
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coatcast.operators.cohort import trait_columns, trait_labels
+from coatcast.operators.cohort import header_traits, trait_columns, trait_labels
 from coatcast.operators.frames import union_all
 from coatcast.settings import COMPOSITES
 from coatcast.sources.runs import Run
@@ -17,12 +17,14 @@ def phenotype_tsv_import(
 ) -> DataFrame:
     """Turn the tab-separated sheet at ``source`` into a table of one label per dog and trait.
 
-    The traits are whatever the header names after ``#IID``, less those to ``exclude``.
+    The traits are whatever the header names after ``#IID``, less those to ``exclude``. The output
+    folder can be given to other jobs as their ``phenotypes``.
     """
     sheet = read_table(spark, source, "phenotypes")
-    traits = [trait for trait in trait_columns(sheet) if trait not in exclude]
+    traits = header_traits(sheet, exclude)
     with Run.start(spark, output) as run:
         run.write_table("labels", trait_labels(sheet, traits))
+        run.write_table("phenotypes", sheet.select("iid", *(f"`{trait_columns(sheet)[trait]}`" for trait in traits)))
         run.report("traits", traits)
     return run.read_table("labels")
 

@@ -14,7 +14,14 @@ from coatcast.operators.hits import with_match_count
 from coatcast.session import concurrently, output_folder
 from coatcast.settings import COLOURS, P_THRESHOLD, SWEEP_THRESHOLDS
 from coatcast.sources.merged_table import MergedTable, monthly_loads
-from coatcast.sources.results import colour_results, colours_without_results, parse_results, result_trait, study_hits
+from coatcast.sources.results import (
+    colour_results,
+    colours_without_results,
+    judge_result_lines,
+    parse_results,
+    result_trait,
+    study_hits,
+)
 from coatcast.sources.runs import Run
 from coatcast.sources.snp_lists import write_snp_lists
 from coatcast.sources.tables import read_table, read_tables
@@ -25,6 +32,25 @@ _CURRENT_RESULT_SCHEMA = "trait string, snp_id string, p double, file_path strin
 _SKETCH_BITS = 14
 
 
+def result_text_import(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Read tab-separated result files, whatever columns they have in whatever order, into ``assoc_results``.
+
+    Rejected lines, and all lines of rejected files, go to the ``quarantine`` with their reason. The
+    output folder is a source for every job on association results.
+    """
+    lines = read_table(spark, source, "result_lines")
+    judged = judge_result_lines(lines)
+    columns = ("line_id", "file_path", "chrom", "pos", "snp_id", "obs_ct", "odds_ratio", "p_text", "written_at")
+    with Run.start(spark, output) as run:
+        _, n_rejected = concurrently(
+            spark,
+            partial(run.write_table, "assoc_results", judged.where("reason IS NULL").select(*columns)),
+            partial(run.write_table, "quarantine", judged.where("reason IS NOT NULL").select(*lines.columns, "reason")),
+        )
+        run.report("quarantined_lines", n_rejected)
+    return run.read_table("assoc_results")
+
+
 def result_file_inventory(spark: SparkSession, source: str) -> DataFrame:
     """Per file, its trait (null unless it is a result file) and how usable and how recent it is."""
     return (
@@ -171,10 +197,10 @@ def assoc_results_upsert(spark: SparkSession, source: str, output: str | None =
     lists beside the table its ``other_files``, those that are not result files.
     """
     table = MergedTable(spark, output_folder(spark, output), _CURRENT_RESULT_SCHEMA, _newest_results)
-    for load, rows in monthly_loads(read_table(spark, source, "assoc_results"), "written_at").items():
+    for month, digest, rows in monthly_loads(read_table(spark, source, "assoc_results"), "written_at"):
         results = parse_results(rows.where("snp_id IS NOT NULL")).where("trait IS NOT NULL")
         other_files = rows.select("file_path").distinct().where(result_trait().isNull())
-        table.merge(load, results, beside={"other_files": other_files})
+        table.merge(month, digest, results, {"other_files": other_files}, replace_beside=True)
     return table.read()
 
 

@@ -1,6 +1,6 @@
 """Association result files, named ``GWAS_<label column>.*.glm.*``, and the SNP lists cut from them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from coatcast.operators.hits import smallest_p
 from coatcast.settings import COLOURS
 from coatcast.sources.runs import Run
 from coatcast.sources.tables import RESULT_FOLDER
+from coatcast.sources.text_files import parse_result_lines
 
 # The columns of a written result file, by the column that each is taken from.
 _RESULT_HEADER = {
@@ -34,6 +35,15 @@ def result_trait() -> Column:
     return trait_of(F.expr(f"if({fits}, nullif(substring({stem}, length('GWAS_') + 1), ''), NULL)"))
 
 
+def judge_result_lines(lines: DataFrame) -> DataFrame:
+    """Raw lines with the columns of ``assoc_results``, and the ``reason`` why a line or its file is rejected.
+
+    The header of a sound file is left out; that of a rejected file is kept, so that the file shows.
+    """
+    judged = parse_result_lines(lines).withColumn("reason", F.nvl2(result_trait(), "reason", F.lit("other_name")))
+    return judged.where("line_no > 1 OR reason IS NOT NULL")
+
+
 def parse_results(results: DataFrame) -> DataFrame:
     """Add each row's ``trait`` and its ``p``, which is null unless the text is a valid P."""
     return compute_once(results, trait=result_trait(), p=valid_p(F.col("p_text")))
@@ -55,12 +65,24 @@ def study_hits(results: DataFrame, below: float, colours: Sequence[str] = COLOUR
 def colours_without_results(results: DataFrame, colours: Sequence[str] = COLOURS) -> list[str]:
     """The colours for which no file is named like a result file."""
     traits = results.select("file_path").distinct().select(result_trait().alias("trait"))
-    file_counts = traits.agg(*(F.count_if(F.col("trait") == colour) for colour in colours)).first()
-    return [colour for colour, count in zip(colours, file_counts) if not count]
-
-
-def write_result_files(run: Run, tests: DataFrame, traits: Sequence[str]) -> None:
-    """Write each trait's logistic tests as a tab-separated result file, NA where there is no result."""
-    rows = tests.select("trait", *(F.col(column).alias(name) for column, name in _RESULT_HEADER.items()))
-    names = {trait: "GWAS_{0}.{0}.glm.logistic.hybrid".format(label_column(trait)) for trait in traits}
+    found = traits.where(F.col("trait").isin(*colours)).agg(F.collect_set("trait")).first()[0]
+    return [colour for colour in colours if colour not in found]
+
+
+def write_result_files(
+    run: Run,
+    tests: DataFrame,
+    binary: Sequence[str],
+    measured: Sequence[str] = (),
+    columns: Mapping[str, str] | None = None,
+) -> None:
+    """Write each trait's tests as a tab-separated result file, NA where there is no result.
+
+    Files are named after the traits' ``columns``, by default those of coat colours.
+    """
+    header = _RESULT_HEADER | ({"se": "SE", "beta": "BETA"} if measured else {})
+    rows = tests.select("trait", *(F.col(column).alias(name) for column, name in header.items()))
+    endings = dict.fromkeys(binary, "logistic.hybrid") | dict.fromkeys(measured, "linear")
+    columns = columns or {trait: label_column(trait) for trait in endings}
+    names = {trait: f"GWAS_{columns[trait]}.{columns[trait]}.glm.{ending}" for trait, ending in endings.items()}
     run.write_per_trait(RESULT_FOLDER, rows, names)

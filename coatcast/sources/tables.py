@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coatcast.operators.ranking import with_place
 from coatcast.session import apply_defaults, concurrently
 from coatcast.sources import bed, pgen, text_files
 from coatcast.sources.files import Files
@@ -26,6 +27,8 @@ SCHEMAS = {
     "odds_ratio double, p_text string, written_at timestamp",
     "snp_list_lines": _LINES,
     "dataset_lines": _LINES,
+    "result_lines": f"{_LINES}, written_at timestamp",
+    "pgen_sets": "set_id bigint, stem string, pgen binary, pvar string, psam string",
     "panel_markers": "marker_id bigint, chrom string, pos bigint, ref_allele string, alt_allele string",
     "lab_calls": "call_id bigint, dog_id bigint, marker_id bigint, dosage int, chip_id bigint, "
     "called_at timestamp, received_at timestamp",
@@ -45,11 +48,15 @@ _ALSO_ACCEPTED = {
 # The folders in which jobs write result files, SNP lists and datasets.
 RESULT_FOLDER, LIST_FOLDER, DATASET_FOLDER = "results", "snp_lists", "datasets"
 
+# The table in which a stream sorts variants by their verdict, and the verdict of those that it keeps.
+SCREENED, PASSED = "screened", "passed"
+
 # Tables that can also be read from the files they describe: the reader, and the jobs' folder for those.
 _FROM_FILES = {
     "phenotypes": (text_files.read_phenotype_sheet, None),
     "filesets": (bed.read_fileset_files, None),
     "assoc_results": (text_files.read_result_files, RESULT_FOLDER),
+    "result_lines": (text_files.read_lines, RESULT_FOLDER),
     "snp_list_lines": (text_files.read_lines, LIST_FOLDER),
     "dataset_lines": (text_files.read_lines, DATASET_FOLDER),
 }
@@ -73,6 +80,8 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         return conform(read_binary(spark, source), name)
     if path := _parquet_path(spark, source, name):
         return conform(spark.read.parquet(path), name)
+    if name in ("variants", "dogs") and (derived := _genotypes_of_job(spark, source, name)) is not None:
+        return conform(derived, name)
     if name not in _FROM_FILES or any(entry.endswith(".parquet") for entry in Files(spark).names_in(source)):
         raise FileNotFoundError(f"{source} has no table {name}.parquet.")
     read_files, folder = _FROM_FILES[name]
@@ -99,7 +108,8 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """The declared columns of a table, or a ValueError that names what is absent or of another kind.
 
-    Numbers of another width are converted, and times without a zone are taken as UTC.
+    Numbers of another width are converted, and times without a zone are taken as UTC. Phenotypes
+    and dogs keep their further columns, which may be traits.
     """
     declared = dict(field.split(" ") for field in SCHEMAS[name].split(", "))
     found = dict(rows.dtypes)
@@ -116,17 +126,45 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
         if found[column] != kind:
             value = f"string({column}) || 'Z'" if kind == "timestamp" else column
             rows = rows.withColumn(column, F.expr(value).cast(kind))
-    return rows if name == "phenotypes" else rows.select(*declared)
+    return rows if name in ("phenotypes", "dogs") else rows.select(*declared)
 
 
 def table_version(spark: SparkSession, source: str, name: str) -> tuple:
     """A digest of the names, sizes and times of a table's files, which changes when they do."""
     stem, _, ending = source.rpartition(".")
-    path = f"{stem}.*" if (name, ending) in _BINARY_SETS else _parquet_path(spark, source, name) or source
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    path = f"{stem}.*" if (name, ending) in _BINARY_SETS else _parquet_path(spark, source, name)
+    listing = spark.read.load(path or source.partition("#")[0], "binaryFile", recursiveFileLookup=True)
     return tuple(listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one file, or the folder of parts that Spark writes in its place."""
+    files = Files(spark)
+    if not files.is_folder(path):
+        return files.exists(path)
+    return {name[:5] for name in files.names_in(path) if name[0] not in "._"} == {"part-"}
+
+
+def _genotypes_of_job(spark: SparkSession, source: str, name: str) -> DataFrame | None:
+    """``variants`` or ``dogs`` from the output of a job that stores them in a form of its own.
+
+    Imported sets make one genotype set if they all list the same dogs; ``<output>#<id>`` picks one of them.
+    """
+    if name == "variants" and (path := _parquet_path(spark, source, SCREENED)):
+        return spark.read.parquet(path).where(F.col("verdict") == PASSED)
+    folder, _, chosen = source.partition("#")
+    if (run := latest_run(spark, folder)) is None or "fileset_dogs" not in run.manifest["tables"]:
+        return None
+    genotypes, dogs = run.read_table("genotypes"), run.read_table("fileset_dogs")
+    set_id = dogs.columns[0]
+    if chosen:
+        genotypes, dogs = (rows.where(F.col(set_id) == int(chosen)) for rows in (genotypes, dogs))
+    if name == "dogs":
+        return bed.common_dogs(dogs, set_id, f"{folder}, of which {folder}#<{set_id}> is one,")
+    placed = with_place(genotypes.withColumn("whole", F.lit(1)), ["whole"], [set_id, "line_no"])
+    return placed.withColumnRenamed("place", "variant_no")
+
+
 def _parquet_path(spark: SparkSession, source: str, name: str) -> str | None:
     files, table = Files(spark), f"{name}.parquet"
     if files.exists(f"{source}/{table}"):

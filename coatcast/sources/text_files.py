@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coatcast.functions.columns import plain_number, whole_number
+from coatcast.operators.frames import compute_once
 from coatcast.operators.partitioning import lookup_join
 from coatcast.operators.ranking import with_place
 
@@ -40,32 +42,48 @@ def named_field(*names: str) -> Column:
     return F.expr(f"try_element_at(fields, int(coalesce({places})))")
 
 
-def tab_fields() -> Column:
-    """The tab-separated fields of ``line``, without a final carriage return."""
-    return F.split(F.regexp_replace("line", r"\r\z", ""), "\t")
+def tab_fields(header: bool = False) -> Column:
+    """The tab-separated fields of ``line``, without a final carriage return and without a ``header``'s leading #."""
+    return F.split(F.regexp_replace("line", r"\A#|\r\z" if header else r"\r\z", ""), "\t")
 
 
-def read_result_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Tab-separated association results as ``assoc_results``. Each file's header says where its
-    columns are, and what a file lacks is null."""
-    lines = read_lines(spark, paths).withColumn("fields", tab_fields())
-    headers = lines.where("line_no = 1").selectExpr("file_path", "fields AS header")
-    return lookup_join(lines.where("line_no > 1"), headers, ["file_path"], "line_id").select(
-        "file_path",
-        named_field("#CHROM", "CHROM").alias("chrom"),
-        named_field("POS").try_cast("bigint").alias("pos"),
-        named_field("ID", "#ID").alias("snp_id"),
-        named_field("OBS_CT").try_cast("int").alias("obs_ct"),
-        named_field("OR").try_cast("double").alias("odds_ratio"),
-        named_field("P").alias("p_text"),
-        "written_at",
+def parse_result_lines(lines: DataFrame) -> DataFrame:
+    """Lines of tab-separated association results with the columns of ``assoc_results``, and a fault as ``reason``.
+
+    Each file's header says where its columns are, and what a file lacks is null. Headers stay among the lines.
+    """
+    names = {"chrom": "CHROM", "pos": "POS", "id": "ID", "obs_ct": "OBS_CT", "odds": "OR", "p": "P"}
+    places = [F.expr(f"int(array_position(header, '{name}')) - 1 AS {own}_at") for own, name in names.items()]
+    headers = lines.where("line_no = 1").select("file_path", tab_fields(header=True).alias("header"))
+    layouts = headers.select("file_path", F.size("header").alias("width"), *places)
+    split = compute_once(lookup_join(lines, layouts, ["file_path"], "line_id", "left"), fields=tab_fields())
+    field = {own: F.get("fields", F.col(f"{own}_at")) for own in names}
+    reason = (
+        F.when(F.col("width").isNull(), "no_header")
+        .when(F.expr("least(id_at, p_at) < 0"), "no_id_or_p_column")
+        .when(F.expr("size(fields) != width"), "field_count")
+    )
+    return split.select(
+        *lines.columns,
+        field["chrom"].alias("chrom"),
+        whole_number(field["pos"], 18).alias("pos"),
+        F.when(~field["id"].isin("", "."), field["id"]).alias("snp_id"),
+        whole_number(field["obs_ct"], 9).cast("int").alias("obs_ct"),
+        plain_number(field["odds"]).alias("odds_ratio"),
+        field["p"].alias("p_text"),
+        reason.alias("reason"),
     )
 
 
+def read_result_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The whole lines of association result files as ``assoc_results``."""
+    return parse_result_lines(read_lines(spark, paths)).where("line_no > 1 AND NOT reason <=> 'field_count'")
+
+
 def read_phenotype_sheet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """A tab-separated sheet as ``phenotypes``: ids stay text, and every further column is a trait.
 
-    A value that is not a whole number, such as NA, is null. All files must have the same header.
+    A value that is not a number, such as NA, is null. All files must have the same header.
     """
     # No field is read as null by its text, so that a dog may be called NA or have an empty id.
     sheet = spark.read.csv(
@@ -73,8 +91,5 @@ def read_phenotype_sheet(spark: SparkSession, paths: Sequence[str]) -> DataFrame
     )
     if sheet.columns[:1] != [ID_HEADER]:
         raise ValueError(f"A phenotype sheet must begin with the column {ID_HEADER}, not {sheet.columns[:1]}.")
-    answers = []
-    for name in sheet.columns[1:]:
-        number = F.col(f"`{name}`").try_cast("double")
-        answers.append(F.when(number == F.rint(number), number.try_cast("int")).alias(name))
+    answers = [F.col(f"`{name}`").try_cast("double").alias(name) for name in sheet.columns[1:]]
     return sheet.select(F.col(f"`{ID_HEADER}`").alias("iid"), *answers)

@@ -8,13 +8,13 @@ from coatcast.operators.hits import smallest_p, strongest
 from coatcast.operators.quality import screen
 from coatcast.session import output_folder
 from coatcast.settings import MIN_HWE_P, MIN_MAF, P_THRESHOLD, TOP_COUNT
+from coatcast.sources.files import Files
 from coatcast.sources.merged_table import MergedTable
 from coatcast.sources.results import colour_results
-from coatcast.sources.tables import stream_table
+from coatcast.sources.runs import Run
+from coatcast.sources.tables import PASSED, SCREENED, read_table, stream_table
 from coatcast.streaming.runner import merge_into, run_stream
 
-_PASSED = "passed"
-
 
 def stream_variant_filter(
     spark: SparkSession,
@@ -29,7 +29,8 @@ def stream_variant_filter(
     """Apply the per-variant filters and canonical ids to genotype files as they arrive, ready for pruning.
 
     Appends to ``screened.parquet``, which is partitioned by ``verdict``: ``passed`` holds variants
-    with their calls, and snp, maf and hwe record those that first failed that filter.
+    with their calls, and snp, maf and hwe record those that first failed that filter. With the
+    dogs of the source, which are copied, the output is a genotype set for :func:`situational_filter_job`.
     """
     folder = output_folder(spark, output)
     variants = stream_table(spark, source, "variants", files_per_batch)
@@ -39,12 +40,15 @@ def stream_variant_filter(
         "maf",
         "hwe_p",
         F.expr("if(failed IS NULL, dosages, NULL) AS dosages"),
-        F.ifnull("failed", F.lit(_PASSED)).alias("verdict"),
+        F.ifnull("failed", F.lit(PASSED)).alias("verdict"),
     )
-    path = f"{folder}/screened.parquet"
+    if Files(spark).exists(f"{source}/dogs.parquet"):
+        with Run.start(spark, folder) as run:
+            run.write_table("dogs", read_table(spark, source, "dogs"))
+    path = f"{folder}/{SCREENED}.parquet"
     run_stream(screened.writeStream.format("parquet").partitionBy("verdict").option("path", path), folder, every)
     stored = spark.read.schema(screened.schema).parquet(path)
-    return stored.where(F.col("verdict") == _PASSED).select("variant_no", "snp_id", "maf", "hwe_p")
+    return stored.where(F.col("verdict") == PASSED).select("variant_no", "snp_id", "maf", "hwe_p")
 
 
 def stream_top_hits(

@@ -1,7 +1,8 @@
 """Writing test tables, reading them without Spark, and comparing results."""
 
+import csv
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
 
@@ -65,6 +66,12 @@ def text_lines(path: Path | str) -> list[list[str]]:
     return [part.read_text().splitlines() for part in sorted(Path(str(path).removeprefix("file:")).rglob("part-*"))]
 
 
+def text_rows(path: Path | str, **types: Callable[[str], object]) -> list[dict]:
+    """The rows of a tab-separated output in the order written. Columns given a type are converted, NA to None."""
+    rows = [row for part in text_lines(path) for row in csv.DictReader(part, delimiter="\t")]
+    return [row | {name: None if row[name] == "NA" else to(row[name]) for name, to in types.items()} for row in rows]
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict], tolerance: float = 1e-9) -> None:
     """The same rows in any order, with the same columns in the same order; floats within a relative tolerance."""
     actual, expected = records(actual) if isinstance(actual, DataFrame) else actual, list(expected)
