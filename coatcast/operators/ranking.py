@@ -10,6 +10,9 @@ from coatcast.limits import GROUP_ROWS
 from coatcast.operators.checkpoints import cut, cut_and_sum
 from coatcast.operators.partitioning import crowded_groups, join_side
 
+# Bins of a score between one value and e times that.
+_BINS_PER_E = 256
+
 
 def with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``place`` in its group, from 1, and the ``group_size``.
@@ -49,6 +52,27 @@ def with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def with_top(rows: DataFrame, groups: Sequence[str], order: Sequence[str], count: Column) -> DataFrame:
+    """Add ``in_top``: whether a row is among the first ``count`` of its group, which may use ``group_size``.
+
+    The first expression of ``order`` must be numeric. Rows are counted in narrow bins of it, which
+    decides all but the bin with the last place. Only that bin is sorted, for the exact last key.
+    """
+    keys = [f"order_{index}" for index in range(len(order))]
+    keyed = rows.withColumns({key: F.expr(expression) for key, expression in zip(keys, order)})
+    # Any function that never falls will do. This one is logarithmic, so it suits scores of every size.
+    level = f"signum({keys[0]}) * floor({_BINS_PER_E} * log1p(least(abs({keys[0]}), 1e100) * 1e20))"
+    stored = cut(keyed.withColumn("bin", F.expr(level).cast("long")), columnar=True)
+    group = Window.partitionBy(*groups)
+    bins = stored.groupBy(*groups, "bin").agg(F.count("*").alias("n")).withColumn("group_size", F.sum("n").over(group))
+    wanted = bins.withColumn("wanted", count - F.sum("n").over(group.orderBy("bin")) + F.col("n"))
+    last_bins = join_side(wanted.where("wanted BETWEEN 1 AND n").select(*groups, "bin", "wanted"))
+    contested = with_place(stored.select(*groups, "bin", *keys).join(last_bins, [*groups, "bin"]), groups, keys)
+    last_keys = join_side(contested.where("place = wanted").select(*groups, F.struct(*keys).alias("last_key")))
+    in_top = F.ifnull(F.struct(*keys) <= F.col("last_key"), F.lit(True))
+    return stored.join(last_keys, list(groups), "left").select(*rows.columns, in_top.alias("in_top"))
+
+
 def first_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], count: int) -> DataFrame:
     """Each group's first ``count`` rows with their ``place``. Spark trims them before the shuffle."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))

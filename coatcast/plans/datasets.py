@@ -11,7 +11,7 @@ from coatcast.functions.calls import unpack_dosages
 from coatcast.functions.columns import floor_div
 from coatcast.models.preparation import Scaler, feature_statistics, scale_examples, split_examples, with_holdout
 from coatcast.operators.checkpoints import collect_records, cut
-from coatcast.operators.cohort import phenotyped_dogs, share_cohort, share_everyone, trait_columns
+from coatcast.operators.cohort import header_traits, phenotyped_dogs, share_cohort, share_everyone
 from coatcast.operators.partitioning import join_side
 from coatcast.operators.quality import common_snps
 from coatcast.operators.ranking import with_place
@@ -20,7 +20,7 @@ from coatcast.session import concurrently
 from coatcast.settings import COMPOSITES
 from coatcast.sources.datasets import DatasetFiles, write_dataset_files
 from coatcast.sources.runs import Run
-from coatcast.sources.snp_lists import list_files, listed_variants
+from coatcast.sources.snp_lists import list_files, listed_variants, read_lists
 from coatcast.sources.tables import read_table, read_tables
 
 
@@ -31,17 +31,19 @@ def dataset_export_job(
     *,
     phenotypes: str | None = None,
     snp_lists: str | None = None,
+    list_prefix: str = "",
     exclude: Sequence[str] = COMPOSITES,
 ) -> DataFrame:
     """Write a dog-by-SNP CSV dataset for every trait of the phenotypes that has listed variants.
 
     Missing calls and labels stay empty. Also writes the SNP count per trait, largest first, and
-    reports the traits that were skipped. Returns the rows of all datasets.
+    reports the traits that were skipped. Returns the rows of all datasets. With a ``list_prefix``,
+    the lists are those that have it before ``SNP_``.
     """
     variants, dogs = read_tables(spark, source, "variants", "dogs")
     sheet = read_table(spark, phenotypes or source, "phenotypes")
-    lines = read_table(spark, snp_lists or source, "snp_list_lines")
-    traits = [trait for trait in trait_columns(sheet) if trait not in exclude]
+    lines = read_lists(spark, snp_lists or source, list_prefix)
+    traits = header_traits(sheet, exclude)
     listed = cut_packed(listed_variants(variants, lines, traits))
     with Run.start(spark, output) as run:
         rows, lists = concurrently(

@@ -1,6 +1,8 @@
 """Score variants by how well they separate a colour's labels, and select those that the scores agree on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,10 @@ from coatcast.operators.association import dosage_counts
 from coatcast.operators.checkpoints import collect_records, cut
 from coatcast.operators.cohort import Cohort, labelled_dogs, share_cohort, traits_with_both_labels
 from coatcast.operators.entropy_tree import tree_importance
-from coatcast.operators.frames import for_each
-from coatcast.operators.ranking import with_place
+from coatcast.operators.frames import for_each, union_all
+from coatcast.operators.hits import named_variants
+from coatcast.operators.partitioning import join_side
+from coatcast.operators.ranking import with_place, with_top
 from coatcast.operators.reshape import cut_packed, fill_missing_calls
 from coatcast.operators.scores import (
     SCORES,
@@ -27,8 +31,9 @@ from coatcast.operators.scores import (
 from coatcast.session import concurrently
 from coatcast.settings import COLOURS, TOP_SHARE
 from coatcast.sources.runs import Run
-from coatcast.sources.snp_lists import listed_variants
+from coatcast.sources.snp_lists import ids_by_file, list_layouts, listed_variants, read_lists
 from coatcast.sources.tables import read_table, read_tables
+from coatcast.sources.text_files import read_lines
 
 # The columns of a consensus file, by the column that each is taken from.
 _CONSENSUS_HEADER = {
@@ -48,30 +53,61 @@ def consensus_selection_job(
     *,
     phenotypes: str | None = None,
     snp_lists: str | None = None,
+    list_prefix: str = "",
     colours: Sequence[str] = COLOURS,
     top_share: float = TOP_SHARE,
 ) -> DataFrame:
     """Select the listed SNPs that chi-square, mutual information, tree importance and divergence all pick.
 
     Writes a CSV file of those SNPs per colour, highest chi-square first, and reports the counts and
-    the skipped colours. Returns all listed variants with their scores.
+    the skipped colours. Returns all listed variants with their scores. ``snp_lists`` may be the path
+    of a single list of any name, which then serves the named ``colours``.
     """
-    listed, cohort = _listed_with_cohort(spark, source, colours, phenotypes, snp_lists)
-    scored = with_scores(dosage_counts(tree_importance(cut_packed(listed), cohort), cohort))
-    judged = with_consensus(scored, [*SCORES, "ig"], top_share)
-    result = cut(judged.select("trait", "variant_no", *_CONSENSUS_HEADER))
-
-    sizes = {size["trait"]: size["count"] for size in collect_records(result.groupBy("trait").count(), "colours")}
-    chosen = result.where("is_consensus").orderBy("trait", *map(F.expr, best_first("chi2")))
-    rows = chosen.select("trait", *(F.col(column).alias(name) for column, name in _CONSENSUS_HEADER.items()))
+    listed, cohort = _listed_with_cohort(spark, source, colours, phenotypes, snp_lists, list_prefix)
     with Run.start(spark, output) as run:
         names = {colour: f"Consensus_{label_column(colour)}.csv" for colour in colours}
-        counts = run.write_per_trait("consensus", rows, names, separator=",")
-        run.report("snps", {colour: {"listed": size, "consensus": counts[colour]} for colour, size in sizes.items()})
-        usable = traits_with_both_labels(cohort)
-        skipped = [colour for colour in colours if colour not in sizes]
-        run.report("skipped", {colour: "no_variants" if colour in usable else "one_label" for colour in skipped})
-    return result
+        return _write_consensus(run, listed.withColumn("colour", F.col("trait")), cohort, cohort, names, top_share)
+
+
+def named_lists_consensus_job(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    phenotypes: str | None = None,
+    lists: Sequence[tuple[str, str]] | None = None,
+    top_share: float = TOP_SHARE,
+) -> DataFrame:
+    """Run consensus selection on many SNP lists at once, each on its own and for the colour paired with it.
+
+    ``lists`` holds pairs of a path, of any name, and a colour. Without it, each list file of the
+    source is paired with the colours whose label column occurs in its name. Writes and reports as
+    :func:`consensus_selection_job` does, for every ``<colour>:<path>``; ``errors`` reports the lists
+    without an id column, and ``files`` the name of each pair's CSV file.
+    """
+    variants, dogs = read_tables(spark, source, "variants", "dogs")
+    lines, pairs = _paired_lists(spark, source, lists)
+    colours = sorted({pair["colour"] for pair in pairs})
+    sheet = read_table(spark, phenotypes or source, "phenotypes")
+    by_colour = share_cohort(labelled_dogs(dogs, sheet, colours), colours)
+    # From here on each pair stands for a trait of its own, with the dogs of its colour.
+    named = {f"{pair['colour']}:{pair['file_path']}": pair for pair in pairs}
+    by_pair = spark.sparkContext.broadcast({name: by_colour.value[pair["colour"]] for name, pair in named.items()})
+    table = [(name, pair["colour"], pair["file_path"]) for name, pair in named.items()]
+    table = join_side(spark.createDataFrame(table, "trait string, colour string, file_path string"))
+    listed = named_variants(variants, ids_by_file(lines).join(table, "file_path").drop("file_path"))
+    unreadable = table.join(list_layouts(lines).where("id_at > 0"), "file_path", "left_anti")
+    errors = {pair["trait"]: "no_id_column" for pair in collect_records(unreadable, "lists")}
+    names = {
+        name: f"Consensus_{label_column(pair['colour'])}_{sha256(pair['file_path'].encode()).hexdigest()[:12]}.csv"
+        for name, pair in named.items()
+        if name not in errors
+    }
+    with Run.start(spark, output) as run:
+        result = _write_consensus(run, listed, by_pair, by_colour, names, top_share)
+        run.report("errors", errors)
+        run.report("files", names)
+    return result.join(table, "trait").selectExpr("file_path", "colour AS trait", *result.columns[1:])
 
 
 def mode_imputation(spark: SparkSession, source: str) -> DataFrame:
@@ -128,12 +164,44 @@ def consensus_share_sweep(
     )
 
 
+def _write_consensus(
+    run: Run, listed: DataFrame, by_trait: Cohort, by_colour: Cohort, names: Mapping[str, str], top_share: float
+) -> DataFrame:
+    """Judge each ``trait``'s variants against the labels of its ``colour``, and write its file."""
+    important = tree_importance(cut_packed(listed), by_trait).withColumnsRenamed({"trait": "own", "colour": "trait"})
+    scored = with_scores(dosage_counts(important, by_colour)).withColumn("trait", F.col("own"))
+    result = cut(with_consensus(scored, [*SCORES, "ig"], top_share).select("trait", "variant_no", *_CONSENSUS_HEADER))
+
+    sizes = {size["trait"]: size["count"] for size in collect_records(result.groupBy("trait").count(), "lists")}
+    chosen = result.where("is_consensus").orderBy("trait", *map(F.expr, best_first("chi2")))
+    rows = chosen.select("trait", *(F.col(column).alias(name) for column, name in _CONSENSUS_HEADER.items()))
+    counts = run.write_per_trait("consensus", rows, names, separator=",")
+    run.report("snps", {trait: {"listed": size, "consensus": counts[trait]} for trait, size in sizes.items()})
+    usable, skipped = set(traits_with_both_labels(by_trait)), [trait for trait in names if trait not in sizes]
+    run.report("skipped", {trait: "no_variants" if trait in usable else "one_label" for trait in skipped})
+    return result
+
+
+def _paired_lists(
+    spark: SparkSession, source: str, lists: Sequence[tuple[str, str]] | None
+) -> tuple[DataFrame, list[dict]]:
+    """The lines of the lists, and the ``file_path`` and ``colour`` of each pair."""
+    if lists:
+        paths = sorted({path for path, _ in lists})
+        own_lines = concurrently(spark, *(partial(read_lines, spark, [path]) for path in paths))
+        lines = union_all(own.withColumn("file_path", F.lit(path)) for path, own in zip(paths, own_lines))
+        return lines, [{"file_path": path, "colour": colour} for path, colour in lists]
+    lines = read_table(spark, source, "snp_list_lines")
+    candidates = for_each(lines.select("file_path").distinct(), colour=COLOURS)
+    in_name = F.substring_index("file_path", "/", -1).contains(F.format_string(label_column("%s"), "colour"))
+    return lines, collect_records(candidates.where(in_name), "lists")
+
+
 def _score_all_variants(spark: SparkSession, source: str, score: str, top_share: float) -> DataFrame:
     variants, dogs, phenotypes = read_tables(spark, source, "variants", "dogs", "phenotypes")
     counts = dosage_counts(variants.select("variant_no", "dosages"), share_cohort(labelled_dogs(dogs, phenotypes)))
     scored = with_scores(counts, [score]).select("trait", "variant_no", score)
-    in_top = F.col("place") <= top_count(F.lit(top_share))
-    return with_place(scored, ["trait"], best_first(score)).select(*scored.columns, in_top.alias("in_top"))
+    return with_top(scored, ["trait"], best_first(score), top_count(F.lit(top_share)))
 
 
 def _listed_with_cohort(
@@ -142,13 +210,14 @@ def _listed_with_cohort(
     colours: Sequence[str] = COLOURS,
     phenotypes: str | None = None,
     snp_lists: str | None = None,
+    list_prefix: str = "",
 ) -> tuple[DataFrame, Cohort]:
     def listed() -> DataFrame:
-        lines = read_table(spark, snp_lists or source, "snp_list_lines")
+        lines = read_lists(spark, snp_lists or source, list_prefix, colours)
         return listed_variants(read_table(spark, source, "variants"), lines, colours)
 
     def cohort() -> Cohort:
         sheet = read_table(spark, phenotypes or source, "phenotypes")
-        return share_cohort(labelled_dogs(read_table(spark, source, "dogs"), sheet, colours))
+        return share_cohort(labelled_dogs(read_table(spark, source, "dogs"), sheet, colours), colours)
 
     return tuple(concurrently(spark, listed, cohort))

@@ -1,17 +1,17 @@
 """SNP lists: files named ``SNP_<label column>.txt`` whose header says where the id and P are."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import blank_separated_fields, label_column, named_in_file, trait_of, valid_p
-from coatcast.operators.frames import compute_once
+from coatcast.operators.frames import compute_once, for_each
 from coatcast.operators.hits import named_variants
 from coatcast.operators.partitioning import lookup_join
 from coatcast.settings import COLOURS
 from coatcast.sources.runs import Run
-from coatcast.sources.tables import LIST_FOLDER
+from coatcast.sources.tables import LIST_FOLDER, is_single_file, read_table
 
 
 def list_trait() -> Column:
@@ -19,18 +19,46 @@ def list_trait() -> Column:
     return trait_of(named_in_file(r"SNP_(.+)\.txt"))
 
 
-def list_files(lines: DataFrame) -> DataFrame:
-    """The files that are SNP lists, with their ``trait``, ``width`` and the places of id and P."""
-    headers = lines.where("line_no = 1").select(
-        "file_path", list_trait().alias("trait"), blank_separated_fields("line").alias("header")
-    )
+def read_lists(spark: SparkSession, source: str, prefix: str = "", colours: Sequence[str] = ()) -> DataFrame:
+    """The lines of a source's lists. With a ``prefix``, only of those that have it before ``SNP_``.
+
+    If ``colours`` are named and the source is the path of a single list, that is the list of each of
+    them, whatever it is called. Such a list must have an id column, or ValueError is raised.
+    """
+    lines = read_table(spark, source, "snp_list_lines")
+    if colours and is_single_file(spark, source):
+        if list_layouts(lines).where("id_at > 0").isEmpty():
+            raise ValueError(f"The SNP list {source} has neither a variant_id nor a SNP_ID column.")
+        copies = for_each(lines, name=[f"SNP_{label_column(colour)}.txt" for colour in colours])
+        return copies.withColumn("file_path", F.concat_ws("/", "file_path", "name")).drop("name")
+    if not prefix:
+        return lines
+    name = F.substring_index("file_path", "/", -1)
+    plain_path = F.concat_ws("/", "file_path", F.substr(name, F.lit(len(prefix) + 1)))
+    return lines.where(name.startswith(prefix)).withColumn("file_path", plain_path)
+
+
+def list_layouts(lines: DataFrame) -> DataFrame:
+    """Each file's ``width`` and the places of its id and P columns, which count from 1 and are 0 if absent."""
+    headers = lines.where("line_no = 1").select("file_path", blank_separated_fields("line").alias("header"))
     return headers.selectExpr(
         "file_path",
-        "trait",
         "size(header) AS width",
         "int(ifnull(nullif(array_position(header, 'variant_id'), 0), array_position(header, 'SNP_ID'))) AS id_at",
         "int(array_position(header, 'P_value')) AS p_at",
-    ).where("trait IS NOT NULL AND id_at > 0")
+    )
+
+
+def list_files(lines: DataFrame) -> DataFrame:
+    """The :func:`list_layouts` of the files that are SNP lists, with their ``trait``."""
+    return list_layouts(lines).withColumn("trait", list_trait()).where("trait IS NOT NULL AND id_at > 0")
+
+
+def ids_by_file(lines: DataFrame) -> DataFrame:
+    """The distinct ids that each ``file_path`` with an id column names, whatever the file is called."""
+    located = lookup_join(lines.where("line_no > 1"), list_layouts(lines).where("id_at > 0"), ["file_path"], "line_id")
+    entries = compute_once(located, fields=blank_separated_fields("line")).where("size(fields) = width")
+    return entries.selectExpr("file_path", "get(fields, id_at - 1) AS snp_id").distinct()
 
 
 def parse_lists(lines: DataFrame) -> DataFrame:
@@ -67,7 +95,13 @@ def listed_variants(variants: DataFrame, lines: DataFrame, traits: Sequence[str]
     return named_variants(variants, listed_ids(lines, traits))
 
 
-def write_snp_lists(run: Run, snps: DataFrame, traits: Sequence[str]) -> dict[str, int]:
-    """Write a list for each trait, even an empty one, and return their lengths."""
+def write_snp_lists(
+    run: Run, snps: DataFrame, traits: Sequence[str], columns: Mapping[str, str] | None = None, prefix: str = ""
+) -> dict[str, int]:
+    """Write a list for each trait, even an empty one, and return their lengths.
+
+    Lists are named after the traits' ``columns``, by default those of coat colours.
+    """
     rows = snps.selectExpr("trait", "snp_id AS SNP_ID", "p AS P_value")
-    return run.write_per_trait(LIST_FOLDER, rows, {trait: f"SNP_{label_column(trait)}.txt" for trait in traits})
+    columns = columns or {trait: label_column(trait) for trait in traits}
+    return run.write_per_trait(LIST_FOLDER, rows, {trait: f"{prefix}SNP_{columns[trait]}.txt" for trait in traits})

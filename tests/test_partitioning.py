@@ -8,7 +8,7 @@ from coatcast import limits
 from coatcast.operators.checkpoints import collect_bounded
 from coatcast.operators.linkage import LinkRule, map_links
 from coatcast.operators.partitioning import lookup_join
-from coatcast.operators.ranking import with_place
+from coatcast.operators.ranking import with_place, with_top
 from coatcast.plans import association, quality
 from tests.support import assert_same_rows, records
 
@@ -33,6 +33,15 @@ def test_places_are_exact_however_groups_are_split(skewed, set_limits, group_row
     assert_same_rows(with_place(skewed, ["key"], ["-score", "id"]).select(*expected[0]), expected)
 
 
+@pytest.mark.parametrize("count", [1, 70, 101, 200, 500])
+def test_the_top_rows_are_exact_among_ties_and_extreme_scores(spark, set_limits, count):
+    set_limits({limits.GROUP_ROWS: 25})
+    scores = "array(0D, -0D, double('inf'), -1e300D, 1e-300D, -1 - id * 1e-12D, 1 / (id + 1))[id % 7] AS score"
+    rows = spark.range(400).selectExpr("id % 2 AS half", "id", scores)
+    expected = with_place(rows, ["half"], ["score", "id"]).selectExpr(*rows.columns, f"place <= {count} AS in_top")
+    assert_same_rows(with_top(rows, ["half"], ["score", "id"], F.lit(count)), records(expected))
+
+
 @pytest.mark.parametrize(("broadcast_bytes", "strategy"), [(1 << 20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed, set_limits, capsys, broadcast_bytes, strategy):
     set_limits({limits.BROADCAST_BYTES: broadcast_bytes, limits.GROUP_ROWS: 25})

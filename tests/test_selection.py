@@ -2,14 +2,25 @@
 
 import csv
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
 from coatcast.plans import selection, selection_sql
+from coatcast.settings import COLOURS
 from coatcast.sources.runs import current_files, latest_run
 from tests import brute_force
-from tests.support import assert_same_rows, records, run_sql, text_lines
+from tests.support import assert_same_rows, read_rows, records, run_sql, text_lines
+
+
+def picked_by_all(rows: list[dict]) -> list[dict]:
+    """The rows in the top half of all four scores, highest chi-square first."""
+    orders = [
+        sorted(rows, key=lambda row: (row[name] is None, -round(row[name] or 0, 10), row["variant_no"]))
+        for name in ("chi2", "mi", "ig", "kl")
+    ]
+    return [row for row in orders[0] if all(row in order[: max(1, len(rows) // 2)] for order in orders)]
 
 
 def test_importances_equal_those_of_a_recursive_tree(spark, study):
@@ -43,17 +54,61 @@ def test_consensus_is_what_all_four_scores_pick(spark, study, tmp_path):
     assert len(files) == len(reports["snps"]) + len(reports["skipped"]) == 8
     for colour, counts in reports["snps"].items():
         own = [row for row in rows if row["trait"] == colour]
-        orders = {
-            name: sorted(own, key=lambda row: (row[name] is None, -round(row[name] or 0, 10), row["variant_no"]))
-            for name in ("chi2", "mi", "ig", "kl")
-        }
-        agreed = [row for row in orders["chi2"] if all(row in o[: max(1, len(own) // 2)] for o in orders.values())]
+        agreed = picked_by_all(own)
         assert all(row["is_consensus"] == (row in agreed) for row in own)
         assert counts == {"listed": len(own), "consensus": len(agreed)}
         parts = text_lines(files[f"Consensus_Q243_{colour}_coat_color.csv"])
         assert [line["SNP_ID"] for part in parts for line in csv.DictReader(part)] == [row["snp_id"] for row in agreed]
 
 
+def test_a_list_given_by_its_path_counts_under_any_name(spark, awkward, tmp_path):
+    ids = sorted({variant["snp_id"] for variant in brute_force.sound_snps(awkward) if " " not in variant["snp_id"]})
+    names = ["SNP_Q243_black_coat_color.txt", "my_hits.tsv", "run7_SNP_Q243_white_coat_color.txt"]
+    for name in names:
+        (tmp_path / name).write_text("\n".join(["variant_id", *ids[:30]]))
+    (tmp_path / "bad.txt").write_text("\n".join(["name", *ids[:30]]))
+
+    def consensus(name: str) -> list[dict]:
+        path = str(tmp_path / name)
+        return records(selection.consensus_selection_job(spark, awkward, snp_lists=path, colours=["black"]))
+
+    first, *others = map(consensus, names)
+    assert {row["snp_id"] for row in first} == set(ids[:30])
+    for rows in others:
+        assert_same_rows(rows, first)
+    with pytest.raises(ValueError, match="neither a variant_id nor a SNP_ID column"):
+        consensus("bad.txt")
+
+    good, bad = str(tmp_path / names[1]), str(tmp_path / "bad.txt")
+    pairs = [(good, "black"), (good, "tan"), (bad, "black")]
+    rows = selection.named_lists_consensus_job(spark, awkward, str(tmp_path / "out"), lists=pairs)
+    assert_same_rows(rows, [{"file_path": good} | row for row in first])
+    reports = latest_run(spark, str(tmp_path / "out")).reports
+    assert (reports["errors"], reports["skipped"]) == ({f"black:{bad}": "no_id_column"}, {f"tan:{good}": "one_label"})
+
+
+def test_named_lists_are_each_judged_on_their_own(spark, data_folder, tmp_path):
+    study = str(data_folder / "sf0.01")
+    rows, expected, files = records(selection.named_lists_consensus_job(spark, study, str(tmp_path))), {}, {}
+    for line in sorted(read_rows(study, "snp_list_lines"), key=lambda line: line["line_no"]):
+        files.setdefault(line["file_path"], []).append(line["line"].split())
+    for (path, (header, *lines)), colour in product(files.items(), COLOURS):
+        name = next((name for name in ("variant_id", "SNP_ID") if name in header), None)
+        ids = {line[header.index(name)] for line in lines if name and len(line) == len(header)}
+        listed = sorted(variant["variant_no"] for variant in brute_force.variants(study) if variant["snp_id"] in ids)
+        if listed and f"Q243_{colour}_coat_color" in path.rpartition("/")[2]:
+            expected[path, colour] = listed
+    assert len(rows) == sum(map(len, expected.values())) > 0
+    run = latest_run(spark, str(tmp_path))
+    for (path, colour), listed in expected.items():
+        own = [row for row in rows if (row["file_path"], row["trait"]) == (path, colour)]
+        assert sorted(row["variant_no"] for row in own) == listed and sum(row["ig"] for row in own) == pytest.approx(1)
+        agreed = picked_by_all(own)
+        assert all(row["is_consensus"] == (row in agreed) for row in own)
+        parts = text_lines(run / f"consensus/{run.reports['files'][f'{colour}:{path}']}")
+        assert [line["SNP_ID"] for part in parts for line in csv.DictReader(part)] == [row["snp_id"] for row in agreed]
+
+
 def test_neighbour_estimates_follow_the_exact_information_and_repeat(spark, data_folder):
     study = str(data_folder / "sf0.001")
     scores = run_sql(study, selection_sql.MUTUAL_INFORMATION_SCORES)
