@@ -22,7 +22,7 @@ BROADCAST_BYTES = Limit("spark.coatcast.broadcastBytes", 32 << 20)
 # Most rows of one key that a single task sorts or joins; larger groups are split.
 GROUP_ROWS = Limit("spark.coatcast.groupRows", 250_000)
 
-# Most variants on either side of one block of correlations.
+# Most variants on either side of one block of correlations, and in one shard that trees are grown on.
 TILE_VARIANTS = Limit("spark.coatcast.tileVariants", 2048)
 
 # Linked neighbours that a variant names per tile in the first pruning pass.
@@ -31,8 +31,5 @@ RIVALS_NAMED = Limit("spark.coatcast.rivalsNamed", 64)
 # Most cells (dogs times variants) of a matrix that one task holds.
 TASK_CELLS = Limit("spark.coatcast.taskCells", 16_000_000)
 
-# Most features of a linear model that is fitted with a full Hessian.
-NEWTON_FEATURES = Limit("spark.coatcast.newtonFeatures", 256)
-
 # Most rows of bookkeeping (labels per slot, model weights, counts per trait) that are collected.
 COLLECTED_ROWS = Limit("spark.coatcast.collectedRows", 8_000_000)

@@ -1,7 +1,6 @@
 """Linear classifiers fitted on any number of dogs, and predictions from the saved weights."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +9,12 @@ from pyspark.sql import functions as F
 
 from coatcast.functions.calls import call_matrix
 from coatcast.functions.columns import canonical_id, in_order
-from coatcast.limits import NEWTON_FEATURES
 from coatcast.models.classifiers import Linear
 from coatcast.models.newton import Descent
 from coatcast.models.preparation import Scaler, collect_scalers, scale_examples
-from coatcast.models.training import as_vectors
 from coatcast.operators.checkpoints import collect_bounded, collect_records, cut
 from coatcast.operators.partitioning import join_side, lookup_join
 from coatcast.operators.reshape import rows_by_trait
-from coatcast.session import concurrently
 
 _WEIGHT_SCHEMA = pa.schema(
     {"trait": pa.string(), "position": pa.int32(), "weight": pa.float64(), "intercept": pa.float64()}
@@ -29,14 +25,10 @@ def fit_linear_models(examples: DataFrame, statistics: DataFrame, classifier: Li
     """The checkpointed ``statistics`` of the features with their ``weight`` and the trait's ``intercept``.
 
     All traits share each pass over the training rows: tasks sum gradients and Hessians where the
-    rows lie, so a trait may have any number of them. Models too wide for a Hessian go to MLlib.
+    rows lie, so a trait may have any number of them. Hessians too large to collect raise ValueError.
     """
     spark = examples.sparkSession
-    training, scalers = examples.where("NOT is_test"), collect_scalers(statistics)
-    wide = [trait for trait, scaler in scalers.items() if len(scaler.divisor) > NEWTON_FEATURES.of(spark)]
-    fitted = _fit_together(training, {trait: scalers[trait] for trait in scalers.keys() - wide}, classifier)
-    fits = [partial(_fit_with_mllib, training, statistics, classifier, trait) for trait in wide]
-    fitted.update(zip(wide, concurrently(spark, *fits)))
+    fitted = _fit_together(examples.where("NOT is_test"), collect_scalers(statistics), classifier)
     records = [
         {"trait": trait, "position": position, "weight": weight, "intercept": weights[-1]}
         for trait, weights in fitted.items()
@@ -122,11 +114,3 @@ def _sum_over_blocks(blocks: DataFrame, descents: dict[str, Descent], scalers: d
 
     entries = blocks.mapInArrow(sum_partition, "trait string, sums array<double>").select("trait", F.posexplode("sums"))
     return entries.groupBy("trait", "pos").agg(F.sum("col").alias("total"))
-
-
-def _fit_with_mllib(training: DataFrame, statistics: DataFrame, classifier: Linear, trait: str) -> np.ndarray:
-    own = statistics.where(F.col("trait") == trait)
-    n_train, feature_count = own.agg(F.max("n_train"), F.count("*")).first()
-    vectors = as_vectors(training.where(F.col("trait") == trait), own, n_train * feature_count)
-    model = classifier.estimator(n_train, feature_count).fit(vectors)
-    return np.append(model.coefficients.toArray(), model.intercept)

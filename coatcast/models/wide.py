@@ -1,12 +1,15 @@
 """Linear models and nets on any number of variants.
 
-Both begin with weighted sums of the features, so over a fixed set of dogs they need only the dogs'
-inner products. Shards of variants are condensed to at most one column per dog and merged a few at a
-time, and neither a row nor a model ever grows with the variants.
+Both begin with weighted sums of the features, and training moves those weights along the training
+dogs' features only. So over a fixed set of dogs they need just the dogs' inner products, and a net
+also the sums that its random first weights give. Both add up over variants. Shards of variants are
+condensed to at most one column per dog and merged a few at a time, and the model fitted on that is
+the one that the variants themselves would give. Neither a row nor a model grows with the variants.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.functions.calls import call_matrix
+from coatcast.functions.distributions import uniform_hash
 from coatcast.models.cases import Case, rows_of_cases
 from coatcast.models.classifiers import Linear, Net
-from coatcast.models.newton import condense, sigmoid
+from coatcast.models.newton import condense, linear_scores, sigmoid
 from coatcast.models.preparation import Scaler
 from coatcast.operators.cohort import Cohort
 from coatcast.operators.frames import schema_of
-from coatcast.operators.partitioning import crowded_groups, own_shard, with_shards
+from coatcast.operators.partitioning import own_shard
 from coatcast.operators.reshape import variants_per_task
+from coatcast.settings import SEED
+
+# Gradient descent for nets: its step, its momentum, and the penalty on half the squared weights.
+_STEP, _MOMENTUM, _PENALTY = 0.1, 0.9, 0.02
+
+# A net has converged when so many passes together lower its penalised loss by less than this.
+_PATIENCE, _TOLERANCE = 10, 1e-3
 
 
 def predict_condensed(
@@ -32,53 +43,102 @@ def predict_condensed(
     classifiers: Mapping[str, Linear | Net],
 ) -> DataFrame:
     """Fit each case on its variants, and give its test dogs' ``label``, ``probability`` and log-odds ``score``."""
-    cases = [case for case in cases if not case.skip_reason]
-    chosen = rows_of_cases(variants.select(*keys, "variant_no", "dosages"), keys, [case.key for case in cases])
+    cases = sorted((case for case in cases if not case.skip_reason), key=lambda case: -case.feature_count)
+    units = max((own.hidden[0] for own in classifiers.values() if isinstance(own, Net)), default=0)
 
-    def fit_and_score(rows: pa.Table) -> pa.Table:
-        dogs, features = _features_of(rows, cohort)
-        test, tables = dogs[dogs.is_test], []
+    def fit_and_score(parts: pa.Table) -> pa.Table:
+        dogs, features, first_sums = _merge(parts, cohort, units)
+        labels, test, tables = dogs.label[~dogs.is_test], dogs[dogs.is_test], []
         for model, classifier in classifiers.items():
-            scores = classifier.scores(features, dogs.label[~dogs.is_test])
-            columns = {name: pa.repeat(rows[name][0], len(test)) for name in keys}
+            if isinstance(classifier, Net):
+                feature_count = cases[parts["case_no"][0].as_py()].feature_count
+                scores = net_scores(classifier, features, first_sums, feature_count, labels)
+            else:
+                scores = linear_scores(classifier.loss, classifier.c, features, labels)
+            columns = {name: pa.repeat(parts[name][0], len(test)) for name in keys}
             columns |= {"model": [model] * len(test), "example_id": test.slot, "label": test.label}
             tables.append(pa.table(columns | {"probability": sigmoid(scores), "score": scores}))
         return pa.concat_tables(tables)
 
     schema = schema_of(variants, keys, "model string, example_id bigint, label int, probability double, score double")
-    parts = _condense_to_task_size(chosen, cohort, keys, cases)
-    return parts.repartition(max(1, 2 * len(cases)), *keys).groupBy(*keys).applyInArrow(fit_and_score, schema)
+    parts = _condensed_parts(variants, cohort, keys, cases if classifiers else [], units)
+    return parts.repartitionById(max(1, len(cases)), "case_no").groupBy("case_no").applyInArrow(fit_and_score, schema)
 
 
-def _condense_to_task_size(variants: DataFrame, cohort: Cohort, keys: Sequence[str], cases: list[Case]) -> DataFrame:
-    """The variants themselves if every case fits a task, else a few ``condensed`` parts per case."""
-    capacity = variants_per_task(variants, cohort)
-    if all(case.feature_count <= capacity for case in cases):
-        return variants
+def net_scores(net: Net, features: np.ndarray, first_sums: np.ndarray, inputs: int, labels: np.ndarray) -> np.ndarray:
+    """Train on the first rows, those that have ``labels``, and give the log-odds of the remaining ones.
+
+    The first layer's weights are a shrinking multiple of the random ones behind ``first_sums``, plus
+    what training adds. Only the latter is stored, in terms of the condensed ``features``.
+    """
+    random, n_train = np.random.default_rng(SEED), len(labels)
+    start = first_sums[:, : net.hidden[0]] * math.sqrt(6 / (inputs + net.hidden[0]))
+    weights = [np.zeros((features.shape[1], net.hidden[0]))]
+    weights += [random.uniform(-1, 1, shape) * math.sqrt(6 / sum(shape)) for shape in pairwise([*net.hidden, 1])]
+    biases, remaining = [np.zeros(layer.shape[1]) for layer in weights], np.ones(1)
+    parameters, losses = [*weights, *biases, remaining], []
+    velocities = [np.zeros_like(parameter) for parameter in parameters]
+
+    def forward(rows: slice) -> tuple[list[np.ndarray], np.ndarray]:
+        layers, sums = [features[rows]], features[rows] @ weights[0] + biases[0] + remaining * start[rows]
+        for weight, bias in zip(weights[1:], biases[1:]):
+            layers.append(np.maximum(sums, 0))
+            sums = layers[-1] @ weight + bias
+        return layers, sums[:, 0]
+
+    while len(losses) < net.passes and (len(losses) <= _PATIENCE or np.ptp(losses[-_PATIENCE - 1 :]) > _TOLERANCE):
+        layers, scores = forward(slice(n_train))
+        squares = sum(np.vdot(layer, layer) for layer in weights)
+        losses.append(np.logaddexp(0, (1 - 2 * labels) * scores).mean() + _PENALTY * squares / 2)
+        errors = [(sigmoid(scores) - labels)[:, None] / n_train]
+        for layer, weight in zip(layers[:0:-1], weights[:0:-1]):
+            errors.insert(0, errors[0] @ weight.T * (layer > 0))
+        gradients = [layer.T @ error + _PENALTY * weight for layer, error, weight in zip(layers, errors, weights)]
+        gradients += [*(error.sum(axis=0) for error in errors), _PENALTY * remaining]
+        for parameter, velocity, gradient in zip(parameters, velocities, gradients):
+            velocity *= _MOMENTUM
+            velocity -= _STEP * gradient
+            parameter += velocity
+    return forward(slice(n_train, None))[1]
+
+
+def _condensed_parts(
+    variants: DataFrame, cohort: Cohort, keys: Sequence[str], cases: list[Case], units: int
+) -> DataFrame:
+    """For each ``case_no``, few enough ``condensed`` parts for one task to merge."""
 
     def condense_shard(rows: pa.Table) -> pa.Table:
-        condensed = condense(_features_of(rows, cohort)[1]).tobytes()
-        named = {name: rows[name][:1] for name in keys}
-        return pa.table(named | {"part_no": rows["shard"][:1], "condensed": [condensed]})
-
-    schema = schema_of(variants, keys, "part_no int, condensed binary")
-    fan_in = max(2, capacity // max(case.row_count for case in cases))
-    shard_count = math.ceil(max(case.feature_count for case in cases) / capacity)
-    sized = with_shards(variants, crowded_groups(variants, keys, capacity), keys)
-    parts = sized.withColumn("shard", own_shard("variant_no"))
-    while shard_count > 1:
-        shards = parts.repartition(shard_count * len(cases), *keys, "shard").groupBy(*keys, "shard")
-        parts = shards.applyInArrow(condense_shard, schema).withColumn("shard", F.expr(f"int(part_no div {fan_in})"))
-        shard_count = math.ceil(shard_count / fan_in)
-    return parts
-
-
-def _features_of(rows: pa.Table, cohort: Cohort) -> tuple[np.recarray, np.ndarray]:
-    """The trait's dogs, training ones first, and their features from variants or from condensed parts."""
+        _, features, first_sums = _merge(rows, cohort, units)
+        named = {name: rows[name][:1] for name in (*keys, "case_no")} | {"part_no": rows["shard"][:1]}
+        return pa.table(named | {"condensed": [features.tobytes()], "first_sums": [first_sums.tobytes()]})
+
+    capacity = variants_per_task(variants, cohort)
+    shards = [math.ceil(case.feature_count / capacity) for case in cases]
+    numbered = [case.key | {"case_no": no, "shards": shards[no]} for no, case in enumerate(cases)]
+    rows = variants.select(*keys, "variant_no", "dosages")
+    parts = rows_of_cases(rows, keys, numbered, case_no=pa.int32(), shards=pa.int32())
+    parts = parts.withColumn("shard", own_shard("variant_no"))
+    schema = schema_of(variants, keys, "case_no int, part_no int, condensed binary, first_sums binary")
+    fan_in = max(2, capacity // max((case.row_count for case in cases), default=1))
+    while True:
+        groups = parts.repartition(max(1, sum(shards)), "case_no", "shard").groupBy("case_no", "shard")
+        parts = groups.applyInArrow(condense_shard, schema).withColumn("shard", F.expr(f"int(part_no div {fan_in})"))
+        if max(shards := [math.ceil(count / fan_in) for count in shards], default=1) == 1:
+            return parts
+
+
+def _merge(rows: pa.Table, cohort: Cohort, units: int) -> tuple[np.recarray, np.ndarray, np.ndarray]:
+    """From variants or from parts: the trait's dogs, training ones first, their condensed features and first sums."""
     dogs = cohort.value[rows["trait"][0].as_py()]
     dogs = dogs[dogs.is_test.argsort(stable=True)]
     if "condensed" in rows.column_names:
-        parts = rows.sort_by("part_no")["condensed"].to_pylist()
-        return dogs, np.hstack([np.frombuffer(part).reshape(len(dogs), -1) for part in parts])
-    calls = call_matrix(rows.sort_by("variant_no")["dosages"], dogs.slot).T
-    return dogs, Scaler.fit(calls[~dogs.is_test]).scale(calls)
+        features, sums = (
+            [np.frombuffer(part).reshape(len(dogs), -1) for part in rows.sort_by("part_no")[name].to_pylist()]
+            for name in ("condensed", "first_sums")
+        )
+        return dogs, condense(np.hstack(features)), sum(sums)
+    rows = rows.sort_by("variant_no")
+    calls = call_matrix(rows["dosages"], dogs.slot).T
+    features = Scaler.fit(calls[~dogs.is_test]).scale(calls)
+    first_weights = 2 * uniform_hash(rows["variant_no"].to_numpy()[:, None], np.arange(units)) - 1
+    return dogs, condense(features), features @ first_weights

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coatcast.functions.calls import pack_dosages
-from coatcast.models.cases import measure_variants
 from coatcast.models.classifiers import COMPARED, SWEPT
 from coatcast.models.preparation import split_dogs
 from coatcast.models.training import predict_dogs
@@ -151,10 +150,8 @@ class _Study:
         """The scores per trait and model."""
 
         def compare(run: Run) -> None:
-            features, members = datasets.read_table("features"), split_dogs(self._labelled)
-            cohort = share_cohort(members, self._colours)
-            cases = measure_variants(features, cohort, ["trait"])
-            write_comparison(run, predict_dogs(features, members, cohort, ["trait"], cases, COMPARED), cases)
+            cohort = share_cohort(split_dogs(self._labelled), self._colours)
+            write_comparison(run, *predict_dogs(datasets.read_table("features"), cohort, COMPARED))
 
         scores = self._stage("models", [datasets.fingerprint, COMPARED], compare).read_table("scores")
         sizes = datasets.read_table("features").groupBy("trait").agg(F.count("*").alias("snp_count"))

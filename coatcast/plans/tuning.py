@@ -15,7 +15,7 @@ from coatcast.models.training import predict_dogs
 from coatcast.models.wide import predict_condensed
 from coatcast.operators.association import dosage_counts, logistic_association
 from coatcast.operators.checkpoints import collect_records, cut
-from coatcast.operators.cohort import Cohort, labelled_dogs, share_cohort
+from coatcast.operators.cohort import Cohort, header_traits, labelled_dogs, share_cohort, sheet_columns
 from coatcast.operators.frames import for_each, union_all
 from coatcast.operators.hits import named_variants
 from coatcast.operators.partitioning import join_side
@@ -23,12 +23,14 @@ from coatcast.operators.quality import common_snps
 from coatcast.operators.reshape import cut_packed
 from coatcast.operators.scores import SCORES, with_consensus, with_scores
 from coatcast.session import concurrently
-from coatcast.settings import COLOURS, P_THRESHOLD, SWEEP_THRESHOLDS, TOP_SHARE
-from coatcast.sources.results import colours_without_results, study_hits
+from coatcast.settings import COLOURS, COMPOSITES, P_THRESHOLD, SWEEP_THRESHOLDS, TOP_SHARE
+from coatcast.sources.results import colours_without_results, judge_result_lines, study_hits
 from coatcast.sources.runs import Run
-from coatcast.sources.snp_lists import listed_variants
+from coatcast.sources.snp_lists import listed_variants, write_snp_lists
 from coatcast.sources.tables import read_table, read_tables
 
+_WINNER_TYPES = {"threshold": "double", "model": "string", "mean_f1": "double"}
+
 
 def threshold_sweep_job(
     spark: SparkSession,
@@ -37,16 +39,18 @@ def threshold_sweep_job(
     *,
     phenotypes: str | None = None,
     results: str | None = None,
-    colours: Sequence[str] = COLOURS,
+    colours: Sequence[str] | None = COLOURS,
     thresholds: Sequence[float] = SWEEP_THRESHOLDS,
 ) -> DataFrame:
     """Find the P threshold and classifier that predict the colours best from existing association results.
 
     Writes and returns all scores, writes the best model per threshold, and reports the winner and
-    the cases that were skipped.
+    the cases that were skipped. With ``colours`` None, the traits are all of the sheet's but the composites.
     """
     variants, dogs = read_tables(spark, source, "variants", "dogs")
-    labelled = labelled_dogs(dogs, read_table(spark, phenotypes or source, "phenotypes"), colours)
+    sheet = read_table(spark, phenotypes or source, "phenotypes")
+    colours = header_traits(sheet) if colours is None else colours
+    labelled = labelled_dogs(dogs, sheet, colours)
     result_rows = read_table(spark, results or source, "assoc_results")
     hits = named_variants(variants, study_hits(result_rows, max(thresholds), colours))
     with Run.start(spark, output) as run:
@@ -55,17 +59,49 @@ def threshold_sweep_job(
     return run.read_table("scores")
 
 
+def result_files_to_lists_job(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    phenotypes: str | None = None,
+    results: str | None = None,
+    exclude: Sequence[str] = COMPOSITES,
+    thresholds: Sequence[float] = SWEEP_THRESHOLDS,
+    list_prefix: str = "",
+) -> DataFrame:
+    """From raw result files, find the best P threshold for a sheet's traits and write their SNP lists at it.
+
+    Writes and reports as :func:`threshold_sweep_job` does, and reports the traits without a usable
+    result file, whose lists stay empty. Returns the ids below the loosest threshold with the winner
+    and whether they are ``listed``; none if nothing can be trained.
+    """
+    variants, dogs = read_tables(spark, source, "variants", "dogs")
+    sheet = read_table(spark, phenotypes or source, "phenotypes")
+    traits = header_traits(sheet, exclude)
+    judged = judge_result_lines(read_table(spark, results or source, "result_lines"))
+    result_rows = cut(judged.where("reason IS NULL").select("file_path", "snp_id", "p_text"), columnar=True)
+    hits = cut(study_hits(result_rows, max(thresholds), traits))
+    with Run.start(spark, output) as run:
+        run.report("traits_without_results", colours_without_results(result_rows, traits))
+        write_sweep(run, named_variants(variants, hits), labelled_dogs(dogs, sheet, traits), traits, thresholds)
+        winner = run.reports["winner"]
+        best = [F.lit(winner.get(name)).cast(kind).alias(name) for name, kind in _WINNER_TYPES.items()]
+        rows = hits.where(F.lit(bool(winner))).select("*", (F.col("p") < best[0]).alias("listed"), *best)
+        run.report("listed_snps", write_snp_lists(run, rows.where("listed"), traits, sheet_columns(sheet), list_prefix))
+    return rows
+
+
 def write_sweep(
     run: Run, hits: DataFrame, labelled: DataFrame, colours: Sequence[str], thresholds: Sequence[float]
 ) -> None:
     """The work of :func:`threshold_sweep_job`, given each ``trait``'s variants with their ``p``."""
     keys = ["threshold", "trait"]
     candidates, members = concurrently(run.spark, partial(cut_packed, hits), partial(split_dogs, labelled))
-    features = for_each(candidates, threshold=thresholds).where("p < threshold")
-    cohort = share_cohort(members, colours)
-    cases = measure_variants(features, cohort, keys)
+    predictions, cases = predict_dogs(candidates, share_cohort(members, colours), SWEPT, thresholds)
 
-    scores = score_predictions(predict_dogs(features, members, cohort, keys, cases, SWEPT), [*keys, "model"])
+    scores = score_predictions(predictions, [*keys, "model"])
+    features = for_each(candidates, threshold=thresholds).where("p < threshold")
     sizes = features.groupBy(*keys).agg(F.count("*").alias("snp_count"))
     first_model = F.rank().over(Window.partitionBy("threshold").orderBy(F.desc("mean_f1"), "model")) == 1
     scores = cut(

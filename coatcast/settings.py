@@ -29,3 +29,6 @@ TOP_COUNT = 15
 # The percentage of examples held out for testing, and the seed of every random choice.
 TEST_PERCENT = 20
 SEED = 42
+
+# About the most labelled rows of a trait's dataset files that a classifier is fitted on.
+MAX_FIT_ROWS = 50_000

@@ -1,29 +1,24 @@
 """Held-out accuracy of the classifiers, and the jobs that compare them."""
 
 from collections import defaultdict
-from dataclasses import replace
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from coatcast import limits
-from coatcast.models.cases import measure_examples, measure_variants
+from coatcast.models.cases import measure_examples
 from coatcast.models.classifiers import CLASSIFIERS, COMPARED
 from coatcast.models.evaluation import score_predictions
-from coatcast.models.preparation import split_dogs
-from coatcast.models.training import predict_dogs, predict_examples
-from coatcast.operators.cohort import labelled_dogs, share_cohort
+from coatcast.models.training import predict_examples
 from coatcast.plans import training, tuning
 from coatcast.plans.datasets_sql import EXPORTED_DATASETS, HOLDOUT_SPLIT
 from coatcast.plans.results_sql import HIT_COUNTS_BY_THRESHOLD
 from coatcast.plans.study import genotypes_to_models_job, lists_to_models_job
 from coatcast.sources.runs import finished_runs, latest_run
-from coatcast.sources.snp_lists import listed_variants
-from coatcast.sources.tables import read_tables
 from tests import brute_force
 from tests.awkward import numbered_lines
-from tests.support import assert_same_rows, records, run_sql, write_table
+from tests.conftest import TIGHT_LIMITS
+from tests.support import assert_same_rows, records, run_sql, text_rows, write_table
 
 
 def grouped(rows: list[dict], *keys: str) -> dict:
@@ -74,40 +69,21 @@ def examples(spark):
     )
 
 
-def assert_about_as_good(on_cluster: list[dict], in_tasks: list[dict]) -> None:
-    large, small = grouped(on_cluster, "model"), grouped(in_tasks, "model")
-    assert_same_rows(large["logistic"], small["logistic"], 1e-5)
-    for name in small:
-        accuracies = [mean((r["probability"] > 0.5) == r["label"] for r in own[name]) for own in (large, small)]
-        assert len(large[name]) == len(small[name]) and accuracies[0] > accuracies[1] - 0.1
-
-
-def test_predictions_ignore_test_labels_and_row_order_and_find_an_interaction(examples):
+def test_predictions_ignore_test_labels_row_order_and_limits_and_find_an_interaction(examples, set_limits):
+    first = predict_examples(examples, measure_examples(examples), CLASSIFIERS)
+    set_limits(TIGHT_LIMITS)
     flipped = examples.withColumn("label", F.expr("if(is_test, 1 - label, label)")).repartition(3)
-    first, second = (predict_examples(rows, measure_examples(rows), CLASSIFIERS) for rows in (examples, flipped))
+    second = predict_examples(flipped, measure_examples(flipped), CLASSIFIERS)
     assert_same_rows(first.drop("label"), records(second.drop("label")), 0)
     scores = {row["model"]: row["accuracy"] for row in records(score_predictions(first, ["model"]))}
     assert min(scores[name] for name in scores.keys() - {"svm", "logistic"}) > 0.95
 
 
-def test_cases_with_too_many_rows_for_a_task_are_trained_about_as_well(examples, set_limits):
-    cases, classifiers = measure_examples(examples), {name: CLASSIFIERS[name] for name in ("svm", "logistic", "net1")}
-    in_tasks = records(predict_examples(examples, cases, classifiers))
-    set_limits({limits.GROUP_ROWS: 500})
-    assert_about_as_good(records(predict_examples(examples, cases, classifiers)), in_tasks)
-
-
-def test_cases_with_too_many_variants_for_a_task_are_trained_about_as_well(spark, data_folder, set_limits):
-    tables = "variants", "dogs", "phenotypes", "snp_list_lines"
-    variants, dogs, phenotypes, lines = read_tables(spark, str(data_folder / "sf0.001"), *tables)
-    features, members = listed_variants(variants, lines, ["black"]), split_dogs(labelled_dogs(dogs, phenotypes))
-    cohort = share_cohort(members)
-    cases = measure_variants(features, cohort, ["trait"])
-    classifiers = {name: CLASSIFIERS[name] for name in ("svm", "logistic", "net1")}
-    classifiers |= {name: replace(CLASSIFIERS[name], trees=15) for name in ("forest", "boosting")}
-    in_tasks = records(predict_dogs(features, members, cohort, ["trait"], cases, classifiers))
-    set_limits({limits.TASK_CELLS: 5000})
-    assert_about_as_good(records(predict_dogs(features, members, cohort, ["trait"], cases, classifiers)), in_tasks)
+def test_a_bound_on_the_fitted_rows_leaves_out_no_test_row(examples):
+    cases, logistic = measure_examples(examples), {"logistic": CLASSIFIERS["logistic"]}
+    whole, sampled = (records(predict_examples(examples, cases, logistic, n).sort("example_id")) for n in (720, 99))
+    assert [row["example_id"] for row in sampled] == list(range(0, 900, 5))
+    assert 0 < mean(abs(a["probability"] - b["probability"]) for a, b in zip(whole, sampled)) < 0.1
 
 
 def test_comparison_scores_are_consistent_and_ranked(spark, data_folder, tmp_path):
@@ -152,6 +128,9 @@ def test_sweep_covers_every_case_with_features_and_marks_the_best(spark, data_fo
         assert row["best_for_threshold"] == ((row["threshold"], row["model"]) in grouped(best, "threshold", "model"))
         assert row["best_overall"] == (row["best_for_threshold"] and row["threshold"] == winner["threshold"])
     assert latest_run(spark, str(tmp_path)).reports["winner"].items() <= winner.items()
+    best = [{name: row[name] for name in ("threshold", "model", "mean_f1")} for row in best]
+    written = text_rows(latest_run(spark, str(tmp_path)) / "best_per_threshold.tsv", threshold=float, mean_f1=float)
+    assert written == sorted(best, key=lambda row: -row["threshold"])
 
 
 def test_sweep_reports_why_cases_are_skipped(spark, awkward, tmp_path):

@@ -9,11 +9,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from coatcast.functions.calls import call_matrix, calls_and_lengths, dosage_array, fill_with_mode, packed_array
-from coatcast.functions.distributions import equilibrium_p, student_tails
-from coatcast.functions.pgen_records import decode_record, encode_record
+from coatcast.functions.distributions import equilibrium_p, normal_tails, student_tails
+from coatcast.functions.pgen_records import decode_records, encode_records
 from coatcast.functions.regression import linear_tests, logistic_tests
-from coatcast.models.classifiers import CLASSIFIERS
-from coatcast.models.newton import condense
+from coatcast.models.classifiers import CLASSIFIERS, Net
+from coatcast.models.newton import condense, linear_scores
+from coatcast.models.wide import net_scores
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -72,6 +73,21 @@ def test_student_tails_match_the_integrated_density(t, freedom):
     assert math.isclose(found, brute_force.student_p(t, freedom), rel_tol=1e-8)
 
 
+def test_normal_tails_match_the_error_function_down_to_the_smallest_p():
+    z = np.append(np.linspace(-40, 40, 8001), np.inf)
+    expected = [max(math.erfc(abs(value) / math.sqrt(2)), 1e-300) for value in z]
+    assert np.allclose(normal_tails(z), expected, rtol=1e-12, atol=0)
+
+
+def test_reaching_an_iteration_cap_is_an_error(monkeypatch):
+    monkeypatch.setattr("coatcast.functions.regression._MAX_ITERATIONS", 2)
+    monkeypatch.setattr("coatcast.functions.distributions._FRACTION_TERMS", 3)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit((30, 20, 5), (5, 20, 30))
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        student_tails(np.array([2.0]), np.array([50.0]))
+
+
 @pytest.mark.parametrize("name", ["logistic", "svm", "net1", "net2"])
 def test_more_features_than_dogs_are_condensed_without_losing_the_signal(name):
     random = np.random.default_rng(0)
@@ -79,7 +95,11 @@ def test_more_features_than_dogs_are_condensed_without_losing_the_signal(name):
     features = random.standard_normal((150, 2000)) + 0.3 * (labels[:, None] - 0.5)
     condensed = condense(features)
     assert condensed.shape == (150, 150) and np.allclose(condensed @ condensed.T, features @ features.T)
-    assert np.mean((CLASSIFIERS[name].scores(features, labels[:100]) > 0) == labels[100:]) > 0.9
+    if isinstance(model := CLASSIFIERS[name], Net):
+        scores = net_scores(model, condensed, features @ random.uniform(-1, 1, (2000, 100)), 2000, labels[:100])
+    else:
+        scores = linear_scores(model.loss, model.c, condensed, labels[:100])
+    assert np.mean((scores > 0) == labels[100:]) > 0.9
 
 
 def test_a_perfect_line_has_no_test():
@@ -92,6 +112,7 @@ def test_a_perfect_line_has_no_test():
 @given(st.sampled_from([0, 1, 7, 255, 256, 1250, 70_000]), st.tuples(*[st.sampled_from([1e-4, 0.02, 1])] * 4))
 def test_compressed_records_read_back(dog_count, weights):
     calls = np.random.default_rng(0).choice(4, dog_count, p=np.array(weights) / sum(weights)).astype(np.uint8)
-    kind, record = encode_record(calls)
+    (kind,), (record,) = (column.tolist() for column in encode_records(calls[None]))
     assert kind != 5 and len(record) <= dog_count // 4 + 3
-    assert decode_record(kind, np.frombuffer(record, np.uint8), dog_count, None).tolist() == calls.tolist()
+    stored = pa.array([{"kind": kind, "record": record, "base_kind": kind, "base": b""}])
+    assert [column.tolist() for column in decode_records(stored, dog_count)] == [[calls.tolist()], [True]]

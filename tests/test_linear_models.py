@@ -8,13 +8,13 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from coatcast import limits
 from coatcast.plans import selection_sql, training, tuning
 from coatcast.plans.datasets_sql import FILLED_CELLS
 from coatcast.plans.terms_sql import CURRENT_CALLS
 from coatcast.streaming.lab import stream_colour_predictions
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, records, run_sql, snp_id
+from tests.awkward import numbered_lines
+from tests.support import assert_same_rows, read_rows, records, run_sql, snp_id, write_table
 
 
 @cache
@@ -94,10 +94,13 @@ def test_support_vector_costs_are_true_and_near_the_lowest(spark, study):
     assert_near_lowest_cost(records(training.linear_svm_weights(spark, study)), study)
 
 
-def test_models_too_wide_for_a_hessian_come_out_the_same(spark, awkward, set_limits):
-    set_limits({limits.NEWTON_FEATURES: 3})
-    assert_same_rows(training.logistic_coefficients(spark, awkward), expected_odds_ratios(awkward), 1e-5)
-    assert_near_lowest_cost(records(training.linear_svm_weights(spark, awkward)), awkward)
+def test_models_with_hundreds_of_features_are_just_as_exact(spark, tmp_path):
+    rows = np.random.default_rng(5).integers(3, size=(60, 300))
+    lines = [",".join([f"d{no}", str(no % 2), *map(str, row)]) for no, row in enumerate(rows)]
+    header = ",".join(["dog_id", "wide", *(f"snp{no}" for no in range(300))])
+    write_table(tmp_path, "dataset_lines", numbered_lines({"Dataset_wide.csv": [header, *lines]}))
+    assert_same_rows(training.logistic_coefficients(spark, str(tmp_path)), expected_odds_ratios(str(tmp_path)), 1e-8)
+    assert_near_lowest_cost(records(training.linear_svm_weights(spark, str(tmp_path))), str(tmp_path))
 
 
 def test_lab_dogs_are_scored_from_their_current_calls(spark, study):
