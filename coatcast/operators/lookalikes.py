@@ -2,7 +2,7 @@
 
 The signs of random projections of two centred dosage vectors agree the more often the higher
 their correlation is (Charikar, 2002). Variants that agree, or disagree, in all the signs of some
-band meet in a bucket. A short sketch weeds out chance meetings, and the rest is checked exactly.
+band meet in a bucket. The sketch of all signs weeds out chance meetings, and the rest is checked exactly.
 """
 
 import math
@@ -16,14 +16,14 @@ from coatcast.functions.calls import MISSING, call_matrix
 from coatcast.functions.columns import floor_div
 from coatcast.limits import TILE_VARIANTS
 from coatcast.operators.checkpoints import cut, cut_and_sum
+from coatcast.operators.frames import compute_once
 from coatcast.operators.linkage import SITE_COLUMNS, squared_correlation
 from coatcast.operators.partitioning import crowded_groups, every_shard, join_side, lookup_join, own_shard, with_shards
 from coatcast.settings import SEED
 
-_BAND_SIGNS = 896
-_SKETCH_SIGNS = 128
+_SIGNS = 512
 _SLOTS_AT_ONCE = 4096
-_VARIANTS_PER_BUCKET = 8
+_VARIANTS_PER_BUCKET = 256
 _MISS_RATE = 0.02
 
 
@@ -36,7 +36,8 @@ def distant_lookalikes(variants: DataFrame, min_r2: float, window: int, min_call
     variants, count = cut_and_sum(variants.select(*SITE_COLUMNS))
     # Missing calls count as the mean, which weakens the correlation that the signs can see.
     agreement = 1 - math.acos(math.sqrt(min_r2 * min_call_rate)) / math.pi
-    candidates = cut(_candidates(_bucket_entries(variants, count, agreement), agreement, window))
+    bands = _choose_bands(count, agreement)
+    candidates = cut(_candidates(_bucket_entries(variants, bands), bands, agreement, window))
 
     involved = candidates.selectExpr("explode(array(variant_a, variant_b)) AS variant_no").distinct()
     calls = variants.join(join_side(involved), "variant_no", "left_semi")
@@ -49,32 +50,33 @@ def distant_lookalikes(variants: DataFrame, min_r2: float, window: int, min_call
     return pairs.select("variant_a", "variant_b", r2.alias("r2")).where(F.col("r2") >= min_r2)
 
 
-def _bucket_entries(variants: DataFrame, count: int, agreement: float) -> DataFrame:
-    """One row per variant and band. Bands lengthen with ``count`` so that buckets stay small."""
+def _choose_bands(count: int, agreement: float) -> np.ndarray:
+    """The signs of each band. Bands lengthen with ``count`` so that buckets keep their size."""
     band_length = 1 + math.ceil(math.log2(max(2, count / _VARIANTS_PER_BUCKET)))
     band_count = math.ceil(-math.log(_MISS_RATE) / agreement**band_length)
     random = np.random.default_rng(SEED)
-    bands = np.array([random.choice(_BAND_SIGNS, band_length, replace=False) for _ in range(band_count)])
+    return np.array([random.choice(_SIGNS, band_length, replace=False) for _ in range(band_count)])
 
-    @F.arrow_udf("buckets array<bigint>, sketch_0 bigint, sketch_1 bigint")
+
+def _bucket_entries(variants: DataFrame, bands: np.ndarray) -> DataFrame:
+    """One row per variant and ``band``, with all its signs as its ``sketch``."""
+
+    @F.arrow_udf("buckets array<bigint>, sketch array<bigint>")
     def signature(dosages: pa.Array) -> pa.Array:
         signs = _projection_signs(call_matrix(dosages))
-        buckets = np.tile(np.arange(band_count), (len(signs), 1))
+        buckets = np.tile(np.arange(len(bands)), (len(signs), 1))
         for column in bands.T[1:]:
             buckets = buckets << 1 | (signs[:, column] != signs[:, bands[:, 0]])
-        offsets = np.arange(len(signs) + 1, dtype=np.int32) * band_count
-        sketch = np.packbits(signs[:, _BAND_SIGNS:], axis=1).view(np.int64)
-        fields = [pa.ListArray.from_arrays(offsets, buckets.ravel()), *sketch.T]
-        return pa.StructArray.from_arrays(fields, ["buckets", "sketch_0", "sketch_1"])
+        rows = np.arange(len(signs) + 1, dtype=np.int32)
+        fields = [pa.ListArray.from_arrays(rows * own.shape[1], own.ravel()) for own in (buckets, _as_words(signs))]
+        return pa.StructArray.from_arrays(fields, ["buckets", "sketch"])
 
     signed = cut(variants.select("variant_no", "chrom", "pos", signature("dosages").alias("signs")))
-    return signed.selectExpr(
-        "variant_no", "chrom", "pos", "signs.sketch_0", "signs.sketch_1", "explode(signs.buckets) AS bucket"
-    )
+    return signed.selectExpr("variant_no", "chrom", "pos", "signs.sketch", "posexplode(signs.buckets) (band, bucket)")
 
 
-def _candidates(entries: DataFrame, agreement: float, window: int) -> DataFrame:
-    """The distant pairs that share a bucket and have nearly equal or nearly opposite sketches."""
+def _candidates(entries: DataFrame, bands: np.ndarray, agreement: float, window: int) -> DataFrame:
+    """The distant pairs with nearly equal or nearly opposite sketches, each from the first bucket that it shares."""
     left = right = entries
     crowded = crowded_groups(entries, ["bucket"], TILE_VARIANTS.of(entries.sparkSession))
     if crowded is not None:
@@ -83,14 +85,20 @@ def _candidates(entries: DataFrame, agreement: float, window: int) -> DataFrame:
         right = _outside_main_locus(sharded, window).withColumn("shard", every_shard())
         left, right = (side.withColumn("bucket", F.xxhash64("bucket", "shard")) for side in (left, right))
 
-    differing = "bit_count(a.sketch_0 ^ b.sketch_0) + bit_count(a.sketch_1 ^ b.sketch_1)"
-    expected = _SKETCH_SIGNS * (1 - agreement)
+    differences = [f"(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_SIGNS // 64)]
+    differing = " + ".join(f"bit_count{word}" for word in differences)
+    in_band = " + ".join(f"bit_count({word} & mask[{no}])" for no, word in enumerate(differences))
+    masks = _as_words((bands[..., None] == np.arange(_SIGNS)).any(axis=1)).tolist()
+    earlier = f"slice(from_json('{masks}', 'array<array<bigint>>'), 1, a.band)"
+    expected = _SIGNS * (1 - agreement)
     tolerated = math.ceil(expected + 3.5 * math.sqrt(expected * agreement))
     return (
         left.alias("a")
-        .join(right.hint("merge").alias("b"), "bucket")
-        .where(f"abs({differing} - {_SKETCH_SIGNS // 2}) >= {_SKETCH_SIGNS // 2 - tolerated}")
+        .join(right.hint("merge").alias("b"), ["bucket", "band"])
+        .where(f"abs({differing} - {_SIGNS // 2}) >= {_SIGNS // 2 - tolerated}")
         .where(f"a.chrom != b.chrom OR abs(a.pos - b.pos) > {window}L")
+        .transform(compute_once, met=F.expr(f"exists({earlier}, mask -> {in_band} IN (0, {bands.shape[1]}))"))
+        .where("NOT met")
         .selectExpr(
             "least(a.variant_no, b.variant_no) AS variant_a",
             "greatest(a.variant_no, b.variant_no) AS variant_b",
@@ -121,7 +129,7 @@ def _projection_signs(calls: np.ndarray) -> np.ndarray:
     called = calls != MISSING
     mean = ((calls * called).sum(axis=1) / np.maximum(called.sum(axis=1), 1)).astype(np.float32)
     random = np.random.default_rng(SEED)
-    projections = np.zeros((len(calls), _BAND_SIGNS + _SKETCH_SIGNS), np.float32)
+    projections = np.zeros((len(calls), _SIGNS), np.float32)
     for start in range(0, calls.shape[1], _SLOTS_AT_ONCE):
         slots = slice(start, start + _SLOTS_AT_ONCE)
         centred = (calls[:, slots] - mean[:, None]) * called[:, slots]
@@ -129,6 +137,10 @@ def _projection_signs(calls: np.ndarray) -> np.ndarray:
     return projections > 0
 
 
+def _as_words(signs: np.ndarray) -> np.ndarray:
+    return np.packbits(signs, axis=1).view(np.int64)
+
+
 def _exact_r2(first: pa.Array, second: pa.Array) -> pa.Array:
     left, right = call_matrix(first), call_matrix(second)
     shared = min(left.shape[1], right.shape[1])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coatcast.functions.calls import unpack_dosages
@@ -47,19 +47,20 @@ def hard_filter_job(
 
 
 def write_hard_filtered(run: Run, variants: DataFrame, dogs: DataFrame, min_maf: float) -> None:
-    """The work of :func:`hard_filter_job`. The raw calls are read once."""
-    summarised = summarise_calls(biallelic_snps(variants), keep_calls=True)
-    snps = cut(summarised.select(*_SITE, *FREQUENCY_COLUMNS, "dosages"), columnar=True)
-    common = snps.where(F.col("maf") >= min_maf)
-    n_raw, n_snp, n_maf, *_ = concurrently(
+    """The work of :func:`hard_filter_job`. The raw calls are read once, and those that stay are written once."""
+    raw = Observation()
+    summarised = summarise_calls(biallelic_snps(variants.observe(raw, F.count("*").alias("n"))), keep_calls=True)
+    frequent = F.col("maf") >= min_maf
+    snps = summarised.select(*_SITE, *FREQUENCY_COLUMNS, F.when(frequent, F.col("dosages")).alias("dosages"))
+    run.write_tables(["variants", "rare"], snps, F.when(frequent, "variants").otherwise("rare"))
+    common, rare = (run.read_table(name).drop("dosages") for name in ("variants", "rare"))
+    n_snp, n_maf, _ = concurrently(
         run.spark,
-        variants.count,
-        partial(run.write_text_table, "frequencies_before.tsv", snps.drop("dosages")),
-        partial(run.write_text_table, "frequencies_after.tsv", common.drop("dosages")),
-        partial(run.write_table, "variants", common),
+        partial(run.write_text_table, "frequencies_before.tsv", common.union(rare)),
+        partial(run.write_text_table, "frequencies_after.tsv", common),
         partial(run.write_table, "dogs", dogs),
     )
-    run.report("variant_counts", {"raw": n_raw, "biallelic_snp": n_snp, "frequent": n_maf})
+    run.report("variant_counts", {"raw": raw.get["n"], "biallelic_snp": n_snp, "frequent": n_maf})
 
 
 def situational_filter_job(
