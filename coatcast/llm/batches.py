@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # Bytes of text that array code sees at once. A longer text makes a batch of its own, and is never cut.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 # What a row costs beside its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
@@ -23,12 +23,23 @@ def text_function(
 
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in bounded_slices(byte_lengths(texts) + ROW_BYTES, batch_bytes):
+            for part in text_batches(byte_lengths(texts), batch_bytes):
                 yield compute(texts[part])
 
     return F.arrow_udf(in_batches, returns)
 
 
+def text_batches(sizes: np.ndarray, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
+    """Bounded slices of rows with so many bytes. What one batch has freed is given back before the next.
+
+    Workers outlive their tasks, and would otherwise keep their highest use of memory through later stages.
+    """
+    for part in bounded_slices(sizes + ROW_BYTES, batch_bytes):
+        yield part
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def per_worker[Data, Built](spark: SparkSession, data: Data, build: Callable[[Data], Built]) -> Callable[[], Built]:
     """Broadcast plain ``data`` of fixed size; the function returned builds on it once in each Python worker."""
     shared = spark.sparkContext.broadcast({"data": data})

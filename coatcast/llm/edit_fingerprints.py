@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from coatcast.llm.batches import (
     ROW_BYTES,
     as_lists,
-    bounded_slices,
     byte_lengths,
     code_points,
     cut_bytes,
     owners,
     per_worker,
+    text_batches,
     text_function,
 )
 from coatcast.llm.components import connected_components
@@ -31,7 +31,7 @@ from coatcast.llm.screening import maybe_among
 from coatcast.operators.checkpoints import cut
 from coatcast.operators.partitioning import lookup_join
 
-# A batch costs as many rounds as its longest text has characters, so these are larger than usual.
+# The more texts walk together, the less each step costs, so batches are larger than usual.
 _BATCH_BYTES = 16 << 20
 
 # Characters are counted in so many classes to rule out pairs without their texts.
@@ -86,7 +86,7 @@ def compare_texts(
     def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in (batch.flatten() for batch in batches):
             sizes = (byte_lengths(texts) + 4 * ROW_BYTES).reshape(-1, width).sum(axis=1)
-            for part in bounded_slices(sizes, _BATCH_BYTES):
+            for part in text_batches(sizes, _BATCH_BYTES):
                 yield compare_rows(texts[width * part.start : width * part.stop])
 
     compared = F.arrow_udf(compare, "array<struct<fingerprint: binary, likeness: double, edits: int>>")

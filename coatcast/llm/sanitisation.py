@@ -24,16 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from coatcast.llm.batches import (
-    BATCH_BYTES,
-    ROW_BYTES,
-    as_lists,
-    bounded_slices,
-    byte_lengths,
-    owners,
-    split_words,
-    text_function,
-)
+from coatcast.llm.batches import as_lists, byte_lengths, owners, split_words, text_batches, text_function
 from coatcast.llm.documents import WORD, attach, row_key, whole_text
 from coatcast.llm.personal_data import Span, find_entities
 from coatcast.llm.screening import maybe_among
@@ -83,7 +74,7 @@ def sanitise(
 
     def hide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch, terms in batches:
-            for part in bounded_slices(byte_lengths(batch) + ROW_BYTES, BATCH_BYTES):
+            for part in text_batches(byte_lengths(batch)):
                 yield _hide(batch[part], terms[part])
 
     # A document's list is no longer than its own text.

@@ -28,8 +28,8 @@ from coatcast.llm.piece_lattice import Lattice
 from coatcast.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel, parse_model
 from coatcast.llm.tokenizing import WordMemo, read_vocabulary_file
 
-# Bytes of text in one batch, bytes of words in one suffix array, and ids that are decoded together.
-_BATCH_BYTES, _INDEXED_BYTES, _DECODED_IDS = 4 << 20, 1 << 18, 1 << 17
+# Bytes of words and ids that a worker remembers, bytes of words in one suffix array, and ids decoded together.
+_MEMO_BYTES, _INDEXED_BYTES, _DECODED_IDS = 24 << 20, 1 << 18, 1 << 17
 
 # What the unknown piece decodes to.
 _UNKNOWN_TEXT = " ⁇ "
@@ -52,7 +52,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
     name = unused_name()
-    encode = text_function(encode_and_check, "struct<ids: array<int>, round_trip: boolean>", _BATCH_BYTES)
+    encode = text_function(encode_and_check, "struct<ids: array<int>, round_trip: boolean>")
     ids, round_trip = F.col(name)["ids"], F.col(name)["round_trip"]
     added = {"ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}
     return docs.withColumn(name, encode(whole_text())).withColumns(added).drop(name)
@@ -80,7 +80,7 @@ class PieceEncoder:
         self._normalise = SentencePieceProcessor(model_proto=content).normalize
         self._unknown, self._byte_ids = model.ids_of_kind(UNKNOWN)[0], model.ids_of_kind(BYTE)
         self._has_words = not any(SPACE in piece.lstrip(SPACE) for piece in model.pieces)
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_words, _MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalised = pa.array([self._normalise(text) for text in texts.to_pylist()], pa.large_string())

@@ -13,15 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coatcast.llm.batches import (
-    BATCH_BYTES,
-    ROW_BYTES,
-    bounded_slices,
-    byte_lengths,
-    cut_bytes,
-    list_lengths,
-    offsets_from,
-)
+from coatcast.llm.batches import byte_lengths, cut_bytes, list_lengths, offsets_from, text_batches
 from coatcast.llm.documents import whole_text
 from coatcast.llm.ordering import IdRanges, sums_before
 from coatcast.llm.tokenizing import shared_encoder
@@ -36,6 +28,9 @@ from coatcast.sources.runs import Run, latest_run
 # Bytes of text that one task encodes, and the ids after which it starts its next file.
 SHARD_BYTES, FILE_TOKENS = 256 << 20, 1 << 22
 
+# Every batch is held against all remembered words, so batches are larger than usual.
+_BATCH_BYTES = 8 << 20
+
 # Positions are matched with their files in stretches of this length.
 _STRETCH = 1 << 20
 
@@ -61,7 +56,7 @@ def write_token_store(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         for batch in batches:
-            for part in bounded_slices(byte_lengths(batch["text"]) + ROW_BYTES, BATCH_BYTES):
+            for part in text_batches(byte_lengths(batch["text"]), _BATCH_BYTES):
                 ids = encode(batch["text"][part])
                 lengths = list_lengths(ids)
                 yield batch["doc_id"][part], lengths + 1, np.insert(ids.flatten().to_numpy(), lengths.cumsum(), end_id)
