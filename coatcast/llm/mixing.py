@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coatcast.llm.documents import WORD, attach, row_key, whole_text
+from coatcast.llm.documents import WORD, row_key, whole_text
 from coatcast.llm.ordering import sums_before
 from coatcast.operators.checkpoints import cut, cut_and_sum
 from coatcast.operators.partitioning import lookup_join
@@ -47,10 +47,9 @@ def plan_mix(
     smaller id, so reruns agree. Repeated rows each count, and are drawn together. Other columns are
     ignored, and an empty table gives no rows.
     """
-    drawn = _draw(docs, weights, budget_share, max_epochs, quality, size, seed)
-    return drawn.withColumn("repeat", F.expr("explode(sequence(1, repeats))")).selectExpr(
-        "key.doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
-    )
+    queued = _queue(docs, weights, budget_share, max_epochs, _draw(quality, seed), size)
+    rows = queued.selectExpr("*", "int(epochs + int(in_rest)) AS copies", "explode(sequence(1, repeats))")
+    return rows.selectExpr("key.doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
 def mix_sources(
@@ -62,10 +61,17 @@ def mix_sources(
     size: Column | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """The mix itself: each row of ``docs``, unchanged, as many times as :func:`plan_mix` takes it."""
-    drawn = _draw(docs, weights, budget_share, max_epochs, quality, size, seed)
-    rows, plan = attach(docs, drawn.where("copies > 0").select("key", "copies"), row_key("source"), "inner")
-    return rows.withColumn(plan, F.explode(F.sequence(F.lit(1), F.col(plan)["copies"]))).drop(plan)
+    """The mix itself: each row of ``docs``, unchanged, as many times as :func:`plan_mix` takes it.
+
+    A row draws its key again and compares it with the last one that its source takes, so no text is shuffled.
+    """
+    draw = _draw(quality, seed)
+    queued = _queue(docs, weights, budget_share, max_epochs, draw, size)
+    limits = queued.groupBy("origin", "epochs").agg(F.expr("max(if(in_rest, struct(draw, key), NULL)) AS last_taken"))
+    turn = F.struct(draw.alias("draw"), row_key("source").alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), _origin(), turn.alias("turn"))
+    copies = F.expr("explode(array_repeat(0, int(epochs + if(turn <= last_taken, 1, 0))))")
+    return lookup_join(rows, limits, ["origin"], spread_by="turn").select("row", copies).select("row.*")
 
 
 def source_targets(sizes: DataFrame, weights: Weights, budget_share: float, max_epochs: float) -> DataFrame:
@@ -96,33 +102,30 @@ def _with_weights(sizes: DataFrame, weights: Weights) -> DataFrame:
     return placed.withColumn("weight", F.get(F.lit(values), (F.col("place") % len(values)).cast("int"))).drop("place")
 
 
-def _draw(
-    docs: DataFrame,
-    weights: Weights,
-    budget_share: float,
-    max_epochs: float,
-    quality: Column | None,
-    size: Column | None,
-    seed: int,
+def _origin() -> Column:
+    """The source wrapped in a struct, in which null finds its match in a join."""
+    return F.struct("source").alias("origin")
+
+
+def _draw(quality: Column | None, seed: int) -> Column:
+    """A row's exponential key over its quality weight."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_key("source")), 11) + 1) / float(1 << 53)
+    weight = F.greatest(symbol_penalty() if quality is None else quality, F.lit(0.0))
+    return F.coalesce(F.try_divide(-F.log(uniform), weight), F.lit(float("inf")))
+
+
+def _queue(
+    docs: DataFrame, weights: Weights, budget_share: float, max_epochs: float, draw: Column, size: Column | None
 ) -> DataFrame:
-    """One row per ``key``, with the ``copies`` that the mix takes of each of its ``repeats``."""
-    size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size
-    quality = symbol_penalty() if quality is None else quality
-    measured = docs.select(row_key("source").alias("key"), size.cast("long").alias("size"), quality.alias("quality"))
-    units = measured.groupBy("key").agg(
-        F.expr("ifnull(max(size), 0) AS size"), F.max("quality").alias("quality"), F.count("*").alias("repeats")
+    """Rows with their number of ``repeats``, their source's complete ``epochs``, and whether they are ``in_rest``."""
+    size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else F.coalesce(size, F.lit(0))
+    units = docs.groupBy(row_key("source").alias("key"), draw.alias("draw")).agg(
+        F.max(size.cast("long")).alias("size"), F.count("*").alias("repeats")
     )
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) + 1) / float(1 << 53)
-    draw = F.when(F.col("quality") > 0, -F.log(uniform) / F.col("quality")).otherwise(float("inf"))
-    units = cut(units.select("key", "key.source", "size", "repeats", draw.alias("draw")), columnar=True)
-
-    words = F.col("size") * F.col("repeats")
+    units, words = cut(units.select("*", "key.source"), columnar=True), F.col("size") * F.col("repeats")
     sizes = units.groupBy("source").agg(F.sum(words).alias("source_size"))
-    targets = source_targets(sizes, weights, budget_share, max_epochs)
-    # Wrapped in a struct, the null source finds its row in a join.
-    origin = F.struct("source").alias("origin")
-    queued = sums_before(units, ["source"], ["draw", "key"], before=words).select("*", origin)
-    planned = lookup_join(queued, targets.select(origin, "source_size", "target"), ["origin"], spread_by="key")
+    targets = source_targets(sizes, weights, budget_share, max_epochs).select(_origin(), "source_size", "target")
+    queued = sums_before(units, ["source"], ["draw", "key"], before=words).select("*", _origin())
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     in_rest = F.col("before") + words / 2 < F.col("target") - epochs * F.col("source_size")
-    return planned.withColumn("copies", (epochs + in_rest.cast("int")).cast("int"))
+    return lookup_join(queued, targets, ["origin"], spread_by="key").withColumns({"epochs": epochs, "in_rest": in_rest})
