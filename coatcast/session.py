@@ -1,5 +1,6 @@
 """Spark session settings, and the shared folder for checkpoints and unnamed outputs."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -28,12 +29,17 @@ _START_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP every Python task waits some 40 ms for acknowledgements, which dominates jobs of many short passes.
+# Working folders on clusters can be too long for a socket's path, so this is no default there.
+_LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 _CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session that suits the library. Without ``master``, spark-submit chooses it."""
-    builder = SparkSession.builder.appName("coatcast").config(map=_START_DEFAULTS | (settings or {}))
+    defaults = _START_DEFAULTS | (_LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("coatcast").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
