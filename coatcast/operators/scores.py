@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coatcast.functions.distributions import uniform_hash
 from coatcast.operators.association import CELL_COLUMNS, LABEL_NAMES
-from coatcast.operators.ranking import with_place
+from coatcast.operators.ranking import with_place, with_top
 from coatcast.settings import SEED
 
 _POINTS_AT_ONCE = 1 << 17
@@ -91,9 +91,9 @@ def top_count(share: Column) -> Column:
     return F.greatest(F.floor(F.col("group_size") * share.cast("decimal(12, 10)")).cast("long"), F.lit(1))
 
 
-def with_score_places(scored: DataFrame, names: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def with_score_places(scored: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per trait and variant, the named scores, the ``<name>_place`` of each, and the ``group_size``."""
-    keys = ["trait", "variant_no", *carry]
+    keys = ["trait", "variant_no"]
     placed = with_place(scored.unpivot(keys, list(names), "name", "score"), ["trait", "name"], best_first("score"))
     columns = [
         F.expr(f"max(if(name = '{name}', {value}, NULL)) AS {alias}")
@@ -110,8 +110,11 @@ def votes(names: Sequence[str], picked: Column) -> Column:
 
 def with_consensus(scored: DataFrame, names: Sequence[str], share: float) -> DataFrame:
     """Per trait and variant, its id, the named scores, and whether all of them pick it: ``is_consensus``."""
-    unanimous = votes(names, top_count(F.lit(share))) == len(names)
-    return with_score_places(scored, names, carry=["snp_id"]).withColumn("is_consensus", unanimous)
+    keys = ["trait", "variant_no", "snp_id"]
+    by_score = scored.unpivot(keys, list(names), "name", "score")
+    picked = with_top(by_score, ["trait", "name"], best_first("score"), top_count(F.lit(share)))
+    columns = [F.expr(f"max(if(name = '{name}', score, NULL)) AS {name}") for name in names]
+    return picked.groupBy(*keys).agg(*columns, F.bool_and("in_top").alias("is_consensus"))
 
 
 def with_neighbour_information(counts: DataFrame, neighbours: int) -> DataFrame:

@@ -73,14 +73,12 @@ def fileset_variants(checked: DataFrame) -> DataFrame:
 
     Records are spread over all tasks while they are still packed, so a huge fileset holds up none.
     """
-    # One pass cuts up the bed file; taking a substring per line would copy the whole file each time.
-    digits = f"hex(substring(bed, {len(MAGIC) + 1}))"
-    split = f"regexp_extract_all({digits}, format_string('.{{%d}}', 2 * ((n_dogs + 3) div 4)), 0)"
+    split = F.arrow_udf(_split_records, "array<binary>")("bed", "n_variants").alias("record")
     records = (
         checked.where("status = 'ok' AND n_variants > 0")
-        .selectExpr("fileset_id", "n_dogs", "bim_lines AS line", f"{split} AS digits")
-        .selectExpr("fileset_id", "n_dogs", "posexplode(arrays_zip(line, digits)) AS (index, variant)")
-        .selectExpr("fileset_id", "n_dogs", "index", "variant.line", "unhex(ifnull(variant.digits, '')) AS record")
+        .select("fileset_id", "n_dogs", F.col("bim_lines").alias("line"), split)
+        .selectExpr("fileset_id", "n_dogs", "posexplode(arrays_zip(line, record)) AS (index, variant)")
+        .select("fileset_id", "n_dogs", "index", "variant.*")
     )
     return _with_fields(spread(records, "fileset_id", "index"), _BIM_FIELDS).select(
         "fileset_id",
@@ -210,6 +208,14 @@ def _read_records(spark: SparkSession, path: str, names: Sequence[str], pattern:
     return _with_fields(placed, names).select("file_path", "line_id", "place", "group_size", *names)
 
 
+def _split_records(files: pa.Array, variant_counts: pa.Array) -> pa.Array:
+    """Each bed file as the list of its records. A substring per record would copy the whole file each time."""
+    counts = variant_counts.to_pylist()
+    contents = (np.frombuffer(file.as_buffer(), np.uint8)[len(MAGIC) :] for file in files)
+    records = [binary_array(content.reshape(count, -1)) for content, count in zip(contents, counts)]
+    return pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), pa.concat_arrays(records))
+
+
 def _decode_records(records: pa.Array, dog_counts: pa.Array) -> pa.Array:
     def decode(own: pa.Array, dog_count: int) -> pa.Array:
         return dosage_array(_DOSAGE_OF_CODE.take(unpack_pairs(byte_matrix(own, 0))[:, :dog_count]))

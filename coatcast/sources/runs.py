@@ -9,6 +9,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import count
 from urllib.parse import unquote
 
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from coatcast.session import output_folder
+from coatcast.operators.checkpoints import collect_records
+from coatcast.session import concurrently, output_folder
 from coatcast.sources.files import Files
 
 log = logging.getLogger("coatcast")
@@ -118,16 +120,19 @@ class Run:
     ) -> dict[str, int]:
         """In one job, write each trait's rows as ``<folder>/<its name>``, and return their numbers.
 
-        A trait without rows gets the header alone.
+        A trait without rows gets the header alone. A second job counts ``rows``, so they should be cheap to read.
         """
-        counts = [F.count_if(F.col("trait") == trait).alias(f"n_{no}") for no, trait in enumerate(names)]
-        observed, observation = _counted(rows, F.count("*").alias("rows"), *counts)
-        header = separator.join(name for name in rows.columns if name != "trait")
-        self.split_by_trait(
-            folder, observed, names, lambda writer, path: writer.csv(path, sep=separator, **TEXT_OPTIONS)
+
+        def save(writer: DataFrameWriter, path: str) -> None:
+            writer.csv(path, sep=separator, **TEXT_OPTIONS)
+
+        _, sizes = concurrently(
+            self.spark,
+            partial(self.split_by_trait, folder, rows, names, save),
+            partial(collect_records, rows.groupBy("trait").count(), "traits"),
         )
-        found = observation.get
-        totals = {trait: found[f"n_{no}"] for no, trait in enumerate(names)}
+        header = separator.join(name for name in rows.columns if name != "trait")
+        totals = dict.fromkeys(names, 0) | {size["trait"]: size["count"] for size in sizes}
         for trait, total in totals.items():
             if not total:
                 self._files.write_text(self / f"{folder}/{names[trait]}/part-00000.csv", header + "\n")
