@@ -164,8 +164,8 @@ def _best_splits(shards: RDD, levels: dict[int, Level]) -> dict[int, Splits]:
             best = merge(best, {no: tuple(_propose(level, calls, first)) for no, level in using.items()})
         yield best
 
-    rounds = max(1, math.ceil(math.log(shards.getNumPartitions(), 32)))
-    found = shards.mapPartitions(propose).treeReduce(merge, rounds)
+    tiers = max(1, math.ceil(math.log(shards.getNumPartitions(), 32)))
+    found = shards.mapPartitions(propose).treeReduce(merge, tiers)
     shared.destroy()
     return {no: Splits(*splits) for no, splits in found.items()}
 

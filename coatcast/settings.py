@@ -31,4 +31,4 @@ TEST_PERCENT = 20
 SEED = 42
 
 # About the most labelled rows of a trait's dataset files that a classifier is fitted on.
-MAX_FIT_ROWS = 50_000
+MAX_FIT_ROWS = 20_000
