@@ -11,7 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from coatcast.llm.batches import ROW_BYTES, bounded_slices, byte_lengths, per_worker, regroup, split_words
+from coatcast.llm.batches import (
+    ROW_BYTES,
+    as_lists,
+    bounded_slices,
+    byte_lengths,
+    offsets_from,
+    per_worker,
+    regroup,
+    split_words,
+)
 
 ID_LISTS = pa.list_(pa.int32())
 
@@ -40,7 +49,7 @@ def load_encoder(definition: bytes) -> Encoder:
     tokenizer.no_padding()
     if not splits_at_spaces(tokenizer):
         return partial(_encode_each, tokenizer)
-    memo = WordMemo(partial(_encode_each, tokenizer))
+    memo = WordMemo(partial(_encode_words, tokenizer))
     return lambda texts: memo.encode(*split_words(texts))
 
 
@@ -82,6 +91,16 @@ class WordMemo:
         return regroup(ids.take(places).take(coded.indices), offsets)
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """A call costs more than a word does. So words are encoded in lines, and told apart by the tokens' offsets."""
+    ids, counts, lengths = [], [], pc.utf8_length(words).to_numpy() + 1
+    for part in bounded_slices(lengths + ROW_BYTES, _CALL_BYTES):
+        line = tokenizer.encode(" ".join(words[part].to_pylist()), add_special_tokens=False)
+        ids += line.ids
+        counts.append(np.diff(np.searchsorted([start for start, _ in line.offsets], offsets_from(lengths[part]))))
+    return as_lists(offsets_from(np.concatenate(counts)), np.array(ids, np.int32))
+
+
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     parts = []
     for part in bounded_slices(byte_lengths(texts) + ROW_BYTES, _CALL_BYTES):

@@ -2,6 +2,7 @@
 
 import io
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -35,6 +36,12 @@ def test_ids_are_those_of_the_tokenizer(file):
         assert encode(pa.array(batch)).to_pylist() == library_ids(batch, file)
 
 
+def test_words_stay_apart_where_normalising_changes_their_length():
+    chance, characters = random.Random(0), "aeEİ.1'  \n\xa0\u2000\u0301\u0323\u0344\u0958\u1100\u1161\u11a8\u212b"
+    texts = ["".join(chance.choices(characters, k=40)) for _ in range(300)]
+    assert load_encoder(read_vocabulary_file(TOKENIZER_FILE))(pa.array(texts)).to_pylist() == library_ids(texts)
+
+
 def test_a_full_memo_still_encodes_new_words():
     memo = WordMemo(lambda words: pa.array([list(word.encode()) for word in words.to_pylist()], ID_LISTS), 3000)
     for text in (prose(seed, 60) for seed in range(8)):
