@@ -29,9 +29,12 @@ _START_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Over TCP every Python task waits some 40 ms for acknowledgements, which dominates jobs of many short passes.
-# Working folders on clusters can be too long for a socket's path, so this is no default there.
-_LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+# On one machine, jobs of many short passes are dominated by what each pass costs to start. Over TCP a Python
+# task waits some 40 ms for acknowledgements, and every stage allocates a whole broadcast block.
+_LOCAL_DEFAULTS = {
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+    "spark.broadcast.blockSize": "128k",
+}
 
 _CONCURRENT_JOBS = 8
 
