@@ -10,6 +10,7 @@ walk, and two walks take it at the same step whenever both are long enough to ha
 """
 
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,9 @@ _JUMPS = 96
 # Characters whose steps are added up at once.
 _SUMMED_AT_ONCE = 1 << 20
 
+# For so few texts, a step on arrays costs more than walking each of them alone.
+_FEW_TEXTS = 6
+
 
 class Embedding(NamedTuple):
     """Fingerprints have a byte for each of ``samples`` from each of the ``walks``, in bands of ``band_samples``."""
@@ -76,12 +80,12 @@ class Walker:
         return samples.reshape(len(texts), -1)
 
     def _walk(self, keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How many steps each walk stays on each character. All texts advance together, the longest last."""
+        """How many steps each walk stays on each character. Texts advance together until few are left."""
         lengths = np.diff(offsets)
         order = np.argsort(-lengths)
         positions, cursors = offsets[order], np.repeat(self._origins, len(order), axis=1)
         stays, done = np.empty((len(self._origins), len(keys)), np.uint8), 0
-        for active, length in zip(range(len(order), 0, -1), lengths[order[::-1]].tolist()):
+        for active, length in zip(range(len(order), _FEW_TEXTS, -1), lengths[order[::-1]].tolist()):
             positions, cursors = positions[:active], cursors[:, :active]
             for _ in range(done, length):
                 stay = self._stays.take((cursors + keys.take(positions)) & _TAPE - 1)
@@ -89,6 +93,12 @@ class Walker:
                 cursors += stay
                 positions += 1
             done = length
+
+        tape, last = memoryview(self._stays), _TAPE - 1
+        for start, stop, own_cursors in zip(positions, offsets[order[:_FEW_TEXTS] + 1], cursors.T.tolist()):
+            for walk, cursor in enumerate(own_cursors):
+                reached = accumulate(keys[start:stop].data, lambda at, key: at + tape[at + key & last], initial=cursor)
+                stays[walk, start:stop] = np.diff(np.fromiter(reached, np.int64))
         return stays
 
 

@@ -47,7 +47,7 @@ def stepwise_fingerprint(text: str) -> bytes:
 
 
 def test_fingerprints_sample_the_walks_of_single_steps():
-    texts = ["a", "😀\0é", prose(1, 300), prose(2, 40), "a" * 500]
+    texts = ["a", "😀\0é", "a" * 500, *(prose(no, 15 * no) for no in range(1, 20))]
     assert list(map(bytes, WALKER.fingerprints(pa.array(texts)))) == list(map(stepwise_fingerprint, texts))
 
 
