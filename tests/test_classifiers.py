@@ -4,6 +4,7 @@ from collections import defaultdict
 from statistics import mean
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from coatcast.models.cases import measure_examples
@@ -79,11 +80,14 @@ def test_predictions_ignore_test_labels_row_order_and_limits_and_find_an_interac
     assert min(scores[name] for name in scores.keys() - {"svm", "logistic"}) > 0.95
 
 
-def test_a_bound_on_the_fitted_rows_leaves_out_no_test_row(examples):
-    cases, logistic = measure_examples(examples), {"logistic": CLASSIFIERS["logistic"]}
-    whole, sampled = (records(predict_examples(examples, cases, logistic, n).sort("example_id")) for n in (720, 99))
-    assert [row["example_id"] for row in sampled] == list(range(0, 900, 5))
-    assert 0 < mean(abs(a["probability"] - b["probability"]) for a, b in zip(whole, sampled)) < 0.1
+def test_a_bound_on_the_fitted_rows_leaves_out_no_test_row(examples, monkeypatch):
+    sizes, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: sizes.append(rows.count()) or fit(self, rows))
+    for bound in (720, 200):
+        predicted = predict_examples(examples, measure_examples(examples), {"logistic": CLASSIFIERS["logistic"]}, bound)
+        assert sorted(row["example_id"] for row in records(predicted)) == list(range(0, 900, 5))
+    # Three standard deviations of a sample of that share of the 720 training rows.
+    assert sizes == [720, pytest.approx(200, abs=36)]
 
 
 def test_comparison_scores_are_consistent_and_ranked(spark, data_folder, tmp_path):
