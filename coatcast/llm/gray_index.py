@@ -30,8 +30,11 @@ from coatcast.operators.ranking import with_place
 
 TILE_SIZE, FAN_OUT = 2048, 64
 
-# Pairs of nodes that a task expands at once, and the most blocks that a table puts first.
-_FRONTIER, _MOST_SHARED_BLOCKS = 1 << 14, 3
+# Pairs of nodes that a task expands at once, and the members per side whose links it merges into one forest.
+_FRONTIER, _MERGED_MEMBERS = 1 << 14, 1 << 20
+
+# The most blocks that a table puts first.
+_MOST_SHARED_BLOCKS = 3
 
 _TILE_SCHEMA = "table_no int, first_rank bigint, always bigint, ever bigint, members array<bigint>"
 
@@ -48,8 +51,8 @@ def spanning_links(
 ) -> DataFrame:
     """Links (``a``, ``b``) that connect whatever chains of at most ``max_bits`` differences connect.
 
-    ``fingerprints`` holds ``count`` distinct values of ``fingerprint``. A pair of tiles gives a
-    spanning forest rather than all its close pairs, so it has fewer links than members.
+    ``fingerprints`` holds ``count`` distinct values of ``fingerprint``. Pairs of tiles give a
+    spanning forest rather than all their close pairs, so they have fewer links than members.
     """
     tables = choose_tables(max_bits, count / tile_size)
     tiles, tile_count = cut_and_sum(_tiles(fingerprints, tables, tile_size), columnar=True)
@@ -59,11 +62,14 @@ def spanning_links(
         pairs = pairs.join(members.hint("merge"), ["table_no", side])
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for table_no, left, right in zip(batch["table_no"].to_pylist(), batch["members_a"], batch["members_b"]):
-                shared_bits = tables[table_no].shared_bits
-                forest = tile_forest(left.values.to_numpy(), right.values.to_numpy(), shared_bits, max_bits)
-                yield pa.record_batch(list(forest), ["a", "b"])
+        step = max(1, _MERGED_MEMBERS // tile_size)
+        for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+            forests = [
+                tile_forest(left.values.to_numpy(), right.values.to_numpy(), tables[table_no].shared_bits, max_bits)
+                for table_no, left, right in zip(rows["table_no"].to_pylist(), rows["members_a"], rows["members_b"])
+            ]
+            members, places = np.unique(np.hstack(forests), return_inverse=True)
+            yield pa.record_batch(list(_stars(members, _merge_labels(np.arange(len(members)), *places))), ["a", "b"])
 
     return pairs.mapInArrow(link_tiles, "a bigint, b bigint")
 
@@ -84,8 +90,8 @@ def choose_tables(max_bits: int, tiles: float) -> list[Table]:
     return tables
 
 
-def tile_forest(left: np.ndarray, right: np.ndarray, shared_bits: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each fingerprint of two tiles that is linked to a smaller one, and the smallest that it reaches there."""
+def tile_forest(left: np.ndarray, right: np.ndarray, shared_bits: int, max_bits: int) -> np.ndarray:
+    """Two rows: the fingerprints of two tiles that are linked to a smaller one, and the smallest that each reaches."""
     same, depth = np.array_equal(left, right), (max(len(left), len(right)) - 1).bit_length()
     left, right = (np.pad(side, (0, (1 << depth) - len(side)), "edge") for side in (left, right))
     members, places = np.unique(np.stack([left, right]), return_inverse=True)
@@ -104,8 +110,12 @@ def tile_forest(left: np.ndarray, right: np.ndarray, shared_bits: int, max_bits:
             continue
         a, b = (2 * a[:, None] + [0, 0, 1, 1]).ravel(), (2 * b[:, None] + [0, 1, 0, 1]).ravel()
         pending += [(level + 1, a[at : at + _FRONTIER], b[at : at + _FRONTIER]) for at in range(0, len(a), _FRONTIER)]
+    return _stars(members, labels)
+
+
+def _stars(members: np.ndarray, labels: np.ndarray) -> np.ndarray:
     linked = np.flatnonzero(labels != np.arange(len(members)))
-    return members[linked], members[labels[linked]]
+    return members[np.stack([linked, labels[linked]])]
 
 
 def _levels(leaves: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
