@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from coatcast.llm.batches import (
 )
 from coatcast.llm.components import connected_components
 from coatcast.llm.documents import whole_text
-from coatcast.llm.edit_walks import Embedding, Walker, edit_distance_within
+from coatcast.llm.edit_walks import Embedding, Walker, edit_distances
 from coatcast.llm.screening import maybe_among
 from coatcast.operators.checkpoints import cut
 from coatcast.operators.partitioning import lookup_join
@@ -34,8 +35,9 @@ from coatcast.operators.partitioning import lookup_join
 # The more texts walk together, the less each step costs, so batches are larger than usual.
 _BATCH_BYTES = 16 << 20
 
-# Characters are counted in so many classes to rule out pairs without their texts.
-_CHARACTER_CLASSES = 32
+# An edit removes and adds at most this many runs of this many characters, so it flips at most twice as many
+# of their parities. Those are kept in so many 64-bit words, and rule out most pairs without their texts.
+_GRAM, _PARITY_WORDS, _SCATTER = 4, 32, np.uint32(0x85EBCA6B)
 
 
 class Tolerance(NamedTuple):
@@ -44,10 +46,10 @@ class Tolerance(NamedTuple):
     max_edits: int = 64
     max_share: float = 0.03
 
-    def distance(self, a: str, b: str) -> int | None:
-        """The edit distance of near copies, and None for other texts."""
-        limit = min(self.max_edits, int(self.max_share * max(len(a), len(b))))
-        return 0 if a == b else edit_distance_within(a, b, limit)
+    def distances(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        """The edit distance of each pair of near copies, and -1 for other pairs."""
+        longer = pc.max_element_wise(pc.utf8_length(left), pc.utf8_length(right)).to_numpy()
+        return edit_distances(left, right, np.minimum(self.max_edits, (self.max_share * longer).astype(int)))
 
 
 def edit_fingerprints(docs: DataFrame, embedding: Embedding = Embedding()) -> DataFrame:
@@ -74,12 +76,13 @@ def compare_texts(
     def compare_rows(texts: pa.Array) -> pa.Array:
         coded = texts.dictionary_encode()
         samples = walker().fingerprints(coded.dictionary)[coded.indices.to_numpy()]
-        equal = samples == np.repeat(samples[::width], width, axis=0)
+        firsts, edits = np.arange(len(texts)) // width * width, np.full(len(texts), -1, np.int32)
+        equal, same_text = samples == samples[firsts], coded.indices.to_numpy() == coded.indices.to_numpy()[firsts]
         share_band = equal.reshape(len(texts), -1, embedding.band_samples).all(axis=2).any(axis=1)
-        edits = [None if at % width else 0 for at in range(len(texts))]
-        for at in np.flatnonzero(share_band & (np.arange(len(texts)) % width > 0)).tolist():
-            edits[at] = tolerance.distance(texts[at - at % width].as_py(), texts[at].as_py())
-        fields = [_as_binary(samples), equal.mean(axis=1), pa.array(edits, pa.int32())]
+        candidates = np.flatnonzero(share_band & ~same_text)
+        edits[same_text] = 0
+        edits[candidates] = tolerance.distances(texts.take(firsts[candidates]), texts.take(candidates))
+        fields = [_as_binary(samples), equal.mean(axis=1), pa.array(edits, mask=edits < 0)]
         entries = pa.StructArray.from_arrays(fields, ["fingerprint", "likeness", "edits"])
         return as_lists(np.arange(0, len(texts) + 1, width), entries)
 
@@ -102,7 +105,7 @@ def edit_classes(docs: DataFrame, embedding: Embedding = Embedding(), tolerance:
     A null id names a class only if that has no other; further odd rows are as in :func:`edit_fingerprints`.
     """
     texts = docs.select("doc_id", F.unhex(F.sha2(whole_text(), 256)).alias("node"), whole_text().alias("text"))
-    counted = texts.withColumn("counts", text_function(_character_counts, "array<bigint>")("text"))
+    counted = texts.withColumn("parities", text_function(_gram_parities, "array<bigint>")("text"))
     sketches = cut(edit_fingerprints(counted, embedding).withColumn("text", F.length("text")), columnar=True)
     distinct = sketches.dropDuplicates(["node"]).withColumnRenamed("text", "length")
     members = cut(distinct.select("node", F.explode(_bands(embedding)).alias("band")), columnar=True)
@@ -112,9 +115,9 @@ def edit_classes(docs: DataFrame, embedding: Embedding = Embedding(), tolerance:
 
     first_pairs = members.where("node != leader").selectExpr("node AS a", "leader AS b")
     roots = connected_components(_verified(first_pairs, contents, tolerance))
-    described = members.join(distinct.select("node", "length", "counts"), "node")
-    placed = cut(_with_root(_with_root(described, roots, "node", "root"), roots, "leader", "leader_root"), True)
-    second_pairs = _unsettled_pairs(placed, tolerance)
+    described = members.join(distinct.select("node", "length", "parities"), "node")
+    placed = _with_root(_with_root(described, roots, "node", "root"), roots, "leader", "leader_root")
+    second_pairs = _unsettled_pairs(cut(placed, columnar=True), tolerance)
     roots = connected_components(_verified(second_pairs, contents, tolerance).union(roots))
 
     rooted = cut(_with_root(sketches.select("doc_id", "node"), roots, "node", "root"), columnar=True)
@@ -129,14 +132,14 @@ def _bands(embedding: Embedding) -> Column:
 
 
 def _unsettled_pairs(members: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Pairs of a bucket from different classes, unless their lengths or character counts are too far apart."""
+    """Pairs of a bucket from different classes, unless their lengths or parities prove too many edits."""
     sides = [members.select("band", F.struct("*").alias(side)) for side in "ab"]
     strays = sides[1].where("b.root != b.leader_root")
     limit = f"least({tolerance.max_edits}, {tolerance.max_share}D * greatest(a.length, b.length))"
-    miscount = "aggregate(zip_with(a.counts, b.counts, (x, y) -> abs(x - y)), 0L, (total, gap) -> total + gap)"
+    flipped = " + ".join(f"bit_count(a.parities[{word}] ^ b.parities[{word}])" for word in range(_PARITY_WORDS))
     pairs = lookup_join(sides[0], strays, ["band"], spread_by="a.node").where(
-        "a.root != b.root AND (a.root = a.leader_root OR a.node < b.node) "
-        f"AND abs(a.length - b.length) <= {limit} AND {miscount} <= 2 * {limit}"
+        f"abs(a.length - b.length) <= {limit} AND a.root != b.root AND (a.root = a.leader_root OR a.node < b.node) "
+        f"AND {flipped} <= {2 * _GRAM} * {limit}"
     )
     return pairs.selectExpr("a.node AS a", "b.node AS b")
 
@@ -148,8 +151,9 @@ def _verified(pairs: DataFrame, contents: DataFrame, tolerance: Tolerance) -> Da
 
     def keep_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distances = map(tolerance.distance, batch["text_a"].to_pylist(), batch["text_b"].to_pylist())
-            yield batch.select(["a", "b"]).filter(pa.array(distances, pa.int32()).is_valid())
+            for part in text_batches(byte_lengths(batch["text_a"]) + byte_lengths(batch["text_b"])):
+                near = tolerance.distances(batch["text_a"][part], batch["text_b"][part]) >= 0
+                yield batch[part].select(["a", "b"]).filter(near)
 
     return pairs.mapInArrow(keep_near, "a binary, b binary")
 
@@ -159,11 +163,17 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataF
     return rooted.withColumn(name, F.coalesce(name, node))
 
 
-def _character_counts(texts: pa.Array) -> pa.Array:
+def _gram_parities(texts: pa.Array) -> pa.Array:
+    """For each text a bit per bucket, set if an odd number of its runs of a few characters hash to that."""
     points, offsets = code_points(texts)
-    cells = owners(offsets) * _CHARACTER_CLASSES + points % _CHARACTER_CLASSES
-    counts = np.bincount(cells, minlength=len(texts) * _CHARACTER_CLASSES)
-    return as_lists(_CHARACTER_CLASSES * np.arange(len(offsets)), counts)
+    owner, grams = owners(offsets), np.zeros(len(points), np.uint32)
+    for back in range(_GRAM):
+        grams = (grams ^ np.roll(points, back) * (np.arange(len(points)) - back >= offsets[owner])) * _SCATTER
+    bits = 64 * _PARITY_WORDS
+    cells, counts = np.unique(owner * bits + (grams.astype(np.int64) * bits >> 32), return_counts=True)
+    odd = np.zeros(len(texts) * bits, bool)
+    odd[cells] = counts % 2
+    return as_lists(_PARITY_WORDS * np.arange(len(offsets)), np.packbits(odd).view(np.int64))
 
 
 def _shared_walker(spark: SparkSession, embedding: Embedding) -> Callable[[], Walker]:

@@ -9,7 +9,6 @@ samples from each of several walks. A sample is taken at a step that is uniform
 walk, and two walks take it at the same step whenever both are long enough to have that step.
 """
 
-from collections import Counter
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -28,8 +27,8 @@ _SCATTER_32, _SCATTER_64 = np.uint32(0x9E3779B1), np.uint64(0x9E3779B97F4A7C15)
 # How often a sample can move on to a later step as walks get longer; enough for any text that Spark can hold.
 _JUMPS = 96
 
-# Characters whose steps are added up at once.
-_SUMMED_AT_ONCE = 1 << 20
+# Characters whose steps are added up, or that are compared, at once.
+_CHARACTERS_AT_ONCE = 1 << 20
 
 # For so few texts, a step on arrays costs more than walking each of them alone.
 _FEW_TEXTS = 6
@@ -67,7 +66,7 @@ class Walker:
         points, offsets = code_points(texts)
         stays = self._walk(points := points * _SCATTER_32, offsets)
         samples = np.zeros((len(texts), *self._candidates.shape[:2]), np.uint8)
-        for part in bounded_slices(np.diff(offsets) + _JUMPS, _SUMMED_AT_ONCE):
+        for part in bounded_slices(np.diff(offsets) + _JUMPS, _CHARACTERS_AT_ONCE):
             first, last = offsets[part.start], offsets[part.stop]
             filled = part.start + np.flatnonzero(np.diff(offsets[part.start : part.stop + 1]))
             for walk, candidates in enumerate(self._candidates):
@@ -102,27 +101,38 @@ class Walker:
         return stays
 
 
-def edit_distance_within(a: str, b: str, limit: int) -> int | None:
-    """The Levenshtein distance if it is at most ``limit``, in time that is linear but for the limit's square."""
-    counts_a, counts_b = Counter(a), Counter(b)
-    if max((counts_a - counts_b).total(), (counts_b - counts_a).total()) > limit:
-        return None
-    # For each diagonal, how much of ``a`` can be aligned with so many edits.
-    reach = {0: _slide(a, b, 0, 0)}
-    for edits in range(limit + 1):
-        if reach.get(len(b) - len(a)) == len(a):
-            return edits
-        before, reach = reach, {}
-        for shift in range(max(-edits - 1, -len(a)), min(edits + 1, len(b)) + 1):
-            furthest = max(before.get(shift, -2) + 1, before.get(shift + 1, -2) + 1, before.get(shift - 1, -2))
-            reach[shift] = _slide(a, b, min(furthest, len(a), len(b) - shift), shift)
-    return None
-
-
-def _slide(a: str, b: str, at: int, shift: int) -> int:
-    """The first position from ``at`` where ``a`` differs from ``b`` shifted, or where one of them ends."""
-    stride, end = 1, min(len(a), len(b) - shift)
-    while stride:
-        same = at + stride <= end and a[at : at + stride] == b[at + shift : at + shift + stride]
-        at, stride = (at + stride, 2 * stride) if same else (at, stride // 2)
-    return at
+def edit_distances(left: pa.Array, right: pa.Array, limits: np.ndarray) -> np.ndarray:
+    """The Levenshtein distance of each pair of texts, or -1 where it exceeds the pair's limit.
+
+    For each diagonal, ``reach`` is how much of the left text can be aligned with so many edits. That
+    takes time linear in the texts but for the square of the limit (Ukkonen, 1985).
+    """
+    (a, a_offsets), (b, b_offsets) = code_points(left), code_points(right)
+    a_sizes, b_sizes = np.diff(a_offsets), np.diff(b_offsets)
+    distances, pairs = np.full(len(left), -1), np.flatnonzero(np.abs(a_sizes - b_sizes) <= limits)
+    reach, edits = np.zeros((len(pairs), 1), np.int64), 0
+    while len(pairs):
+        shifts, a_size, b_size = np.arange(-edits, edits + 1), a_sizes[pairs, None], b_sizes[pairs, None]
+        exists, ends = (-a_size <= shifts) & (shifts <= b_size), np.minimum(a_size, b_size - shifts)
+        reach = np.minimum(reach, ends)
+        in_a, in_b = a_offsets[pairs, None] + reach, b_offsets[pairs, None] + reach + shifts
+        reach += _common_runs(a, b, in_a.ravel(), in_b.ravel(), (exists * (ends - reach)).ravel()).reshape(reach.shape)
+        aligned = ((reach == a_size) & (shifts == b_size - a_size)).any(axis=1)
+        distances[pairs[aligned]], going = edits, ~aligned & (edits < limits[pairs])
+        wider = np.pad(np.where(exists, reach, -2)[going], [(0, 0), (2, 2)], constant_values=-2)
+        reach = np.maximum(np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1, wider[:, :-2])
+        pairs, edits = pairs[going], edits + 1
+    return distances
+
+
+def _common_runs(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """For how many symbols, at most ``room``, the two agree from each pair of positions."""
+    runs, going, width = np.zeros_like(room), np.flatnonzero(room), 1
+    while len(going):
+        ahead = runs[going, None] + np.arange(width)
+        same = a.take(in_a[going, None] + ahead, mode="clip") == b.take(in_b[going, None] + ahead, mode="clip")
+        steps = np.pad(same & (ahead < room[going, None]), [(0, 0), (0, 1)]).argmin(axis=1)
+        runs[going] += steps
+        going = going[steps == width]
+        width = min(4 * width, 1 + _CHARACTERS_AT_ONCE // (1 + len(going)))
+    return runs

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from coatcast.llm import edit_walks
 from coatcast.llm.edit_fingerprints import Tolerance, compare_texts, edit_classes, edit_fingerprints
-from coatcast.llm.edit_walks import Embedding, Walker, edit_distance_within
+from coatcast.llm.edit_walks import Embedding, Walker, edit_distances
 from tests.llm.corpora import by_id, frame, odd_documents, ordered, prose, tuples
 
 WALKER = Walker(Embedding())
@@ -52,10 +52,11 @@ def test_fingerprints_sample_the_walks_of_single_steps():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 15))
-def test_verification_gives_the_exact_distance_up_to_its_limit(a, b, limit):
-    distance = levenshtein(a, b)
-    assert edit_distance_within(a, b, limit) == (distance if distance <= limit else None)
+@given(st.lists(st.tuples(*[st.text("abé", max_size=14)] * 2, st.integers(0, 15)), min_size=1, max_size=5))
+def test_verification_gives_the_exact_distance_up_to_its_limit(pairs):
+    left, right, limits = zip(*pairs)
+    expected = [distance if (distance := levenshtein(a, b)) <= limit else -1 for a, b, limit in pairs]
+    assert edit_distances(pa.array(left), pa.array(right), np.array(limits)).tolist() == expected
 
 
 def test_odd_rows_get_the_fingerprint_of_their_text_alone(docs, no_docs):
@@ -82,10 +83,10 @@ def test_classes_lose_no_verified_link_between_texts_that_share_a_band(spark, ei
     for seed in range(40):
         drifting.append(with_typos(random.Random(seed).choice(drifting), 2 + seed % 3, seed))
     rows = sorted([*odd_documents(), *((1000 + no, text) for no, text in enumerate(drifting))], key=by_id)
-    texts = [row[1] or "" for row in rows]
-    bands, labels = WALKER.fingerprints(pa.array(texts)).view(np.uint64), list(range(len(rows)))
+    texts = pa.array([row[1] or "" for row in rows])
+    bands, labels = WALKER.fingerprints(texts).view(np.uint64), list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
-        if (bands[a] == bands[b]).any() and tolerance.distance(texts[a], texts[b]) is not None:
+        if (bands[a] == bands[b]).any() and tolerance.distances(texts.take([a]), texts.take([b])) >= 0:
             low, high = sorted((labels[a], labels[b]))
             labels = [low if label == high else label for label in labels]
     expected = ordered((row[0], rows[label][0]) for row, label in zip(rows, labels))
