@@ -59,7 +59,7 @@ def test_a_study_reuses_only_finished_stages_of_the_same_inputs(spark, awkward,
     def stage_runs() -> list[int]:
         return [run_count(spark, output / stage) for stage in ("hard_filter", "analysis_ready", "association")]
 
-    with stopped_after(Run, "write_table", 2, "variants"):
+    with stopped_after(Run, "write_table", 1, "variants"):
         genotypes_to_hits_job(spark, str(source), str(output))
     assert stage_runs() == [1, 0, 0]
     resumed = records(genotypes_to_hits_job(spark, str(source), str(output)))
