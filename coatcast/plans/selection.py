@@ -61,7 +61,7 @@ def consensus_selection_job(
 
     Writes a CSV file of those SNPs per colour, highest chi-square first, and reports the counts and
     the skipped colours. Returns all listed variants with their scores. ``snp_lists`` may be the path
-    of a single list of any name, which then serves the named ``colours``.
+    of a single list of any name, which serves all ``colours`` unless it is named after one of them.
     """
     listed, cohort = _listed_with_cohort(spark, source, colours, phenotypes, snp_lists, list_prefix)
     with Run.start(spark, output) as run:

@@ -22,20 +22,19 @@ def list_trait() -> Column:
 def read_lists(spark: SparkSession, source: str, prefix: str = "", colours: Sequence[str] = ()) -> DataFrame:
     """The lines of a source's lists. With a ``prefix``, only of those that have it before ``SNP_``.
 
-    If ``colours`` are named and the source is the path of a single list, that is the list of each of
-    them, whatever it is called. Such a list must have an id column, or ValueError is raised.
+    If ``colours`` are named, the source may be the path of a single list of any name. Unless that name
+    gives one of the colours, it is the list of each. Without an id column it raises ValueError.
     """
-    lines = read_table(spark, source, "snp_list_lines")
-    if colours and is_single_file(spark, source):
+    lines, name = read_table(spark, source, "snp_list_lines"), F.substring_index("file_path", "/", -1)
+    if prefix:
+        plain_path = F.concat_ws("/", "file_path", F.substr(name, F.lit(len(prefix) + 1)))
+        return lines.where(name.startswith(prefix)).withColumn("file_path", plain_path)
+    if colours and is_single_file(spark, source) and list_files(lines).where(F.col("trait").isin(*colours)).isEmpty():
         if list_layouts(lines).where("id_at > 0").isEmpty():
             raise ValueError(f"The SNP list {source} has neither a variant_id nor a SNP_ID column.")
         copies = for_each(lines, name=[f"SNP_{label_column(colour)}.txt" for colour in colours])
         return copies.withColumn("file_path", F.concat_ws("/", "file_path", "name")).drop("name")
-    if not prefix:
-        return lines
-    name = F.substring_index("file_path", "/", -1)
-    plain_path = F.concat_ws("/", "file_path", F.substr(name, F.lit(len(prefix) + 1)))
-    return lines.where(name.startswith(prefix)).withColumn("file_path", plain_path)
+    return lines
 
 
 def list_layouts(lines: DataFrame) -> DataFrame:
