@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUNTIME_DEFAULTS = {
     # Genotype files hold about seven calls per byte, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 << 10),
+    # A batch on its way to Python is held several times outside the heap, and rows of text or calls are wide.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(15 << 20),
     # Streams remember every call id and every dog, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
