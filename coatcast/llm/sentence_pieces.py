@@ -29,7 +29,7 @@ from coatcast.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, Piec
 from coatcast.llm.tokenizing import WordMemo, read_vocabulary_file
 
 # Bytes of words and ids that a worker remembers, bytes of words in one suffix array, and ids decoded together.
-_MEMO_BYTES, _INDEXED_BYTES, _DECODED_IDS = 24 << 20, 1 << 18, 1 << 17
+_MEMO_BYTES, _INDEXED_BYTES, _DECODED_IDS = 16 << 20, 1 << 17, 1 << 17
 
 # What the unknown piece decodes to.
 _UNKNOWN_TEXT = " ⁇ "
