@@ -1,6 +1,7 @@
 """Prefix sums and ordered shards over tables that no single task could sort."""
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +11,9 @@ from coatcast.llm.batches import ROW_BYTES
 from coatcast.operators.checkpoints import collect_bounded, cut, cut_and_sum
 from coatcast.operators.partitioning import join_side
 
-# Small tables get smaller shards, so that they too are written in parallel: this many, of this size at least.
-_LEAST_SHARDS, _LEAST_SHARD_BYTES = 64, 1 << 20
+# A table of this size is one shard. From there to their bound, shards grow with the cube root of the table,
+# so that more data mostly means more tasks rather than longer ones.
+_SMALL_TABLE_BYTES = 1 << 20
 
 
 def sums_before(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **amounts: Column) -> DataFrame:
@@ -46,7 +48,7 @@ class IdRanges:
         """Measure ``rows``. A range exceeds ``shard_bytes`` by no more than the rows of its last id."""
         sizes = rows.select(F.col(id_name).cast("long").alias("id"), (size.cast("long") + ROW_BYTES).alias("size"))
         sizes, total = cut_and_sum(sizes.where("id IS NOT NULL"), F.col("size"), columnar=True)
-        step = min(shard_bytes, max(total // _LEAST_SHARDS + 1, _LEAST_SHARD_BYTES))
+        step = min(shard_bytes, 1 + int(math.cbrt(total * _SMALL_TABLE_BYTES**2)))
         placed = sums_before(sizes, [], ["id"], before=F.col("size"))
         firsts = placed.groupBy(F.expr(f"before div {step}")).agg(F.min("id").alias("id")).select("id")
         self._id_name = id_name
