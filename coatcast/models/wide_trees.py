@@ -34,6 +34,9 @@ from coatcast.settings import SEED
 # Gradients and weights are counted in these fractions of one.
 _UNIT = 1 << 14
 
+# Single precision adds up the shares of so many dogs without rounding.
+_EXACT_DOGS = (1 << 24) // _UNIT
+
 # Shards that one task works through, and the least gain that is not rounding error.
 _SHARDS_PER_TASK, _LEAST_GAIN = 16, 1e-6
 
@@ -43,12 +46,12 @@ class Level(NamedTuple):
 
     A share holds a gradient in its upper and a weight in its lower half, so that one sum gives both.
     The model's features are the first ``feature_count`` variants of the trait. Each node tries one
-    random variant out of every ``stride``.
+    random variant out of every ``stride``, or all variants if that is None.
     """
 
     trait: str
     feature_count: int
-    stride: int
+    stride: int | None
     penalty: int
     depth: int
     sizes: np.ndarray
@@ -125,7 +128,7 @@ def _boosting(boosting: Boosting, case: Case, dogs: np.recarray) -> Growth:
     for _ in range(boosting.trees):
         chance = sigmoid(scores)
         gradient, weight = np.rint(_UNIT * ~dogs.is_test * [dogs.label - chance, chance * (1 - chance)]).astype(int)
-        level = Level(case.key["trait"], case.feature_count, 1, _UNIT, 0, *root, (gradient << 32) + weight)
+        level = Level(case.key["trait"], case.feature_count, None, _UNIT, 0, *root, (gradient << 32) + weight)
         scores = scores + boosting.rate * (yield from _grow(level, boosting.depth))
     return sigmoid(scores)
 
@@ -160,8 +163,9 @@ def _best_splits(shards: RDD, levels: dict[int, Level]) -> dict[int, Splits]:
         best, asked = {}, {no: Level(*level) for no, level in shared.value.items()}
         for trait, first, width, packed in own:
             calls = unpack_pairs(np.frombuffer(packed, np.uint8).reshape(-1, math.ceil(width / 4)))[:, :width]
+            exceeds = np.stack([calls > 0, calls > 1]).astype(np.float32)
             using = {no: level for no, level in asked.items() if level.trait == trait and level.feature_count > first}
-            best = merge(best, {no: tuple(_propose(level, calls, first)) for no, level in using.items()})
+            best = merge(best, {no: tuple(_propose(level, calls, exceeds, first)) for no, level in using.items()})
         yield best
 
     tiers = max(1, math.ceil(math.log(shards.getNumPartitions(), 32)))
@@ -170,17 +174,22 @@ def _best_splits(shards: RDD, levels: dict[int, Level]) -> dict[int, Splits]:
     return {no: Splits(*splits) for no, splits in found.items()}
 
 
-def _propose(level: Level, calls: np.ndarray, first: int) -> Splits:
-    """The best splits on a shard's ``calls``, which have a row per dog and begin at the place ``first``."""
+def _propose(level: Level, calls: np.ndarray, exceeds: np.ndarray, first: int) -> Splits:
+    """The best splits on a shard's ``calls``, which have a row per dog and begin at the place ``first``.
+
+    ``exceeds`` marks the calls above 0, and those above 1.
+    """
     calls, nodes = calls[:, : level.feature_count - first], np.arange(len(level.sizes))
     node, firsts = np.repeat(nodes, level.sizes), level.sizes.cumsum() - level.sizes
-    if level.stride == 1:
-        columns, seen = np.broadcast_to(np.arange(calls.shape[1]), (len(nodes), calls.shape[1])), calls[level.dogs]
+    if level.stride is None:
+        columns = np.broadcast_to(np.arange(calls.shape[1]), (len(nodes), calls.shape[1]))
+        right = _marked_shares(level, node, exceeds[..., : calls.shape[1]])
     else:
         starts = np.arange(first - first % level.stride, first + calls.shape[1], level.stride)
         draws = uniform_hash(level.depth, nodes[:, None], starts)
         columns = starts - first + (draws * np.minimum(level.stride, level.feature_count - starts)).astype(int)
         seen = calls[level.dogs[:, None], columns.clip(0, calls.shape[1] - 1)[node]]
+        right = np.stack([np.add.reduceat((seen > low) * level.shares[:, None], firsts) for low in (0, 1)], axis=2)
 
     def worth(sums: np.ndarray) -> np.ndarray:
         gradient, weight = _halves(sums)
@@ -188,12 +197,22 @@ def _propose(level: Level, calls: np.ndarray, first: int) -> Splits:
         return np.where(weight >= max(level.penalty, 1), value, -np.inf)
 
     whole = np.add.reduceat(level.shares, firsts)[:, None, None]
-    right = np.stack([np.add.reduceat((seen > low) * level.shares[:, None], firsts) for low in (0, 1)], axis=2)
     gains = worth(right) + worth(whole - right) - np.maximum(worth(whole), 0)
     gains[(columns < 0) | (columns >= calls.shape[1])] = -np.inf
     tried, above = np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), 2)
-    goes_right = seen[np.arange(len(node)), tried[node]] > above[node]
-    return Splits(gains[nodes, tried, above], first + columns[nodes, tried], level.sizes, goes_right)
+    chosen = columns[nodes, tried]
+    goes_right = calls[level.dogs, chosen.clip(0, calls.shape[1] - 1)[node]] > above[node]
+    return Splits(gains[nodes, tried, above], first + chosen, level.sizes, goes_right)
+
+
+def _marked_shares(level: Level, node: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """By node, variant and kind of mark, the sum of the marked dogs' shares, as products of matrices."""
+    halves = np.zeros((2, len(level.sizes), marks.shape[1]), np.float32)
+    halves[:, node, level.dogs] = _halves(level.shares)
+    blocks = (slice(at, at + _EXACT_DOGS) for at in range(0, marks.shape[1], _EXACT_DOGS))
+    sums = sum((np.vstack(halves[..., block]) @ marks[:, block]).astype(np.int64) for block in blocks)
+    gradient, weight = np.split(sums.transpose(1, 2, 0), 2)
+    return (gradient << 32) + weight
 
 
 def _halves(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from coatcast.functions.distributions import uniform_hash
+from coatcast.models import wide_trees
 from coatcast.models.classifiers import CLASSIFIERS, Boosting
 from coatcast.models.newton import sigmoid
 from coatcast.models.training import predict_dogs
@@ -67,6 +68,16 @@ def test_boosted_trees_are_those_of_a_recursive_search(predicted, name):
         assert predicted[threshold, name] == pytest.approx(sigmoid(scores[N_TRAIN:]), rel=1e-12)
 
 
+def test_sums_of_shares_are_exact_beyond_the_range_of_single_precision():
+    random, dogs = np.random.default_rng(2), 9000
+    shares = (random.integers(2**14 - 9, 2**14 + 1, dogs) * np.repeat([1, -1], 4500) << 32) + 4095
+    level = wide_trees.Level("coat", 5, None, 1, 0, np.array([4500, 4500]), random.permutation(dogs), shares)
+    marks = random.random((2, dogs, 5)) < 0.9
+    found = wide_trees._marked_shares(level, np.repeat([0, 1], 4500), marks.astype(np.float32))
+    expected = np.add.reduceat(marks[:, level.dogs].transpose(1, 2, 0) * shares[:, None, None], [0, 4500])
+    assert found.tolist() == expected.tolist()
+
+
 def test_forests_find_the_telling_variant(predicted):
     assert ((predicted[0.01, "forest"] > 0.5) == LABELS[N_TRAIN:]).mean() > 0.85
 
