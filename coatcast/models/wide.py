@@ -105,7 +105,7 @@ def net_scores(net: Net, features: np.ndarray, first_sums: np.ndarray, inputs: i
 def _condensed_parts(
     variants: DataFrame, cohort: Cohort, keys: Sequence[str], cases: list[Case], units: int
 ) -> DataFrame:
-    """For each ``case_no``, few enough ``condensed`` parts for one task to merge."""
+    """For each ``case_no``, few enough ``condensed`` parts for one task to merge, or variants if they are as few."""
 
     def condense_shard(rows: pa.Table) -> pa.Table:
         _, features, first_sums = _merge(rows, cohort, units)
@@ -117,6 +117,8 @@ def _condensed_parts(
     numbered = [case.key | {"case_no": no, "shards": shards[no]} for no, case in enumerate(cases)]
     rows = variants.select(*keys, "variant_no", "dosages")
     parts = rows_of_cases(rows, keys, numbered, case_no=pa.int32(), shards=pa.int32())
+    if max(shards, default=1) == 1:
+        return parts
     parts = parts.withColumn("shard", own_shard("variant_no"))
     schema = schema_of(variants, keys, "case_no int, part_no int, condensed binary, first_sums binary")
     fan_in = max(2, capacity // max((case.row_count for case in cases), default=1))
