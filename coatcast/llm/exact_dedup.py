@@ -4,13 +4,13 @@ Texts are never shuffled. A first scan notes each text's length and prefix hash.
 share both with another one are normalised again and hashed in full, in a second scan.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.llm.documents import keep_one_per_group, row_key, whole_text
-from coatcast.llm.screening import maybe_among
+from coatcast.llm.screening import maybe_among, screened_out
 from coatcast.operators.checkpoints import cut
 from coatcast.operators.partitioning import lookup_join
 
@@ -38,52 +38,58 @@ def exact_duplicates(
     are ignored, and an empty table gives no rows.
     """
     carried = carried or {}
-    outlines = _outlines(docs, normalise, prefix_bytes, carried)
+    names = [f"carried_{no}" for no in range(len(carried))]
+    extras = [column.alias(name) for name, column in zip(names, carried.values())]
+    outlines = _outlines(docs, normalise, prefix_bytes, extras)
     survivors = _survivors(outlines)
-    first_rows = survivors.groupBy("key").agg(F.min("row_no").alias("first_row"))
-    verdicts = _copies(docs, survivors, normalise).distinct().join(first_rows, "key")
-    return lookup_join(outlines, verdicts, ["key"], spread_by="row_no", how="left").select(
-        "key.doc_id",
-        F.expr("ifnull(keeper, key).doc_id AS keep_id"),
-        F.expr("ifnull(group_size, 1L) AS group_size"),
-        F.expr("keeper IS NULL OR (key = keeper AND row_no = first_row) AS kept"),
-        *(F.col(f"carried_{no}").alias(name) for no, name in enumerate(carried)),
+    unique = screened_out(outlines, survivors, "doc_id").selectExpr("doc_id", "doc_id AS keep_id", "1L", "true", *names)
+    compared = _compared_in_full(docs, survivors, normalise, extras).selectExpr(
+        "doc_id",
+        "ifnull(first.key, key).doc_id",
+        "ifnull(group_size, 1L)",
+        "ifnull(first.row_no = row_no, true)",
+        *names,
     )
+    return unique.union(compared).toDF("doc_id", "keep_id", "group_size", "kept", *carried)
 
 
 def drop_exact_duplicates(
     docs: DataFrame, normalise: Normaliser = collapse_spaces, prefix_bytes: int = PREFIX_BYTES
 ) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged."""
-    survivors = _survivors(_outlines(docs, normalise, prefix_bytes, {}))
-    return keep_one_per_group(docs, _copies(docs, survivors, normalise))
+    compared = _compared_in_full(docs, _survivors(_outlines(docs, normalise, prefix_bytes)), normalise)
+    return keep_one_per_group(docs, compared.where("group_size > 1").selectExpr("key", "first.key AS keeper"))
 
 
-def _outlines(docs: DataFrame, normalise: Normaliser, prefix_bytes: int, carried: Mapping[str, Column]) -> DataFrame:
+def _outlines(docs: DataFrame, normalise: Normaliser, prefix_bytes: int, extras: Sequence[Column] = ()) -> DataFrame:
     content = normalise(whole_text()).cast("binary")
     outlines = docs.select(
-        row_key().alias("key"),
+        "doc_id",
         F.monotonically_increasing_id().alias("row_no"),
         F.length(content).alias("length"),
         F.xxhash64(F.substring(content, 1, prefix_bytes)).alias("prefix_hash"),
-        *(column.alias(f"carried_{no}") for no, column in enumerate(carried.values())),
+        *extras,
     )
     return cut(outlines, columnar=True)
 
 
 def _survivors(outlines: DataFrame) -> DataFrame:
-    """The rows that neither their length nor their prefix hash sets apart from all others."""
+    """The ids of the rows that neither their length nor their prefix hash sets apart from all others."""
     rows = outlines
     for keys in (["length"], ["length", "prefix_hash"]):
         shared = rows.groupBy(*keys).count().where("count > 1").drop("count")
         rows = lookup_join(rows, shared, keys, spread_by="row_no", how="left_semi")
-    return cut(rows.select("key", "row_no"), columnar=True)
+    return cut(rows.select("doc_id"), columnar=True)
 
 
-def _copies(docs: DataFrame, survivors: DataFrame, normalise: Normaliser) -> DataFrame:
-    """``key``, ``keeper`` and ``group_size`` of every row whose full hash another row shares."""
-    suspects = maybe_among(docs.select("doc_id", "text"), survivors.select("key.doc_id"), "doc_id")
+def _compared_in_full(
+    docs: DataFrame, survivors: DataFrame, normalise: Normaliser, extras: Sequence[Column] = ()
+) -> DataFrame:
+    """The rows that may be survivors, with ``group_size`` and the ``first`` row where their full hash is shared."""
+    suspects = maybe_among(docs.select("doc_id", "text", *extras), survivors, "doc_id")
     digest = F.unhex(F.sha2(normalise(whole_text()), 256))
-    digests = cut(suspects.select(row_key().alias("key"), digest.alias("digest")), columnar=True)
-    groups = digests.groupBy("digest").agg(F.min("key").alias("keeper"), F.count("*").alias("group_size"))
-    return lookup_join(digests, groups.where("group_size > 1"), ["digest"], spread_by="key").drop("digest")
+    digests = suspects.withColumns({"key": row_key(), "row_no": F.monotonically_increasing_id(), "digest": digest})
+    digests = cut(digests.drop("text"), columnar=True)
+    first = F.min(F.struct("key", "row_no"))
+    groups = digests.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size"))
+    return lookup_join(digests, groups.where("group_size > 1"), ["digest"], spread_by="row_no", how="left")

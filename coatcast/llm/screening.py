@@ -13,8 +13,17 @@ def maybe_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = FILTE
     That share is below the number of wanted keys over the filter's bits. So a full filter costs time,
     but loses nothing. Null is a key like any other.
     """
+    return _screen(rows, wanted, key, words, "left_semi")
+
+
+def screened_out(rows: DataFrame, wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """Exactly the ``rows`` that :func:`maybe_among` leaves out."""
+    return _screen(rows, wanted, key, words, "left_anti")
+
+
+def _screen(rows: DataFrame, wanted: DataFrame, key: str, words: int, how: str) -> DataFrame:
     word_no = F.pmod(F.shiftrightunsigned(F.xxhash64(key), 6), F.lit(words))
     bit: Column = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
     table = wanted.groupBy(word_no.alias("filter_word_no")).agg(F.bit_or(bit).alias("filter_bits"))
     is_set = (word_no == F.col("filter_word_no")) & (F.col("filter_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(table), is_set, "left_semi")
+    return rows.join(F.broadcast(table), is_set, how)

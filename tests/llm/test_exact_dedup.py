@@ -30,11 +30,18 @@ def test_odd_rows_are_grouped_by_their_normalised_text(docs, either_plan):
 
 def test_only_texts_with_the_same_length_and_prefix_are_hashed_in_full(spark):
     docs = frame(spark, [(1, "abcdef"), (2, "abcdeg"), (3, "xbcdef"), (4, "abcdefg"), (5, "abcdef")])
-    survivors = exact_dedup._survivors(exact_dedup._outlines(docs, collapse_spaces, 4, {}))
-    assert tuples(survivors, "key.doc_id") == [(1,), (2,), (5,)]
+    survivors = exact_dedup._survivors(exact_dedup._outlines(docs, collapse_spaces, 4))
+    assert tuples(survivors) == [(1,), (2,), (5,)]
     assert tuples(exact_duplicates(docs, prefix_bytes=4).where("NOT kept"), "doc_id", "keep_id") == [(5, 1)]
 
 
+def test_rows_that_share_an_id_with_a_copy_keep_their_own_verdict_and_carried_values(spark):
+    docs = frame(spark, [(1, "a b"), (2, "a  b"), (2, "other"), (3, "alone!"), (None, "a\tb"), (None, "x")])
+    expected = [(1, 1, 3, True, "a b"), (2, 1, 3, False, "a  b"), (2, 2, 1, True, "other"), (3, 3, 1, True, "alone!")]
+    expected += [(None, 1, 3, False, "a\tb"), (None, None, 1, True, "x")]
+    assert tuples(exact_duplicates(docs, carried={"text": docs["text"]})) == ordered(expected)
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert exact_duplicates(no_docs).isEmpty() and drop_exact_duplicates(no_docs).isEmpty()
 

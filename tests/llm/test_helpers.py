@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coatcast.llm.components import connected_components
 from coatcast.llm.ordering import IdRanges, sums_before
-from coatcast.llm.screening import maybe_among
+from coatcast.llm.screening import maybe_among, screened_out
 from tests.llm.corpora import ordered, tuples
 
 
@@ -34,6 +34,8 @@ def test_screening_loses_no_wanted_row_even_when_the_filter_is_full(spark):
     wanted = rows.where("id IS NULL OR id % 10 = 0")
     assert set(tuples(wanted)) <= set(tuples(maybe_among(rows, wanted, "id", words=1)))
     assert tuples(maybe_among(rows, wanted, "id")) == tuples(wanted)
+    passed, stopped = (tuples(side(rows, wanted, "id", words=4)) for side in (maybe_among, screened_out))
+    assert stopped and ordered(passed + stopped) == tuples(rows)
 
 
 def test_components_of_long_chains_and_a_hub(spark):
