@@ -10,7 +10,7 @@ import numpy as np
 SPACE = "▁"
 
 # The numbers that the model format gives to kinds of pieces and of models.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 _UNIGRAM, _BPE = 1, 2
 
 
@@ -26,7 +26,7 @@ class PieceModel(NamedTuple):
 
 
 def parse_model(content: bytes) -> PieceModel:
-    """Read a unigram or BPE model. Other kinds, and user-defined or unused pieces, raise ValueError."""
+    """Read a unigram or BPE model. Other kinds, unused pieces and a unigram's user-defined ones raise ValueError."""
     fields = list(_fields(content))
     entries = [dict(_fields(value)) for number, value in fields if number == 1]
     trainer, normaliser = (dict(_fields(b"".join(value for no, value in fields if no == number))) for number in (2, 3))
@@ -37,8 +37,10 @@ def parse_model(content: bytes) -> PieceModel:
         is_bpe=trainer.get(3) == _BPE,
         adds_leading_space=bool(normaliser.get(3, 1)),
     )
-    if trainer.get(3, _UNIGRAM) not in (_UNIGRAM, _BPE) or not set(model.kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE}:
-        raise ValueError("Only unigram and BPE models without user-defined or unused pieces are supported.")
+    if trainer.get(3, _UNIGRAM) not in (_UNIGRAM, _BPE) or UNUSED in model.kinds:
+        raise ValueError("Only unigram and BPE models without unused pieces are supported.")
+    if USER_DEFINED in model.kinds and not model.is_bpe:
+        raise ValueError("User-defined pieces are supported in BPE models only.")
     return model
 
 

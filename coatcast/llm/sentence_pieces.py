@@ -4,6 +4,10 @@ Both are a single pass without a shuffle. A batch is normalised and cut into wor
 spans. Its new words are concatenated and segmented together by :mod:`coatcast.llm.piece_lattice`.
 """
 
+import re
+from collections.abc import Iterator
+from itertools import filterfalse, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,11 +25,12 @@ from coatcast.llm.batches import (
     list_lengths,
     offsets_from,
     per_worker,
+    regroup,
     text_function,
 )
 from coatcast.llm.documents import unused_name, whole_text
 from coatcast.llm.piece_lattice import Lattice
-from coatcast.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel, parse_model
+from coatcast.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, USER_DEFINED, PieceModel, parse_model
 from coatcast.llm.tokenizing import WordMemo, read_vocabulary_file
 
 # Bytes of words and ids that a worker remembers, bytes of words in one suffix array, and ids decoded together.
@@ -39,10 +44,11 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with each text's ``ids``, their number ``n_tokens``, and ``round_trip``: whether they decode to it.
 
     Whole texts of any length are encoded; null and empty texts have no ids. A character outside the
-    vocabulary becomes its bytes, or the unknown piece if the model has no byte pieces. A text does not
-    come back if the model normalises it, or if it holds ``▁``, which decodes to a space. Ties are
-    settled as the model's own encoder does. Rows are independent, so repeated rows and null ids pass
-    through. Columns with one of the three names are replaced, and an empty table stays empty.
+    vocabulary becomes its bytes, or the unknown piece if the model has no byte pieces. User-defined
+    pieces are taken whole, leftmost and longest first. A text does not come back if the model
+    normalises it, or if it holds ``▁``, which decodes to a space. Ties are settled as the model's own
+    encoder does. Rows are independent, so repeated rows and null ids pass through. Columns with one
+    of the three names are replaced, and an empty table stays empty.
     """
     codec = per_worker(docs.sparkSession, read_vocabulary_file(model_file), PieceEncoder)
 
@@ -80,6 +86,11 @@ class PieceEncoder:
         self._normalise = SentencePieceProcessor(model_proto=content).normalize
         self._unknown, self._byte_ids = model.ids_of_kind(UNKNOWN)[0], model.ids_of_kind(BYTE)
         self._has_words = not any(SPACE in piece.lstrip(SPACE) for piece in model.pieces)
+        self._characters = {piece for piece in model.pieces if len(piece) == 1}
+        self._neighbours = {left + right for piece in model.pieces for left, right in pairwise(piece)}
+        symbol_ids = model.ids_of_kind(USER_DEFINED).astype(np.int32)
+        self._symbols = pa.array([model.pieces[piece] for piece in symbol_ids], pa.large_string())
+        self._symbol_ids = as_lists(np.arange(len(symbol_ids) + 1), symbol_ids)
         self._memo = WordMemo(self._encode_words, _MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -90,13 +101,43 @@ class PieceEncoder:
             mark = SPACE.encode()
             spaces = np.flatnonzero((content[:-2] == mark[0]) & (content[1:-1] == mark[1]) & (content[2:] == mark[2]))
             begins[spaces[np.diff(spaces, prepend=-1) != len(mark)]] = True
+        if len(self._symbols):
+            begins[list(self._symbol_bounds(content, text_starts))] = True
         begins[text_starts] = True
         word_starts = np.flatnonzero(begins)
         return self._memo.encode(cut_bytes(content, word_starts), np.searchsorted(word_starts, text_starts))
 
+    def _symbol_bounds(self, content: np.ndarray, text_starts: np.ndarray) -> Iterator[int]:
+        """Where user-defined pieces begin and end, so that each becomes a word of its own."""
+        longest_first = sorted(self._symbols.to_pylist(), key=len, reverse=True)
+        search = re.compile("|".join(map(re.escape, longest_first)).encode()).finditer
+        for start, stop in pairwise(text_starts.tolist()):
+            for match in search(content.data, start, stop):
+                yield from match.span()
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = bounded_slices(byte_lengths(words), _INDEXED_BYTES)
-        return pa.concat_arrays([self._encode_together(words[part]) for part in parts])
+        sizes, parts = byte_lengths(words), []
+        for part in bounded_slices(sizes, _INDEXED_BYTES):
+            if sizes[part.start] <= _INDEXED_BYTES:
+                parts.append(self._encode_together(words[part]))
+            else:
+                sections = [self._encode_together(pa.array([own])) for own in self._sections(words[part.start].as_py())]
+                parts.append(regroup(pa.concat_arrays(sections), np.array([0, len(sections)])))
+        ids = pa.concat_arrays(parts)
+        return pc.coalesce(self._symbol_ids.take(pc.index_in(words, self._symbols)), ids) if len(self._symbols) else ids
+
+    def _sections(self, word: str) -> Iterator[str]:
+        """A word too long for one suffix array, cut where neither a piece nor a run of unknowns can cross."""
+
+        def crossed(at: int) -> bool:
+            may_be_unknown = not len(self._byte_ids) and word[at] not in self._characters
+            return may_be_unknown or word[at - 1 : at + 1] in self._neighbours
+
+        start = 0
+        while start < len(word):
+            stop = next(filterfalse(crossed, range(start + _INDEXED_BYTES, len(word))), len(word))
+            yield word[start:stop]
+            start = stop
 
     def _encode_together(self, words: pa.Array) -> pa.ListArray:
         points, offsets = code_points(words)
@@ -120,7 +161,7 @@ class PieceEncoder:
 class PieceDecoder:
     def __init__(self, model: PieceModel):
         def spelling(piece: str, kind: int, leads: bool) -> bytes:
-            if kind == NORMAL:
+            if kind in (NORMAL, USER_DEFINED):
                 return (piece.removeprefix(SPACE) if leads else piece).replace(SPACE, " ").encode()
             return bytes([int(piece[1:-1], 16)]) if kind == BYTE else _UNKNOWN_TEXT.encode() * (kind == UNKNOWN)
 

@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding against the model's own library."""
 
+import base64
 import random
 
 import numpy as np
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from coatcast.llm import piece_lattice, sentence_pieces
 from coatcast.llm.piece_lattice import suffix_array
 from coatcast.llm.piece_model import parse_model
 from coatcast.llm.queries import PIECE_MODEL_FILE, piece_ids
@@ -23,6 +25,15 @@ def with_model_type(number: int) -> bytes:
     return read_vocabulary_file(PIECE_MODEL_FILE) + bytes([0x12, 2, 0x18, number])
 
 
+def piece_fields(entries: list[tuple[str, float, int]]) -> bytes:
+    """Pieces with their scores and kinds, written as the fields of a model file."""
+    fields = [
+        bytes([10, len(text.encode())]) + text.encode() + b"\x15" + np.float32(score).tobytes() + bytes([24, kind])
+        for text, score, kind in entries
+    ]
+    return b"".join(bytes([10, len(field)]) + field for field in fields)
+
+
 @pytest.fixture(scope="module", params=[2, 1], ids=["bpe", "unigram"])
 def both(request) -> tuple[PieceEncoder, SentencePieceProcessor, bool]:
     model = with_model_type(request.param)
@@ -62,15 +73,33 @@ def test_run_together_pieces_and_long_runs_are_merged_like_the_library(library):
     assert PieceEncoder(with_model_type(2)).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def test_a_unigram_model_without_byte_pieces_gives_the_ids_of_the_library():
-    # A made-up vocabulary with many ties, written as the fields of a model file.
+def test_long_texts_without_spaces_are_indexed_in_bounded_sections(library, monkeypatch):
+    chance, sizes = random.Random(5), []
+    texts = [base64.b64encode(chance.randbytes(30_000)).decode(), "".join(chance.choices("中文字漢😀の", k=20_000))]
+    monkeypatch.setattr(sentence_pieces, "_INDEXED_BYTES", 1000)
+    monkeypatch.setattr(piece_lattice, "suffix_array", lambda *own: sizes.append(len(own[0])) or suffix_array(*own))
+    assert PieceEncoder(with_model_type(2)).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert max(sizes) < 1100
+
+
+def test_user_defined_pieces_stay_whole_as_in_the_library():
+    symbols, chance = piece_fields([(own, 0, 4) for own in ("<a>", "<a><b>", "b><", "qzq", "\n\n")]), random.Random(6)
+    parts, model = ["<a>", "<b>", "<a", ">", "qz", "q", "\n", " ", "the", "ing"], with_model_type(2) + symbols
+    texts = ["<a", ">", *("".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(500))]
+    ids = (encoder := PieceEncoder(model)).encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts)
+    assert encoder.decoder.decode(ids).cast(pa.large_string()).to_pylist() == texts
+    with pytest.raises(ValueError, match="BPE models only"):
+        PieceEncoder(with_model_type(1) + symbols)
+
+
+@pytest.mark.parametrize("indexed_bytes", [1 << 17, 5])
+def test_a_unigram_model_without_byte_pieces_gives_the_ids_of_the_library(monkeypatch, indexed_bytes):
+    monkeypatch.setattr(sentence_pieces, "_INDEXED_BYTES", indexed_bytes)
+    # A made-up vocabulary with many ties.
     entries = [("<unk>", 0, 2), ("▁", -2, 1), ("a", -2, 1), ("b", -3, 1), ("ab", -5, 1), ("ba", -4, 1), ("▁a", -4, 1)]
     entries += [("aaa", -6, 1), ("b▁b", -5, 1), ("ac", -3, 1)]
-    fields = [
-        bytes([10, len(text.encode())]) + text.encode() + b"\x15" + np.float32(score).tobytes() + bytes([24, kind])
-        for text, score, kind in entries
-    ]
-    model, chance = b"".join(bytes([10, len(field)]) + field for field in fields), random.Random(4)
+    model, chance = piece_fields(entries), random.Random(4)
     texts = ["".join(chance.choices("aaabb cé", k=chance.randrange(25))) for _ in range(500)]
     encoder, library = PieceEncoder(model), SentencePieceProcessor(model_proto=model)
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
