@@ -36,6 +36,9 @@ from coatcast.llm.tokenizing import WordMemo, read_vocabulary_file
 # Bytes of words and ids that a worker remembers, bytes of words in one suffix array, and ids decoded together.
 _MEMO_BYTES, _INDEXED_BYTES, _DECODED_IDS = 16 << 20, 1 << 17, 1 << 17
 
+# A batch takes some twenty times its text on the way to ids and back, so batches are smaller than usual.
+_BATCH_BYTES = 1 << 20
+
 # What the unknown piece decodes to.
 _UNKNOWN_TEXT = " ⁇ "
 
@@ -58,7 +61,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
     name = unused_name()
-    encode = text_function(encode_and_check, "struct<ids: array<int>, round_trip: boolean>")
+    encode = text_function(encode_and_check, "struct<ids: array<int>, round_trip: boolean>", _BATCH_BYTES)
     ids, round_trip = F.col(name)["ids"], F.col(name)["round_trip"]
     added = {"ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}
     return docs.withColumn(name, encode(whole_text())).withColumns(added).drop(name)
