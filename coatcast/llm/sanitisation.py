@@ -2,19 +2,18 @@
 
 Every value that :mod:`coatcast.llm.personal_data` finds is a protected *entity*. After Sánchez and
 Batet, a term *discloses* the share PMI(entity; term) / IC(entity) of an entity's information
-content. With N documents, of which n(e) mention the entity, n(t) hold the term, and n(e, t) hold
-the term near the entity, that is log(n(e, t) N / (n(e) n(t))) / log(N / n(e)). It is 1 for a term
-that never occurs without the entity, and near 0 for one that is independent of it.
+content. With N documents, of which n(e) mention the entity, n(t) hold the term, and n(e, t) do both,
+however far apart, that is log(n(e, t) N / (n(e) n(t))) / log(N / n(e)). It is 1 for a term that
+never occurs without the entity, and near 0 for one that is independent of it.
 
-A *term* is a word in lower case without the punctuation at its ends. Its *stem*, the first few
-characters and a star, is a more general term whose disclosure is measured in the same way.
+A *term* is a word outside the entities, in lower case and without the punctuation at its ends. Its
+*stem*, the first few characters and a star, is a more general term whose disclosure is measured in
+the same way.
 """
 
 import re
 import string
-from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +30,10 @@ from coatcast.llm.screening import maybe_among
 from coatcast.operators.checkpoints import cut
 from coatcast.operators.partitioning import lookup_join
 
-MAX_DISCLOSURE, CONTEXT_WORDS, MIN_DOCUMENTS = 0.8, 8, 2
+MAX_DISCLOSURE, MIN_DOCUMENTS = 0.8, 2
 
 _STEM_CHARACTERS, _REMOVED = 3, "[REMOVED]"
 
-_MENTIONS = pa.list_(pa.struct({"entity": pa.binary(), "terms": pa.list_(pa.string())}))
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()}))
 _RESULT = from_arrow_type(pa.struct({"spans": _SPANS, "text": pa.string()}))
 
@@ -43,17 +41,16 @@ _RESULT = from_arrow_type(pa.struct({"spans": _SPANS, "text": pa.string()}))
 def sanitise(
     docs: DataFrame,
     max_disclosure: float = MAX_DISCLOSURE,
-    context_words: int = CONTEXT_WORDS,
     min_documents: int = MIN_DOCUMENTS,
     everywhere: bool = False,
 ) -> DataFrame:
     """``docs`` with the ``spans`` (kind, start, end, replacement) to be hidden and the ``sanitised`` text.
 
     Entities are always hidden. A term is hidden if it discloses more than ``max_disclosure`` of one,
-    going by at least ``min_documents`` in which it stands within ``context_words`` of it. The term
-    gives way to its stem, or is removed if that discloses too much as well. This happens throughout
-    those documents, or with ``everywhere`` in all documents that hold the term. Spans are ordered by
-    kind (email, ip, card, phone, term) and start; of overlapping ones the first gives the replacement.
+    going by at least ``min_documents`` that hold both anywhere in their text. The term gives way to
+    its stem, or is removed if that discloses too much as well. This happens in every document that
+    mentions the entity, or with ``everywhere`` in all that hold the term. Spans are ordered by kind
+    (email, ip, card, phone, term) and start; of overlapping ones the first gives the replacement.
 
     Whole texts of any length are searched, and a null text is empty. Every row counts as a document,
     repeated rows and null ids too. A term exactly on the threshold stays, and so do all terms of an
@@ -61,15 +58,13 @@ def sanitise(
     table stays empty.
     """
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    mentions = text_function(partial(_mentions, context_words=context_words), from_arrow_type(_MENTIONS))
-    nearby = cut(texts.select("key", F.inline(mentions("text"))), columnar=True)
-    held = texts.select("key", F.explode(text_function(_distinct_terms, "array<string>")("text")).alias("term"))
-    risky = disclosures(nearby, held, docs.count(), min_documents).where(F.col("disclosure") > max_disclosure)
+    documents = docs.count()
+    pairs = _candidate_pairs(texts, documents, max_disclosure, min_documents)
+    risky = disclosures(pairs, documents, min_documents).where(F.col("disclosure") > max_disclosure)
     if everywhere:
         terms = cut(risky.select("term").distinct())
-        exposed = lookup_join(maybe_among(held, terms, "term"), terms, ["term"], spread_by="key")
+        exposed = lookup_join(maybe_among(_held_terms(texts), terms, "term"), terms, ["term"], spread_by="key")
     else:
-        pairs = nearby.select("key", "entity", F.explode("terms").alias("term"))
         exposed = lookup_join(pairs, risky.select("entity", "term"), ["entity", "term"], spread_by="key")
 
     def hide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -84,20 +79,47 @@ def sanitise(
     return rows.withColumns(found).drop(name)
 
 
-def disclosures(nearby: DataFrame, held: DataFrame, documents: int, min_documents: int) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that enough documents have near it.
+def disclosures(pairs: DataFrame, documents: int, min_documents: int) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``term`` that enough documents hold together with it.
 
-    ``nearby`` has a row per document and entity with the ``terms`` near it, ``held`` one per document and term.
+    ``pairs`` has a row per document, entity and term, with the numbers of documents ``with_entity`` and ``with_term``.
     """
-    pairs = nearby.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    pairs = cut(pairs.agg(F.count("*").alias("together")).where(F.col("together") >= min_documents), columnar=True)
-    per_term = maybe_among(held.select("term"), pairs, "term").groupBy("term").agg(F.count("*").alias("with_term"))
-    per_entity = nearby.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs = lookup_join(pairs, per_term, ["term"], spread_by="entity")
-    pairs = lookup_join(pairs, per_entity.where(F.col("with_entity") >= min_documents), ["entity"], spread_by="term")
+    counted = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("together"))
+    counted = counted.where(F.col("together") >= min_documents)
     information = F.log(documents / F.col("with_entity"))
     mutual_information = information + F.log(F.col("together") / F.col("with_term"))
-    return pairs.withColumn("disclosure", F.try_divide(mutual_information, information))
+    return counted.withColumn("disclosure", F.try_divide(mutual_information, information))
+
+
+def _candidate_pairs(texts: DataFrame, documents: int, max_disclosure: float, min_documents: int) -> DataFrame:
+    """The pairs for :func:`disclosures` with their document's ``key``, less those that n(e) and n(t) prove harmless."""
+    mentions = _recurring_mentions(texts, documents, min_documents)
+    beside = cut(_held_terms(maybe_among(texts, mentions, "key")), columnar=True)
+    held = maybe_among(_held_terms(texts).select("term"), beside, "term")
+    per_term = held.groupBy("term").agg(F.count("*").alias("with_term")).where(F.col("with_term") >= min_documents)
+    pairs = lookup_join(lookup_join(beside, per_term, ["term"], spread_by="key"), mentions, ["key"], spread_by="term")
+    # As n(e, t) is at most n(e), a term in more documents than this cannot pass the threshold.
+    most = F.col("with_entity") * F.pow(documents / F.col("with_entity"), 1 - max_disclosure)
+    return pairs.where(F.col("with_term") <= F.ceil(most))
+
+
+def _recurring_mentions(texts: DataFrame, documents: int, min_documents: int) -> DataFrame:
+    """A row per ``key`` and ``entity``, where the documents ``with_entity`` are at least ``min_documents`` but not all.
+
+    Entities of the very same documents are disclosed by the same terms, so one stands for them all.
+    Otherwise the copies of an address list would pair each of its addresses with each of its words.
+    """
+    entities = text_function(_distinct_entities, "array<binary>")
+    mentions = cut(texts.select("key", F.explode(entities("text")).alias("entity")), columnar=True)
+    digest = F.struct(*(F.sum(F.xxhash64(F.lit(seed), "key").cast("decimal(20, 0)")) for seed in range(2)))
+    counted = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), digest.alias("digest"))
+    recurring = counted.where(F.col("with_entity").between(min_documents, documents - 1))
+    chosen = recurring.groupBy("with_entity", "digest").agg(F.min("entity").alias("entity")).drop("digest")
+    return cut(lookup_join(mentions, chosen, ["entity"], spread_by="key").distinct(), columnar=True)
+
+
+def _held_terms(texts: DataFrame) -> DataFrame:
+    return texts.select("key", F.explode(text_function(_distinct_terms, "array<string>")("text")).alias("term"))
 
 
 def _terms_and_stems(words: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -109,7 +131,7 @@ def _terms_and_stems(words: pa.Array) -> tuple[pa.Array, pa.Array]:
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     """Each text's terms and stems, once each."""
-    words, offsets = split_words(texts)
+    words, offsets = split_words(_without_entities(texts))
     coded = words.dictionary_encode()
     vocabulary = pa.concat_arrays(_terms_and_stems(coded.dictionary)).dictionary_encode()
     ids = vocabulary.indices.fill_null(-1).to_numpy().reshape(2, len(coded.dictionary))[:, coded.indices.to_numpy()]
@@ -119,26 +141,25 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return as_lists(firsts, vocabulary.dictionary.take(cells & 0xFFFFFFFF))
 
 
+def _without_entities(texts: pa.Array) -> pa.Array:
+    found = find_entities(texts)
+    blanked = [_replace(texts[place].as_py(), found[place], pad=True) for place in sorted(found)]
+    return pc.replace_with_mask(texts, np.isin(np.arange(len(texts)), list(found)), pa.array(blanked, texts.type))
+
+
 def _free_words(text: str, entities: list[Span]) -> list[re.Match]:
     """The words of a text once its entities are blanked out."""
     return list(re.finditer(WORD, _replace(text, entities, pad=True)))
 
 
-def _mentions(texts: pa.Array, context_words: int) -> pa.Array:
-    """For each text its entities, hashed so that no working table holds them, with the terms and stems near them."""
+def _distinct_entities(texts: pa.Array) -> pa.Array:
+    """Each text's entities, once each, and hashed so that no working table holds them."""
     rows = [[]] * len(texts)
     for place, entities in find_entities(texts).items():
-        words, contexts = _free_words(text := texts[place].as_py(), entities), {}
-        for kind, start, end, _ in entities:
-            at = bisect_left(words, start, key=re.Match.start)
-            near = words[max(at - context_words, 0) : at + context_words]
-            entity = xxhash.xxh3_128_digest(f"{kind}:{text[start:end].lower()}".encode())
-            contexts.setdefault(entity, set()).update(word[0] for word in near)
-        rows[place] = [
-            (entity, pa.concat_arrays(_terms_and_stems(pa.array(near, pa.string()))).drop_null().unique().to_pylist())
-            for entity, near in contexts.items()
-        ]
-    return pa.array(rows, _MENTIONS)
+        text = texts[place].as_py()
+        names = {f"{kind}:{text[start:end].lower()}" for kind, start, end, _ in entities}
+        rows[place] = sorted(xxhash.xxh3_128_digest(name.encode()) for name in names)
+    return pa.array(rows, pa.list_(pa.binary()))
 
 
 def _hide(texts: pa.Array, risky_terms: pa.Array) -> pa.Array:

@@ -4,7 +4,11 @@ All names, addresses and numbers here are made up.
 """
 
 import hashlib
+import math
+import random
 import re
+from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -79,6 +83,43 @@ def test_the_threshold_and_the_reach_decide_what_is_hidden(spark):
         assert tuples(sanitised.where("doc_id = 202"), "sanitised") == [(expected,)]
 
 
+def test_terms_count_and_are_hidden_however_far_from_their_entity(spark, either_plan):
+    # The address is in a third of the rows. Kowalczyk is always far from it, and Quaestor in half of them.
+    filler = " the" * 30
+    letters = [f"Kowalczyk{filler} Quaestor zk@town.example", f"Kowalczyk Quaestor{filler} zk@town.example"]
+    rows = list(enumerate(letters * 5 + [filler] * 20))
+    expected = [(no, re.sub("Kowalczyk|Quaestor", "[REMOVED]", re.sub("zk@.+", "[EMAIL]", text))) for no, text in rows]
+    assert tuples(sanitise(frame(spark, rows)), "doc_id", "sanitised") == ordered(expected)
+
+
+def test_a_term_that_touches_its_entity_is_counted(spark):
+    rows = list(enumerate(["Kowalczyk<zk@town.example>"] * 2 + ["other"] * 4))
+    assert tuples(sanitise(frame(spark, rows)).where("doc_id < 2"), "sanitised") == [("[REMOVED]<[EMAIL]>",)] * 2
+
+
+def test_hidden_terms_are_those_of_a_count_over_all_pairs(spark):
+    chance, rows = random.Random(3), []
+    for no in range(120):
+        person = int(chance.expovariate(0.3))
+        words = [f"w{int(chance.expovariate(0.03))}" for _ in range(30)] + [f"name{person}"] * (no % 5 > 0)
+        words += [f"p{person}@town.example", f"10.0.0.{person}"] * (no % 4 > 0) + ["10.1.1.1"] * (no % 7 == 0)
+        rows.append((no if no % 9 else None, " ".join(chance.sample(words, len(words)))))
+    rows += rows[:10]
+    entities = {text: {text[start:end] for _, start, end in plain_spans(text)} for _, text in rows}
+    alone = Counter(word for _, text in rows for word in set(text.split()))
+    together = Counter(pair for _, text in rows for pair in product(entities[text], set(text.split()) - entities[text]))
+
+    def discloses(entity: str, term: str) -> bool:
+        both, rarity = together[entity, term], len(rows) / alone[entity]
+        return both >= 2 and math.log(rarity * both / alone[term], rarity) > 0.8
+
+    found = sanitise(frame(spark, rows)).select("text", "spans").collect()
+    hidden = [[text[span.start : span.end] for span in spans if span.kind == "term"] for text, spans in found]
+    assert len(found) == len(rows) and any(hidden)
+    for (text, _), terms in zip(found, hidden):
+        assert terms == [word for word in text.split() if any(discloses(entity, word) for entity in entities[text])]
+
+
 def test_odd_rows_keep_their_texts_and_overlapping_entities_are_hidden_whole(spark):
     rows = [*odd_documents(), (None, "😀 +1.2.3.4 5678 x@1.2.3.4"), (13, "4111 1111 1111 1111"), (13, "1.1.1.1")]
     expected = [(row[0], row[1] or "") for row in odd_documents()]
