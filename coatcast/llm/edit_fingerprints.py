@@ -41,15 +41,15 @@ _GRAM, _PARITY_WORDS, _SCATTER = 4, 32, np.uint32(0x85EBCA6B)
 
 
 class Tolerance(NamedTuple):
-    """Near copies are at most ``max_edits`` apart, and at most ``max_share`` of the longer one's length."""
+    """Near copies are at most ``max_share`` of the longer one's length apart, and at most ``max_edits`` if given."""
 
-    max_edits: int = 64
+    max_edits: int | None = None
     max_share: float = 0.03
 
     def distances(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """The edit distance of each pair of near copies, and -1 for other pairs."""
         longer = pc.max_element_wise(pc.utf8_length(left), pc.utf8_length(right)).to_numpy()
-        return edit_distances(left, right, np.minimum(self.max_edits, (self.max_share * longer).astype(int)))
+        return edit_distances(left, right, (self.max_share * longer).astype(int).clip(0, self.max_edits))
 
 
 def edit_fingerprints(docs: DataFrame, embedding: Embedding = Embedding()) -> DataFrame:
@@ -135,7 +135,9 @@ def _unsettled_pairs(members: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Pairs of a bucket from different classes, unless their lengths or parities prove too many edits."""
     sides = [members.select("band", F.struct("*").alias(side)) for side in "ab"]
     strays = sides[1].where("b.root != b.leader_root")
-    limit = f"least({tolerance.max_edits}, {tolerance.max_share}D * greatest(a.length, b.length))"
+    limit = f"({tolerance.max_share}D * greatest(a.length, b.length))"
+    if tolerance.max_edits is not None:
+        limit = f"least({tolerance.max_edits}, {limit})"
     flipped = " + ".join(f"bit_count(a.parities[{word}] ^ b.parities[{word}])" for word in range(_PARITY_WORDS))
     pairs = lookup_join(sides[0], strays, ["band"], spread_by="a.node").where(
         f"abs(a.length - b.length) <= {limit} AND a.root != b.root AND (a.root = a.leader_root OR a.node < b.node) "

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coatcast.llm import edit_walks
-from coatcast.llm.edit_fingerprints import Tolerance, compare_texts, edit_classes, edit_fingerprints
+from coatcast.llm.edit_fingerprints import Tolerance, _unsettled_pairs, compare_texts, edit_classes, edit_fingerprints
 from coatcast.llm.edit_walks import Embedding, Walker, edit_distances
 from tests.llm.corpora import by_id, frame, odd_documents, ordered, prose, tuples
 
@@ -78,6 +78,21 @@ def test_likeness_falls_with_edit_distance_and_most_near_copies_are_verified(spa
     assert [(entry.likeness, entry.edits) for entry in odd] == [(1, 0), (1, 0), (1, 0), (0, None)]
 
 
+def test_long_texts_are_verified_up_to_their_share_of_edits():
+    text = prose(1, 3000)[:10_000]
+    copies = pa.array([text[:5000] + "#" * edits + text[5000 + edits :] for edits in (65, 300, 301)])
+    assert Tolerance().distances(pa.array([text] * 3), copies).tolist() == [65, 300, -1]
+    assert Tolerance(max_edits=65).distances(pa.array([text] * 3), copies).tolist() == [65, -1, -1]
+
+
+def test_long_pairs_of_a_bucket_are_screened_by_their_share_of_edits(spark):
+    members = spark.sql(
+        "SELECT *, 0 AS band, node AS root, 1 AS leader_root, array_repeat(0L, 32) AS parities "
+        "FROM VALUES (1, 10000), (2, 10200), (3, 11000) AS members(node, length)"
+    )
+    assert tuples(_unsettled_pairs(members, Tolerance())) == [(1, 2)]
+
+
 def test_classes_lose_no_verified_link_between_texts_that_share_a_band(spark, either_plan):
     tolerance, drifting = Tolerance(max_edits=3), [prose(7, 200)]
     for seed in range(40):
