@@ -6,7 +6,8 @@ proposes its best split per node, and the best proposals come back. What travels
 cohort and the trees, whatever the number of variants. Sums are whole numbers and ties go to the
 earlier variant, so the trees do not depend on how the variants are sharded.
 
-Boosting takes hundreds of short passes, so they run on an RDD, which needs no planning for each.
+Boosting takes hundreds of short passes, so they run on an RDD, which needs no planning for each. All
+boosted nodes of a trait screen a shard together, and only the variants that may win are unpacked.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from coatcast.functions.calls import call_matrix, pack_pairs, unpack_pairs
+from coatcast.functions.calls import call_matrix
 from coatcast.functions.distributions import uniform_hash
 from coatcast.limits import TILE_VARIANTS
 from coatcast.models.cases import Case
@@ -40,6 +41,15 @@ _EXACT_DOGS = (1 << 24) // _UNIT
 # Shards that one task works through, and the least gain that is not rounding error.
 _SHARDS_PER_TASK, _LEAST_GAIN = 16, 1e-6
 
+# The bits of every byte.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
+
+# The fewest variants that are worth screening, and the nodes whose sums are looked up at once.
+_SCREENED_VARIANTS, _NODES_AT_ONCE = 128, 4
+
+# A split within this share of the best may win. Single precision errs by far less.
+_CLOSE = 1 - 1e-5
+
 
 class Level(NamedTuple):
     """The open nodes of one model: their ``sizes``, and node by node their dogs with each one's ``share``.
@@ -94,7 +104,7 @@ def predict_with_trees(
     growths = {}
     for no, (case, name) in enumerate(fits):
         grow = _forest if isinstance(classifiers[name], Forest) else _boosting
-        growths[no] = grow(classifiers[name], case, cohort.value[case.key["trait"]])
+        growths[no] = grow(classifiers[name], case, _training_first(cohort, case.key["trait"]))
     shards, tables = _shards(variants, order, cohort, [case for case, _ in fits]), []
     answers = dict.fromkeys(growths)
     while answers:
@@ -138,7 +148,7 @@ def _grow(level: Level, depth: int) -> Growth:
     totals = np.zeros(level.dogs.max() + 1)
     while len(level.sizes):
         gradient, weight = _halves(np.add.reduceat(level.shares, level.sizes.cumsum() - level.sizes))
-        node = np.repeat(np.arange(len(level.sizes)), level.sizes)
+        node = _node_of_dog(level)
         splits = (yield level) if level.depth < depth else None
         settled = (splits.gain < _LEAST_GAIN)[node] if splits else np.ones(len(node), bool)
         totals += np.bincount(level.dogs[settled], (gradient / (weight + level.penalty))[node[settled]], len(totals))
@@ -160,13 +170,8 @@ def _best_splits(shards: RDD, levels: dict[int, Level]) -> dict[int, Splits]:
         return best | more | {no: tuple(Splits(*best[no]).better_of(Splits(*more[no]))) for no in best.keys() & more}
 
     def propose(own: Iterable[Row]) -> Iterator[dict[int, tuple]]:
-        best, asked = {}, {no: Level(*level) for no, level in shared.value.items()}
-        for trait, first, width, packed in own:
-            calls = unpack_pairs(np.frombuffer(packed, np.uint8).reshape(-1, math.ceil(width / 4)))[:, :width]
-            exceeds = np.stack([calls > 0, calls > 1]).astype(np.float32)
-            using = {no: level for no, level in asked.items() if level.trait == trait and level.feature_count > first}
-            best = merge(best, {no: tuple(_propose(level, calls, exceeds, first)) for no, level in using.items()})
-        yield best
+        best = _search(own, {no: Level(*level) for no, level in shared.value.items()})
+        yield {no: tuple(splits) for no, splits in best.items()}
 
     tiers = max(1, math.ceil(math.log(shards.getNumPartitions(), 32)))
     found = shards.mapPartitions(propose).treeReduce(merge, tiers)
@@ -174,16 +179,100 @@ def _best_splits(shards: RDD, levels: dict[int, Level]) -> dict[int, Splits]:
     return {no: Splits(*splits) for no, splits in found.items()}
 
 
-def _propose(level: Level, calls: np.ndarray, exceeds: np.ndarray, first: int) -> Splits:
-    """The best splits on a shard's ``calls``, which have a row per dog and begin at the place ``first``.
-
-    ``exceeds`` marks the calls above 0, and those above 1.
+def _search(shards: Iterable[tuple], levels: dict[int, Level]) -> dict[int, Splits]:
+    """The best splits on one task's shards, for the levels that have variants there."""
+    best, screens = {}, {}
+
+    def offer(no: int, splits: Splits) -> None:
+        best[no] = best[no].better_of(splits) if no in best else splits
+
+    for trait, first, width, marks in shards:
+        marks = np.frombuffer(marks, np.uint8).reshape(-1, width, 2)
+        used = {no: min(width, level.feature_count - first) for no, level in levels.items() if level.trait == trait}
+        screened = tuple(no for no in used if levels[no].stride is None and used[no] >= _SCREENED_VARIANTS)
+        if others := [no for no in used if used[no] > 0 and no not in screened]:
+            calls = _unpack_marks(marks[:, : max(used[no] for no in others)])
+            for no in others:
+                offer(no, _propose(levels[no], calls, first))
+        if not screened:
+            continue
+        if screened not in screens:
+            screens[screened] = _Screen([levels[no] for no in screened], 8 * len(marks))
+        for no, columns in zip(screened, screens[screened].contenders(marks, first)):
+            if len(columns) or no not in best:
+                # A level needs an answer even where no variant gains anything.
+                columns = columns if len(columns) else np.zeros(1, int)
+                splits = _propose(levels[no], _unpack_marks(marks[:, columns]), 0)
+                offer(no, splits._replace(place=first + columns[splits.place]))
+    return best
+
+
+class _Screen:
+    """Rules out, for boosted levels of one trait, the variants that cannot give any node its best split.
+
+    Its sums are exact and only their quotients are rounded, so no winner and no tie is lost.
     """
+
+    def __init__(self, levels: Sequence[Level], dog_count: int):
+        shares = np.hstack([_shares_by_node(level, _node_of_dog(level), dog_count) for level in levels])
+        owner = np.repeat(np.arange(len(levels)), [len(level.sizes) for level in levels])
+        penalty, whole = np.array([level.penalty for level in levels])[owner], shares.sum(axis=2, dtype=float)
+        divisible = whole[1] >= 2 * penalty
+        exact = np.float32 if np.count_nonzero(shares.any(axis=(0, 1))) <= _EXACT_DOGS else np.float64
+        self._shares = shares[:, divisible].astype(exact)
+        self._whole, self._penalty = whole[:, divisible, None].astype(exact), penalty[divisible, None].astype(exact)
+        self._nodes = [owner[divisible] == no for no in range(len(levels))]
+        self._feature_counts = np.array([level.feature_count for level in levels])[owner[divisible], None]
+        self._best = self._whole[0] ** 2 / (self._whole[1] + self._penalty)
+
+    def contenders(self, marks: np.ndarray, first: int) -> list[np.ndarray]:
+        """Per level, the shard's columns that come close to the best split that a node has met so far."""
+        close, marks = np.zeros((len(self._best), marks.shape[1]), bool), marks.reshape(len(marks), -1)
+        for start in range(0, len(close), _NODES_AT_ONCE):
+            own = slice(start, start + _NODES_AT_ONCE)
+            right, penalty = _looked_up_sums(self._shares[:, own], marks), self._penalty[own]
+            left = self._whole[:, own] - right
+            worth = right[0] ** 2 / (right[1] + penalty) + left[0] ** 2 / (left[1] + penalty)
+            worth *= np.minimum(right[1], left[1]) >= penalty
+            if (ends := 2 * (self._feature_counts[own] - first)).min() < worth.shape[1]:
+                worth *= np.arange(worth.shape[1]) < ends
+            self._best[own] = np.maximum(self._best[own], worth.max(axis=1, keepdims=True))
+            nodes, places = np.divmod(np.flatnonzero(worth > _CLOSE * self._best[own]), worth.shape[1])
+            close[start + nodes, places // 2] = True
+        return [np.flatnonzero(close[nodes].any(axis=0)) for nodes in self._nodes]
+
+
+def _looked_up_sums(shares: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Gradients and weights by node and packed mark. A byte of marks looks up the sum of its eight dogs."""
+    count = shares.shape[0] * shares.shape[1]
+    # Rows are copied fastest when their length is a power of two.
+    by_byte = np.zeros((len(marks), 8, 1 << (count - 1).bit_length()), shares.dtype)
+    by_byte[..., :count] = shares.reshape(count, -1, 8).transpose(1, 2, 0)
+    needed = np.flatnonzero(by_byte.any(axis=(1, 2)))
+    sums, term = np.zeros((2, marks.shape[1], by_byte.shape[2]), shares.dtype)
+    for byte, table in zip(needed, _BITS @ by_byte[needed]):
+        sums += table.take(marks[byte], axis=0, out=term, mode="clip")
+    return np.ascontiguousarray(sums.T[:count]).reshape(*shares.shape[:2], -1)
+
+
+def _pack_marks(calls: np.ndarray) -> np.ndarray:
+    """By eight dogs and variant, a byte that marks the calls above 0 and one for those above 1."""
+    return np.stack([np.packbits(calls > low, axis=0) for low in (0, 1)], axis=2)
+
+
+def _unpack_marks(marks: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`_pack_marks`, with zeros for the dogs that fill the last byte."""
+    above = np.unpackbits(np.ascontiguousarray(marks.reshape(len(marks), -1).T), axis=1)
+    return (above[::2] + above[1::2]).T
+
+
+def _propose(level: Level, calls: np.ndarray, first: int) -> Splits:
+    """The best splits on a shard's ``calls``, which have a row per dog and begin at the place ``first``."""
     calls, nodes = calls[:, : level.feature_count - first], np.arange(len(level.sizes))
-    node, firsts = np.repeat(nodes, level.sizes), level.sizes.cumsum() - level.sizes
+    node, firsts = _node_of_dog(level), level.sizes.cumsum() - level.sizes
     if level.stride is None:
         columns = np.broadcast_to(np.arange(calls.shape[1]), (len(nodes), calls.shape[1]))
-        right = _marked_shares(level, node, exceeds[..., : calls.shape[1]])
+        right = _marked_shares(level, node, np.stack([calls > 0, calls > 1]).astype(np.float32))
     else:
         starts = np.arange(first - first % level.stride, first + calls.shape[1], level.stride)
         draws = uniform_hash(level.depth, nodes[:, None], starts)
@@ -207,14 +296,24 @@ def _propose(level: Level, calls: np.ndarray, exceeds: np.ndarray, first: int) -
 
 def _marked_shares(level: Level, node: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """By node, variant and kind of mark, the sum of the marked dogs' shares, as products of matrices."""
-    halves = np.zeros((2, len(level.sizes), marks.shape[1]), np.float32)
-    halves[:, node, level.dogs] = _halves(level.shares)
+    halves = _shares_by_node(level, node, marks.shape[1])
     blocks = (slice(at, at + _EXACT_DOGS) for at in range(0, marks.shape[1], _EXACT_DOGS))
     sums = sum((np.vstack(halves[..., block]) @ marks[:, block]).astype(np.int64) for block in blocks)
     gradient, weight = np.split(sums.transpose(1, 2, 0), 2)
     return (gradient << 32) + weight
 
 
+def _shares_by_node(level: Level, node: np.ndarray, dog_count: int) -> np.ndarray:
+    """Gradients and weights by node and dog, zero for the dogs outside a node."""
+    halves = np.zeros((2, len(level.sizes), dog_count), np.float32)
+    halves[:, node, level.dogs] = _halves(level.shares)
+    return halves
+
+
+def _node_of_dog(level: Level) -> np.ndarray:
+    return np.repeat(np.arange(len(level.sizes)), level.sizes)
+
+
 def _halves(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shares >> 32, shares & 0xFFFFFFFF
 
@@ -226,9 +325,9 @@ def _shards(variants: DataFrame, order: Sequence[str], cohort: Cohort, cases: Se
 
     def turn(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
-        dogs = cohort.value[rows["trait"][0].as_py()]
+        dogs = _training_first(cohort, rows["trait"][0].as_py())
         calls = call_matrix(rows["dosages"], dogs.slot).T
-        packed = pack_pairs(Scaler.fit(calls[~dogs.is_test]).fill(calls), 0).tobytes()
+        packed = _pack_marks(Scaler.fit(calls[~dogs.is_test]).fill(calls)).tobytes()
         first = rows["place"][0].as_py() - 1
         return pa.table({"trait": rows["trait"][:1], "first": [first], "width": [len(rows)], "calls": [packed]})
 
@@ -241,8 +340,14 @@ def _shards(variants: DataFrame, order: Sequence[str], cohort: Cohort, cases: Se
     return turned.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _training_first(cohort: Cohort, trait: str) -> np.recarray:
+    """The trait's dogs, ordered so that sums can skip the bytes of the test dogs."""
+    dogs = cohort.value[trait]
+    return dogs[dogs.is_test.argsort(stable=True)]
+
+
 def _test_rows(case: Case, model: str, cohort: Cohort, probability: np.ndarray) -> pa.Table:
-    dogs = cohort.value[case.key["trait"]]
+    dogs = _training_first(cohort, case.key["trait"])
     test = np.flatnonzero(dogs.is_test)
     named = {name: pa.repeat(value, len(test)) for name, value in (case.key | {"model": model}).items()}
     scored = {"example_id": dogs.slot[test], "label": dogs.label[test], "probability": probability[test]}

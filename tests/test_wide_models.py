@@ -78,6 +78,28 @@ def test_sums_of_shares_are_exact_beyond_the_range_of_single_precision():
     assert found.tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("dogs", [300, 2500])
+def test_boosting_unpacks_few_variants_and_still_finds_the_best_splits(monkeypatch, dogs):
+    # Made-up calls in which every variant comes twice, so that each best split has a tie.
+    random, levels, unpacked, propose = np.random.default_rng(4), {}, [], wide_trees._propose
+    calls = np.tile(random.integers(0, 3, (dogs, 1001), np.uint8), 2)
+    for no, (count, sizes) in enumerate([(2002, [dogs]), (777, [2, 98, dogs - 150]), (2002, [1])]):
+        shares = (random.integers(-(2**14), 2**14, sum(sizes)) << 32) + random.integers(4097, size=sum(sizes))
+        members = random.permutation(dogs)[: sum(sizes)]
+        levels[no] = wide_trees.Level("coat", count, None, 2**14, 0, np.array(sizes), members, shares)
+    marks = wide_trees._pack_marks(calls)
+    shards = [("coat", at, 286, marks[:, at : at + 286].tobytes()) for at in range(0, 2002, 286)]
+    monkeypatch.setattr(wide_trees, "_propose", lambda *given: unpacked.append(given[1].shape[1]) or propose(*given))
+    found = wide_trees._search(reversed(shards), levels)
+    assert sum(unpacked) < 40
+    for no, level in levels.items():
+        expected = propose(level, calls, 0)
+        splits = expected.gain > 0
+        assert found[no].gain.clip(0).tolist() == expected.gain.clip(0).tolist()
+        assert found[no].place[splits].tolist() == expected.place[splits].tolist()
+        assert (found[no].goes_right == expected.goes_right)[np.repeat(splits, level.sizes)].all()
+
+
 def test_forests_find_the_telling_variant(predicted):
     assert ((predicted[0.01, "forest"] > 0.5) == LABELS[N_TRAIN:]).mean() > 0.85
 
