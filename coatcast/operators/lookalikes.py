@@ -3,28 +3,36 @@
 The signs of random projections of two centred dosage vectors agree the more often the higher
 their correlation is (Charikar, 2002). Variants that agree, or disagree, in all the signs of some
 band meet in a bucket. The sketch of all signs weeds out chance meetings, and the rest is checked exactly.
+
+More variants need longer and therefore more bands. So that the shuffle does not grow with them, bands
+come in a few families that share their first signs. Spark groups the sketches once per family by
+those signs, and each task divides its group by the remaining signs of every band.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coatcast.functions.calls import MISSING, call_matrix
-from coatcast.functions.columns import floor_div
-from coatcast.limits import TILE_VARIANTS
+from coatcast.functions.calls import MISSING, binary_array, byte_matrix, call_matrix
+from coatcast.limits import GROUP_ROWS
 from coatcast.operators.checkpoints import cut, cut_and_sum
-from coatcast.operators.frames import compute_once
 from coatcast.operators.linkage import SITE_COLUMNS, squared_correlation
 from coatcast.operators.partitioning import crowded_groups, every_shard, join_side, lookup_join, own_shard, with_shards
 from coatcast.settings import SEED
 
 _SIGNS = 512
-_SLOTS_AT_ONCE = 4096
-_VARIANTS_PER_BUCKET = 256
-_MISS_RATE = 0.02
+_SLOTS_AT_ONCE, _PAIRS_AT_ONCE, _BANDS_AT_ONCE = 4096, 1 << 15, 8
+_VARIANTS_PER_BUCKET = 8
+
+# The fewest signs that the bands of a family share.
+_SHARED_SIGNS = 8
+
+# Of the pairs at the limit: those missed in all, and those that one family misses although they share its group.
+_MISS_RATE, _FAMILY_MISS_RATE = 0.02, 0.15
 
 
 def distant_lookalikes(variants: DataFrame, min_r2: float, window: int, min_call_rate: float) -> DataFrame:
@@ -36,8 +44,8 @@ def distant_lookalikes(variants: DataFrame, min_r2: float, window: int, min_call
     variants, count = cut_and_sum(variants.select(*SITE_COLUMNS))
     # Missing calls count as the mean, which weakens the correlation that the signs can see.
     agreement = 1 - math.acos(math.sqrt(min_r2 * min_call_rate)) / math.pi
-    bands = _choose_bands(count, agreement)
-    candidates = cut(_candidates(_bucket_entries(variants, bands), bands, agreement, window))
+    shared, bands = _choose_bands(count, agreement, GROUP_ROWS.of(variants.sparkSession))
+    candidates = cut(_candidates(_tiles(variants, count, bands[:, 0, :shared]), shared, bands, agreement, window))
 
     involved = candidates.selectExpr("explode(array(variant_a, variant_b)) AS variant_no").distinct()
     calls = variants.join(join_side(involved), "variant_no", "left_semi")
@@ -50,79 +58,107 @@ def distant_lookalikes(variants: DataFrame, min_r2: float, window: int, min_call
     return pairs.select("variant_a", "variant_b", r2.alias("r2")).where(F.col("r2") >= min_r2)
 
 
-def _choose_bands(count: int, agreement: float) -> np.ndarray:
-    """The signs of each band. Bands lengthen with ``count`` so that buckets keep their size."""
-    band_length = 1 + math.ceil(math.log2(max(2, count / _VARIANTS_PER_BUCKET)))
-    band_count = math.ceil(-math.log(_MISS_RATE) / agreement**band_length)
-    random = np.random.default_rng(SEED)
-    return np.array([random.choice(_SIGNS, band_length, replace=False) for _ in range(band_count)])
+def _choose_bands(count: int, agreement: float, capacity: int) -> tuple[int, np.ndarray]:
+    """How many first signs a family shares, and the signs by family and band.
+
+    Bands lengthen with ``count`` so that buckets keep their size, the shared part only once groups fill a task.
+    """
+    shared = max(_SHARED_SIGNS, 2 + math.ceil(math.log2(max(1, count / capacity))))
+    own = max(0, 1 + math.ceil(math.log2(max(1, count / _VARIANTS_PER_BUCKET))) - shared)
+    band_count = math.ceil(math.log(_FAMILY_MISS_RATE, 1 - agreement**own)) if agreement**own < 1 else 1
+    found = agreement**shared * (1 - (1 - agreement**own) ** band_count)
+    random, families = np.random.default_rng(SEED), []
+    for _ in range(math.ceil(-math.log(_MISS_RATE) / found)):
+        first, others = np.split(random.permutation(_SIGNS), [shared])
+        families.append([[*first, *random.choice(others, own, replace=False)] for _ in range(band_count)])
+    return shared, np.array(families)
 
 
-def _bucket_entries(variants: DataFrame, bands: np.ndarray) -> DataFrame:
-    """One row per variant and ``band``, with all its signs as its ``sketch``."""
+def _tiles(variants: DataFrame, count: int, first_signs: np.ndarray) -> DataFrame:
+    """Each variant's ``sketch`` in the ``group`` of every family. A crowded group has a tile per pair of shards."""
 
-    @F.arrow_udf("buckets array<bigint>, sketch array<bigint>")
+    @F.arrow_udf("groups array<bigint>, sketch binary")
     def signature(dosages: pa.Array) -> pa.Array:
         signs = _projection_signs(call_matrix(dosages))
-        buckets = np.tile(np.arange(len(bands)), (len(signs), 1))
-        for column in bands.T[1:]:
-            buckets = buckets << 1 | (signs[:, column] != signs[:, bands[:, 0]])
-        rows = np.arange(len(signs) + 1, dtype=np.int32)
-        fields = [pa.ListArray.from_arrays(rows * own.shape[1], own.ravel()) for own in (buckets, _as_words(signs))]
-        return pa.StructArray.from_arrays(fields, ["buckets", "sketch"])
-
-    signed = cut(variants.select("variant_no", "chrom", "pos", signature("dosages").alias("signs")))
-    return signed.selectExpr("variant_no", "chrom", "pos", "signs.sketch", "posexplode(signs.buckets) (band, bucket)")
+        groups = np.tile(np.arange(len(first_signs)), (len(signs), 1))
+        for column in first_signs.T[1:]:
+            groups = groups << 1 | (signs[:, column] != signs[:, first_signs[:, 0]])
+        lists = pa.ListArray.from_arrays(np.arange(len(signs) + 1, dtype=np.int32) * len(first_signs), groups.ravel())
+        return pa.StructArray.from_arrays([lists, binary_array(np.packbits(signs, axis=1))], ["groups", "sketch"])
+
+    spark, capacity = variants.sparkSession, GROUP_ROWS.of(variants.sparkSession)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(4 * count / capacity))
+    signed = variants.select("variant_no", "chrom", "pos", signature("dosages").alias("signs"))
+    entries = cut(signed.repartition(tasks, "variant_no")).selectExpr(
+        "variant_no", "chrom", "pos", "signs.sketch", "explode(signs.groups) AS group"
+    )
+    sharded = with_shards(entries, crowded_groups(entries, ["group"], capacity), ["group"])
+    paired = sharded.withColumn("shard", own_shard("variant_no")).withColumn("other", every_shard())
+    tile = "bigint(least(shard, other)) * shards + greatest(shard, other) AS tile"
+    tiles = paired.selectExpr(*entries.columns, tile, "tinyint(sign(shard - other)) AS side")
+    return tiles.repartition(tasks, "group", "tile")
 
 
-def _candidates(entries: DataFrame, bands: np.ndarray, agreement: float, window: int) -> DataFrame:
+def _candidates(tiles: DataFrame, shared: int, bands: np.ndarray, agreement: float, window: int) -> DataFrame:
     """The distant pairs with nearly equal or nearly opposite sketches, each from the first bucket that it shares."""
-    left = right = entries
-    crowded = crowded_groups(entries, ["bucket"], TILE_VARIANTS.of(entries.sparkSession))
-    if crowded is not None:
-        sharded = with_shards(entries, crowded, ["bucket"])
-        left = sharded.withColumn("shard", own_shard("variant_no"))
-        right = _outside_main_locus(sharded, window).withColumn("shard", every_shard())
-        left, right = (side.withColumn("bucket", F.xxhash64("bucket", "shard")) for side in (left, right))
-
-    differences = [f"(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_SIGNS // 64)]
-    differing = " + ".join(f"bit_count{word}" for word in differences)
-    in_band = " + ".join(f"bit_count({word} & mask[{no}])" for no, word in enumerate(differences))
-    masks = _as_words((bands[..., None] == np.arange(_SIGNS)).any(axis=1)).tolist()
-    earlier = f"slice(from_json('{masks}', 'array<array<bigint>>'), 1, a.band)"
+    masks = _as_words((np.vstack(bands)[..., None] == np.arange(_SIGNS)).any(axis=1))
     expected = _SIGNS * (1 - agreement)
     tolerated = math.ceil(expected + 3.5 * math.sqrt(expected * agreement))
-    return (
-        left.alias("a")
-        .join(right.hint("merge").alias("b"), ["bucket", "band"])
-        .where(f"abs({differing} - {_SIGNS // 2}) >= {_SIGNS // 2 - tolerated}")
-        .where(f"a.chrom != b.chrom OR abs(a.pos - b.pos) > {window}L")
-        .transform(compute_once, met=F.expr(f"exists({earlier}, mask -> {in_band} IN (0, {bands.shape[1]}))"))
-        .where("NOT met")
-        .selectExpr(
-            "least(a.variant_no, b.variant_no) AS variant_a",
-            "greatest(a.variant_no, b.variant_no) AS variant_b",
-        )
-        .distinct()
-    )
 
+    def search_tile(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("chrom", "ascending"), ("pos", "ascending")])
+        family, side = rows["group"][0].as_py() >> shared - 1, rows["side"].to_numpy()
+        sketches = byte_matrix(rows["sketch"].combine_chunks(), 0)
+        # Once all have the same first sign, opposite sketches in a bucket have become equal ones.
+        sketches = sketches ^ 0xFF * _signs_at(sketches.T, bands[family, 0, 0])[:, None]
+        words, by_byte, reach = sketches.view(np.uint64), sketches.T.copy(), _first_distant(rows, window)
+        found = [np.empty((2, 0), np.int64)]
+        for no, band in enumerate(bands[family], family * bands.shape[1]):
+            buckets = np.zeros(len(rows), np.min_scalar_type((1 << len(band) - shared) - 1))
+            for column in band[shared:]:
+                buckets += buckets + _signs_at(by_byte, column)
+            for a, b in _distant_pairs(buckets, reach):
+                differences = words.take(a, axis=0) ^ words.take(b, axis=0)
+                kept = np.flatnonzero(np.bitwise_count(differences) @ np.ones(words.shape[1], np.float32) <= tolerated)
+                kept = kept[side[a[kept]] == -side[b[kept]]]
+                for start in range(0, no, _BANDS_AT_ONCE):
+                    if not len(kept):
+                        break
+                    earlier = masks[start : min(no, start + _BANDS_AT_ONCE)]
+                    kept = kept[(differences[kept, None] & earlier).any(axis=2).all(axis=1)]
+                found.append(np.stack([a[kept], b[kept]]))
+        numbers = rows["variant_no"].to_numpy()[np.hstack(found)]
+        return pa.table({"variant_a": numbers.min(axis=0), "variant_b": numbers.max(axis=0)})
+
+    return tiles.groupBy("group", "tile").applyInArrow(search_tile, "variant_a bigint, variant_b bigint").distinct()
+
+
+def _first_distant(sites: pa.Table, window: int) -> np.ndarray:
+    """For sites in order of chromosome and position, the first later row that lies outside each one's window."""
+    chromosome, pos = sites["chrom"].combine_chunks().dictionary_encode().indices.to_numpy(), sites["pos"].to_numpy()
+    starts = np.flatnonzero(np.diff(chromosome, prepend=-1))
+    ends = [start + own.searchsorted(own + window, "right") for start, own in zip(starts, np.split(pos, starts[1:]))]
+    return np.maximum(np.concatenate(ends), np.arange(len(pos)) + 1)
+
+
+def _distant_pairs(buckets: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In batches, each row with the rows of its bucket from its ``reach`` on.
+
+    A bucket is usually crowded by one block of linked variants, whose pairs are thus never listed.
+    """
+    order = buckets.argsort(stable=True)
+    ordered = buckets[order].astype(np.int64)
+    firsts = (ordered << 32 | order).searchsorted(ordered << 32 | reach[order])
+    counts = np.bincount(ordered).cumsum()[ordered] - firsts
+    before = counts.cumsum() - counts
+    edges = np.unique(np.append(before.searchsorted(np.arange(0, counts.sum(), _PAIRS_AT_ONCE)), len(order)))
+    for rows in map(slice, edges, edges[1:]):
+        partners = np.repeat(firsts[rows] - before[rows] + before[rows.start], counts[rows])
+        yield np.repeat(order[rows], counts[rows]), order[partners + np.arange(len(partners))]
 
-def _outside_main_locus(entries: DataFrame, window: int) -> DataFrame:
-    """Leave out the fullest locus of each crowded bucket.
 
-    A bucket is usually crowded by one block of linked variants. These are too close to pair with
-    each other, and their pairs with the rest of the bucket are found from the other side.
-    """
-    located = entries.withColumn("locus", floor_div("pos", window + 1))
-    main = (
-        located.where("shards > 1")
-        .groupBy("bucket", "chrom", "locus")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "chrom", "locus")).alias("main"))
-        .select("bucket", "main.chrom", "main.locus")
-    )
-    return located.join(join_side(main), ["bucket", "chrom", "locus"], "left_anti").drop("locus")
+def _signs_at(by_byte: np.ndarray, column: int) -> np.ndarray:
+    return by_byte[column // 8] >> int(7 - column % 8) & 1
 
 
 def _projection_signs(calls: np.ndarray) -> np.ndarray:
@@ -138,7 +174,7 @@ def _projection_signs(calls: np.ndarray) -> np.ndarray:
 
 
 def _as_words(signs: np.ndarray) -> np.ndarray:
-    return np.packbits(signs, axis=1).view(np.int64)
+    return np.packbits(signs, axis=1).view(np.uint64)
 
 
 def _exact_r2(first: pa.Array, second: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from coatcast import limits
+from coatcast.operators import lookalikes
 from coatcast.operators.linkage import LinkRule
 from coatcast.operators.pruning import pruned_variants
 from coatcast.plans import linkage, quality
@@ -138,6 +139,25 @@ def test_distant_pairs_near_the_limit_are_found_with_either_sign(spark, tmp_path
     assert 0.95 * true_count <= linkage.approx_distant_ld_pairs(spark, folder).count() <= true_count
 
 
+def test_sketches_are_shuffled_no_more_often_for_millions_of_variants():
+    chosen = [lookalikes._choose_bands(count, 0.8225, limits.GROUP_ROWS.default) for count in (150_000, 15_000_000)]
+    (_, few), (_, many) = chosen
+    assert len(many) <= len(few) + 1 <= 24 and many.shape[2] > few.shape[2]
+
+
+def test_a_crowded_group_of_copies_gives_every_distant_pair_once(spark, tmp_path, set_limits):
+    calls = np.random.default_rng(5).binomial(2, 0.4, 80)
+    sites = [(str(no % 2), 400_000 * no, 2 - calls if no % 3 else calls) for no in range(60)]
+    folder = write_sites(tmp_path, sites)
+    set_limits({limits.GROUP_ROWS: 25})
+    expected = [
+        {"variant_a": a["variant_no"], "variant_b": b["variant_no"], "r2": 1.0}
+        for a, b in combinations(sorted(brute_force.variants(folder), key=lambda site: site["variant_no"]), 2)
+        if a["chrom"] != b["chrom"] or abs(a["pos"] - b["pos"]) > 1_000_000
+    ]
+    assert_same_rows(linkage.approx_distant_ld_pairs(spark, folder), expected)
+
+
 def test_a_long_dense_run_of_copies_is_pruned_exactly(spark, tmp_path, set_limits):
     """Equal frequencies rank the run from left to right, so every verdict hangs on the one before."""
     calls = np.random.default_rng(1).binomial(2, 0.4, 50)
