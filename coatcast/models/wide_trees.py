@@ -12,6 +12,7 @@ boosted nodes of a trait screen a shard together, and only the variants that may
 
 import math
 from collections.abc import Generator, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +39,8 @@ _UNIT = 1 << 14
 # Single precision adds up the shares of so many dogs without rounding.
 _EXACT_DOGS = (1 << 24) // _UNIT
 
-# Shards that one task works through, and the least gain that is not rounding error.
-_SHARDS_PER_TASK, _LEAST_GAIN = 16, 1e-6
+# The most shards that one task works through, and the least gain that is not rounding error.
+_SHARDS_PER_TASK, _LEAST_GAIN = 256, 1e-6
 
 # The bits of every byte.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
@@ -331,15 +332,22 @@ def _shards(variants: DataFrame, order: Sequence[str], cohort: Cohort, cases: Se
         first = rows["place"][0].as_py() - 1
         return pa.table({"trait": rows["trait"][:1], "first": [first], "width": [len(rows)], "calls": [packed]})
 
-    count = sum(math.ceil(feature_count / width) for feature_count in needed.values())
-    tasks = max(min(count, spark.sparkContext.defaultParallelism), math.ceil(count / _SHARDS_PER_TASK))
+    *starts, count = accumulate((math.ceil(feature_count / width) for feature_count in needed.values()), initial=0)
+    tasks = _task_count(count, spark.sparkContext.defaultParallelism)
     placed = with_place(variants.where(F.col("trait").isin(list(needed))), ["trait"], order)
-    shard = F.expr(f"(place - 1) div {width}") * len(needed) + F.array_position(F.lit(list(needed)), F.col("trait"))
+    # Shards are numbered without gaps, so that those of a trait with many variants reach every task.
+    trait_no = F.array_position(F.lit(list(needed)), F.col("trait")).cast("int")
+    shard = F.expr(f"(place - 1) div {width}") + F.element_at(F.lit(starts), trait_no)
     dealt = placed.withColumn("shard", shard.cast("int")).repartitionById(tasks, "shard").groupBy("shard")
     turned = cut(dealt.applyInArrow(turn, "trait string, first bigint, width bigint, calls binary"))
     return turned.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _task_count(shards: int, cores: int) -> int:
+    """Every pass pays for starting each task, so there are few, in waves that leave no core idle."""
+    return min(shards, cores * math.ceil(shards / (cores * _SHARDS_PER_TASK)))
+
+
 def _training_first(cohort: Cohort, trait: str) -> np.recarray:
     """The trait's dogs, ordered so that sums can skip the bytes of the test dogs."""
     dogs = cohort.value[trait]

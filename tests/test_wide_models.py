@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from coatcast.functions.distributions import uniform_hash
+from coatcast.limits import TILE_VARIANTS
 from coatcast.models import wide_trees
+from coatcast.models.cases import Case
 from coatcast.models.classifiers import CLASSIFIERS, Boosting
 from coatcast.models.newton import sigmoid
 from coatcast.models.training import predict_dogs
@@ -100,6 +102,18 @@ def test_boosting_unpacks_few_variants_and_still_finds_the_best_splits(monkeypat
         assert (found[no].goes_right == expected.goes_right)[np.repeat(splits, level.sizes)].all()
 
 
+def test_shards_fill_one_even_wave_of_tasks_when_one_trait_has_most_variants(spark, set_limits):
+    cores = spark.sparkContext.defaultParallelism
+    counts = {f"coat{no}": 1 if no else 20 * cores + 1 for no in range(cores)}
+    rows = [(trait, no, [1]) for trait, count in counts.items() for no in range(count)]
+    variants = spark.createDataFrame(rows, "trait string, variant_no long, dosages array<tinyint>")
+    members = spark.createDataFrame([(trait, "dog", 0, False) for trait in counts], ["trait", "iid", "slot", "is_test"])
+    cases = [Case({"trait": trait}, count, 1, 1, 0) for trait, count in counts.items()]
+    set_limits({TILE_VARIANTS: 1})
+    shards = wide_trees._shards(variants, ["variant_no"], share_cohort(members, list(counts)), cases)
+    assert shards.glom().map(len).collect() == [21] * cores
+
+
 def test_forests_find_the_telling_variant(predicted):
     assert ((predicted[0.01, "forest"] > 0.5) == LABELS[N_TRAIN:]).mean() > 0.85
 
