@@ -2,6 +2,7 @@
 
 import csv
 import math
+import tracemalloc
 from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
@@ -81,6 +82,15 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict], t
         assert all(_agree(found[name], wanted[name], tolerance) for name in found), f"{found} != {wanted}"
 
 
+def with_peak_mb[T](work: Callable[[], T]) -> tuple[T, float]:
+    """The result of ``work``, and the most megabytes that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def _order(row: dict) -> tuple:
     exact = [str(value) for value in row.values() if not isinstance(value, float)]
     return exact, [value for value in row.values() if isinstance(value, float)]
