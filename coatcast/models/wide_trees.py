@@ -278,8 +278,7 @@ def _propose(level: Level, calls: np.ndarray, first: int) -> Splits:
         starts = np.arange(first - first % level.stride, first + calls.shape[1], level.stride)
         draws = uniform_hash(level.depth, nodes[:, None], starts)
         columns = starts - first + (draws * np.minimum(level.stride, level.feature_count - starts)).astype(int)
-        seen = calls[level.dogs[:, None], columns.clip(0, calls.shape[1] - 1)[node]]
-        right = np.stack([np.add.reduceat((seen > low) * level.shares[:, None], firsts) for low in (0, 1)], axis=2)
+        right = _drawn_shares(level, node, calls, columns.clip(0, calls.shape[1] - 1))
 
     def worth(sums: np.ndarray) -> np.ndarray:
         gradient, weight = _halves(sums)
@@ -304,6 +303,17 @@ def _marked_shares(level: Level, node: np.ndarray, marks: np.ndarray) -> np.ndar
     return (gradient << 32) + weight
 
 
+def _drawn_shares(level: Level, node: np.ndarray, calls: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Like :func:`_marked_shares` for each node's own ``columns``. One is read at a time, so that it stays cached."""
+    sums, firsts = np.empty((*columns.shape, 2), np.int64), level.sizes.cumsum() - level.sizes
+    by_variant = calls.T.ravel()
+    for no, starts in enumerate(columns.T * len(calls)):
+        seen = by_variant.take(starts.take(node) + level.dogs)
+        for low in (0, 1):
+            sums[:, no, low] = np.add.reduceat((seen > low) * level.shares, firsts)
+    return sums
+
+
 def _shares_by_node(level: Level, node: np.ndarray, dog_count: int) -> np.ndarray:
     """Gradients and weights by node and dog, zero for the dogs outside a node."""
     halves = np.zeros((2, len(level.sizes), dog_count), np.float32)

@@ -16,7 +16,7 @@ from coatcast.models.wide import net_scores
 from coatcast.operators.cohort import share_cohort
 from tests import brute_force
 from tests.conftest import TIGHT_LIMITS
-from tests.support import records
+from tests.support import records, with_peak_mb
 
 N_DOGS, N_TRAIN, N_VARIANTS = 120, 96, 200
 
@@ -114,6 +114,16 @@ def test_shards_fill_one_even_wave_of_tasks_when_one_trait_has_most_variants(spa
     assert shards.glom().map(len).collect() == [21] * cores
 
 
+def test_a_forest_level_is_searched_without_a_matrix_of_all_its_dogs_and_draws():
+    # Made-up calls of 1,000 dogs, in which each variant equals the label.
+    labels = np.arange(1000) % 2
+    roots = np.full(100, 1000), np.tile(np.arange(1000), 100), np.tile((labels << 32) + 1, 100)
+    level, calls = wide_trees.Level("coat", 2025, 45, 0, 0, *roots), np.tile(labels.astype(np.uint8)[:, None], 2025)
+    splits, peak = with_peak_mb(lambda: wide_trees._propose(level, calls, 0))
+    assert splits.gain.tolist() == [250] * 100 and splits.goes_right.tolist() == labels.tolist() * 100
+    assert peak < 10
+
+
 def test_forests_find_the_telling_variant(predicted):
     assert ((predicted[0.01, "forest"] > 0.5) == LABELS[N_TRAIN:]).mean() > 0.85
 
