@@ -106,8 +106,9 @@ def predict_with_trees(
     for no, (case, name) in enumerate(fits):
         grow = _forest if isinstance(classifiers[name], Forest) else _boosting
         growths[no] = grow(classifiers[name], case, _training_first(cohort, case.key["trait"]))
-    shards, tables = _shards(variants, order, cohort, [case for case, _ in fits]), []
-    answers = dict.fromkeys(growths)
+    copies, tables = [_shards(variants, order, cohort, [case for case, _ in fits])], []
+    stored = _most_features((case.key["trait"], case.feature_count) for case, _ in fits)
+    answers, width = dict.fromkeys(growths), TILE_VARIANTS.of(spark)
     while answers:
         levels = {}
         for no, splits in answers.items():
@@ -115,8 +116,14 @@ def predict_with_trees(
                 levels[no] = growths[no].send(splits)
             except StopIteration as finished:
                 tables.append(_test_rows(*fits[no], cohort, finished.value))
-        answers = levels and _best_splits(shards, levels)
-    shards.unpersist()
+        # Models on few variants take the most passes, which need not carry the shards of finished ones.
+        asked = _most_features((level.trait, level.feature_count) for level in levels.values())
+        if levels and sum(stored.values()) > 2 * sum(asked.values()) + width * len(stored):
+            stored = asked
+            copies.append(_first_shards(copies[0], asked))
+        answers = levels and _best_splits(copies[-1], levels)
+    for shards in copies:
+        shards.unpersist()
     return spark.createDataFrame(pa.concat_tables(tables))
 
 
@@ -150,7 +157,8 @@ def _grow(level: Level, depth: int) -> Growth:
     while len(level.sizes):
         gradient, weight = _halves(np.add.reduceat(level.shares, level.sizes.cumsum() - level.sizes))
         node = _node_of_dog(level)
-        splits = (yield level) if level.depth < depth else None
+        divisible = level.depth < depth and weight.max() >= 2 * max(level.penalty, 1)
+        splits = (yield level) if divisible else None
         settled = (splits.gain < _LEAST_GAIN)[node] if splits else np.ones(len(node), bool)
         totals += np.bincount(level.dogs[settled], (gradient / (weight + level.penalty))[node[settled]], len(totals))
         if settled.all():
@@ -332,7 +340,7 @@ def _halves(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _shards(variants: DataFrame, order: Sequence[str], cohort: Cohort, cases: Sequence[Case]) -> RDD:
     """Rows of trait, first place, number of variants, and their packed calls as the training dogs fill them."""
     spark, width = variants.sparkSession, TILE_VARIANTS.of(variants.sparkSession)
-    needed = {case.key["trait"]: case.feature_count for case in sorted(cases, key=lambda case: case.feature_count)}
+    needed = _most_features((case.key["trait"], case.feature_count) for case in cases)
 
     def turn(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
@@ -353,6 +361,16 @@ def _shards(variants: DataFrame, order: Sequence[str], cohort: Cohort, cases: Se
     return turned.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _most_features(counts: Iterable[tuple[str, int]]) -> dict[str, int]:
+    """The largest count of each trait."""
+    return dict(sorted(counts))
+
+
+def _first_shards(shards: RDD, feature_counts: dict[str, int]) -> RDD:
+    """The shards that hold so many first variants of each trait, stored on their own."""
+    return shards.filter(lambda shard: shard[1] < feature_counts.get(shard[0], 0)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _task_count(shards: int, cores: int) -> int:
     """Every pass pays for starting each task, so there are few, in waves that leave no core idle."""
     return min(shards, cores * math.ceil(shards / (cores * _SHARDS_PER_TASK)))

@@ -124,6 +124,18 @@ def test_a_forest_level_is_searched_without_a_matrix_of_all_its_dogs_and_draws()
     assert peak < 10
 
 
+def test_nodes_too_light_to_divide_cost_no_pass():
+    dogs = np.rec.fromarrays([np.arange(6) % 2, np.zeros(6, bool)], names="label,is_test")
+    with pytest.raises(StopIteration) as finished:
+        next(wide_trees._boosting(Boosting(6, 0.3), Case({"trait": "coat"}, 50, 6, 3, 3), dogs))
+    assert finished.value.value.tolist() == [0.5] * 6
+
+
+def test_later_passes_keep_only_the_shards_of_unfinished_models(spark):
+    shards = spark.sparkContext.parallelize([(trait, first) for trait in ("red", "tan") for first in (0, 16, 32)], 2)
+    assert wide_trees._first_shards(shards, {"tan": 17}).collect() == [("tan", 0), ("tan", 16)]
+
+
 def test_forests_find_the_telling_variant(predicted):
     assert ((predicted[0.01, "forest"] > 0.5) == LABELS[N_TRAIN:]).mean() > 0.85
 
