@@ -10,7 +10,7 @@ from coatcast.functions.calls import unpack_dosages
 from coatcast.functions.columns import blank_separated_fields, canonical_id
 from coatcast.operators.checkpoints import cut, cut_and_sum
 from coatcast.operators.cohort import Cohort, share_everyone
-from coatcast.operators.partitioning import join_side, lookup_join
+from coatcast.operators.partitioning import in_bounded_parts, join_side, lookup_join
 from coatcast.operators.quality import common_snps
 from coatcast.session import concurrently, output_folder
 from coatcast.settings import MIN_MAF
@@ -52,13 +52,15 @@ def fileset_merge(spark: SparkSession, source: str, output: str | None = None) -
     The stored table knows which filesets it holds, so a rerun adds only those delivered since.
     """
     folder = output_folder(spark, output)
-    table = MergedTable(spark, folder, _MERGED_SCHEMA, _merge_calls)
+    table = MergedTable(spark, folder, _MERGED_SCHEMA, _merge_calls, keys=["iid", "snp_id"])
     loaded = join_side(read_beside(spark, folder, "loaded", "fileset_id bigint"))
     new = read_table(spark, source, "filesets").join(loaded, "fileset_id", "left_anti")
     checked, count = cut_and_sum(bed.check_filesets(new).drop("bim", "fam"))
     if count:
         ledger = checked.select("fileset_id", "status")
-        table.merge("filesets", uuid.uuid4().hex, _single_calls(checked), beside={"loaded": ledger})
+        n_calls = checked.where("status = 'ok'").selectExpr("ifnull(sum(n_variants * n_dogs), 0)").first()[0]
+        calls = _single_calls(checked, n_calls)
+        table.merge("filesets", uuid.uuid4().hex, calls, beside={"loaded": ledger}, row_count=n_calls)
     return table.read().selectExpr(
         "iid", "snp_id", "latest.dosage", "n_calls", "ifnull(lowest < highest, false) AS conflict"
     )
@@ -112,12 +114,13 @@ def _all_dogs(dogs: DataFrame) -> Cohort:
     return share_everyone(dogs, *(name for name in bed.FAM_FIELDS if name != "iid"))
 
 
-def _single_calls(checked: DataFrame) -> DataFrame:
-    """Every call of the sound filesets, in the form of the merged table."""
+def _single_calls(checked: DataFrame, n_calls: int) -> DataFrame:
+    """All ``n_calls`` calls of the sound filesets, in the form of the merged table."""
     iids = F.transform("fam_lines", lambda line: F.get(blank_separated_fields(line), bed.FAM_FIELDS.index("iid")))
     dogs = checked.where("status = 'ok'").select("fileset_id", "delivered_at", iids.alias("iids"))
     variants = bed.fileset_variants(checked).select("fileset_id", "line_no", canonical_id().alias("snp_id"), "dosages")
-    calls = lookup_join(variants, dogs, ["fileset_id"], "line_no").selectExpr("*", "posexplode(iids) AS (slot, iid)")
+    lines = in_bounded_parts(lookup_join(variants, dogs, ["fileset_id"], "line_no"), n_calls, "fileset_id", "line_no")
+    calls = lines.selectExpr("*", "posexplode(iids) AS (slot, iid)")
     return calls.selectExpr(
         "iid",
         "snp_id",

@@ -1,6 +1,6 @@
 """A Parquet table that loads are merged into, each exactly once and all or nothing."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from copy import deepcopy
 from functools import partial
 from itertools import chain
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coatcast.functions.columns import utc_date
 from coatcast.operators.checkpoints import collect_records
+from coatcast.operators.partitioning import in_bounded_parts
 from coatcast.session import concurrently
 from coatcast.sources.runs import Run, latest_run, run_path
 
@@ -19,7 +20,8 @@ class MergedTable:
 
     Every load is a run. So that a small load does not rewrite a large table, it absorbs only those
     earlier runs that hold no more loads than it has by then; a handful stay, and are combined on
-    reading. A ``summary`` table is small, and is always rewritten as a whole.
+    reading. A ``summary`` table is small, and is always rewritten as a whole. A table that
+    ``combine`` hardly shrinks names its ``keys``, and is combined in partitions of bounded size.
     """
 
     def __init__(
@@ -29,9 +31,10 @@ class MergedTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
         summary: bool = False,
+        keys: Sequence[str] = (),
     ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._combine, self._summary = combine, summary
+        self._combine, self._summary, self._keys = combine, summary, keys
         self._last = latest_run(spark, path)
         manifest = self._last.manifest if self._last else {"loads": {}, "live": [], "beside": {}}
         self.loads: dict[str, object] = manifest["loads"]
@@ -46,11 +49,13 @@ class MergedTable:
         rows: DataFrame,
         beside: Mapping[str, DataFrame] | None = None,
         replace_beside: bool = False,
+        row_count: int = 0,
     ) -> None:
         """Merge ``rows`` unless that is the ``version`` which the load had last. Every load is remembered.
 
         ``rows`` may lack the columns that ``combine`` derives. Tables ``beside`` are published with
-        them; they add to those of the load's earlier versions, or replace them.
+        them; they add to those of the load's earlier versions, or replace them. A table with keys needs
+        the load's ``row_count``.
         """
         if self.loads.get(load) == version:
             return
@@ -59,7 +64,7 @@ class MergedTable:
             absorbed.append(live.pop())
             load_count += absorbed[-1][1]
         earlier = self._read_runs(absorbed)
-        merged = self._combine(earlier.union(rows.to(earlier.schema))).to(earlier.schema)
+        merged = self._reduce(earlier.union(rows.to(earlier.schema)), earlier, row_count)
         with Run.start(self._spark, self._path, after=self._last) as run:
             tables, parts = {"rows": merged, **(beside or {})}, deepcopy(self._beside)
             concurrently(self._spark, *(partial(run.write_table, *table) for table in tables.items()))
@@ -73,7 +78,13 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         rows = self._read_runs(self._live)
-        return self._combine(rows).to(rows.schema) if len(self._live) > 1 else rows
+        return self._reduce(rows, rows) if len(self._live) > 1 else rows
+
+    def _reduce(self, rows: DataFrame, stored: DataFrame, added: int = 0) -> DataFrame:
+        """Combine ``rows``, which are the ``stored`` ones and so many ``added`` ones."""
+        if self._keys:
+            rows = in_bounded_parts(rows, stored.count() + added, *self._keys)
+        return self._combine(rows).to(stored.schema)
 
     def _read_runs(self, runs: list[tuple[str, int]]) -> DataFrame:
         paths = [f"{self._path}/{name}/rows.parquet" for name, _ in runs]
