@@ -8,7 +8,7 @@ the one that the variants themselves would give. Neither a row nor a model grows
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coatcast.functions.calls import call_matrix
+from coatcast.functions.calls import bounded_slices, call_matrix
 from coatcast.functions.distributions import uniform_hash
 from coatcast.models.cases import Case, rows_of_cases
 from coatcast.models.classifiers import Linear, Net
@@ -121,7 +121,8 @@ def _condensed_parts(
         return parts
     parts = parts.withColumn("shard", own_shard("variant_no"))
     schema = schema_of(variants, keys, "case_no int, part_no int, condensed binary, first_sums binary")
-    fan_in = max(2, capacity // max((case.row_count for case in cases), default=1))
+    # A cell of a part is a double, which weighs more than a call and its working copies.
+    fan_in = max(2, capacity // (2 * max((case.row_count for case in cases), default=1)))
     while True:
         groups = parts.repartition(max(1, sum(shards)), "case_no", "shard").groupBy("case_no", "shard")
         parts = groups.applyInArrow(condense_shard, schema).withColumn("shard", F.expr(f"int(part_no div {fan_in})"))
@@ -133,14 +134,21 @@ def _merge(rows: pa.Table, cohort: Cohort, units: int) -> tuple[np.recarray, np.
     """From variants or from parts: the trait's dogs, training ones first, their condensed features and first sums."""
     dogs = cohort.value[rows["trait"][0].as_py()]
     dogs = dogs[dogs.is_test.argsort(stable=True)]
-    if "condensed" in rows.column_names:
-        features, sums = (
-            [np.frombuffer(part).reshape(len(dogs), -1) for part in rows.sort_by("part_no")[name].to_pylist()]
-            for name in ("condensed", "first_sums")
-        )
-        return dogs, condense(np.hstack(features)), sum(sums)
-    rows = rows.sort_by("variant_no")
-    calls = call_matrix(rows["dosages"], dogs.slot).T
-    features = Scaler.fit(calls[~dogs.is_test]).scale(calls)
-    first_weights = 2 * uniform_hash(rows["variant_no"].to_numpy()[:, None], np.arange(units)) - 1
-    return dogs, condense(features), features @ first_weights
+    first_sums = np.zeros((len(dogs), units))
+
+    def stored_parts() -> Iterator[np.ndarray]:
+        for no in rows["part_no"].to_numpy().argsort():
+            first_sums[:] += np.frombuffer(rows["first_sums"][no].as_py()).reshape(first_sums.shape)
+            yield np.frombuffer(rows["condensed"][no].as_buffer()).reshape(len(dogs), -1)
+
+    def scaled_variants() -> Iterator[np.ndarray]:
+        ordered = rows.sort_by("variant_no")
+        for block in (ordered[own] for own in bounded_slices(ordered["dosages"])):
+            calls = call_matrix(block["dosages"], dogs.slot).T
+            features = Scaler.fit(calls[~dogs.is_test]).scale(calls)
+            first_weights = 2 * uniform_hash(block["variant_no"].to_numpy()[:, None], np.arange(units)) - 1
+            first_sums[:] += features @ first_weights
+            yield features
+
+    blocks = stored_parts() if "condensed" in rows.column_names else scaled_variants()
+    return dogs, condense(next(blocks), blocks), first_sums
