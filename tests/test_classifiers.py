@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from coatcast.limits import TASK_CELLS
 from coatcast.models.cases import measure_examples
 from coatcast.models.classifiers import CLASSIFIERS, COMPARED
 from coatcast.models.evaluation import score_predictions
@@ -90,6 +91,14 @@ def test_a_bound_on_the_fitted_rows_leaves_out_no_test_row(examples, monkeypatch
     assert sizes == [720, pytest.approx(200, abs=36)]
 
 
+def test_test_rows_that_lie_together_are_scored_by_several_tasks(examples, set_limits):
+    set_limits({TASK_CELLS: 8000})
+    together = examples.coalesce(1)
+    predicted = predict_examples(together, measure_examples(together), {"logistic": CLASSIFIERS["logistic"]})
+    sizes = [row["count"] for row in records(predicted.groupBy("_metadata.file_path").count())]
+    assert sum(sizes) == 180 and len(sizes) > 1
+
+
 def test_comparison_scores_are_consistent_and_ranked(spark, data_folder, tmp_path):
     study = str(data_folder / "sf0.01")
     splits, rows = trainable_splits(study), records(training.model_comparison_job(spark, study, str(tmp_path)))
