@@ -1,6 +1,6 @@
 """The lab's cohort, whose genotypes come one call per row and whose labels come from owners.
 
-The control dog holds a large share of all calls. Everything here first reduces calls per dog and
+The control dog holds a large share of all calls. Everything here first reduces its calls per
 marker on the map side, after which no dog has more rows than the chip has markers.
 """
 
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coatcast.functions.columns import canonical_id, trait_of
+from coatcast.limits import GROUP_ROWS
 from coatcast.operators.association import LABEL_NAMES
 from coatcast.operators.frames import for_each, union_all
-from coatcast.operators.partitioning import join_side
+from coatcast.operators.partitioning import crowded_groups, in_bounded_parts, join_side, with_shards
 from coatcast.operators.ranking import latest_per_key, with_place
 from coatcast.settings import COLOURS
 
@@ -40,6 +41,18 @@ def current_calls(valid: DataFrame) -> DataFrame:
     return latest_per_key(calls, ["dog_id", "marker_id"], ["called_at", "call_id"])
 
 
+def current_calls_by_dog(valid: DataFrame) -> DataFrame:
+    """:func:`current_calls` of a whole feed, in partitions of bounded size that keep a dog's calls together.
+
+    Most dogs are run once, so sorting their calls before the shuffle would save nothing. Only the
+    dogs with too many calls for one task are reduced there.
+    """
+    crowded = crowded_groups(valid, ["dog_id"], GROUP_ROWS.of(valid.sparkSession))
+    sized = with_shards(valid, crowded, ["dog_id"])
+    usual = current_calls(in_bounded_parts(sized.where("shards = 1"), valid.count(), "dog_id"))
+    return usual if crowded is None else usual.union(current_calls(sized.where("shards > 1")))
+
+
 def colour_answers(answers: DataFrame, colours: Sequence[str] = COLOURS) -> DataFrame:
     """The answers about a known dog and colour, with a ``label`` that is null unless it is 0 or 1."""
     label = F.expr("if(answer IN (0, 1), answer, NULL) AS label")

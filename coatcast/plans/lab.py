@@ -11,6 +11,7 @@ from coatcast.operators.lab import (
     colour_answers,
     current_answers,
     current_calls,
+    current_calls_by_dog,
     marker_lists,
     marker_places,
     repeat_concordance,
@@ -68,4 +69,4 @@ def repeat_call_concordance(spark: SparkSession, source: str) -> DataFrame:
 
 def _current_cohort(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     calls, answers, panel = read_tables(spark, source, "lab_calls", "coat_answers", "panel_markers")
-    return current_calls(valid_calls(calls, panel)), current_answers(colour_answers(answers)), panel
+    return current_calls_by_dog(valid_calls(calls, panel)), current_answers(colour_answers(answers)), panel
